@@ -1,0 +1,64 @@
+"""A summary of bounded size of any number of standardized points.
+
+Spark aggregates the points into grid cells, so that every point is accounted for and rare,
+extreme ones keep cells of their own, which no sample could promise. Cells are ``1 / resolution``
+wide near the origin and widen in proportion further out.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.functions.numbers import add_up
+
+MAX_CELLS = 50_000
+
+
+@dataclass(frozen=True)
+class Cells:
+    """Per occupied cell: its labels, number of points, their mean and their total variance."""
+
+    resolution: float
+    labels: np.ndarray
+    sizes: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    def __len__(self) -> int:
+        return len(self.sizes)
+
+    @property
+    def is_exact(self) -> bool:
+        """Whether each cell holds copies of a single point, so that nothing is lost."""
+        return not self.variances.any()
+
+
+def summarize(
+    points: DataFrame, columns: Sequence[str], resolution: float, labels: Sequence[str] = ()
+) -> Cells:
+    """Aggregate at ``resolution``, halving it until there are at most ``MAX_CELLS`` cells.
+
+    Points that differ in one of the integer ``labels`` columns never share a cell.
+    """
+    spreads = [F.max(name) > F.min(name) for name in columns]
+    means = [F.when(s, F.avg(name)).otherwise(F.min(name)) for s, name in zip(spreads, columns)]
+    variance = add_up(F.when(s, F.var_pop(name)).otherwise(0) for s, name in zip(spreads, columns))
+    while resolution > 2**-6:
+        keys = [*map(F.col, labels), *[F.floor(F.asinh(name) * resolution) for name in columns]]
+        cells = points.groupBy(*keys).agg(F.count("*"), variance, *means)
+        found = cells.limit(MAX_CELLS + 1).toArrow()
+        if found.num_rows <= MAX_CELLS:
+            matrix = np.column_stack([column.to_numpy().astype(float) for column in found.columns])
+            matrix = matrix[np.lexsort(matrix[:, : len(keys)].T)]
+            return Cells(
+                resolution=resolution,
+                labels=matrix[:, : len(labels)].astype(int),
+                sizes=matrix[:, len(keys)],
+                variances=matrix[:, len(keys) + 1],
+                means=matrix[:, len(keys) + 2 :],
+            )
+        resolution /= 2
+    raise ValueError(f"Too many columns or labels for a summary of {MAX_CELLS} cells.")
