@@ -1,6 +1,7 @@
 """Label codes and indicator columns for a text category."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +10,8 @@ from tillroll.functions.numbers import indicator
 from tillroll.operators.joins import attach_lookup
 from tillroll.operators.ordering import GlobalOrder, top_k
 
+INLINE_VALUES = 256
+
 
 def most_frequent(df: DataFrame, column: str, k: int) -> DataFrame:
     """The ``k`` most frequent non-null values, with ``frequency`` and ``place``."""
@@ -16,31 +19,32 @@ def most_frequent(df: DataFrame, column: str, k: int) -> DataFrame:
     return top_k(counts, [F.desc("frequency"), column], k)
 
 
-def label_codes(df: DataFrame, column: str, vocabulary: DataFrame | None = None) -> DataFrame:
-    """Distinct values with ``<column>_code``: the number of vocabulary values that sort before.
+def label_encode(
+    df: DataFrame, column: str, row_key: str, vocabulary: DataFrame | None = None
+) -> DataFrame:
+    """Add ``<column>_code``: the number of distinct vocabulary values that sort before the row's.
 
     Text sorts by code point and null last. The vocabulary is the column's own values by default,
     which numbers them from 0. With another one, an unseen value gets the code of its successor.
-    The number of values is not limited.
+
+    Up to ``INLINE_VALUES`` values are looked up in an expression. Any more are ranked by a
+    distributed sort and joined back. ``df`` is read more than once, so pin it if it is costly.
     """
+    code = f"{column}_code"
     values = df.select(column, F.lit(int(vocabulary is None)).alias("known"))
     if vocabulary is not None:
         values = values.unionByName(vocabulary.select(column, F.lit(1).alias("known")))
     distinct = values.groupBy(column).agg(F.max("known").alias("known"))
-    ordered = GlobalOrder(distinct, [F.asc_nulls_last(column)], carry=["known"])
-    before = (
-        ordered.row_number() - 1
-        if vocabulary is None
-        else ordered.running_sum("known") - F.col("known")
-    )
-    return ordered.rows.select(column, before.cast("int").alias(f"{column}_code"))
 
+    first = distinct.where(F.col(column).isNotNull()).orderBy(column).take(INLINE_VALUES + 1)
+    if len(first) <= INLINE_VALUES:
+        codes = list(accumulate((row.known for row in first), initial=0))
+        position = F.coalesce(position_in(column, [row[column] for row in first]), F.lit(len(first)))
+        return df.withColumn(code, F.get(F.lit(codes), position))
 
-def label_encode(
-    df: DataFrame, column: str, row_key: str, vocabulary: DataFrame | None = None
-) -> DataFrame:
-    """Add the ``label_codes`` to the rows. ``df`` is read twice, so pin it if it is costly."""
-    return attach_lookup(df, label_codes(df, column, vocabulary), column, spread_by=row_key)
+    ordered = GlobalOrder(distinct, [F.asc_nulls_last(column)], carry=["known"])
+    before = (ordered.running_sum("known") - F.col("known")).cast("int").alias(code)
+    return attach_lookup(df, ordered.rows.select(column, before), column, spread_by=row_key)
 
 
 def position_in(column: str, categories: Sequence[str]) -> Column:

@@ -23,8 +23,8 @@ def normality_diagnostics(rows: DataFrame, fit: LinearFit) -> DataFrame:
     """
     figures = {"row_count": fit.count, "condition_number": fit.condition_number()}
     if fit.error_ss > 0:
-        n, residual = fit.count, fit.residual()
-        skewness, excess = rows.agg(F.skewness(residual), F.kurtosis(residual)).first()
+        n, residuals = fit.count, rows.select(fit.residual().alias("residual"))
+        skewness, excess = residuals.agg(F.skewness("residual"), F.kurtosis("residual")).first()
         jarque_bera = n * (skewness**2 + excess**2 / 4) / 6
         omnibus = omnibus_statistic(n, skewness, excess + 3)
         figures |= {
@@ -89,12 +89,17 @@ def error_metrics(df: DataFrame, actual: str, predicted: str, scored: str | None
     counts all rows.
     """
     counted = F.col(scored) if scored else F.lit(True)
-    truth, guess = F.when(counted, F.col(actual)), F.when(counted, F.col(predicted))
+    pairs = df.select(
+        counted.alias("counted"),
+        F.when(counted, F.col(actual)).alias("truth"),
+        F.when(counted, F.col(predicted)).alias("guess"),
+    )
+    truth, guess = F.col("truth"), F.col("guess")
     mse = F.avg(square(truth - guess))
     r_squared = 1 - F.try_divide(mse, F.var_pop(truth))
-    return df.agg(
+    return pairs.agg(
         F.count("*").alias("row_count"),
-        F.count_if(counted).alias("scored_count"),
+        F.count_if("counted").alias("scored_count"),
         mse.alias("mse"),
         F.sqrt(mse).alias("rmse"),
         F.avg(F.abs(truth - guess)).alias("mae"),

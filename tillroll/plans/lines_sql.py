@@ -1,10 +1,13 @@
 """DuckDB statements of the line-level queries, and the line views that other statements share."""
 
 ALL_LINES = """
-SELECT * REPLACE (nullif(price, 'NaN') AS price, nullif(discount, 'NaN') AS discount,
-                  nullif(shipping_cost, 'NaN') AS shipping_cost),
-       quantity * nullif(price, 'NaN') AS revenue
-FROM invoice_lines
+SELECT *, quantity * price AS revenue
+FROM (
+    SELECT * REPLACE (if(isnan(price), NULL, price) AS price,
+                      if(isnan(discount), NULL, discount) AS discount,
+                      if(isnan(shipping_cost), NULL, shipping_cost) AS shipping_cost)
+    FROM invoice_lines
+)
 """
 
 VALID_SALES = f"""

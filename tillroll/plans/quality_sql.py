@@ -31,7 +31,7 @@ SELECT count(*) AS line_count, 12 AS column_count, count(DISTINCT customer_id) A
 FROM invoice_lines
 """
 
-COLUMN_PROFILE = " UNION ALL ".join(
+_COLUMN_STATISTICS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name, '{kind}' AS data_type,
            '{kind}' IN ('bigint', 'double') AS is_numeric,
@@ -41,6 +41,10 @@ COLUMN_PROFILE = " UNION ALL ".join(
     for name, (kind, number) in _COLUMNS.items()
 )
 
+COLUMN_PROFILE = f"""
+SELECT * REPLACE (if(is_numeric, std_dev, NULL) AS std_dev) FROM ({_COLUMN_STATISTICS})
+"""
+
 _MISSING_COUNTS = " UNION ALL ".join(
     f"""
     SELECT '{name}' AS column_name,

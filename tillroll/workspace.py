@@ -35,4 +35,7 @@ def output_folder(spark: SparkSession, requested: str | None) -> str:
 def pin(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into the shared folder, so that every later pass sees the same rows."""
     shared_folder(df.sparkSession)
-    return df.checkpoint()
+    pinned = df.checkpoint()
+    # A checkpoint forgets its partitioning. Where a small result came out as a single partition,
+    # saying so moves no data and spares every aggregation of it a shuffle.
+    return pinned.coalesce(1) if pinned.rdd.getNumPartitions() == 1 else pinned
