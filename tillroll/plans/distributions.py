@@ -63,7 +63,7 @@ def distribution_report_job(
         "correlation_matrix": lambda: correlation_matrix(spark, data_dir),
         "top_countries_by_mean_revenue": sales.leaders_by_mean(countries),
         "top_country_shares": sales.leader_shares(countries),
-        "monthly_revenue": sales.revenue_per_month(valid),
+        "monthly_revenue": sales.revenue_per_month(valid).drop("line_count"),
     }
     return publish(spark, output_dir, tables)["histograms"]
 

@@ -8,7 +8,7 @@ from tillroll.retail import segments
 from tillroll.retail.batch_clusters import BatchClusters
 from tillroll.retail.customers import describe_rfm, rfm_as_of, rfm_at_snapshot
 from tillroll.retail.lines import sale_lines, valid_sales
-from tillroll.retail.segment_names import name_segments
+from tillroll.retail.segment_names import name_segments, with_segment_name
 from tillroll.retail.segments import SEGMENT_COUNT, Segmentation
 from tillroll.sources.publish import publish
 from tillroll.sources.tables import read_lines
@@ -32,21 +32,21 @@ def customer_segmentation_job(
 ) -> DataFrame:
     """Segment the customers into ``k`` groups, from 2 to 8, by recency, frequency and spend.
 
-    Writes ``customer_segments``, which is returned, ``segment_centres``, the named
-    ``segment_profiles`` and ``rfm_summary``, and ``elbow_curve`` and ``silhouette_sweep`` to judge
-    the choice of ``k``.
+    Writes ``customer_segments``, which is returned without the segments' marketing names,
+    ``segment_centres``, ``segment_profiles`` and ``rfm_summary``, and ``elbow_curve`` and
+    ``silhouette_sweep`` to help with the choice of ``k``.
     """
     rfm = customer_rfm(spark, data_dir)
     segmentation = Segmentation(rfm, k, other_counts=segments.ELBOW_COUNTS)
     tables = {
         "silhouette_sweep": segmentation.silhouette_sweep,
         "rfm_summary": lambda: describe_rfm(rfm),
-        "customer_segments": segmentation.customers,
+        "customer_segments": lambda: with_segment_name(segmentation.customers(), segmentation),
         "segment_profiles": lambda: name_segments(segmentation),
         "segment_centres": segmentation.centres,
         "elbow_curve": segmentation.elbow,
     }
-    return publish(spark, output_dir, tables)["customer_segments"]
+    return publish(spark, output_dir, tables)["customer_segments"].drop("segment_name")
 
 
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,69 +1,53 @@
-"""Marketing names for the customer segments."""
+"""Marketing names for the customer segments.
 
-from itertools import permutations
-from typing import NamedTuple
+Each segment is named by its own profile. k-means need not find one segment of each kind, and
+forcing four names onto four segments would, say, call a second group of top buyers "at risk". So
+a name can be given twice, or not at all.
+"""
 
-import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.results import small_table
+from tillroll.functions.labels import first_label
+from tillroll.retail.customers import STANDARDIZED_RFM
 from tillroll.retail.segments import Segmentation
 
+# A segment's mean is high or low from this many standard deviations off the average customer.
+STANDS_OUT = 0.5
 
-class Persona(NamedTuple):
-    """A kind of customer. ``traits`` is high (1), low (-1) or any (0) recency, frequency, spend."""
+ACTIONS = {
+    "VIP": "Reward their loyalty",
+    "at risk": "Win them back",
+    "new": "Encourage the next order",
+    "occasional": "Remind them with seasonal offers",
+}
 
-    name: str
-    traits: tuple[int, int, int]
-    action: str
 
+def marketing_name(recency: Column, frequency: Column, monetary: Column) -> Column:
+    """The name for a standardized profile.
 
-PERSONAS = [
-    Persona("VIP", (-1, 1, 1), "Reward their loyalty"),
-    Persona("at risk", (1, 0, 0), "Win them back"),
-    Persona("new", (-1, -1, 0), "Encourage the next order"),
-    Persona("occasional", (0, -1, -1), "Remind them with seasonal offers"),
-]
-
-
-def name_segments(segmentation: Segmentation) -> DataFrame:
-    """Each segment's profile with a ``segment_name`` and a ``suggested_action``.
-
-    k-means need not find the four personas, so ``name_fit`` says how apt a name is: the cosine,
-    from -1 to 1, between the persona's traits and the segment's standardized mean.
+    Customers who have long been away are ``at risk``, whatever they used to spend. Of the others,
+    those who order often or spend much are ``VIP``, those who bought lately are ``new``, and the
+    rest are ``occasional``.
     """
-    fits = persona_fits(segmentation.clustering.means)
-    rows = [
+    return first_label(
         {
-            "cluster_id": cluster,
-            "segment_name": PERSONAS[persona].name,
-            "name_fit": fits[cluster, persona],
-            "suggested_action": PERSONAS[persona].action,
+            "at risk": recency >= STANDS_OUT,
+            "VIP": F.greatest(frequency, monetary) >= STANDS_OUT,
+            "new": recency <= -STANDS_OUT,
+            "occasional": recency.isNotNull(),
         }
-        for cluster, persona in enumerate(match_personas(fits))
-    ]
-    profiles = segmentation.profiles()
-    ddl = "cluster_id int, segment_name string, name_fit double, suggested_action string"
-    return F.broadcast(small_table(profiles.sparkSession, rows, ddl)).join(profiles, "cluster_id")
+    )
 
 
-def persona_fits(means: np.ndarray) -> np.ndarray:
-    """The cosine of each segment's mean (rows) with each persona's traits (columns)."""
-    traits = np.array([persona.traits for persona in PERSONAS], dtype=float)
-    lengths = np.outer(np.linalg.norm(means, axis=1), np.linalg.norm(traits, axis=1))
-    return np.divide(means @ traits.T, lengths, out=np.zeros_like(lengths), where=lengths > 0)
+def with_segment_name(table: DataFrame, segmentation: Segmentation) -> DataFrame:
+    """Add the ``segment_name`` of each row's ``cluster_id``."""
+    means = [segmentation.clustering.mean_of(F.col("cluster_id"), z) for z in STANDARDIZED_RFM]
+    return table.withColumn("segment_name", marketing_name(*means))
 
 
-def match_personas(fits: np.ndarray) -> list[int]:
-    """A persona per segment, with the best total fit. Names repeat only once all are in use."""
-    segments, personas = fits.shape
-    if segments <= personas:
-        options = [list(chosen) for chosen in permutations(range(personas), segments)]
-    else:
-        closest = fits.argmax(axis=1).tolist()
-        options = [
-            [named.index(s) if s in named else closest[s] for s in range(segments)]
-            for named in permutations(range(segments), personas)
-        ]
-    return max(options, key=lambda option: sum(fits[s, p] for s, p in enumerate(option)))
+def name_segments(segmentation: Segmentation) -> DataFrame:
+    """Each segment's profile with its name and a ``suggested_action`` for marketing."""
+    action = first_label({text: F.col("segment_name") == name for name, text in ACTIONS.items()})
+    named = with_segment_name(segmentation.profiles(), segmentation)
+    return named.withColumn("suggested_action", action)

@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.results import small_table
 from tillroll.sources.tables import EXPORT_HEADERS, LINE_COLUMNS, is_missing_path
 from tillroll.sources.text_lines import typed_fields
 from tillroll.sources.workbooks import DEFAULT_SHEET, import_workbooks, is_workbook
@@ -74,12 +75,26 @@ def read_delivery_folders(spark: SparkSession, root: str, pattern: str) -> DataF
     ``root`` is an absolute path with one folder per delivery. Both ids are hashes of names, so
     they stay the same when more files arrive.
     """
-    files = spark.read.format("binaryFile").load(root, pathGlobFilter=pattern, recursiveFileLookup=True)
+    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern)
+    files = reader.load(root, recursiveFileLookup=True)
+    # A scan skips files of no bytes, but an empty export must not pass for an absent one.
+    listed = small_table(spark, [{"uri": uri} for uri in files.inputFiles()], "uri string")
+    scanned = files.select(
+        F.col("_metadata.file_path").alias("uri"), F.col("content").alias("file_bytes")
+    )
+    listed, scanned = _locate(listed, root), _locate(scanned, root)
+    empty = listed.join(scanned, "file_id", "left_anti").withColumn("file_bytes", F.lit(b""))
+    return scanned.unionByName(empty)
+
+
+def _locate(files: DataFrame, root: str) -> DataFrame:
+    """Replace each file's ``uri`` by its ids and its path within its delivery."""
     layout = re.escape(urlparse(root).path.rstrip("/")) + "/([^/]+)/(.+)"
-    delivery, file_path = (F.regexp_extract("path", layout, group) for group in (1, 2))
-    return files.where(F.col("path").rlike(layout)).select(
+    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
+    delivery, file_path = (F.regexp_extract(path, layout, group) for group in (1, 2))
+    return files.where(path.rlike(layout)).select(
         F.xxhash64(delivery, file_path).alias("file_id"),
         F.xxhash64(delivery).alias("delivery_id"),
         file_path.alias("file_path"),
-        F.col("content").alias("file_bytes"),
+        *files.drop("uri").columns,
     )
