@@ -57,6 +57,7 @@ def random_lines(count: int, seed: int = 7) -> list[dict]:
     draw = random.Random(seed)
     countries = ["EIRE", "Ireland", "USA", "France", "France ", "Germany", "RSA", "Japan", "", None]
     countries += ["European Community", "Czech Republic", "Åland Islands", "united kingdom"]
+    prices = [None, math.nan, -1.5, 0.0, 0.1, 0.3, 1.15, 2.5, 2.5, 3.7, 7.5, 99.9]
 
     def hot(value: object, others: list) -> object:
         return value if draw.random() < 1 / 3 else draw.choice(others)
@@ -74,7 +75,7 @@ def random_lines(count: int, seed: int = 7) -> list[dict]:
             category=draw.choice([None, "Home", "Office", "Toys", "Garden"]),
             quantity=draw.choice([None, -4, 0, 1, 1, 2, 2, 3, 3, 4, 5, 6, 7, 20, 21, 300]),
             invoice_date=moment(),
-            price=draw.choice([None, math.nan, -1.5, 0.0, 0.1, 0.3, 1.15, 2.5, 2.5, 3.7, 7.5, 99.9]),
+            price=draw.choice(prices),
             customer_id=hot(1, [None, None, None, *range(2, 70)]),
             country=hot("United Kingdom", countries),
             discount=draw.choice([None, math.nan, 0.0, 0.0, 0.0, 0.05, 0.1, 0.25]),

@@ -133,7 +133,8 @@ def f_tail(f_value: float, model_df: int, error_df: int) -> float:
     def integral(start: float) -> float:
         width = min(math.pi / 2 - start, 15 / math.sqrt(error_df))
         angles = start + (nodes + 1) * width / 2
-        return width * weights @ (np.sin(angles) ** (model_df - 1) * np.cos(angles) ** (error_df - 1))
+        density = np.sin(angles) ** (model_df - 1) * np.cos(angles) ** (error_df - 1)
+        return width * weights @ density
 
     return integral(math.atan(math.sqrt(model_df * f_value / error_df))) / integral(0)
 

@@ -108,4 +108,5 @@ def _same_value(a: object, b: object, tolerance: float) -> bool:
 def _sort_key(row: tuple) -> tuple:
     """Text and ids decide the order before any float, whose last digits may differ."""
     exact = [repr(value) for value in row if not isinstance(value, float)]
-    return exact, [value is None for value in row], [round(v, 6) for v in row if isinstance(v, float)]
+    floats = [round(value, 6) for value in row if isinstance(value, float)]
+    return exact, [value is None for value in row], floats

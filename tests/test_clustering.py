@@ -73,7 +73,8 @@ def test_the_exact_silhouette_lies_within_the_stated_bound(spark, tolerance):
     exact = brute_force.silhouette(points, labels)
     [groups] = silhouettes(frame_of(spark, points, labels), AXES, [F.col("label")], tolerance)
     assert groups[7].value == 0
-    for members, score in [(labels >= 0, overall(groups)), *[(labels == g, groups[g]) for g in groups]]:
+    parts = [(labels == label, score) for label, score in groups.items()]
+    for members, score in [(labels >= 0, overall(groups)), *parts]:
         assert score.point_count == members.sum()
         assert abs(score.value - exact[members].mean()) <= score.error_bound + 1e-12
         assert score.error_bound <= tolerance

@@ -39,7 +39,8 @@ def test_timestamps_that_a_cast_would_let_through(spark):
 
 
 def test_integers(spark):
-    expected = {" +17.00 ": 17, "-0": 0, "007": 7, str(2**63 - 1): 2**63 - 1, str(-(2**63)): -(2**63)}
+    expected = {" +17.00 ": 17, "-0": 0, "007": 7}
+    expected |= {str(limit): limit for limit in (2**63 - 1, -(2**63))}
     expected |= dict.fromkeys([str(2**63), "5.5", ".0", "1e3", "1,200", "3 pcs", "٣", "7\n", "-"])
     assert apply(spark, parsing.parse_integer, expected) == expected
 
@@ -77,7 +78,8 @@ def test_rounding_half_to_even(spark):
 
 
 def test_amounts_as_text(spark):
-    expected = {12345.6: "12,345.60", 0.5: "0.50", -1234.567: "-1,234.57", -0.001: "0.00", None: None}
+    expected = {12345.6: "12,345.60", 0.5: "0.50", -1234.567: "-1,234.57", -0.001: "0.00"}
+    expected[None] = None
     assert apply(spark, numbers.format_amount, expected, "double") == expected
 
 

@@ -158,9 +158,10 @@ ROWS_WITHOUT_LINES = {
     "silhouette_scores": 1,
 }
 CHECKED_ELSEWHERE = {*STATEMENTS, ingestion.load_first_available_source}
+OTHER_QUERIES = [query for query in catalog.queries().values() if query not in CHECKED_ELSEWHERE]
 
 
-@pytest.mark.parametrize("query", [q for q in catalog.queries().values() if q not in CHECKED_ELSEWHERE])
+@pytest.mark.parametrize("query", OTHER_QUERIES)
 def test_without_lines_figures_are_zero_or_null(spark, empty_data, query):
     rows = query(spark, empty_data).drop("false_positive_rate", "true_positive_rate").collect()
     assert len(rows) == ROWS_WITHOUT_LINES.get(query.__name__, 0)

@@ -94,7 +94,8 @@ def test_rejected_lines_keep_their_original_text(spark, awkward_data, tmp_path):
 def test_a_csv_on_disk_is_decoded_and_its_types_inferred(spark, tmp_path, encoding, multiline):
     content = ' Gift Note ,Quantity\n"café, ""x""",3\n'.encode(encoding)
     table = read_csv(spark, save(tmp_path, "export.csv", content), multiline=multiline)
-    assert [line.asDict() for line in table.collect()] == [{"Gift Note": 'café, "x"', "Quantity": 3}]
+    assert table.columns == ["Gift Note", "Quantity"]
+    assert_same_rows(table, [('café, "x"', 3)])
 
 
 def test_an_export_on_disk_keeps_its_order(spark, sample_data, tmp_path):

@@ -25,7 +25,8 @@ def test_global_windows_continue_across_slices(spark):
     frame = spark.createDataFrame(list(enumerate(values)), "key int, value int").repartition(5)
     order = GlobalOrder(frame, ["key"], carry=["value"])
     assert order.rows.select(SLICE).distinct().count() == 8
-    columns = [order.row_number(), order.running_sum("value"), order.lag("value"), order.lead("value")]
+    columns = [order.row_number(), order.running_sum("value")]
+    columns += [order.lag("value"), order.lead("value")]
     sums = np.cumsum([value or 0 for value in values]).tolist()
     expected = zip(range(200), range(1, 201), sums, [None, *values], [*values[1:], None])
     assert_same_rows(order.rows.select("key", *columns), expected)

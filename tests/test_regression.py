@@ -65,7 +65,8 @@ def test_order_value_reports(spark, data):
 
     z = pd.Series(fit.residuals / fit.residuals.std())
     skewness, kurtosis = np.mean(z**3), np.mean(z**4)
-    tests = [n * (skewness**2 + (kurtosis - 3) ** 2 / 4) / 6, omnibus_statistic(n, skewness, kurtosis)]
+    jarque_bera = n * (skewness**2 + (kurtosis - 3) ** 2 / 4) / 6
+    tests = [jarque_bera, omnibus_statistic(n, skewness, kurtosis)]
     outcomes = [figure for test in tests for figure in (test, math.exp(-test / 2))]
     shape = (n, skewness, kurtosis, z.skew(), z.kurt(), *outcomes, np.linalg.cond(fit.design))
     assert_same_rows(regression.order_value_residual_diagnostics(spark, data), [shape], 1e-7)
@@ -150,7 +151,8 @@ def test_a_perfect_fit_has_estimates_but_no_tests(spark, count):
     rows = spark.range(count).selectExpr("id", "id * 0.1D AS x", "2 + id * 0.3D AS y")
     fit = fit_least_squares(rows, ["x"], "y")
     intercept = coefficient_table(spark, fit).first()
-    assert (intercept.estimate, intercept.t_value, intercept.p_value) == (pytest.approx(2), None, None)
+    assert intercept.estimate == pytest.approx(2)
+    assert (intercept.t_value, intercept.p_value) == (None, None)
     assert fit_summary(spark, fit).first().log_likelihood is None
     assert residuals.durbin_watson(rows, fit, "id").first().durbin_watson is None
     assert residuals.normality_diagnostics(rows, fit).first().jarque_bera is None

@@ -59,14 +59,16 @@ def test_holdout_model_and_its_evaluation(spark, data, tmp_path):
         return spark.read.parquet(f"{tmp_path}/{name}")
 
     assert_same_rows(report("confusion_matrix"), [(1, 1, tp), (0, 1, fp), (1, 0, fn), (0, 0, tn)])
-    assert_same_rows(report("roc_area").select("scorer", "auc"), [("model", auc), ("no_skill", 0.5)])
+    expected_areas = {"model": auc, "no_skill": 0.5}
+    assert_same_rows(report("roc_area").select("scorer", "auc"), expected_areas.items())
     assert report("label_counts").first().returned_count == customers.returned.sum()
-    assert_same_rows(retention.retention_class_report(spark, data), report("class_report").collect())
+    class_report = report("class_report").collect()
+    assert_same_rows(retention.retention_class_report(spark, data), class_report)
 
     curves = retention.retention_roc_curves(spark, data).toPandas()
     curves = curves.sort_values(["false_positive_rate", "true_positive_rate"]).groupby("scorer")
     areas = {name: np.trapezoid(c.true_positive_rate, c.false_positive_rate) for name, c in curves}
-    assert areas == pytest.approx({"model": auc, "no_skill": 0.5})
+    assert areas == pytest.approx(expected_areas)
 
 
 def test_final_model_and_the_scores_of_its_saved_copy(spark, data, tmp_path):

@@ -117,7 +117,9 @@ def test_calendar_clusters_and_their_diagnostics(spark, data):
     spread = [groups.std(), groups.var().mean(axis=1) ** 0.5]
     radius = members.groupby("cluster_id").distance.max()
     nearest = [gaps.argmin(axis=1) + 1, gaps.min(axis=1)]
-    expected = np.column_stack([radius.index, groups.size(), groups.mean(), *spread, radius, *nearest])
+    expected = np.column_stack(
+        [radius.index, groups.size(), groups.mean(), *spread, radius, *nearest]
+    )
     diagnostics = segmentation.cluster_diagnostics(spark, data).toPandas().sort_values("cluster_id")
     np.testing.assert_allclose(diagnostics, expected, atol=1e-12)
 
@@ -125,7 +127,7 @@ def test_calendar_clusters_and_their_diagnostics(spark, data):
     totals, withins = (n - 1) * members[STANDARDIZED_RFM].var(), (offsets**2).sum()
     sums = zip([*RFM, "overall"], [*totals, totals.mean()], [*withins, withins.mean()])
     explained = [
-        (name, n, (t / (n - 1)) ** 0.5, (w / (n - 4)) ** 0.5, 1 - w / t, (t - w) / 3 / (w / (n - 4)))
+        (name, n, (t / (n - 1)) ** 0.5, (w / (n - 4)) ** 0.5, 1 - w / t, (t / w - 1) * (n - 4) / 3)
         for name, t, w in sums
     ]
     assert_same_rows(segmentation.cluster_variance_explained(spark, data), explained)

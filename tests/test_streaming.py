@@ -77,7 +77,7 @@ def test_each_csv_file_is_ingested_once(spark, tmp_path, sample_data):
     expected = []
     for file in files:
         if lines := list(brute_force.csv_lines(file["file_bytes"])):
-            nulls = [sum(x[name] is None for x in lines) for name in ("invoice_date", "customer_id")]
+            nulls = [sum(x[key] is None for x in lines) for key in ("invoice_date", "customer_id")]
             priced = [x for x in lines if None not in (x["quantity"], x["price"])]
             revenue = sum(x["quantity"] * x["price"] for x in priced) if priced else None
             expected.append((file["file_id"], len(lines), *nulls, revenue))
@@ -104,7 +104,9 @@ def test_tables_are_current_after_every_load(spark, tmp_path, arrivals, monkeypa
 
 @pytest.mark.usefixtures("as_if_large")
 @pytest.mark.parametrize("apply", LOADS)
-def test_an_interrupted_load_counts_once(spark, tmp_path, awkward_data, arrivals, monkeypatch, apply):
+def test_an_interrupted_load_counts_once(
+    spark, tmp_path, awkward_data, arrivals, monkeypatch, apply
+):
     first, second, third = (
         read_lines(spark, write_input(tmp_path / str(part), "invoice_lines", lines))
         for part, lines in enumerate(arrivals)

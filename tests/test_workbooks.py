@@ -11,7 +11,8 @@ from tillroll.sources.workbooks import DEFAULT_SHEET
 
 def read(spark, folder, contents):
     files = [{"file_id": index, "file_bytes": content} for index, content in enumerate(contents)]
-    return read_workbook_sheets(spark, write_input(folder, "workbook_files", files), f"{folder}/out")
+    data = write_input(folder, "workbook_files", files)
+    return read_workbook_sheets(spark, data, f"{folder}/out")
 
 
 def test_lines_survive_a_round_trip(spark, tmp_path, tiny_data):
@@ -22,10 +23,12 @@ def test_lines_survive_a_round_trip(spark, tmp_path, tiny_data):
     def as_imported(value):
         return None if str(value).strip(" ") in ("", "nan", "N/A") else value
 
-    lines = [[line[name] for name in LINE_COLUMNS] for line in input_rows(tiny_data, "invoice_lines")]
+    stored = input_rows(tiny_data, "invoice_lines")
+    lines = [[line[name] for name in LINE_COLUMNS] for line in stored]
     rows = [row(*EXPORT_HEADERS.values()), *[row(*map(cell, line)) for line in lines]]
     expected = [(0, number, *map(as_imported, line)) for number, line in enumerate(lines, start=1)]
-    assert_same_rows(read(spark, tmp_path, [workbook({DEFAULT_SHEET: rows})]), expected, tolerance=0)
+    content = workbook({DEFAULT_SHEET: rows})
+    assert_same_rows(read(spark, tmp_path, [content]), expected, tolerance=0)
 
 
 def test_every_kind_of_cell(spark, tmp_path):
@@ -36,7 +39,8 @@ def test_every_kind_of_cell(spark, tmp_path):
         row(4.1e16, None, 5.5, "3/7/2011 9:05", 1e-05, "second"),
         "<row/>",
         row(12.0, "NA", " 7 ", "40179", "free"),
-        '<row><c t="str"><f>A1</f><v>C9</v></c><c t="s"><v>0</v></c><c><f>1+2</f><v>3</v></c></row>',
+        '<row><c t="str"><f>A1</f><v>C9</v></c><c t="s"><v>0</v></c>'
+        "<c><f>1+2</f><v>3</v></c></row>",
         '<row><c r="C9" t="b"><v>1</v></c><c r="E9" t="e"><v>#N/A</v></c></row>',
         '<row><c r="AA9"><v>1</v></c></row>',
     ]

@@ -93,7 +93,9 @@ def _parser() -> argparse.ArgumentParser:
     export.set_defaults(command=_import_export)
     export.add_argument("paths", nargs="+", help="CSV or XLSX files; the first that exists is read")
     export.add_argument("--sheet", default=DEFAULT_SHEET, help="name of the workbook sheet")
-    export.add_argument("--split", action="store_true", help="no field has a line break: parallel read")
+    export.add_argument(
+        "--split", action="store_true", help="read in parallel; no field may hold a line break"
+    )
 
     folders = commands.add_parser(
         "import-deliveries", parents=[data], help="make csv_files and workbook_files from folders"

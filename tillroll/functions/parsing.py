@@ -40,7 +40,8 @@ def parse_string(text: Column) -> Column:
 
 def parse_integer(text: Column) -> Column:
     """A 64-bit integer. A zero fraction, as in ``17.0``, is accepted."""
-    return F.substring_index(F.regexp_extract(F.trim(text), _INTEGER, 0), ".", 1).try_cast("bigint")
+    trimmed = F.trim(text)
+    return F.when(trimmed.rlike(_INTEGER), F.substring_index(trimmed, ".", 1).try_cast("bigint"))
 
 
 def parse_decimal(text: Column) -> Column:

@@ -125,12 +125,11 @@ class RocAnalysis:
             points = points.where(~F.col("redundant"))
         origin = points.sparkSession.range(1).select(F.lit(0), F.lit(0), F.lit(None))
         negatives, positives = steps.rows.agg(F.sum("negatives"), F.sum("positives")).first()
-        return (
-            points.drop("redundant")
-            .union(origin)
-            .withColumn("false_positive_rate", F.try_divide("false_positives", F.lit(negatives or 0)))
-            .withColumn("true_positive_rate", F.try_divide("true_positives", F.lit(positives or 0)))
-        )
+        rates = {
+            "false_positive_rate": F.try_divide("false_positives", F.lit(negatives or 0)),
+            "true_positive_rate": F.try_divide("true_positives", F.lit(positives or 0)),
+        }
+        return points.drop("redundant").union(origin).withColumns(rates)
 
     def curve_beside_baseline(self, scorer: str) -> DataFrame:
         """The rates of the ``curve`` under the name ``scorer``, and the ``no_skill`` diagonal."""

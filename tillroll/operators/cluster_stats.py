@@ -14,7 +14,7 @@ OVERALL = "overall"
 
 
 def cluster_shapes(points: DataFrame, clustering: Clustering) -> DataFrame:
-    """Per cluster: size, ``mean_`` and ``std_`` of each column, radius and nearest other cluster."""
+    """Per cluster: size, ``mean_`` and ``std_`` of each column, radius and nearest neighbour."""
     columns, cluster = clustering.columns, F.col("cluster")
     members = points.dropna(subset=columns).withColumn("cluster", clustering.cluster())
     shapes = members.groupBy("cluster").agg(

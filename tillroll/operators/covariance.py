@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import add_up
 from tillroll.functions.probability import t_two_sided
 from tillroll.operators.results import small_table
+from tillroll.session import setting_unless_chosen
+
+MAX_CORRELATED = 12
 
 # A column whose deviation is this small beside its mean varies by rounding errors alone.
 _CONSTANT_TOLERANCE = 1e-13
@@ -52,8 +55,8 @@ class CoMoments:
 
 def co_moments(df: DataFrame, columns: Sequence[str]) -> CoMoments:
     """The moments of the rows that have a value in all the columns, from one aggregation."""
-    found = df.dropna(subset=list(columns)).agg(*_aggregates([F.col(c) for c in columns])).first()
-    return _from_row(found, len(columns))
+    groups = _aggregate(df.dropna(subset=list(columns)), columns)
+    return groups.get((), CoMoments.of_nothing(len(columns)))
 
 
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -62,22 +65,17 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     One pass aggregates the rows by which columns they have, giving at most ``2 ** len(columns)``
     groups. Each pair then pools the groups that have both of its columns.
     """
-    if len(columns) > 12:
-        raise ValueError(f"Correlate at most 12 columns at a time, not {len(columns)}.")
-    present = [F.col(name).isNotNull() & ~F.isnan(name) for name in columns]
-    filled = [F.when(has, F.col(name)).otherwise(0).alias(name) for has, name in zip(present, columns)]
-    pattern = add_up(has.cast("int") * 2**index for index, has in enumerate(present))
-    groups = (
-        df.select(pattern.alias("_pattern"), *filled)
-        .groupBy("_pattern")
-        .agg(*_aggregates([F.col(name) for name in columns]))
-    )
-    by_pattern = {row["_pattern"]: _from_row(row, len(columns)) for row in groups.collect()}
+    if len(columns) > MAX_CORRELATED:
+        raise ValueError(f"Correlate at most {MAX_CORRELATED} columns at a time.")
+    present = {name: F.col(name).isNotNull() & ~F.isnan(name) for name in columns}
+    filled = {name: F.when(has, F.col(name)).otherwise(0) for name, has in present.items()}
+    bits = add_up(has.cast("int") * 2**index for index, has in enumerate(present.values()))
+    groups = _aggregate(df.withColumns({"_present": bits, **filled}), columns, ["_present"])
 
     rows = []
     for (a, name_a), (b, name_b) in product(enumerate(columns), repeat=2):
         both = 2**a | 2**b
-        parts = [by_pattern[pattern] for pattern in sorted(by_pattern) if pattern & both == both]
+        parts = [moments for (has,), moments in groups.items() if has & both == both]
         pooled = sum(parts, CoMoments.of_nothing(len(columns)))
         r = pooled.correlation(a, b)
         rows.append(
@@ -102,19 +100,22 @@ def _correlation_p_value(r: float, count: int) -> float:
     return 0.0 if abs(r) == 1 else t_two_sided(r * math.sqrt((count - 2) / (1 - r * r)), count - 2)
 
 
-def _aggregates(values: Sequence[Column]) -> list[Column]:
-    covariances = [F.covar_pop(a, b) for a, b in combinations_with_replacement(values, 2)]
-    return [
-        F.count("*").alias("row_count"),
-        F.array(*[F.avg(value) for value in values]).alias("means"),
-        F.array(*covariances).alias("covariances"),
-    ]
-
-
-def _from_row(row: Row, size: int) -> CoMoments:
-    if row.row_count == 0:
-        return CoMoments.of_nothing(size)
-    upper = np.zeros((size, size))
-    upper[np.triu_indices(size)] = row.covariances
-    scatter = row.row_count * (upper + np.triu(upper, 1).T)
-    return CoMoments(row.row_count, np.array(row.means, dtype=float), scatter)
+def _aggregate(
+    df: DataFrame, columns: Sequence[str], keys: Sequence[str] = ()
+) -> dict[tuple, CoMoments]:
+    """The moments of each non-empty group of ``keys``, of which there must be few."""
+    covariances = [F.covar_pop(a, b) for a, b in combinations_with_replacement(columns, 2)]
+    groups = df.groupBy(*keys).agg(
+        F.count("*"), F.array(*map(F.avg, columns)), F.array(*covariances)
+    )
+    # By default, the aggregation buffers of seven columns or more lose whole-stage code generation.
+    with setting_unless_chosen(df.sparkSession, "spark.sql.codegen.maxFields", "200"):
+        rows = groups.collect()
+    found = {}
+    for *key, count, means, upper_triangle in sorted(rows):
+        if count:
+            upper = np.zeros((len(columns), len(columns)))
+            upper[np.triu_indices(len(columns))] = upper_triangle
+            scatter = count * (upper + np.triu(upper, 1).T)
+            found[tuple(key)] = CoMoments(count, np.array(means, dtype=float), scatter)
+    return found

@@ -15,7 +15,8 @@ INLINE_VALUES = 256
 
 def most_frequent(df: DataFrame, column: str, k: int) -> DataFrame:
     """The ``k`` most frequent non-null values, with ``frequency`` and ``place``."""
-    counts = df.where(F.col(column).isNotNull()).groupBy(column).agg(F.count("*").alias("frequency"))
+    named = df.where(F.col(column).isNotNull())
+    counts = named.groupBy(column).agg(F.count("*").alias("frequency"))
     return top_k(counts, [F.desc("frequency"), column], k)
 
 
@@ -39,8 +40,8 @@ def label_encode(
     first = distinct.where(F.col(column).isNotNull()).orderBy(column).take(INLINE_VALUES + 1)
     if len(first) <= INLINE_VALUES:
         codes = list(accumulate((row.known for row in first), initial=0))
-        position = F.coalesce(position_in(column, [row[column] for row in first]), F.lit(len(first)))
-        return df.withColumn(code, F.get(F.lit(codes), position))
+        position = position_in(column, [row[column] for row in first])
+        return df.withColumn(code, F.coalesce(F.get(F.lit(codes), position), F.lit(codes[-1])))
 
     ordered = GlobalOrder(distinct, [F.asc_nulls_last(column)], carry=["known"])
     before = (ordered.running_sum("known") - F.col("known")).cast("int").alias(code)

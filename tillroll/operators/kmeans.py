@@ -6,6 +6,7 @@ all points, which no partitioning affects. They are so close to a solution that
 Lloyd's algorithm finish the fit. Each round is one aggregation, shared by every k.
 """
 
+import json
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -24,7 +25,7 @@ GAIN_TOLERANCE = 1e-4
 
 _FIRST_RESOLUTION = 32
 _FINEST_RESOLUTION = 2**40
-_MIN_CELLS = 100
+_MIN_CELLS = 300
 
 
 @dataclass(frozen=True)
@@ -97,9 +98,10 @@ def fit_kmeans_sweep(
         return dict.fromkeys(ks, Clustering(columns, nowhere, nowhere, np.empty(0, int), 0.0))
 
     moving = {k: starting_centres(cells.means, cells.sizes, min(k, len(cells)), seed) for k in ks}
+    assignment = _Assignment(points, max(ks))
     fits: dict[int, Clustering] = {}
     for _ in range(max_iterations):
-        fits |= _assign_points(points, columns, moving)
+        fits |= assignment.run(moving)
         moving = {k: _next_centres(points, fits[k]) for k in moving if not fits[k].has_settled()}
         if not moving:
             break
@@ -110,42 +112,53 @@ def _seeding_cells(points: DataFrame, columns: list[str], wanted: int) -> grid.C
     """A summary fine enough to tell the points apart, also when outliers squeeze them together."""
     cells = grid.summarize(points, columns, _FIRST_RESOLUTION)
     while len(cells) < wanted and not cells.is_exact and cells.resolution < _FINEST_RESOLUTION:
-        finer = grid.summarize(points, columns, cells.resolution * 8)
+        finer = grid.summarize(points, columns, cells.resolution * 4)
         if finer.resolution == cells.resolution:
             break
         cells = finer
     return cells
 
 
-def _assign_points(
-    points: DataFrame, columns: list[str], candidates: Mapping[int, np.ndarray]
-) -> dict[int, Clustering]:
-    """One round for several sets of centres: the count, mean and cost of each centre's points."""
-    centre_sets = [centres[np.lexsort(centres.T)] for centres in candidates.values()]
-    widest, width = max(map(len, centre_sets)), len(columns)
-    # The centres are data, not constants, so all rounds share one small piece of generated code.
-    # A shorter set repeats its last centre, whose copies lose every tie.
-    padded = [np.pad(c, [(0, widest - len(c)), (0, 0)], "edge").ravel().tolist() for c in centre_sets]
-    coordinates = [F.col("_centres")[index] for index in range(widest * width)]
-    distances = [
-        _squared_distance(columns, coordinates[start : start + width])
-        for start in range(0, widest * width, width)
-    ]
-    found = (
-        points.select(*columns, F.posexplode(F.lit(padded)).alias("_set", "_centres"))
-        .withColumn("_distances", F.array(*distances))
-        .groupBy("_set", _position_of_least(F.col("_distances")))
-        .agg(F.count("*"), F.sum(F.array_min("_distances")), *[F.avg(name) for name in columns])
-        .collect()
-    )
-    means = [centres.copy() for centres in centre_sets]
-    sizes = [np.zeros(len(centres), int) for centres in centre_sets]
-    costs = [0.0] * len(centre_sets)
-    for index, cluster, size, cost, *mean in sorted(found):
-        means[index][cluster], sizes[index][cluster] = mean, size
-        costs[index] += cost
-    fits = zip(candidates, centre_sets, means, sizes, costs)
-    return {k: Clustering(columns, *fit) for k, *fit in fits}
+class _Assignment:
+    """One round for several sets of centres: the count, mean and cost of each centre's points.
+
+    The centres enter as data, not as constants, so all rounds and all k share one set of
+    expressions and one small piece of generated code.
+    """
+
+    def __init__(self, points: DataFrame, most_centres: int) -> None:
+        self._points, self._most_centres = points, most_centres
+        columns, centres = points.columns, F.col("_centres")
+        self._distances = F.array(
+            *[
+                _squared_distance(columns, [centres[index][axis] for axis in range(len(columns))])
+                for index in range(most_centres)
+            ]
+        )
+        self._nearest = _position_of_least(F.col("_distances"))
+        self._totals = [F.count("*"), F.sum(F.array_min("_distances")), *map(F.avg, columns)]
+
+    def run(self, candidates: Mapping[int, np.ndarray]) -> dict[int, Clustering]:
+        """Assign every point under each set of centres, in one aggregation."""
+        centre_sets = [centres[np.lexsort(centres.round(9).T)] for centres in candidates.values()]
+        # A shorter set is filled up with repeats of its centres, which lose every tie.
+        filled = [np.resize(c, (self._most_centres, c.shape[1])).tolist() for c in centre_sets]
+        literal = F.from_json(F.lit(json.dumps(filled)), "array<array<array<double>>>")
+        found = (
+            self._points.select("*", F.posexplode(literal).alias("_set", "_centres"))
+            .withColumn("_distances", self._distances)
+            .groupBy("_set", self._nearest)
+            .agg(*self._totals)
+            .collect()
+        )
+        means = [centres.copy() for centres in centre_sets]
+        sizes = [np.zeros(len(centres), int) for centres in centre_sets]
+        costs = [0.0] * len(centre_sets)
+        for index, cluster, size, cost, *mean in sorted(found):
+            means[index][cluster], sizes[index][cluster] = mean, size
+            costs[index] += cost
+        fits = zip(candidates, centre_sets, means, sizes, costs)
+        return {k: Clustering(self._points.columns, *fit) for k, *fit in fits}
 
 
 def _next_centres(points: DataFrame, fit: Clustering) -> np.ndarray:

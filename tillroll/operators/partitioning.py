@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 
 def use_all_cores(df: DataFrame) -> DataFrame:
-    """Repartition ``df`` if it has fewer partitions than there are cores.
+    """Repartition a scan or a pinned table if it has fewer partitions than there are cores.
 
     Spark sizes partitions by bytes, which leaves cores idle when each byte needs much work.
     Large inputs already have enough partitions and are not shuffled.

@@ -72,17 +72,17 @@ def influence(rows: DataFrame, fit: LinearFit) -> DataFrame:
     has_other_error = F.lit(fit.error_df > 1) & (other_ss > _CANCELLED * fit.error_ss)
     other_variance = F.when(has_other_error, F.try_divide(other_ss, F.lit(fit.error_df - 1)))
     cooks_scale = fit.term_count * fit.error_variance if fit.error_ss > 0 else 0.0
-    return rows.withColumns(
-        {"fitted": fit.predicted(), "residual": fit.residual(), "leverage": fit.leverage()}
-    ).withColumns(
-        {
-            "studentized": F.try_divide(residual, F.sqrt(other_variance * freedom)),
-            "cooks_distance": F.try_divide(square(residual / freedom) * leverage, F.lit(cooks_scale)),
-        }
-    )
+    basics = {"fitted": fit.predicted(), "residual": fit.residual(), "leverage": fit.leverage()}
+    derived = {
+        "studentized": F.try_divide(residual, F.sqrt(other_variance * freedom)),
+        "cooks_distance": F.try_divide(square(residual / freedom) * leverage, F.lit(cooks_scale)),
+    }
+    return rows.withColumns(basics).withColumns(derived)
 
 
-def error_metrics(df: DataFrame, actual: str, predicted: str, scored: str | None = None) -> DataFrame:
+def error_metrics(
+    df: DataFrame, actual: str, predicted: str, scored: str | None = None
+) -> DataFrame:
     """One row with MSE, RMSE, MAE, R-squared and the joint range of both columns.
 
     With ``scored``, only the rows in which that column is true are evaluated. ``row_count`` still

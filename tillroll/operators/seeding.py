@@ -2,17 +2,20 @@
 
 import numpy as np
 
-RESTARTS = 5
-_ROUNDS = 100
+RESTARTS = 6
+_TRIAL_ROUNDS = 10
+_FINAL_ROUNDS = 300
 
 
 def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """The best of several weighted k-means++ runs on at least ``k`` distinct points."""
+    """Try several weighted k-means++ starts on at least ``k`` distinct points; settle the best."""
     random = np.random.default_rng([seed, k])
-    runs = [_settle(points, weights, _spread_out(points, weights, k, random)) for _ in range(RESTARTS)]
-    costs = np.array([weights @ _squared_distances(points, run).min(axis=0) for run in runs])
-    # Among equally good runs the first wins, so rounding noise cannot change the choice.
-    return runs[np.flatnonzero(costs <= costs.min() * (1 + 1e-9))[0]]
+    starts = [_spread_out(points, weights, k, random) for _ in range(RESTARTS)]
+    trials = [_settle(points, weights, start, _TRIAL_ROUNDS) for start in starts]
+    costs = np.array([weights @ _squared_distances(points, trial).min(axis=0) for trial in trials])
+    # Among equally good trials the first wins, so rounding noise cannot change the choice.
+    best = trials[np.flatnonzero(costs <= costs.min() * (1 + 1e-9))[0]]
+    return _settle(points, weights, best, _FINAL_ROUNDS)
 
 
 def _spread_out(
@@ -27,8 +30,10 @@ def _spread_out(
     return points[chosen]
 
 
-def _settle(points: np.ndarray, weights: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    for _ in range(_ROUNDS):
+def _settle(
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, rounds: int
+) -> np.ndarray:
+    for _ in range(rounds):
         nearest = _squared_distances(points, centres).argmin(axis=0)
         membership = (nearest == np.arange(len(centres))[:, None]) * weights
         totals = membership.sum(axis=1, keepdims=True)

@@ -8,24 +8,27 @@ brackets each point's silhouette, and the grid is refined until the brackets are
 """
 
 import logging
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import grid
+from tillroll.operators import grid, silhouette_bounds
 from tillroll.operators.partitioning import use_all_cores
+from tillroll.operators.silhouette_bounds import SilhouetteBounds
 
 TOLERANCE = 0.008
 
-_FIRST_RESOLUTION = 32
-_DISTANCES_PER_BLOCK = 65_536
+_FIRST_RESOLUTION = 16
 
 log = logging.getLogger(__name__)
 
+# The scorer travels with the task, so executors need no installed copy of this package.
+cloudpickle.register_pickle_by_value(silhouette_bounds)
+
 
 @dataclass(frozen=True)
 class Silhouette:
@@ -80,60 +83,17 @@ def silhouettes(
 
 
 def _score_points(labelled: DataFrame, cells: grid.Cells) -> list[dict[int, Silhouette]]:
-    brackets = (
-        labelled.mapInArrow(
-            _bracket_sums(cells), "grouping bigint, label bigint, size bigint, low double, high double"
-        )
+    scorer = SilhouetteBounds(cells.labels, cells.sizes, cells.means, cells.variances)
+    totals = (
+        labelled.mapInArrow(scorer.sum_per_group, scorer.SCHEMA)
         .groupBy("grouping", "label")
         .agg(F.sum("size"), F.sum("low"), F.sum("high"))
     )
     scores: list[dict[int, Silhouette]] = [{} for _ in cells.labels.T]
-    for grouping, label, size, low, high in brackets.collect():
-        alone = np.all(cells.labels[:, grouping] == label)
-        bracket = () if alone else ((low + high) / (2 * size), (high - low) / (2 * size))
-        scores[grouping][label] = Silhouette(size, *bracket)
+    for grouping, label, size, low, high in totals.collect():
+        if np.all(cells.labels[:, grouping] == label):
+            scores[grouping][label] = Silhouette(size)
+        else:
+            middle, reach = (low + high) / (2 * size), (high - low) / (2 * size)
+            scores[grouping][label] = Silhouette(size, middle, reach)
     return scores
-
-
-def _bracket_sums(cells: grid.Cells) -> Callable[[Iterator], Iterator]:
-    """The task function: per batch and group, the sums of the points' lower and upper bounds.
-
-    It closes over plain arrays only, so executors need no installed copy of this package.
-    """
-    means, variances = cells.means, cells.variances
-    groups = [np.unique(labels) for labels in cells.labels.T]
-    members = np.hstack(
-        [(labels[:, None] == g) * cells.sizes[:, None] for labels, g in zip(cells.labels.T, groups)]
-    )
-    cuts = np.cumsum([len(g) for g in groups])[:-1]
-    group_sizes = np.split(members.sum(axis=0), cuts)
-
-    def distance_sums(block: np.ndarray) -> np.ndarray:
-        """Lower and upper bound of each point's summed distance to each group's points."""
-        squares = sum(np.subtract.outer(x, mean) ** 2 for x, mean in zip(block.T, means.T))
-        return np.stack([np.sqrt(squares) @ members, np.sqrt(squares + variances) @ members])
-
-    def bounds(sums: np.ndarray, own: np.ndarray, sizes: np.ndarray) -> np.ndarray:
-        others = own @ sizes - 1
-        # The silhouette is least where the own group is furthest, hence the reversal.
-        inside = (sums * own).sum(axis=2)[::-1] / np.maximum(others, 1)
-        outside = np.where(own & (len(sizes) > 1), np.inf, sums / sizes).min(axis=2)
-        larger = np.maximum(inside, outside)
-        defined = (larger > 0) & (others > 0)
-        return np.divide(outside - inside, larger, out=np.zeros_like(larger), where=defined)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            matrix = np.column_stack([column.to_numpy() for column in batch.columns])
-            coordinates, labels = np.hsplit(matrix, [means.shape[1]])
-            blocks = np.array_split(coordinates, 1 + len(matrix) * len(means) // _DISTANCES_PER_BLOCK)
-            sums = np.split(np.concatenate([distance_sums(b) for b in blocks], axis=1), cuts, axis=2)
-            for index, names in enumerate(groups):
-                own = labels[:, [index]] == names
-                low, high = bounds(sums[index], own, group_sizes[index]) @ own
-                yield pa.record_batch(
-                    [np.full(len(names), index), names, own.sum(axis=0), low, high],
-                    ["grouping", "label", "size", "low", "high"],
-                )
-
-    return score

@@ -8,7 +8,6 @@ from tillroll.retail import distributions, sales
 from tillroll.retail.lines import ALL_MEASURES, CORE_MEASURES, sale_lines, valid_sales
 from tillroll.sources.publish import publish
 from tillroll.sources.tables import read_lines
-from tillroll.workspace import pin
 
 
 def sales_summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,13 +56,13 @@ def distribution_report_job(
     ``monthly_revenue``.
     """
     valid = valid_sales(read_lines(spark, data_dir))
-    countries = pin(sales.revenue_per(valid, "country"))
+    cube = sales.SalesCube(valid)
     tables = {
         "histograms": lambda: distributions.line_histograms(valid),
         "correlation_matrix": lambda: correlation_matrix(spark, data_dir),
-        "top_countries_by_mean_revenue": sales.leaders_by_mean(countries),
-        "top_country_shares": sales.leader_shares(countries),
-        "monthly_revenue": sales.revenue_per_month(valid).drop("line_count"),
+        "top_countries_by_mean_revenue": sales.leaders_by_mean(cube.countries()),
+        "top_country_shares": sales.leader_shares(cube.countries()),
+        "monthly_revenue": cube.months(),
     }
     return publish(spark, output_dir, tables)["histograms"]
 

@@ -9,7 +9,7 @@ from tillroll.operators.partitioning import use_all_cores
 from tillroll.sources import text_lines
 from tillroll.sources.csv_files import csv_lines, infer_column_types
 from tillroll.sources.deliveries import DEFAULT_CANDIDATES, Deliveries
-from tillroll.sources.publish import write_table
+from tillroll.sources.publish import publish, write_table
 from tillroll.sources.tables import read_table
 from tillroll.sources.workbooks import DEFAULT_SHEET, import_workbooks
 from tillroll.workspace import output_folder
@@ -30,21 +30,22 @@ def validate_text_lines(
     Writes ``typed_lines``, which is returned, and ``rejected_lines``: the original text of every
     line with a malformed field, so that it can be corrected at the source.
     """
-    folder = output_folder(spark, output_dir)
     imported = read_table(spark, data_dir, "text_lines")
-    typed = write_table(text_lines.validate_lines(imported), folder, "typed_lines")
-    write_table(text_lines.rejected_lines(imported, typed), folder, "rejected_lines")
-    return typed
+    tables = {
+        "typed_lines": lambda: text_lines.validate_lines(imported),
+        "rejected_lines": lambda: text_lines.rejected_lines(imported),
+    }
+    return publish(spark, output_dir, tables)["typed_lines"]
 
 
 def read_csv_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read CSV exports of mixed encoding and layout into one table of typed lines."""
-    return csv_lines(use_all_cores(_file_contents(spark, data_dir, "csv_files")))
+    return csv_lines(_file_contents(spark, data_dir, "csv_files"))
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Infer each CSV export's column types from all its records, to show drift between files."""
-    return infer_column_types(use_all_cores(_file_contents(spark, data_dir, "csv_files")))
+    return infer_column_types(_file_contents(spark, data_dir, "csv_files"))
 
 
 def read_workbook_sheets(
@@ -84,7 +85,7 @@ def load_first_available_source(
 
 
 def _file_contents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    return read_table(spark, data_dir, table).select("file_id", "file_bytes")
+    return use_all_cores(read_table(spark, data_dir, table).select("file_id", "file_bytes"))
 
 
 def _report(problems: DataFrame, folder: str, name: str) -> None:

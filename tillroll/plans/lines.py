@@ -57,4 +57,5 @@ def split_line_subsets(
 def sales_with_country_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Attach its country's total revenue and revenue per client to every sale line."""
     sales = sale_lines(read_lines(spark, data_dir))
-    return with_country_totals(sales.select("row_id", "country", "revenue"), summarize_countries(sales))
+    countries = summarize_countries(sales)
+    return with_country_totals(sales.select("row_id", "country", "revenue"), countries)

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.retail import profiling
 from tillroll.retail.cleaning import OutlierRemoval, rule_audit
+from tillroll.retail.lines import CORE_MEASURES
 from tillroll.sources.publish import publish
 from tillroll.sources.tables import read_lines
 
@@ -70,5 +71,5 @@ def clean_lines_job(spark: SparkSession, data_dir: str, output_dir: str | None =
         "rule_audit": lambda: rule_audit(lines),
     }
     return publish(spark, output_dir, tables)["clean_lines"].select(
-        "row_id", "invoice", "stock_code", "description", "customer_id", "quantity", "price", "revenue"
+        "row_id", "invoice", "stock_code", "description", "customer_id", *CORE_MEASURES
     )

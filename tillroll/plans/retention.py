@@ -97,7 +97,9 @@ def score_current_customers(
         ReturnModel.train(halves.labelled_customers()).save(model_dir)
     scored = ReturnModel.load(spark, model_dir).score(halves.current_customers())
     at_risk = (F.col("predicted") == 0).alias("at_risk")
-    return scored.select("customer_id", "recency", "frequency", "total_revenue", "probability", at_risk)
+    return scored.select(
+        "customer_id", "recency", "frequency", "total_revenue", "probability", at_risk
+    )
 
 
 def confusion_counts(spark: SparkSession, data_dir: str) -> DataFrame:

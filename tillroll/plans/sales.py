@@ -6,7 +6,6 @@ from tillroll.retail import sales
 from tillroll.retail.lines import valid_sales
 from tillroll.sources.publish import publish
 from tillroll.sources.tables import read_lines
-from tillroll.workspace import pin
 
 
 def revenue_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,10 +43,9 @@ def sales_report_job(
     revenue, lines, quantities and customers of the ten leading countries.
     """
     valid = valid_sales(read_lines(spark, data_dir))
-    countries = pin(sales.country_metrics(valid))
     tables = {
-        "sales_report": sales.sales_report(valid, countries),
-        "top_country_metrics": sales.country_ranking(countries, k=10),
+        "sales_report": lambda: sales.sales_report(valid),
+        "top_country_metrics": top_country_metrics(spark, data_dir),
     }
     return publish(spark, output_dir, tables)["sales_report"]
 

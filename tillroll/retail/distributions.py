@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions import line_rules
 from tillroll.operators.frequencies import averaged_steps, describe, frequency_table
 from tillroll.operators.histograms import automatic_bins, fixed_bins, histogram, kernel_density
-from tillroll.retail.lines import ALL_MEASURES, CORE_MEASURES
+from tillroll.retail.lines import ALL_MEASURES, CORE_MEASURES, with_revenue
 
 LINE_HISTOGRAMS = (("quantity", 30), ("price", 30), ("revenue", 30), ("price", 50))
 
@@ -19,7 +18,7 @@ def line_frequencies(valid: DataFrame) -> DataFrame:
     Revenue follows from the other two, so the scan only has to count their combinations.
     """
     counts = valid.groupBy("quantity", "price").agg(F.count("*").alias("lines"))
-    return frequency_table(counts.withColumn("revenue", line_rules.revenue()), CORE_MEASURES, "lines")
+    return frequency_table(with_revenue(counts), CORE_MEASURES, weight="lines")
 
 
 def line_histograms(

@@ -42,7 +42,8 @@ def invoice_parts(lines: DataFrame) -> DataFrame:
 def merge_parts(parts: DataFrame, *more: Column) -> DataFrame:
     """One row per invoice with the columns of a part, and any ``more`` aggregates."""
     firsts = [each for name in FIRST_VALUES for each in _first_value(name, F.col(f"{name}_row"))]
-    return parts.groupBy("invoice").agg(*[F.sum(name).alias(name) for name in _SUMS], *firsts, *more)
+    sums = [F.sum(name).alias(name) for name in _SUMS]
+    return parts.groupBy("invoice").agg(*sums, *firsts, *more)
 
 
 def mean_price() -> Column:

@@ -29,7 +29,8 @@ class CountryEncoding:
         """The lines of those countries, with the code and one indicator column per code."""
         return (
             self._valid.where(F.col("country").isin(self.countries))
-            .select("row_id", "country", position_in("country", self.countries).alias("country_code"))
+            .select("row_id", "country")
+            .withColumn("country_code", position_in("country", self.countries))
             .withColumns(one_hot("country_code", self._size, prefix="country"))
         )
 

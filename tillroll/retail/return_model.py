@@ -30,7 +30,8 @@ def with_holdout(customers: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
 
 def feature_ranges(training: DataFrame) -> Ranges:
     """The least and greatest training value of each feature."""
-    return {name: (s.min_value, s.max_value) for name, s in column_stats(training, FEATURES).items()}
+    found = column_stats(training, FEATURES)
+    return {name: (stats.min_value, stats.max_value) for name, stats in found.items()}
 
 
 def scale_features(customers: DataFrame, ranges: Ranges) -> DataFrame:

@@ -4,6 +4,8 @@ Rankings compare revenue to the cent and break ties by name, so they are the sam
 Lines without a country or description stay out of the rankings by that column.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ from tillroll.functions.dates import month_start, year_month
 from tillroll.functions.numbers import to_cents
 from tillroll.operators.ordering import rank_all, top_k
 from tillroll.operators.results import stack_labelled
+from tillroll.workspace import pin
 
 
 def by_revenue(*tie_breaks: str) -> list[Column | str]:
@@ -64,32 +67,52 @@ def leader_shares(countries: DataFrame, k: int = 5) -> DataFrame:
     return leaders.select("country", "place", "total_revenue", share.alias("share_percent"))
 
 
-def revenue_per_month(valid: DataFrame, *keys: str) -> DataFrame:
-    """Line count and revenue per ``year_month`` and any further keys. Works on streams too.
+def revenue_per_month(valid: DataFrame, keys: Sequence[str] = (), *more: Column) -> DataFrame:
+    """Line count, revenue and any ``more`` aggregates per ``year_month`` and further ``keys``.
 
-    Undated lines form a null month, and months without lines are absent.
+    Undated lines form a null month, and months without lines are absent. Works on streams too.
     """
     return (
         valid.groupBy(month_start(F.col("invoice_date")).alias("year_month"), *keys)
-        .agg(F.count("*").alias("line_count"), F.sum("revenue").alias("total_revenue"))
+        .agg(F.count("*").alias("line_count"), F.sum("revenue").alias("total_revenue"), *more)
         .withColumn("year_month", year_month(F.col("year_month")))
     )
 
 
-def headline_figures(valid: DataFrame) -> DataFrame:
-    """One row: total revenue, the unweighted mean price and the largest quantity."""
-    return valid.agg(
-        F.sum("revenue").alias("total_revenue"),
-        F.avg("price").alias("avg_price"),
-        F.max("quantity").alias("max_quantity"),
-    )
+class SalesCube:
+    """The valid sales totalled by country and month, so that several reports share one scan."""
 
+    def __init__(self, valid: DataFrame) -> None:
+        prices, largest = F.sum("price").alias("prices"), F.max("quantity").alias("largest")
+        self._cells = pin(revenue_per_month(valid, ["country"], prices, largest))
 
-def sales_report(valid: DataFrame, countries: DataFrame, k: int = 10) -> DataFrame:
-    """The report's sections as one table of ``section``, ``item``, ``place`` and ``amount``.
+    def headline_figures(self) -> DataFrame:
+        """One row: total revenue, the unweighted mean price and the largest quantity."""
+        return self._cells.agg(
+            F.sum("total_revenue").alias("total_revenue"),
+            (F.sum("prices") / F.sum("line_count")).alias("avg_price"),
+            F.max("largest").alias("max_quantity"),
+        )
 
-    ``countries`` is the table of ``revenue_per`` country, which two of the sections share.
-    """
+    def months(self) -> DataFrame:
+        """The revenue of each month."""
+        return self._cells.groupBy("year_month").agg(F.sum("total_revenue").alias("total_revenue"))
+
+    def countries(self) -> DataFrame:
+        """The table of ``revenue_per`` country."""
+        return (
+            self._cells.where(F.col("country").isNotNull())
+            .groupBy("country")
+            .agg(
+                F.sum("total_revenue").alias("total_revenue"),
+                (F.sum("total_revenue") / F.sum("line_count")).alias("avg_revenue"),
+                F.sum("line_count").alias("line_count"),
+            )
+        )
+
+
+def sales_report(valid: DataFrame, k: int = 10) -> DataFrame:
+    """The report's sections as one table of ``section``, ``item``, ``place`` and ``amount``."""
 
     def section(table: DataFrame, item: str, amount: str) -> DataFrame:
         place = F.col("place") if "place" in table.columns else F.lit(None).cast("int")
@@ -99,12 +122,13 @@ def sales_report(valid: DataFrame, countries: DataFrame, k: int = 10) -> DataFra
             F.col(amount).cast("double").alias("amount"),
         )
 
-    figures = headline_figures(valid)
+    cube = SalesCube(valid)
+    figures, countries = cube.headline_figures(), cube.countries()
     busiest = top_k(countries, [F.desc("line_count"), "country"], k)
     products = top_k(revenue_per(valid, "description"), by_revenue("description"), k)
     sections = {
         "kpi": section(figures.unpivot([], figures.columns, "name", "value"), "name", "value"),
-        "month_revenue": section(revenue_per_month(valid), "year_month", "total_revenue"),
+        "month_revenue": section(cube.months(), "year_month", "total_revenue"),
         "country_revenue": section(country_ranking(countries, k), "country", "total_revenue"),
         "country_lines": section(busiest, "country", "line_count"),
         "product_revenue": section(products, "description", "total_revenue"),

@@ -37,7 +37,7 @@ class Segmentation:
         seed: int = SEED,
     ) -> None:
         if k not in SEGMENT_COUNTS:
-            raise ValueError(f"k must be from {SEGMENT_COUNTS[0]} to {SEGMENT_COUNTS[-1]}, not {k}.")
+            raise ValueError(f"k must be from {SEGMENT_COUNTS[0]} to {SEGMENT_COUNTS[-1]}.")
         self._spark = rfm.sparkSession
         self._undated = rfm.where(F.col("recency").isNull())
         self._points = rfm_points(rfm)
@@ -71,7 +71,8 @@ class Segmentation:
 
     def centres(self) -> DataFrame:
         """The standardized centre and the size of each segment."""
-        return self._centre_table([(self.clustering, self.clustering.wcss)], "wcss").drop("k", "wcss")
+        table = self._centre_table([(self.clustering, self.clustering.wcss)], "wcss")
+        return table.drop("k", "wcss")
 
     def elbow(self) -> DataFrame:
         """The centres of every fitted k, with its within-cluster sum of squares."""

@@ -84,7 +84,8 @@ def summarize_products(sales: DataFrame) -> DataFrame:
 
 def leading_products(products: DataFrame, k: int = 25) -> DataFrame:
     """The first ``k`` of the product summary by revenue."""
-    return top_k(products, by_revenue("category", "description"), k).select("place", *products.columns)
+    leaders = top_k(products, by_revenue("category", "description"), k)
+    return leaders.select("place", *products.columns)
 
 
 def return_rates(lines: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
-"""The Spark session that the command line uses. The library itself works with any session."""
+"""Session settings. The command line builds its session here; the library works with any."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -26,3 +27,16 @@ def build_session(
     if master is not None:
         builder = builder.master(master)
     return builder.config(map={**DEFAULT_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+@contextmanager
+def setting_unless_chosen(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a tuning setting for the length of a block, unless the session has its own value."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

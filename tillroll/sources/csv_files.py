@@ -16,7 +16,7 @@ _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_PLAIN}"
 _RECORD = rf'(?:\A\uFEFF)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
-_OUTER_WHITE_SPACE = r"(?U)^\s+|\s+\z"
+_OUTER_SPACE = r"(?U)^\s+|\s+\z"
 
 # From narrowest to widest: a column takes the widest type among its values.
 _INFERRED_TYPES = ["bigint", "double", "string"]
@@ -30,14 +30,12 @@ def csv_lines(files: DataFrame) -> DataFrame:
     found by header name; absent columns and malformed values are null. Works on streams too.
     """
     carried = [name for name in files.columns if name != "file_bytes"]
-    positions = F.transform(
-        F.lit(list(EXPORT_HEADERS.values())),
-        lambda header: F.array_position("header", header).cast("int") - 1,
-    )
+    positions = [F.array_position("header", title) - 1 for title in EXPORT_HEADERS.values()]
+    body = F.slice("records", 2, F.size("records"))
     records = (
         _split_files(files)
-        .withColumn("positions", positions)
-        .select(*carried, "encoding", "positions", F.posexplode(_body()).alias("index", "record"))
+        .withColumn("positions", F.array(*positions).cast("array<int>"))
+        .select(*carried, "encoding", "positions", F.posexplode(body).alias("index", "record"))
         .withColumn("fields", _fields(F.col("record")))
     )
     text_lines = records.select(
@@ -45,7 +43,7 @@ def csv_lines(files: DataFrame) -> DataFrame:
         (F.col("index") + 1).cast("bigint").alias("record_no"),
         "encoding",
         *[
-            F.get("fields", F.col("positions")[index]).alias(name)
+            _unquote(F.get("fields", F.col("positions")[index])).alias(name)
             for index, name in enumerate(EXPORT_HEADERS)
         ],
     )
@@ -62,7 +60,7 @@ def infer_column_types(files: DataFrame) -> DataFrame:
         records.withColumn("fields", _fields(F.col("record")))
         .select("file_id", "index", "fields", F.posexplode_outer("header").alias("column", "name"))
         .where(F.col("column").isNotNull())
-        .withColumn("value", F.get("fields", "column"))
+        .withColumn("value", _unquote(F.get("fields", "column")))
     )
     is_record = F.col("index") > 0
     width = F.when(is_record & ~is_missing(F.col("value")), _type_width(F.col("value")))
@@ -95,9 +93,8 @@ def _split_files(files: DataFrame) -> DataFrame:
     encoding = F.when(F.is_valid_utf8(as_utf8), "utf-8").otherwise("latin-1")
     text = F.when(F.col("encoding") == "utf-8", as_utf8)
     text = text.otherwise(F.decode("file_bytes", "ISO-8859-1"))
-    header = F.transform(
-        _fields(F.get("records", 0)), lambda name: F.regexp_replace(name, _OUTER_WHITE_SPACE, "")
-    )
+    titles = _fields(F.get("records", 0))
+    header = F.transform(titles, lambda title: F.regexp_replace(_unquote(title), _OUTER_SPACE, ""))
     return (
         files.withColumn("encoding", encoding)
         .withColumn("records", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), ""))
@@ -106,17 +103,12 @@ def _split_files(files: DataFrame) -> DataFrame:
     )
 
 
-def _body() -> Column:
-    return F.slice("records", 2, F.size("records"))
-
-
 def _fields(record: Column) -> Column:
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), F.transform(quoted, _unquote)).otherwise(
-        F.split(record, ",")
-    )
+    """The record's fields, with any quotes still in place."""
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:
-    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.like('"%"'), inner).otherwise(field)
+    inner = F.replace(F.regexp_replace(field, r'^"|"\z', ""), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

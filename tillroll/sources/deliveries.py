@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import line_rules
 from tillroll.operators.encoding import position_in
 from tillroll.operators.joins import broadcast_if_small
+from tillroll.operators.partitioning import use_all_cores
 from tillroll.sources.csv_files import csv_lines
 from tillroll.sources.tables import LINE_COLUMNS
 from tillroll.sources.workbooks import DEFAULT_SHEET, import_workbooks, is_workbook
@@ -23,7 +24,7 @@ class Deliveries:
     """The preferred file of each delivery in a table of CSV files and a table of workbooks.
 
     Only absence passes the choice to the next candidate; a chosen file that turns out empty or
-    damaged is reported instead. The choice reads no file contents, and only chosen files are parsed.
+    damaged is reported instead. The choice reads no contents, and only chosen files are parsed.
     """
 
     def __init__(
@@ -44,18 +45,21 @@ class Deliveries:
             .select("delivery_id", "file.file_id", "file.file_path")
         )
         if self._chosen.isEmpty():
-            raise FileNotFoundError(f"No delivery holds any of these files: {', '.join(candidates)}")
-        chosen, key = broadcast_if_small(self._chosen), ["file_id", "file_path"]
+            raise FileNotFoundError(f"No delivery holds any of: {', '.join(candidates)}")
+        chosen = broadcast_if_small(self._chosen)
+        csvs, books = (
+            use_all_cores(files).join(chosen, ["file_id", "file_path"], "left_semi")
+            for files in (csvs, books)
+        )
         self._all = csv_files.unionByName(workbook_files).select("delivery_id").distinct()
-        self._csv_lines = csv_lines(csvs.join(chosen, key, "left_semi"))
-        self._workbooks = import_workbooks(books.join(chosen, key, "left_semi"), sheet)
+        self._csv_lines = csv_lines(csvs)
+        self._workbooks = import_workbooks(books, sheet)
 
     def lines(self) -> DataFrame:
         """The typed lines of all chosen files, with their revenue."""
         both = self._csv_lines.drop("encoding").unionByName(self._workbooks.lines)
-        return both.select(
-            "delivery_id", "record_no", "file_path", *LINE_COLUMNS, line_rules.revenue().alias("revenue")
-        )
+        revenue = line_rules.revenue().alias("revenue")
+        return both.select("delivery_id", "record_no", "file_path", *LINE_COLUMNS, revenue)
 
     def problems(self, loaded: DataFrame) -> DataFrame:
         """Each delivery that has no line in ``loaded``, with its chosen file and the reason."""

@@ -39,8 +39,8 @@ def read_export(
 ) -> DataFrame:
     """One CSV file or workbook as invoice lines whose ``row_id`` follows the order of the file."""
     if is_workbook(path):
-        file = spark.read.format("binaryFile").load(path)
-        workbook = import_workbooks(file.select("path", F.col("content").alias("file_bytes")), sheet)
+        file = spark.read.format("binaryFile").load(path).withColumnRenamed("content", "file_bytes")
+        workbook = import_workbooks(file.select("path", "file_bytes"), sheet)
         if failure := workbook.problems.first():
             raise ValueError(f"Cannot read sheet {sheet!r} of {path}: {failure.problem}")
         return workbook.lines.select(F.col("record_no").alias("row_id"), *LINE_COLUMNS)

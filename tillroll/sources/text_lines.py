@@ -18,20 +18,14 @@ def validate_lines(text_lines: DataFrame) -> DataFrame:
 
     ``bad_fields`` lists, comma-separated, the fields that held text but yielded no value.
     """
-    checked = [name for name, data_type in LINE_TYPES.items() if data_type != StringType()]
-    given = {f"_has_{name}": ~is_missing(F.col(name)) for name in checked}
-    malformed = [F.when(F.col(f"_has_{name}") & F.col(name).isNull(), name) for name in checked]
-    return (
-        text_lines.distinct()
-        .withColumns({**given, **typed_fields()})
-        .select("row_id", *LINE_COLUMNS, F.concat_ws(",", *malformed).alias("bad_fields"))
-    )
+    values = [F.col(f"typed_{name}").alias(name) for name in LINE_COLUMNS]
+    return _checked(text_lines).select("row_id", *values, "bad_fields").distinct()
 
 
-def rejected_lines(text_lines: DataFrame, validated: DataFrame) -> DataFrame:
-    """The original text of each line in which ``validate_lines`` found a malformed field."""
-    rejected = validated.where(F.col("bad_fields") != "").select("row_id", "bad_fields")
-    return text_lines.distinct().join(rejected, "row_id")
+def rejected_lines(text_lines: DataFrame) -> DataFrame:
+    """The original text and the ``bad_fields`` of each distinct line with a malformed field."""
+    rejected = _checked(text_lines).where(F.col("bad_fields") != "")
+    return rejected.select("row_id", *LINE_COLUMNS, "bad_fields").distinct()
 
 
 def parse_dates(text_lines: DataFrame) -> DataFrame:
@@ -42,3 +36,14 @@ def parse_dates(text_lines: DataFrame) -> DataFrame:
     )
     status = F.when(F.col("missing"), "missing").when(F.col("parsed_date").isNull(), "invalid")
     return parsed.distinct().select("row_id", "parsed_date", status.otherwise("ok").alias("status"))
+
+
+def _checked(text_lines: DataFrame) -> DataFrame:
+    """Add a ``typed_`` column beside each text column, and ``bad_fields``."""
+    typed = {f"typed_{name}": value for name, value in typed_fields().items()}
+    malformed = [
+        F.when(F.col(f"typed_{name}").isNull() & ~is_missing(F.col(name)), name)
+        for name, data_type in LINE_TYPES.items()
+        if data_type != StringType()
+    ]
+    return text_lines.withColumns(typed).withColumn("bad_fields", F.concat_ws(",", *malformed))

@@ -15,7 +15,6 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.functions.parsing import parse_decimal, spreadsheet_timestamp
-from tillroll.operators.partitioning import use_all_cores
 from tillroll.sources import xlsx
 from tillroll.sources.tables import EXPORT_HEADERS, LINE_COLUMNS
 from tillroll.sources.text_lines import typed_fields
@@ -49,7 +48,7 @@ def import_workbooks(files: DataFrame, sheet: str = DEFAULT_SHEET) -> WorkbookIm
     header; absent columns and malformed values are null.
     """
     carried = [name for name in files.columns if name != "file_bytes"]
-    rows = pin(_cell_rows(use_all_cores(files), sheet))
+    rows = pin(_cell_rows(files, sheet))
     fields = typed_fields()
     fields["invoice_date"] = F.when(
         F.col("date_is_number"), spreadsheet_timestamp(parse_decimal(F.col("invoice_date")))

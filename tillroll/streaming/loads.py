@@ -53,13 +53,19 @@ def upsert_invoices(lines: DataFrame, load_id: str, folder: str) -> None:
         return
     lines = invoiced(valid_sales(lines))
     parts = invoice_parts(lines)
+    products = lines.select(*INVOICE_PRODUCTS.keys).dropna().distinct()
     if not store.is_empty:
         parts = pin(parts)
         touched = broadcast_if_small(parts.select("invoice"))
-        parts = stack(parts, store.current_rows(INVOICES, among=touched))
+        reopened = pin(store.current_rows(INVOICES, among=touched))
+        parts = stack(parts, reopened)
+        # Only an invoice that gets late lines can repeat a product, and such invoices are few.
+        known = store.all_rows(INVOICE_PRODUCTS).join(
+            broadcast_if_small(reopened.select("invoice")), "invoice", "left_semi"
+        )
+        products = products.join(known, list(INVOICE_PRODUCTS.keys), "left_anti")
 
-    products = lines.select(*INVOICE_PRODUCTS.keys).dropna().distinct()
-    added = store.write(INVOICE_PRODUCTS, _unseen(store, INVOICE_PRODUCTS, products))
+    added = store.write(INVOICE_PRODUCTS, products)
     parts = stack(parts, added.groupBy("invoice").agg(F.count("*").alias("unique_products")))
     product_count = F.zeroifnull(F.sum("unique_products")).alias("unique_products")
     store.upsert(INVOICES, merge_parts(parts, product_count))
@@ -91,13 +97,14 @@ def refresh_country_summary(lines: DataFrame, load_id: str, folder: str) -> Data
     store = Store(lines.sparkSession, folder)
     if not store.has_load(load_id):
         sales = sale_lines(lines).where(line_rules.has_customer())
-        new_keys = store.write(COUNTRY_KEYS, _unseen(store, COUNTRY_KEYS, _country_keys(sales)))
+        new_keys = store.write(COUNTRY_KEYS, _unseen(_country_keys(sales), store))
         changes = stack(
             sales.groupBy("country").agg(
                 F.count("*").alias("line_count"), F.sum("revenue").alias("total_revenue")
             ),
             new_keys.groupBy("country").agg(
-                F.count("invoice").alias("order_count"), F.count("customer_id").alias("client_count")
+                F.count("invoice").alias("order_count"),
+                F.count("customer_id").alias("client_count"),
             ),
         )
         totals = stack(store.last_written(COUNTRY_TOTALS), changes)
@@ -115,11 +122,11 @@ def _country_keys(sales: DataFrame) -> DataFrame:
     return keys.dropna(how="all", subset=["invoice", "customer_id"]).distinct()
 
 
-def _unseen(store: Store, table: Table, keys: DataFrame) -> DataFrame:
-    """The keys that the stored table lacks. A small load only scans the table, unshuffled."""
+def _unseen(keys: DataFrame, store: Store) -> DataFrame:
+    """The country keys that the store lacks. For a small load it is scanned, not shuffled."""
     if store.is_empty:
         return keys
-    keys, seen = pin(keys), store.all_rows(table)
+    keys, seen = pin(keys), store.all_rows(COUNTRY_KEYS)
     if fits_broadcast(keys):
-        seen = join_on(seen, F.broadcast(keys), table.keys, "left_semi")
-    return join_on(keys, seen, table.keys, "left_anti")
+        seen = join_on(seen, F.broadcast(keys), COUNTRY_KEYS.keys, "left_semi")
+    return join_on(keys, seen, COUNTRY_KEYS.keys, "left_anti")

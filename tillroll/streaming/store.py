@@ -21,7 +21,7 @@ from tillroll.workspace import pin
 # A keyed table is written in full this often, which bounds the folders that a read must merge.
 SNAPSHOT_INTERVAL = 16
 
-_LOADS = "load_id string, version bigint"
+_LOADS = "load_id string"
 
 
 class Table(NamedTuple):
@@ -33,13 +33,17 @@ class Table(NamedTuple):
 
 
 class Store:
-    """The tables under one folder, as of the last load recorded when the store was opened."""
+    """The tables under one folder, as of the last load recorded when the store was opened.
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    A stream numbers its own batches. It opens the store at that ``version`` and so never has to
+    list the record of all earlier ones.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         self._spark = spark
         self._folder = folder
-        latest = self._loads().agg(F.max("version")).first()[0]
-        self._next = 0 if latest is None else latest + 1
+        self._loads = self._read_loads("loads" if version is None else _part("loads", version))
+        self._next = self._loads.count() if version is None else version
 
     @property
     def is_empty(self) -> bool:
@@ -47,8 +51,8 @@ class Store:
         return self._next == 0
 
     def has_load(self, load_id: str) -> bool:
-        """Whether a load with this id has been recorded."""
-        return not self.is_empty and not self._loads().where(F.col("load_id") == load_id).isEmpty()
+        """Whether a load with this id was on record when the store was opened."""
+        return not self._loads.where(F.col("load_id") == load_id).isEmpty()
 
     def all_rows(self, table: Table) -> DataFrame:
         """Everything that the recorded loads have written to the table."""
@@ -84,7 +88,7 @@ class Store:
 
     def record(self, load_id: str) -> None:
         """Make everything that the pending load wrote visible at once."""
-        entry = small_table(self._spark, [{"load_id": load_id}], "load_id string")
+        entry = small_table(self._spark, [{"load_id": load_id}], _LOADS)
         write_table(entry, self._folder, _part("loads", self._next))
         self._next += 1
 
@@ -92,9 +96,9 @@ class Store:
         paths = [f"{self._folder}/{_part(table.name, version)}" for version in versions]
         return self._spark.read.schema(f"{table.schema}, _version bigint").parquet(*paths)
 
-    def _loads(self) -> DataFrame:
+    def _read_loads(self, path: str) -> DataFrame:
         try:
-            return self._spark.read.schema(_LOADS).parquet(f"{self._folder}/loads")
+            return self._spark.read.schema(_LOADS).parquet(f"{self._folder}/{path}")
         except AnalysisException as error:
             if not is_missing_path(error):
                 raise

@@ -7,7 +7,6 @@ line must count however late it comes.
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +15,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillroll.retail.lines import route, valid_sales
 from tillroll.retail.sales import revenue_per_month
+from tillroll.session import setting_unless_chosen
 from tillroll.sources.csv_files import csv_lines
 from tillroll.streaming.store import Store, Table
 
@@ -52,7 +52,7 @@ def track_monthly_revenue(
     lines: DataFrame, folder: str, interval: str | None = None
 ) -> StreamingQuery:
     """Keep ``MONTHLY_REVENUE`` of the valid sales current. The state is one row per table row."""
-    totals = revenue_per_month(valid_sales(lines), "country")
+    totals = revenue_per_month(valid_sales(lines), ["country"])
     return _upsert(totals, folder, MONTHLY_REVENUE, interval)
 
 
@@ -75,7 +75,7 @@ def track_customers(lines: DataFrame, folder: str, interval: str | None = None)
             F.sum("revenue").alias("monetary"),
         )
     )
-    with _setting_unless_chosen(lines.sparkSession, _STATE_STORE, _ROCKSDB):
+    with setting_unless_chosen(lines.sparkSession, _STATE_STORE, _ROCKSDB):
         return _upsert(totals, folder, CUSTOMER_TOTALS, interval)
 
 
@@ -116,7 +116,7 @@ def _append(rows: DataFrame, folder: str, name: str, interval: str | None) -> St
 
 def _upsert(totals: DataFrame, folder: str, table: Table, interval: str | None) -> StreamingQuery:
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        store = Store(changed.sparkSession, f"{folder}/{table.name}")
+        store = Store(changed.sparkSession, f"{folder}/{table.name}", version=batch_id)
         if store.has_load(str(batch_id)):
             # Spark commits a batch's state only when the batch is computed, so a replay must run.
             changed.write.format("noop").mode("append").save()
@@ -128,19 +128,8 @@ def _upsert(totals: DataFrame, folder: str, table: Table, interval: str | None)
     return _start(writer, folder, table.name, interval)
 
 
-def _start(writer: DataStreamWriter, folder: str, name: str, interval: str | None) -> StreamingQuery:
+def _start(
+    writer: DataStreamWriter, folder: str, name: str, interval: str | None
+) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/_checkpoints/{name}").trigger(**trigger).start()
-
-
-@contextmanager
-def _setting_unless_chosen(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting while a query starts. The query keeps its own copy of the settings."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
-    spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        spark.conf.unset(key)
+    return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_checkpoints/{name}")
