@@ -20,6 +20,10 @@ def test_import_then_run_and_load(spark, tmp_path, capsys):
     folders = ["--data", f"{tmp_path}/data", "--output", f"{tmp_path}/out"]
     main(["import", f"{tmp_path}/missing.csv", f"{tmp_path}/export.csv", *folders[:2]])
 
+    with pytest.raises(SystemExit):
+        main(["import", f"{tmp_path}/export.csv", *folders[:2]])
+    assert "already exists" in capsys.readouterr().err
+
     main(["run", "customer_rfm_calendar", *folders])
     stored = spark.read.parquet(f"{tmp_path}/out/customer_rfm_calendar")
     days_to_today = (date.today() - date(2024, 3, 9)).days

@@ -6,11 +6,13 @@ import logging
 from collections.abc import Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
+
 from tillroll import catalog
 from tillroll.session import build_session
 from tillroll.sources.exports import read_delivery_folders, read_first_export
 from tillroll.sources.publish import write_table
-from tillroll.sources.tables import read_lines
+from tillroll.sources.tables import create_table, read_lines
 from tillroll.sources.workbooks import DEFAULT_SHEET
 from tillroll.streaming.loads import refresh_country_summary, upsert_invoices
 
@@ -26,7 +28,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     options = parser.parse_args(arguments)
     try:
         options.command(options)
-    except (FileNotFoundError, ValueError) as error:
+    except (AnalysisException, FileNotFoundError, ValueError) as error:
         parser.exit(1, f"tillroll: {error}\n")
 
 
@@ -55,13 +57,13 @@ def _run(options: argparse.Namespace) -> None:
 
 def _import_export(options: argparse.Namespace) -> None:
     lines = read_first_export(build_session(), options.paths, options.sheet, not options.split)
-    write_table(lines, options.data, "invoice_lines.parquet")
+    create_table(lines, options.data, "invoice_lines")
 
 
 def _import_deliveries(options: argparse.Namespace) -> None:
     for table, pattern in (("csv_files", "*.csv"), ("workbook_files", "*.xlsx")):
         files = read_delivery_folders(build_session(), options.root, pattern)
-        write_table(files, options.data, f"{table}.parquet")
+        create_table(files, options.data, table)
 
 
 def _apply_load(options: argparse.Namespace) -> None:

@@ -32,8 +32,8 @@ class Cells:
 
     @property
     def is_exact(self) -> bool:
-        """Whether each cell holds copies of a single point, so that nothing is lost."""
-        return not self.variances.any()
+        """Whether each cell holds copies of a single point, rounding noise aside."""
+        return bool(np.all(self.variances < 1e-24))
 
 
 def summarize(
@@ -47,7 +47,7 @@ def summarize(
     means = [F.when(s, F.avg(name)).otherwise(F.min(name)) for s, name in zip(spreads, columns)]
     variance = add_up(F.when(s, F.var_pop(name)).otherwise(0) for s, name in zip(spreads, columns))
     while resolution > 2**-6:
-        keys = [*map(F.col, labels), *[F.floor(F.asinh(name) * resolution) for name in columns]]
+        keys = [*map(F.col, labels), *[F.rint(F.asinh(name) * resolution) for name in columns]]
         cells = points.groupBy(*keys).agg(F.count("*"), variance, *means)
         found = cells.limit(MAX_CELLS + 1).toArrow()
         if found.num_rows <= MAX_CELLS:

@@ -79,6 +79,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def create_table(rows: DataFrame, data_dir: str, name: str) -> None:
+    """Write a new input table. One that exists is never replaced; that is an error."""
+    rows.to(SCHEMAS[name]).write.mode("errorifexists").parquet(f"{data_dir}/{name}.parquet")
+
+
 def read_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scan the invoice lines as they are stored: typed, but not cleaned."""
     return read_table(spark, data_dir, "invoice_lines")
