@@ -1,5 +1,9 @@
 """CSV files held as rows, against Python's CSV reader."""
 
+import csv
+import io
+import random
+
 import pytest
 
 from tests import brute_force
@@ -21,6 +25,19 @@ IRREGULAR_FILES = [
 ]
 
 
+def random_file(seed):
+    """Well-formed CSV whose fields are jumbles of the characters that matter to a reader."""
+    draw, text = random.Random(seed), io.StringIO()
+    pieces = ['"', '""', ",", "\n", "\r\n", "\\", " ", "é", "1", ".", "NA"]
+    quoting = draw.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
+    writer = csv.writer(text, lineterminator=draw.choice(["\n", "\r\n"]), quoting=quoting)
+    writer.writerow(draw.sample(["Invoice", "Description", "Quantity", "Price", "Other"], 4))
+    for _ in range(30):
+        lengths = draw.choices(range(5), k=draw.randrange(7))
+        writer.writerow(["".join(draw.choices(pieces, k=length)) for length in lengths])
+    return text.getvalue().encode(draw.choice(["utf-8", "utf-8-sig", "latin-1"]))
+
+
 def store(folder, contents):
     files = [{"file_id": index, "file_bytes": content} for index, content in enumerate(contents)]
     return write_input(folder, "csv_files", files)
@@ -28,7 +45,9 @@ def store(folder, contents):
 
 @pytest.fixture(params=["generated", "irregular"])
 def files(request, tmp_path, sample_data):
-    return sample_data if request.param == "generated" else store(tmp_path, IRREGULAR_FILES)
+    if request.param == "generated":
+        return sample_data
+    return store(tmp_path, [*IRREGULAR_FILES, *map(random_file, range(100))])
 
 
 def test_lines_match_a_sequential_reader(spark, files):

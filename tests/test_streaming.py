@@ -12,9 +12,10 @@ from tillroll.plans import streams, streams_sql
 from tillroll.plans.regression_sql import INVOICE_TOTALS
 from tillroll.plans.segmentation_sql import CUSTOMER_TOTALS
 from tillroll.plans.summaries_sql import COUNTRY_SUMMARY
-from tillroll.sources.tables import read_lines
+from tillroll.sources.tables import read_lines, stream_table
 from tillroll.streaming import store
 from tillroll.streaming.loads import refresh_country_summary, stored_invoices, upsert_invoices
+from tillroll.streaming.streams import MONTHLY_REVENUE, track_monthly_revenue, tracked_table
 
 STREAMS = {
     streams.stream_route_lines: streams_sql.SUBSET_TOTALS,
@@ -69,6 +70,24 @@ def test_a_replayed_batch_counts_once(spark, tmp_path, arrivals, monkeypatch, jo
         assert_matches_sql(job(spark, data, f"{tmp_path}/out"), data, STREAMS[job])
 
 
+def test_a_running_stream_follows_arrivals_file_by_file(spark, tmp_path, arrivals):
+    data, folder = write_input(tmp_path, "invoice_lines", arrivals[0]), f"{tmp_path}/out"
+    lines = stream_table(spark, data, "invoice_lines", max_bytes_per_batch=1)
+    query = track_monthly_revenue(lines, folder, interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        for part in (1, 2):
+            write_input(tmp_path / "staged", "invoice_lines", arrivals[part], part)
+            name = f"invoice_lines.parquet/part-{part}.parquet"
+            (tmp_path / name).hardlink_to(tmp_path / "staged" / name)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert spark.read.parquet(f"{folder}/monthly_revenue/loads").count() == 3
+    totals = tracked_table(spark, folder, MONTHLY_REVENUE)
+    assert_matches_sql(totals, data, streams_sql.MONTHLY_REVENUE_BY_COUNTRY)
+
+
 def test_each_csv_file_is_ingested_once(spark, tmp_path, sample_data):
     files = input_rows(sample_data, "csv_files")
     for part, arrived in enumerate([files[40:], files[:40], []]):

@@ -33,7 +33,7 @@ def calendar_days(start: Column, as_of: date) -> Column:
 
 def midpoint(start: Column, end: Column) -> Column:
     """The moment halfway from ``start`` to ``end``, rounded down to a microsecond."""
-    # Spark rounds half an interval up, so going back from the end rounds the moment down.
+    # Half an odd interval is rounded up, so going back from the end gives the earlier microsecond.
     return end - (end - start) / 2
 
 

@@ -2,8 +2,8 @@
 
 MLlib's KMeans fits one k per run, rejects k = 1 and seeds itself per partition, so its clusters
 change when the data is split differently. Here the starting centres come from a grid summary of
-all points, which no partitioning affects. They are so close to a solution that a few rounds of
-Lloyd's algorithm finish the fit. Each round is one aggregation, shared by every k.
+all points, which no partitioning affects. They are so close to a solution that a few steps of
+Lloyd's algorithm finish the fit. Each step is one aggregation, shared by every k.
 """
 
 import json
@@ -63,7 +63,7 @@ class Clustering:
         return F.sqrt(_squared_distance(self.columns, mean))
 
     def has_settled(self) -> bool:
-        """Whether another round would change next to nothing."""
+        """Whether another step would change next to nothing."""
         shifts = np.sum((self.means - self.centres) ** 2, axis=1)
         gain = self.sizes @ shifts
         small_gain = gain <= GAIN_TOLERANCE * self.wcss or np.allclose(shifts, 0, atol=1e-18)
@@ -86,7 +86,7 @@ def fit_kmeans_sweep(
 ) -> dict[int, Clustering]:
     """``fit_kmeans`` for each of ``ks``. Rows with a null coordinate are ignored.
 
-    ``points`` is read once per round, so it should be pinned or a projection of a pinned table.
+    ``points`` is read once per step, so it should be pinned or a projection of a pinned table.
     """
     ks, columns = list(ks), list(columns)
     if min(ks) < 1 or max_iterations < 1:
@@ -120,9 +120,9 @@ def _seeding_cells(points: DataFrame, columns: list[str], wanted: int) -> grid.C
 
 
 class _Assignment:
-    """One round for several sets of centres: the count, mean and cost of each centre's points.
+    """One step for several sets of centres: the count, mean and cost of each centre's points.
 
-    The centres enter as data, not as constants, so all rounds and all k share one set of
+    The centres enter as data, not as constants, so all steps and all k share one set of
     expressions and one small piece of generated code.
     """
 

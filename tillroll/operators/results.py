@@ -13,13 +13,14 @@ from pyspark.sql.types import StructType
 
 
 def small_table(spark: SparkSession, rows: Iterable[Mapping[str, Any]], ddl: str) -> DataFrame:
-    """A table with the given schema. Absent fields, NaN and infinities become null.
+    """A few rows as a one-partition table. Absent fields, NaN and infinities become null.
 
     Going through Arrow makes it a local relation, which is read without starting Python workers.
     """
     schema = StructType.fromDDL(ddl)
     defined = [{name: _if_defined(value) for name, value in row.items()} for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(defined, to_arrow_schema(schema)), schema)
+    table = pa.Table.from_pylist(defined, to_arrow_schema(schema))
+    return spark.createDataFrame(table, schema).coalesce(1)
 
 
 def stack(*parts: DataFrame) -> DataFrame:

@@ -3,19 +3,19 @@
 import numpy as np
 
 RESTARTS = 6
-_TRIAL_ROUNDS = 10
-_FINAL_ROUNDS = 300
+_TRIAL_STEPS = 10
+_FINAL_STEPS = 300
 
 
 def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
     """Try several weighted k-means++ starts on at least ``k`` distinct points; settle the best."""
     random = np.random.default_rng([seed, k])
     starts = [_spread_out(points, weights, k, random) for _ in range(RESTARTS)]
-    trials = [_settle(points, weights, start, _TRIAL_ROUNDS) for start in starts]
+    trials = [_settle(points, weights, start, _TRIAL_STEPS) for start in starts]
     costs = np.array([weights @ _squared_distances(points, trial).min(axis=0) for trial in trials])
     # Among equally good trials the first wins, so rounding noise cannot change the choice.
     best = trials[np.flatnonzero(costs <= costs.min() * (1 + 1e-9))[0]]
-    return _settle(points, weights, best, _FINAL_ROUNDS)
+    return _settle(points, weights, best, _FINAL_STEPS)
 
 
 def _spread_out(
@@ -31,9 +31,9 @@ def _spread_out(
 
 
 def _settle(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, rounds: int
+    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int
 ) -> np.ndarray:
-    for _ in range(rounds):
+    for _ in range(steps):
         nearest = _squared_distances(points, centres).argmin(axis=0)
         membership = (nearest == np.arange(len(centres))[:, None]) * weights
         totals = membership.sum(axis=1, keepdims=True)

@@ -52,11 +52,12 @@ def retention_model_job(
     scored = score_with_holdout(retention_features(spark, data_dir))
     scored = write_table(scored, folder, "scored_customers")
     evaluation = HoldoutEvaluation(scored)
+    roc, outcomes = evaluation.roc(), evaluation.outcomes()
     tables = {
-        "roc_curves": lambda: evaluation.roc.curve_beside_baseline("model"),
-        "roc_area": lambda: evaluation.roc.area_beside_baseline("model"),
-        "class_report": lambda: class_report(evaluation.outcomes),
-        "confusion_matrix": confusion_matrix(evaluation.outcomes, "customer_count"),
+        "roc_curves": lambda: roc.curve_beside_baseline("model"),
+        "roc_area": lambda: roc.area_beside_baseline("model"),
+        "class_report": lambda: class_report(outcomes),
+        "confusion_matrix": confusion_matrix(outcomes, "customer_count"),
         "label_counts": label_counts(scored),
     }
     if publish(spark, folder, tables)["roc_area"].first().auc is None:
@@ -71,12 +72,12 @@ def retention_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the return model's precision, recall and F1 per class on the held-out customers."""
-    return class_report(_evaluation(spark, data_dir).outcomes)
+    return class_report(_evaluation(spark, data_dir).outcomes())
 
 
 def retention_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the return model's ROC curve on the held-out customers, beside the no-skill diagonal."""
-    return _evaluation(spark, data_dir).roc.curve_beside_baseline("model")
+    return _evaluation(spark, data_dir).roc().curve_beside_baseline("model")
 
 
 def retention_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,6 @@
 """The model of whether a customer buys again: training, storage, scoring and evaluation."""
 
 from dataclasses import dataclass
-from functools import cached_property
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -114,9 +113,11 @@ class HoldoutEvaluation:
     def __init__(self, scored: DataFrame) -> None:
         self._scored = scored
         self._test = scored.where("is_test")
-        self.outcomes = classification.count_outcomes(self._test, "returned", "predicted")
 
-    @cached_property
+    def outcomes(self) -> DataFrame:
+        """One row with the four cells of the confusion matrix."""
+        return classification.count_outcomes(self._test, "returned", "predicted")
+
     def roc(self) -> classification.RocAnalysis:
         """The ROC curve and area of the probabilities."""
         return classification.RocAnalysis(self._test, "returned", "probability")
@@ -133,7 +134,7 @@ class HoldoutEvaluation:
         figures = {name: F.col(name) for name in classification.OUTCOMES.values()} | {
             "accuracy": classification.accuracy(),
             "weighted_f1": classification.weighted_f1(),
-            "auc": self.roc.area().select("auc").scalar(),
+            "auc": self.roc().area().select("auc").scalar(),
         }
         evaluated = F.col("predictions") > 0
         return counts.select(

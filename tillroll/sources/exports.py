@@ -4,12 +4,11 @@ import re
 from collections.abc import Sequence
 from urllib.parse import urlparse
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.results import small_table
-from tillroll.sources.tables import EXPORT_HEADERS, LINE_COLUMNS, is_missing_path
+from tillroll.sources.tables import EXPORT_HEADERS, LINE_COLUMNS, path_exists
 from tillroll.sources.text_lines import typed_fields
 from tillroll.sources.workbooks import DEFAULT_SHEET, import_workbooks, is_workbook
 
@@ -61,11 +60,8 @@ def read_first_export(
 ) -> DataFrame:
     """``read_export`` of the first path that exists. Any failure but absence is raised."""
     for path in paths:
-        try:
+        if path_exists(spark, path):
             return read_export(spark, path, sheet, multiline)
-        except AnalysisException as error:
-            if not is_missing_path(error):
-                raise
     raise FileNotFoundError(f"None of these files exists: {', '.join(paths)}")
 
 

@@ -3,7 +3,6 @@
 Each table is ``<data_dir>/<name>.parquet``, which may be a file or a folder of files.
 """
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     BinaryType,
@@ -99,6 +98,7 @@ def stream_table(
     return reader.option("maxBytesPerTrigger", max_bytes_per_batch).parquet(pattern)
 
 
-def is_missing_path(error: AnalysisException) -> bool:
-    """Whether a read failed only because its path does not exist."""
-    return error.getCondition() == "PATH_NOT_FOUND"
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, on any file system that Spark can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).exists(location)

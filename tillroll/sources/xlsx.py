@@ -62,8 +62,8 @@ def _take_cells(row: Element, strings: list[str]) -> dict[int, Cell]:
     namespace = row.tag.removesuffix("row")
     cells, column = {}, 0
     for cell in row.findall(f"{namespace}c"):
-        reference, kind = cell.get("r"), cell.get("t", "n")
-        column = _column_number(reference) if reference else column + 1
+        address, kind = cell.get("r"), cell.get("t", "n")
+        column = _column_number(address) if address else column + 1
         if kind == "inlineStr" and (inline := cell.find(f"{namespace}is")) is not None:
             cells[column] = (_text(inline), False)
         elif stored := cell.findtext(f"{namespace}v"):
@@ -98,9 +98,9 @@ def _plain_number(stored: str) -> str | None:
     return format(Decimal(repr(number)).normalize(), "f") if math.isfinite(number) else None
 
 
-def _column_number(reference: str) -> int:
+def _column_number(address: str) -> int:
     number = 0
-    for letter in reference.rstrip("0123456789"):
+    for letter in address.rstrip("0123456789"):
         number = number * 26 + ord(letter) - ord("A") + 1
     return number
 

@@ -8,14 +8,13 @@ interrupted load left behind is invisible until the next load writes over it. On
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_on
 from tillroll.operators.results import small_table
 from tillroll.sources.publish import write_table
-from tillroll.sources.tables import is_missing_path
+from tillroll.sources.tables import path_exists
 from tillroll.workspace import pin
 
 # A keyed table is written in full this often, which bounds the folders that a read must merge.
@@ -42,7 +41,9 @@ class Store:
     def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
         self._spark = spark
         self._folder = folder
-        self._loads = self._read_loads("loads" if version is None else _part("loads", version))
+        record = f"{folder}/{'loads' if version is None else _part('loads', version)}"
+        paths = [record] if path_exists(spark, record) else []
+        self._loads = spark.read.schema(_LOADS).parquet(*paths)
         self._next = self._loads.count() if version is None else version
 
     @property
@@ -96,14 +97,6 @@ class Store:
         paths = [f"{self._folder}/{_part(table.name, version)}" for version in versions]
         return self._spark.read.schema(f"{table.schema}, _version bigint").parquet(*paths)
 
-    def _read_loads(self, path: str) -> DataFrame:
-        try:
-            return self._spark.read.schema(_LOADS).parquet(f"{self._folder}/{path}")
-        except AnalysisException as error:
-            if not is_missing_path(error):
-                raise
-            return small_table(self._spark, [], _LOADS)
-
 
 def _part(name: str, version: int) -> str:
     return f"{name}/version={version}"

@@ -1,8 +1,10 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
+import posixpath
 import tempfile
 import threading
 import uuid
+from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,13 +20,16 @@ def shared_folder(spark: SparkSession) -> str:
     its executors cannot see each other's disks.
     """
     context = spark.sparkContext
+    configured = spark.conf.get(CHECKPOINT_SETTING, None)
     with _setup_lock:
-        if context.getCheckpointDir() is None:
-            configured = spark.conf.get(CHECKPOINT_SETTING, None)
-            if not configured and not context.master.startswith("local"):
+        current = context.getCheckpointDir()
+        if configured and posixpath.normpath(urlparse(configured).path) not in (current or ""):
+            context.setCheckpointDir(configured)
+        elif current is None:
+            if not context.master.startswith("local"):
                 raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
-            context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillroll-"))
-    return context.getCheckpointDir()
+            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
+        return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
