@@ -9,6 +9,7 @@ import pytest
 from tests import brute_force
 from tests.support import assert_same_rows, input_rows, write_input
 from tillroll.plans.ingestion import infer_csv_schema, read_csv_files
+from tillroll.sources import csv_files
 
 # Deliberately irregular files, made up for the test.
 IRREGULAR_FILES = [
@@ -44,9 +45,11 @@ def store(folder, contents):
 
 
 @pytest.fixture(params=["generated", "irregular"])
-def files(request, tmp_path, sample_data):
+def files(request, tmp_path, sample_data, monkeypatch):
     if request.param == "generated":
         return sample_data
+    # About half of these files then count as large.
+    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 550)
     return store(tmp_path, [*IRREGULAR_FILES, *map(random_file, range(100))])
 
 

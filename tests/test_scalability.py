@@ -7,9 +7,11 @@ from urllib.parse import urlparse
 
 import pytest
 
+from tests.support import settings
 from tillroll.plans import distributions, ingestion, lines, maps, regression, retention, sales
 from tillroll.retail.cleaning import OutlierRemoval
-from tillroll.sources.tables import read_lines
+from tillroll.sources import text_lines
+from tillroll.sources.tables import read_lines, read_table
 from tillroll.workspace import output_folder, pin, shared_folder
 
 
@@ -69,6 +71,17 @@ def test_no_cross_join_and_no_python(spark, tiny_data, plan_of, query):
     assert not re.search("Cartesian|NestedLoop|EvalPython|MapIn", plan_of(query(spark, tiny_data)))
 
 
+def test_generated_parsers_are_small_enough_for_the_jit_compiler(spark, tiny_data, capsys):
+    imported = read_table(spark, tiny_data, "text_lines")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        ingestion.read_csv_files(spark, tiny_data).explain("codegen")
+        ingestion.read_workbook_sheets(spark, tiny_data).explain("codegen")
+        text_lines.validate_lines(imported).explain("codegen")
+        text_lines.rejected_lines(imported).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert max(map(int, sizes)) <= 8000
+
+
 def test_pinned_rows_lie_in_the_shared_folder(spark):
     folder = Path(urlparse(shared_folder(spark)).path)
     before = set(folder.glob("rdd-*"))

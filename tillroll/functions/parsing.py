@@ -30,7 +30,8 @@ _SECONDS_PER_DAY = 86_400
 
 def is_missing(text: Column) -> Column:
     """Whether the text is null, blank or one of the missing-value markers."""
-    return text.isNull() | F.trim(text).isin(MISSING_MARKERS)
+    # ``isin`` would unroll into so much code per column that the JVM stops compiling the stage.
+    return text.isNull() | F.array_contains(F.lit(MISSING_MARKERS), F.trim(text))
 
 
 def parse_string(text: Column) -> Column:

@@ -1,9 +1,9 @@
-"""Exact descriptive statistics and quantiles, by way of a sorted frequency table.
+"""Exact descriptive statistics and quantiles, by way of a frequency table.
 
 Spark's exact ``percentile`` gathers all distinct values of a column in one task. Here one scan
 counts the rows per distinct value, which also absorbs hot values before the shuffle, and the
-counts are sorted into range slices. A quantile is then looked up inside the one slice that holds
-its rank. Every other statistic reads the frequency table too, and not the rows again.
+counts are cut into range slices. Only the slice that holds a quantile's rank then has to be
+sorted. Every other statistic reads the frequency table too, and not the rows again.
 
 Tables with one row per measure, or per measure and slice, do not grow with the data and are
 broadcast freely.
@@ -48,7 +48,7 @@ def averaged_steps(p: float, count: Column) -> Between:
 def frequency_table(
     df: DataFrame, measures: Sequence[str] | Mapping[str, Column], weight: str | None = None
 ) -> DataFrame:
-    """The number of rows (``weight``) per ``measure`` and ``value``, pinned in sorted slices.
+    """The number of rows (``weight``) per ``measure`` and ``value``, pinned in range slices.
 
     Null and NaN are left out. If ``df`` is already counted, ``weight`` names its count column.
     """

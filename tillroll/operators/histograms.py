@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import square
 from tillroll.operators.frequencies import extents, moments, quantiles
 from tillroll.operators.results import small_table
+from tillroll.workspace import pin
 
 CURVE_POINTS = 200
 NEGLIGIBLE_DENSITY = 1e-12
@@ -76,7 +77,7 @@ def kernel_density(table: DataFrame, layout: DataFrame, points: int = CURVE_POIN
     curve on the axis of the histogram with this ``layout``. Constant measures give no rows.
     """
     count, least, step = F.col("value_count"), F.col("min_value"), F.col("step")
-    grids = (
+    grids = pin(
         moments(table)
         .where(F.col("max_value") > least)
         .join(F.broadcast(layout.select("measure", "width")), "measure")

@@ -29,15 +29,18 @@ def rank_all(df: DataFrame, order: Order) -> DataFrame:
     return ordered.rows.select(*df.columns, ordered.row_number().cast("int").alias("place"))
 
 
-def range_slices(df: DataFrame, order: Order) -> DataFrame:
-    """Sort ``df`` into consecutive slices, numbered in the ``SLICE`` column.
+def range_slices(df: DataFrame, order: Order, sort: bool = False) -> DataFrame:
+    """Cut ``df`` into consecutive ranges of the order, numbered in the ``SLICE`` column.
 
     The number of slices is at most ``spark.sql.shuffle.partitions``. Spark draws their bounds
-    from a sample, so the result is pinned: a recomputation could cut the order elsewhere.
+    from a sample, so the result is pinned: a recomputation could cut the order elsewhere. With
+    ``sort``, the rows also get consecutive positions within their slice.
     """
-    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
-    markers = {SLICE: F.spark_partition_id(), _POSITION: F.monotonically_increasing_id()}
-    return pin(ranged.withColumns(markers))
+    sliced = df.repartitionByRange(*order).withColumn(SLICE, F.spark_partition_id())
+    if sort:
+        sliced = sliced.sortWithinPartitions(*order)
+        sliced = sliced.withColumn(_POSITION, F.monotonically_increasing_id())
+    return pin(sliced)
 
 
 class GlobalOrder:
@@ -48,7 +51,7 @@ class GlobalOrder:
     """
 
     def __init__(self, df: DataFrame, order: Order, carry: Sequence[str] = ()) -> None:
-        sliced = range_slices(df, order)
+        sliced = range_slices(df, order, sort=True)
         self.rows = sliced.join(F.broadcast(_slice_borders(sliced, carry)), SLICE)
         self._slice = Window.partitionBy(SLICE).orderBy(_POSITION)
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.frequencies import averaged_steps, describe, frequency_table
 from tillroll.operators.histograms import automatic_bins, fixed_bins, histogram, kernel_density
 from tillroll.retail.lines import ALL_MEASURES, CORE_MEASURES, with_revenue
+from tillroll.workspace import pin
 
 LINE_HISTOGRAMS = (("quantity", 30), ("price", 30), ("revenue", 30), ("price", 50))
 
@@ -54,7 +55,7 @@ class OrderValues:
     def __init__(self, invoices: DataFrame) -> None:
         scales = {"raw": F.col("total_revenue"), "log": F.log1p("total_revenue")}
         self._table = frequency_table(invoices, scales)
-        self._layout = automatic_bins(self._table)
+        self._layout = pin(automatic_bins(self._table))
 
     def histogram(self) -> DataFrame:
         """The non-empty bins of each scale, their number derived from the data."""

@@ -1,6 +1,6 @@
 """Sketch-based estimates, for a first look at data on which exact answers cost too much."""
 
-from collections.abc import Mapping
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.operators.frequencies import QUARTILES
 from tillroll.operators.outliers import fences
 from tillroll.operators.results import aggregate_rows, stack
-from tillroll.retail.sales import revenue_per
+from tillroll.retail.lines import CORE_MEASURES
 
 # A sketch of 2 ** 14 hashes is exact up to that many values, and off by about 0.8% beyond.
 SKETCH_BITS = 14
@@ -49,18 +49,19 @@ def country_reach(lines: DataFrame) -> DataFrame:
 
 def value_quartiles(valid: DataFrame) -> DataFrame:
     """Estimated quartiles and outlier fences of line, invoice and customer values."""
-    line_values = _estimate(valid, {name: name for name in ("quantity", "price", "revenue")})
-    invoices = _estimate(revenue_per(valid, "invoice"), {"invoice_total": "total_revenue"})
-    customers = _estimate(revenue_per(valid, "customer_id"), {"customer_total": "total_revenue"})
+    keys = {"invoice_total": "invoice", "customer_total": "customer_id"}
+    totals = valid.groupingSets([[key] for key in keys.values()], *keys.values()).agg(
+        *[F.when(F.isnotnull(key), F.sum("revenue")).alias(name) for name, key in keys.items()]
+    )
+    estimates = stack(_estimate(valid, CORE_MEASURES), _estimate(totals, keys))
     lower, upper = fences(F.col("q1"), F.col("q3"))
-    estimates = stack(line_values, invoices, customers)
     return estimates.withColumns({"lower_fence": lower, "upper_fence": upper})
 
 
-def _estimate(df: DataFrame, measures: Mapping[str, str]) -> DataFrame:
+def _estimate(df: DataFrame, measures: Iterable[str]) -> DataFrame:
     rows = []
-    for measure, column in measures.items():
-        value = F.col(column).cast("double")
+    for measure in measures:
+        value = F.col(measure).cast("double")
         found = F.percentile_approx(value, list(QUARTILES.values()), RANK_ACCURACY)
         quartiles = {name: found[index] for index, name in enumerate(QUARTILES)}
         rows.append({"measure": F.lit(measure), "value_count": F.count(value), **quartiles})

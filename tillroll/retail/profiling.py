@@ -25,8 +25,9 @@ def overview(lines: DataFrame) -> DataFrame:
 
 
 def first_lines(lines: DataFrame, count: int = 10) -> DataFrame:
-    """A preview of the lines that arrived first."""
-    return with_revenue(lines).orderBy("row_id").limit(count)
+    """A preview of the lines that arrived first. Only the id column is scanned in full."""
+    ids = [row.row_id for row in lines.select("row_id").orderBy("row_id").take(count)]
+    return with_revenue(lines.where(F.col("row_id").isin(ids))).orderBy("row_id").limit(count)
 
 
 def column_profile(lines: DataFrame) -> DataFrame:

@@ -1,7 +1,8 @@
 """Reading a table of CSV files, one whole file per row, that differ in encoding and layout.
 
 Spark's CSV source takes one encoding and one header for all its files. Here each file is decoded
-and matched to its own header by column expressions, in one stage without a shuffle or Python.
+and matched to its own header by column expressions, without Python. Ordinary files are parsed where
+they are read; only the records of large ones are shuffled, so that no file holds up the job.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,8 @@ from tillroll.functions.parsing import is_missing, parse_decimal, parse_integer
 from tillroll.sources.tables import EXPORT_HEADERS
 from tillroll.sources.text_lines import typed_fields
 
+LARGE_FILE_BYTES = 4 * 2**20
+
 # Possessive quantifiers keep matching linear, and off the call stack, for fields of any length.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
@@ -31,19 +34,13 @@ def csv_lines(files: DataFrame) -> DataFrame:
     """
     carried = [name for name in files.columns if name != "file_bytes"]
     positions = [F.array_position("header", title) - 1 for title in EXPORT_HEADERS.values()]
-    body = F.slice("records", 2, F.size("records"))
-    records = (
-        _split_files(files)
-        .withColumn("positions", F.array(*positions).cast("array<int>"))
-        .select(*carried, "encoding", "positions", F.posexplode(body).alias("index", "record"))
-        .withColumn("fields", _fields(F.col("record")))
-    )
-    text_lines = records.select(
+    records = _records(files, F.array(*positions).cast("array<int>").alias("positions"))
+    text_lines = records.where(F.col("index") > 0).select(
         *carried,
-        (F.col("index") + 1).cast("bigint").alias("record_no"),
+        F.col("index").cast("bigint").alias("record_no"),
         "encoding",
         *[
-            _unquote(F.get("fields", F.col("positions")[index])).alias(name)
+            F.get("fields", F.col("positions")[index]).alias(name)
             for index, name in enumerate(EXPORT_HEADERS)
         ],
     )
@@ -52,15 +49,11 @@ def csv_lines(files: DataFrame) -> DataFrame:
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits all values, and their number."""
-    # The header is exploded with the records, so that a file without records keeps its columns.
-    records = _split_files(files).select(
-        "file_id", "header", F.posexplode_outer("records").alias("index", "record")
-    )
     cells = (
-        records.withColumn("fields", _fields(F.col("record")))
+        _records(files, F.col("header"))
         .select("file_id", "index", "fields", F.posexplode_outer("header").alias("column", "name"))
         .where(F.col("column").isNotNull())
-        .withColumn("value", _unquote(F.get("fields", "column")))
+        .withColumn("value", F.get("fields", "column"))
     )
     is_record = F.col("index") > 0
     width = F.when(is_record & ~is_missing(F.col("value")), _type_width(F.col("value")))
@@ -87,6 +80,24 @@ def _type_width(value: Column) -> Column:
     )
 
 
+def _records(files: DataFrame, layout: Column) -> DataFrame:
+    """The ``index`` and ``fields`` of each record, the header being 0, and its file's columns.
+
+    ``layout`` is derived from the ``header`` once per file and repeated on every record.
+    """
+
+    def explode(some_files: DataFrame) -> DataFrame:
+        split = _split_files(some_files)
+        kept = split.drop("header", "records").columns
+        record = F.posexplode_outer("records").alias("index", "record")
+        return split.select(*kept, layout, "records").select("*", record).drop("records")
+
+    is_large = F.octet_length("file_bytes") > LARGE_FILE_BYTES
+    spread = explode(files.where(is_large)).repartition("index", "record")
+    records = explode(files.where(~is_large)).unionByName(spread)
+    return records.withColumn("fields", _fields(F.col("record")))
+
+
 def _split_files(files: DataFrame) -> DataFrame:
     """Replace the bytes by ``encoding``, the non-empty ``records`` and the trimmed ``header``."""
     as_utf8 = F.col("file_bytes").cast("string")
@@ -94,7 +105,7 @@ def _split_files(files: DataFrame) -> DataFrame:
     text = F.when(F.col("encoding") == "utf-8", as_utf8)
     text = text.otherwise(F.decode("file_bytes", "ISO-8859-1"))
     titles = _fields(F.get("records", 0))
-    header = F.transform(titles, lambda title: F.regexp_replace(_unquote(title), _OUTER_SPACE, ""))
+    header = F.transform(titles, lambda title: F.regexp_replace(title, _OUTER_SPACE, ""))
     return (
         files.withColumn("encoding", encoding)
         .withColumn("records", F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), ""))
@@ -104,9 +115,9 @@ def _split_files(files: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    """The record's fields, with any quotes still in place."""
     matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
-    return F.when(record.contains('"'), matched).otherwise(F.split(record, ","))
+    unquoted = F.transform(matched, _unquote)
+    return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 
 
 def _unquote(field: Column) -> Column:

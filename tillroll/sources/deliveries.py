@@ -14,6 +14,7 @@ from tillroll.sources.tables import LINE_COLUMNS
 from tillroll.sources.workbooks import DEFAULT_SHEET, import_workbooks, is_workbook
 from tillroll.workspace import pin
 
+# Where a delivery may hold its lines, in order of preference.
 DEFAULT_CANDIDATES = ("data/lines.csv", "lines.csv", "archive.xlsx", "archive.csv")
 
 NO_SOURCE = "no_source"

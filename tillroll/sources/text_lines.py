@@ -1,5 +1,8 @@
 """Typing invoice lines whose fields arrived as text."""
 
+import operator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
@@ -8,9 +11,9 @@ from tillroll.functions.parsing import is_missing, parse_as, parse_timestamp
 from tillroll.sources.tables import LINE_COLUMNS, LINE_TYPES
 
 
-def typed_fields() -> dict[str, Column]:
+def typed_fields(prefix: str = "") -> dict[str, Column]:
     """For each line column, the expression that converts its text to the declared type."""
-    return {name: parse_as(F.col(name), data_type) for name, data_type in LINE_TYPES.items()}
+    return {f"{prefix}{name}": parse_as(F.col(name), kind) for name, kind in LINE_TYPES.items()}
 
 
 def validate_lines(text_lines: DataFrame) -> DataFrame:
@@ -18,14 +21,18 @@ def validate_lines(text_lines: DataFrame) -> DataFrame:
 
     ``bad_fields`` lists, comma-separated, the fields that held text but yielded no value.
     """
+    typed = text_lines.distinct().withColumns(typed_fields("typed_"))
     values = [F.col(f"typed_{name}").alias(name) for name in LINE_COLUMNS]
-    return _checked(text_lines).select("row_id", *values, "bad_fields").distinct()
+    return typed.select("row_id", *values, _bad_fields(_malformed()))
 
 
 def rejected_lines(text_lines: DataFrame) -> DataFrame:
     """The original text and the ``bad_fields`` of each distinct line with a malformed field."""
-    rejected = _checked(text_lines).where(F.col("bad_fields") != "")
-    return rejected.select("row_id", *LINE_COLUMNS, "bad_fields").distinct()
+    typed, malformed = typed_fields("typed_"), _malformed()
+    rejected = text_lines.withColumns(typed).where(reduce(operator.or_, malformed.values()))
+    # Typing the few rejected lines again after the shuffle keeps the scan's generated code small.
+    originals = rejected.drop(*typed).distinct()
+    return originals.withColumns(typed).select("row_id", *LINE_COLUMNS, _bad_fields(malformed))
 
 
 def parse_dates(text_lines: DataFrame) -> DataFrame:
@@ -38,12 +45,15 @@ def parse_dates(text_lines: DataFrame) -> DataFrame:
     return parsed.distinct().select("row_id", "parsed_date", status.otherwise("ok").alias("status"))
 
 
-def _checked(text_lines: DataFrame) -> DataFrame:
-    """Add a ``typed_`` column beside each text column, and ``bad_fields``."""
-    typed = {f"typed_{name}": value for name, value in typed_fields().items()}
-    malformed = [
-        F.when(F.col(f"typed_{name}").isNull() & ~is_missing(F.col(name)), name)
-        for name, data_type in LINE_TYPES.items()
-        if data_type != StringType()
-    ]
-    return text_lines.withColumns(typed).withColumn("bad_fields", F.concat_ws(",", *malformed))
+def _malformed() -> dict[str, Column]:
+    """For each field that can be malformed, whether its text gave no ``typed_`` value."""
+    return {
+        name: F.col(f"typed_{name}").isNull() & ~is_missing(F.col(name))
+        for name, kind in LINE_TYPES.items()
+        if kind != StringType()
+    }
+
+
+def _bad_fields(malformed: dict[str, Column]) -> Column:
+    names = [F.when(is_malformed, name) for name, is_malformed in malformed.items()]
+    return F.concat_ws(",", *names).alias("bad_fields")

@@ -21,7 +21,9 @@ from tillroll.sources.text_lines import typed_fields
 from tillroll.sources.xlsx import DAMAGE, sheet_rows
 from tillroll.workspace import pin
 
+# The sheet that holds the invoice lines in the archive workbooks.
 DEFAULT_SHEET = "Year 2010-2011"
+
 UNREADABLE = "unreadable"
 MISSING_SHEET = "missing_sheet"
 
