@@ -1,11 +1,13 @@
 """Slow, direct definitions on one machine, to check the distributed results against."""
 
 import csv
+import html
 import io
 import math
 import re
+import zipfile
 from collections.abc import Iterator
-from datetime import datetime
+from datetime import datetime, timedelta
 
 import numpy as np
 
@@ -62,6 +64,45 @@ def csv_lines(content: bytes) -> Iterator[dict]:
         }
 
 
+def workbook_lines(content: bytes, sheet: str) -> Iterator[dict]:
+    """The typed lines of a generated workbook, picked out of its XML by patterns."""
+    if not zipfile.is_zipfile(io.BytesIO(content)):
+        return
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        parts = {name: archive.read(name).decode() for name in archive.namelist()}
+    tab = re.search(f'name="{sheet}"[^>]* r:id="(.*?)"', parts["xl/workbook.xml"])
+    if not tab:
+        return
+    target = re.search(f'Id="{tab[1]}"[^>]* Target="(.*?)"', parts["xl/_rels/workbook.xml.rels"])
+    shared = re.findall("(?s)<si>(.*?)</si>", parts.get("xl/sharedStrings.xml", ""))
+
+    def value(attributes: str, inner: str) -> str | float:
+        text = html.unescape(re.sub("<.*?>", "", inner))
+        if 't="s"' in attributes:
+            return value('t="inlineStr"', shared[int(text)])
+        return text if "inlineStr" in attributes else float(text)
+
+    rows = [
+        {column: value(attributes, inner) for column, attributes, inner in cells}
+        for row in parts[f"xl/{target[1]}"].split("<row")
+        if (cells := re.findall(r'(?s)<c r="([A-Z]+)\d+"([^>/]*)>(.*?)</c>', row))
+    ]
+    for number, row in enumerate(rows[1:], start=1):
+        fields = {title.strip(): row.get(column) for column, title in rows[0].items()}
+        yield {"record_no": number} | {
+            name: _typed_cell(fields.get(title), LINE_TYPES[name].simpleString())
+            for name, title in EXPORT_HEADERS.items()
+        }
+
+
+def _typed_cell(cell: str | float | None, kind: str) -> object:
+    if not isinstance(cell, float):
+        return typed(cell, kind)
+    if kind == "timestamp_ntz":
+        return datetime(1899, 12, 30) + timedelta(seconds=round(cell * 86_400))
+    return typed(np.format_float_positional(cell, trim="-"), kind)
+
+
 def standardized(values: np.ndarray) -> np.ndarray:
     """Population z-scores of each column."""
     deviations = values.std(axis=0)

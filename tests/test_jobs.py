@@ -5,8 +5,8 @@ from datetime import date
 import pytest
 
 from tests import awkward, brute_force
+from tests.statements import STATEMENTS
 from tests.support import assert_matches_sql, assert_same_rows, input_rows, run_sql, write_input
-from tests.test_sql_agreement import STATEMENTS
 from tillroll import catalog
 from tillroll.plans import (
     batch,

@@ -9,7 +9,9 @@ from tests.support import assert_same_rows, input_rows
 from tests.workbooks import row, workbook
 from tillroll.cli import main
 from tillroll.plans.ingestion import load_first_available_source, validate_text_lines
+from tillroll.sources.deliveries import DEFAULT_CANDIDATES
 from tillroll.sources.exports import read_csv, read_export, read_first_export
+from tillroll.sources.tables import LINE_COLUMNS
 from tillroll.sources.workbooks import DEFAULT_SHEET
 
 
@@ -67,6 +69,27 @@ def test_only_absence_passes_to_the_next_candidate(spark, deliveries, tmp_path):
     )
 
 
+def test_generated_deliveries_match_a_sequential_loader(spark, sample_data):
+    files = input_rows(sample_data, "csv_files") + input_rows(sample_data, "workbook_files")
+    chosen = {}
+    for path in DEFAULT_CANDIDATES:
+        for file in files:
+            if file["file_path"] == path:
+                chosen.setdefault(file["delivery_id"], (path, file["file_bytes"]))
+    expected = []
+    for delivery, (path, content) in chosen.items():
+        if path.endswith(".csv"):
+            lines = brute_force.csv_lines(content)
+        else:
+            lines = brute_force.workbook_lines(content, DEFAULT_SHEET)
+        for line in lines:
+            quantity, price = line["quantity"], line["price"]
+            revenue = None if None in (quantity, price) else quantity * price
+            fields = [line[name] for name in LINE_COLUMNS]
+            expected.append((delivery, line["record_no"], path, *fields, revenue))
+    assert_same_rows(load_first_available_source(spark, sample_data), expected)
+
+
 def test_a_second_load_with_other_candidates_replaces_the_first(spark, deliveries, tmp_path):
     load_first_available_source(spark, deliveries, str(tmp_path))
     candidates = ["Lines.csv", "lines.csv", "data/lines.csv"]

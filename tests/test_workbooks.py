@@ -2,6 +2,7 @@
 
 from datetime import datetime, timedelta
 
+from tests import brute_force
 from tests.support import assert_same_rows, input_rows, write_input
 from tests.workbooks import row, workbook
 from tillroll.plans.ingestion import read_workbook_sheets
@@ -71,6 +72,15 @@ def test_bad_workbooks_are_reported_and_give_no_lines(spark, tmp_path):
     )
 
 
+def test_generated_workbooks_match_a_sequential_reader(spark, sample_data):
+    expected = [
+        (file["file_id"], *line.values())
+        for file in input_rows(sample_data, "workbook_files")
+        for line in brute_force.workbook_lines(file["file_bytes"], DEFAULT_SHEET)
+    ]
+    assert_same_rows(read_workbook_sheets(spark, sample_data), expected)
+
+
 def test_generated_workbooks_are_all_accounted_for(spark, sample_data, tmp_path):
     lines = read_workbook_sheets(spark, sample_data, str(tmp_path)).toPandas()
     problems = spark.read.parquet(f"{tmp_path}/workbook_problems").toPandas()

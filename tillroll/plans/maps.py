@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.retail import maps, sales
 from tillroll.retail.lines import valid_sales
-from tillroll.sources.publish import publish, write_table
+from tillroll.sources.publish import write_table
 from tillroll.sources.tables import SCHEMAS, read_lines, read_table
 from tillroll.workspace import output_folder, pin
 
@@ -25,15 +25,14 @@ def sales_map_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     folder = output_folder(spark, output_dir)
     countries = sales.revenue_per(valid_sales(read_lines(spark, data_dir)), "country")
     ranking = write_table(sales.country_ranking(countries), folder, "revenue_by_country")
-    tables = {"top_markets": ranking.where("place <= 3")}
+    write_table(ranking.where("place <= 3"), folder, "top_markets")
     try:
         shapes = pin(read_table(spark, data_dir, "country_shapes"))
     except (PySparkException, Py4JJavaError) as error:
         log.warning("There is no map, because the country shapes cannot be read: %s", error)
         layer = maps.revenue_layer(spark.createDataFrame([], SCHEMAS["country_shapes"]), ranking)
     else:
-        layer = tables["map_layer"] = maps.revenue_layer(shapes, ranking)
-    publish(spark, folder, tables)
+        layer = write_table(maps.revenue_layer(shapes, ranking), folder, "map_layer")
     return layer.select("shape_id", "shape_name", "total_revenue", "shade", "no_data", "in_europe")
 
 
