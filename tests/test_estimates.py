@@ -9,7 +9,7 @@ from tests.support import assert_same_rows, run_sql, sql_frame
 from tillroll.plans.estimates import approx_country_reach, approx_value_quartiles
 from tillroll.plans.estimates_sql import EXACT_COUNTRY_REACH
 from tillroll.plans.lines_sql import VALID_SALES
-from tillroll.retail.estimates import country_reach
+from tillroll.retail.estimates import country_reach, value_quartiles
 
 
 def test_reach_is_exact_while_the_sketches_have_room(spark, data):
@@ -40,3 +40,15 @@ def test_quartiles_are_within_a_thousandth_of_their_rank(spark, data):
         for p, estimate in ((0.25, q1), (0.5, median), (0.75, q3)):
             low, high = math.floor((p - 0.001) * n) - 1, math.ceil((p + 0.001) * n)
             assert ordered[low] - 1e-9 <= estimate <= ordered[high] + 1e-9
+
+
+def test_quartiles_stay_close_when_many_full_sketches_are_merged(spark):
+    count = 1_000_003
+    revenue = f"double(id * 7919 % {count}) AS revenue"
+    valid = spark.range(count, numPartitions=40).selectExpr(
+        "'A' AS invoice", "1 AS customer_id", "1 AS quantity", "1 AS price", revenue
+    )
+    row = value_quartiles(valid).where("measure = 'revenue'").first()
+    assert row.value_count == count
+    exact = [count / 4, count / 2, 3 * count / 4]
+    assert [row.q1, row.median_value, row.q3] == pytest.approx(exact, abs=count / 2000)

@@ -1,20 +1,26 @@
-"""Sketch-based estimates, for a first look at data on which exact answers cost too much."""
+"""Sketch-based estimates, for a first look at data on which exact answers cost too much.
 
-from collections.abc import Iterable
+Every scan task makes sketches of a few hundred kilobytes. They are merged in two levels, first in
+``MERGE_GROUPS`` groups, so that no single task receives those of a million others.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.operators.frequencies import QUARTILES
 from tillroll.operators.outliers import fences
-from tillroll.operators.results import aggregate_rows, stack
+from tillroll.operators.results import aggregate_rows, small_table, stack
 from tillroll.retail.lines import CORE_MEASURES
 
-# A sketch of 2 ** 14 hashes is exact up to that many values, and off by about 0.8% beyond.
-SKETCH_BITS = 14
+MERGE_GROUPS = 1024
+
+# A theta sketch of 2 ** 14 hashes is exact up to that many values, and off by about 0.8% beyond.
+THETA_BITS = 14
 
-# Quantile estimates are at most 1 / RANK_ACCURACY of the rows away from the exact rank.
-RANK_ACCURACY = 2_500
+# A KLL sketch of this size places a quantile within about 0.01% of the rows of its exact rank.
+KLL_SIZE = 8192
 
 _REACH = {
     "customer_estimate": "customer_id",
@@ -30,39 +36,54 @@ def country_reach(lines: DataFrame) -> DataFrame:
     keep the smallest hashes, so neither repeated lines nor their order changes an estimate.
     """
     # A sketch would skip the empty string, which counts as a value here.
-    hashes = {name: F.when(F.col(key).isNotNull(), F.xxhash64(key)) for name, key in _REACH.items()}
-    sketches = lines.groupBy("country").agg(
+    hashes = [F.when(F.isnotnull(key), F.xxhash64(key)).alias(name) for name, key in _REACH.items()]
+    sketches = _merge_groups(lines.select("country", *hashes), "country").agg(
         F.count("*").alias("line_count"),
-        *[F.theta_sketch_agg(value, SKETCH_BITS).alias(name) for name, value in hashes.items()],
+        *[F.theta_sketch_agg(name, THETA_BITS).alias(name) for name in _REACH],
     )
     scope = F.explode(F.lit(["country", "all"]))
-    always_all = lines.sparkSession.range(1).select(F.lit("all").alias("scope"))
+    always_all = small_table(lines.sparkSession, [{"scope": "all"}], "scope string")
     return (
         stack(sketches.withColumn("scope", scope), always_all)
         .groupBy("scope", F.when(F.col("scope") == "country", F.col("country")).alias("country"))
         .agg(
             F.zeroifnull(F.sum("line_count")).alias("line_count"),
-            *[F.theta_sketch_estimate(F.theta_union_agg(n, SKETCH_BITS)).alias(n) for n in _REACH],
+            *[F.theta_sketch_estimate(F.theta_union_agg(n, THETA_BITS)).alias(n) for n in _REACH],
         )
     )
 
 
 def value_quartiles(valid: DataFrame) -> DataFrame:
-    """Estimated quartiles and outlier fences of line, invoice and customer values."""
+    """Estimated quartiles and outlier fences of line, invoice and customer values.
+
+    KLL sketches are randomized, so estimates can differ between runs within their accuracy.
+    """
     keys = {"invoice_total": "invoice", "customer_total": "customer_id"}
     totals = valid.groupingSets([[key] for key in keys.values()], *keys.values()).agg(
         *[F.when(F.isnotnull(key), F.sum("revenue")).alias(name) for name, key in keys.items()]
     )
-    estimates = stack(_estimate(valid, CORE_MEASURES), _estimate(totals, keys))
+    estimates = stack(_quartiles(valid, CORE_MEASURES), _quartiles(totals, list(keys)))
     lower, upper = fences(F.col("q1"), F.col("q3"))
     return estimates.withColumns({"lower_fence": lower, "upper_fence": upper})
 
 
-def _estimate(df: DataFrame, measures: Iterable[str]) -> DataFrame:
+def _quartiles(df: DataFrame, measures: Sequence[str]) -> DataFrame:
+    values = df.select(*[F.col(measure).cast("double") for measure in measures])
+    sketches = _merge_groups(values).agg(
+        *[F.kll_sketch_agg_double(measure, KLL_SIZE).alias(measure) for measure in measures]
+    )
     rows = []
     for measure in measures:
-        value = F.col(measure).cast("double")
-        found = F.percentile_approx(value, list(QUARTILES.values()), RANK_ACCURACY)
-        quartiles = {name: found[index] for index, name in enumerate(QUARTILES)}
-        rows.append({"measure": F.lit(measure), "value_count": F.count(value), **quartiles})
-    return aggregate_rows(df, rows)
+        sketch = F.kll_merge_agg_double(measure, KLL_SIZE)
+        count = F.kll_sketch_get_n_double(sketch)
+        quartiles = {
+            name: F.when(count > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(p)))
+            for name, p in QUARTILES.items()
+        }
+        rows.append({"measure": F.lit(measure), "value_count": count, **quartiles})
+    return aggregate_rows(sketches, rows)
+
+
+def _merge_groups(df: DataFrame, *keys: str) -> GroupedData:
+    """Group by the keys and by a salt that is constant within a task, and so adds no sketches."""
+    return df.withColumn("_salt", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "_salt")
