@@ -5,12 +5,17 @@ from pathlib import Path
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows
+from tests.support import assert_same_rows, input_rows, settings
 from tests.workbooks import row, workbook
 from tillroll.cli import main
 from tillroll.plans.ingestion import load_first_available_source, validate_text_lines
 from tillroll.sources.deliveries import DEFAULT_CANDIDATES
-from tillroll.sources.exports import read_csv, read_export, read_first_export
+from tillroll.sources.exports import (
+    read_csv,
+    read_delivery_folders,
+    read_export,
+    read_first_export,
+)
 from tillroll.sources.tables import LINE_COLUMNS
 from tillroll.sources.workbooks import DEFAULT_SHEET
 
@@ -128,6 +133,19 @@ def test_an_export_on_disk_keeps_its_order(spark, sample_data, tmp_path):
     assert [tuple(line)[1:] for line in lines.collect()] == expected
 
 
+def test_a_split_export_keeps_its_order(spark, tmp_path):
+    content = "\n".join(["Quantity", *map(str, range(5000))]).encode()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
+        lines = read_export(spark, save(tmp_path, "export.csv", content), multiline=False)
+        assert lines.rdd.getNumPartitions() > 10
+        assert [line.quantity for line in lines.orderBy("row_id").collect()] == list(range(5000))
+
+
+def test_delivery_folders_need_an_absolute_path(spark):
+    with pytest.raises(ValueError, match="absolute"):
+        read_delivery_folders(spark, "./deliveries", "*.csv")
+
+
 def test_the_first_export_that_exists_is_read(spark, tmp_path):
     missing = [f"{tmp_path}/missing.csv", f"{tmp_path}/missing.xlsx"]
     present = [save(tmp_path, "book.xlsx", xlsx("book")), save(tmp_path, "text.csv", csv("text"))]

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import add_up, ratio_or_zero
 from tillroll.operators.ordering import GlobalOrder
-from tillroll.operators.results import small_table, stack_labelled
+from tillroll.operators.results import small_table, stack, stack_labelled
 
 CLASSES = (0, 1)
 
@@ -85,6 +85,7 @@ class RocAnalysis:
                 F.count_if(F.col(label) == 0).alias("negatives"),
             )
         )
+        self._spark = df.sparkSession
         self._steps = GlobalOrder(steps, [F.desc("threshold")], carry=["positives", "negatives"])
 
     def area(self) -> DataFrame:
@@ -123,20 +124,21 @@ class RocAnalysis:
         )
         if drop_redundant:
             points = points.where(~F.col("redundant"))
-        origin = points.sparkSession.range(1).select(F.lit(0), F.lit(0), F.lit(None))
+        start = [{"false_positives": 0, "true_positives": 0}]
+        origin = small_table(self._spark, start, "false_positives bigint, true_positives bigint")
         negatives, positives = steps.rows.agg(F.sum("negatives"), F.sum("positives")).first()
         rates = {
             "false_positive_rate": F.try_divide("false_positives", F.lit(negatives or 0)),
             "true_positive_rate": F.try_divide("true_positives", F.lit(positives or 0)),
         }
-        return points.drop("redundant").union(origin).withColumns(rates)
+        return stack(points.drop("redundant"), origin).withColumns(rates)
 
     def curve_beside_baseline(self, scorer: str) -> DataFrame:
         """The rates of the ``curve`` under the name ``scorer``, and the ``no_skill`` diagonal."""
         rates = ["threshold", "false_positive_rate", "true_positive_rate"]
         corners = [dict(zip(rates, corner)) for corner in ((None, 0.0, 0.0), (0.0, 1.0, 1.0))]
         ddl = ", ".join(f"{name} double" for name in rates)
-        diagonal = small_table(self._steps.rows.sparkSession, corners, ddl)
+        diagonal = small_table(self._spark, corners, ddl)
         return stack_labelled({scorer: self.curve().select(*rates), "no_skill": diagonal}, "scorer")
 
 

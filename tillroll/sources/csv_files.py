@@ -18,6 +18,7 @@ LARGE_FILE_BYTES = 4 * 2**20
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
 _FIELD = rf"(?:{_QUOTED})?+{_PLAIN}"
+# A record follows an optional byte-order mark. The first branch is a shortcut for unquoted ones.
 _RECORD = rf'(?:\A\uFEFF)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
 _OUTER_SPACE = r"(?U)^\s+|\s+\z"
 

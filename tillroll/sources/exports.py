@@ -71,6 +71,8 @@ def read_delivery_folders(spark: SparkSession, root: str, pattern: str) -> DataF
     ``root`` is an absolute path with one folder per delivery. Both ids are hashes of names, so
     they stay the same when more files arrive.
     """
+    if not urlparse(root).path.startswith("/"):
+        raise ValueError(f"The folder of deliveries must be an absolute path, not {root!r}.")
     reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern)
     files = reader.load(root, recursiveFileLookup=True)
     # A scan skips files of no bytes, but an empty export must not pass for an absent one.
