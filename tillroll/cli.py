@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import sys
 from collections.abc import Sequence
 from datetime import date
 
@@ -33,8 +34,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _list(_: argparse.Namespace) -> None:
-    for name, query in catalog.queries().items():
-        print(f"{name:34}{catalog.purpose(query)}")
+    entries = [f"{name:34}{catalog.purpose(query)}\n" for name, query in catalog.queries().items()]
+    sys.stdout.write("".join(entries))
 
 
 def _run(options: argparse.Namespace) -> None:
