@@ -16,11 +16,12 @@ from tillroll.sources.tables import SCHEMAS
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A local session in a zone with daylight saving, on which no result may depend."""
     session = build_session(
         "local[*]",
         {
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/New_York",
@@ -37,16 +38,29 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+def generated_data(name: str) -> str:
+    """The folder of a generated data set."""
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", False)
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
 @pytest.fixture(scope="session")
 def tiny_data() -> str:
     """About 5,000 generated lines."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    return generated_data("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def sample_data() -> str:
     """About 50,000 generated lines."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    return generated_data("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_data() -> str:
+    """About 500,000 generated lines."""
+    return generated_data("sf0.1")
 
 
 @pytest.fixture(scope="session")

@@ -64,11 +64,9 @@ def input_rows(data_dir: str, table: str) -> list[dict]:
 def run_sql(data_dir: str, statement: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     """The columns, with their Spark types, and the rows of a DuckDB statement over a folder."""
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            path = Path(data_dir, f"{table}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
         described = connection.execute(f"DESCRIBE {statement}").fetchall()
         columns = [(name, SPARK_TYPES.get(kind, kind)) for name, kind, *_ in described]
         return columns, connection.execute(statement).fetchall()

@@ -106,4 +106,8 @@ def test_a_cluster_uses_its_own_folder_or_none():
     assert shared_folder(session_on("yarn", {"spark.checkpoint.dir": "/shared"})) == "/shared"
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(session_on("yarn", {}))
-    assert Path(shared_folder(session_on("local[2]", {}))).is_dir()
+
+
+def test_one_machine_falls_back_on_its_warehouse():
+    session = session_on("local[2]", {"spark.sql.warehouse.dir": "/tables"})
+    assert shared_folder(session) == "/tables/checkpoints"

@@ -12,7 +12,6 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -26,9 +25,6 @@ _FIRST_RESOLUTION = 16
 
 log = logging.getLogger(__name__)
 
-# The scorer travels with the task, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(silhouette_bounds)
-
 
 @dataclass(frozen=True)
 class Silhouette:

@@ -8,14 +8,12 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
 from tillroll.functions.parsing import parse_decimal, spreadsheet_timestamp
-from tillroll.sources import xlsx
 from tillroll.sources.tables import EXPORT_HEADERS, LINE_COLUMNS
 from tillroll.sources.text_lines import typed_fields
 from tillroll.sources.xlsx import DAMAGE, sheet_rows
@@ -27,9 +25,6 @@ DEFAULT_SHEET = "Year 2010-2011"
 UNREADABLE = "unreadable"
 MISSING_SHEET = "missing_sheet"
 
-# The cell reader travels with the task, so executors need no installed copy of this package.
-cloudpickle.register_pickle_by_value(xlsx)
-
 
 class WorkbookImport(NamedTuple):
     """The typed ``lines`` of the readable workbooks, and the ``problems`` of the others."""

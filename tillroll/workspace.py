@@ -1,8 +1,6 @@
 """Intermediate results, kept where they survive the loss of an executor."""
 
 import posixpath
-import tempfile
-import threading
 import uuid
 from urllib.parse import urlparse
 
@@ -10,26 +8,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_setup_lock = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a temporary folder. A cluster must name one, because
-    its executors cannot see each other's disks.
+    Without the setting, a session on one machine uses its warehouse folder. A cluster must name a
+    folder, because its executors cannot see each other's disks.
     """
     context = spark.sparkContext
-    configured = spark.conf.get(CHECKPOINT_SETTING, None)
-    with _setup_lock:
-        current = context.getCheckpointDir()
-        if configured and posixpath.normpath(urlparse(configured).path) not in (current or ""):
-            context.setCheckpointDir(configured)
-        elif current is None:
-            if not context.master.startswith("local"):
-                raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
-            context.setCheckpointDir(tempfile.mkdtemp(prefix="tillroll-"))
-        return context.getCheckpointDir()
+    configured, current = spark.conf.get(CHECKPOINT_SETTING, None), context.getCheckpointDir()
+    if configured and posixpath.normpath(urlparse(configured).path) not in (current or ""):
+        context.setCheckpointDir(configured)
+    elif current is None:
+        if not context.master.startswith("local"):
+            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder all executors share.")
+        context.setCheckpointDir(f"{spark.conf.get('spark.sql.warehouse.dir')}/checkpoints")
+    return context.getCheckpointDir()
 
 
 def output_folder(spark: SparkSession, requested: str | None) -> str:
