@@ -76,7 +76,7 @@ class Windows:
             late = undecided.join(reduce(DataFrame.union, outdated), ["id", "home"], "left_semi")
             settled = settled.unionByName(late)
         end = F.col("start") + F.col("windows") + (self.width - 1)
-        return pin(settled.select("id", "version", "start", end.alias("end")))
+        return settled.select("id", "version", "start", end.alias("end"))
 
     def _match_round(self, passages: DataFrame, matcher: Matcher) -> tuple[DataFrame, bool]:
         """The repeats within each shard and the undecided windows; whether any home was split."""
@@ -180,17 +180,18 @@ def with_removed_spans(documents: DataFrame, repeats: DataFrame) -> DataFrame:
     """Give ``identified`` documents their repeats as ``removed``: maximal spans, in order."""
     in_order = Window.partitionBy("id", "version").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
-    spans = (
+    spans = pin(
         repeats.withColumn("opens", F.coalesce(F.col("start") > reached, F.lit(True)))
         .withColumn("span", F.count_if("opens").over(in_order))
         .groupBy("id", "version", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .groupBy("id", "version")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+        .drop("span")
     )
-    if fits_broadcast(repeats):
-        spans = F.broadcast(spans)
-    joined = documents.join(spans, ["id", "version"], "left")
+    removed = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed")
+    lists = spans.groupBy("id", "version").agg(removed)
+    if fits_broadcast(spans):
+        lists = F.broadcast(lists)
+    joined = documents.join(lists, ["id", "version"], "left")
     return joined.withColumn("removed", F.coalesce("removed", F.array().cast(SPANS)))
 
 
