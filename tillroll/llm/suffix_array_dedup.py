@@ -17,6 +17,8 @@ from tillroll.llm.hashing import eight_byte_loads
 from tillroll.llm.passages import Windows, gaps, with_removed_spans
 from tillroll.llm.texts import Texts
 
+_NEARBY = 4
+
 
 def remove_repeated_bytes(
     documents: DataFrame, min_bytes: int = 50, id_col: str = "doc_id", text_col: str = "text"
@@ -52,22 +54,27 @@ def longest_previous_factors(
     Only the suffixes at the ascending ``starts`` take part, and each must have ``limit`` bytes.
     Lengths are counted up to ``limit``. The first suffix has length 0 and is its own source.
     """
-    ranks = _prefix_ranks(data, limit)
-    count = len(starts)
-    suffix_array = np.sort(ranks[-1][starts].astype(np.int64) * count + np.arange(count)) % count
-    positions = starts[suffix_array]
-    lengths, sources = np.zeros(count, np.int64), suffix_array.copy()
-    previous = _previous_smaller(suffix_array)
-    following = count - 1 - _previous_smaller(suffix_array[::-1])[::-1]
-    for neighbour in (previous, following):
-        at = np.flatnonzero((neighbour >= 0) & (neighbour < count))
-        common = _common_prefixes(ranks, positions[at], positions[neighbour[at]]).clip(max=limit)
-        longer = common > lengths[at]
-        at = at[longer]
-        lengths[at], sources[at] = common[longer], suffix_array[neighbour[at]]
-    inverse = np.empty(count, np.int64)
-    inverse[suffix_array] = np.arange(count)
-    return lengths[inverse], sources[inverse]
+    ranks, count = _prefix_ranks(data, limit), len(starts)
+    keys = ranks[-1].take(starts).astype(np.int64) << 32 | np.arange(count)
+    suffix_array = np.sort(keys) & 0xFFFFFFFF
+    positions = starts.take(suffix_array)
+    lengths, sources = np.zeros(count, np.int32), suffix_array.astype(np.int32)
+
+    previous = _previous_smaller(sources, np.arange(count))
+    at = np.flatnonzero(previous >= 0)
+    lengths[at] = _common_prefixes(ranks, positions[at], positions[previous[at]], limit)
+    # The other neighbour can only matter where this match falls short of the limit.
+    short = np.flatnonzero(lengths < limit)
+    following = count - 1 - _previous_smaller(sources[::-1], count - 1 - short)
+    sources[at] = suffix_array[previous[at]]
+    short, following = short[following < count], following[following < count]
+    common = _common_prefixes(ranks, positions[short], positions[following], limit)
+    longer = common > lengths[short]
+    lengths[short[longer]], sources[short[longer]] = common[longer], suffix_array[following[longer]]
+
+    in_text_order = np.empty((2, count), np.int32)
+    in_text_order[0, suffix_array], in_text_order[1, suffix_array] = lengths, sources
+    return in_text_order[0], in_text_order[1]
 
 
 def _prefix_ranks(data: np.ndarray, depth: int) -> list[np.ndarray]:
@@ -89,29 +96,41 @@ def _prefix_ranks(data: np.ndarray, depth: int) -> list[np.ndarray]:
         keys[:-width] |= ranks[width:]
 
 
-def _previous_smaller(values: np.ndarray) -> np.ndarray:
-    """The index of the nearest smaller value to the left, or -1. Values are distinct.
+def _previous_smaller(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """For some indexes of distinct values, that of the nearest smaller one to the left, or -1.
 
-    Each search skips blocks of larger values, from the longest to the shortest.
+    Most lie close by. The other searches skip blocks of larger values, longest first.
     """
-    minima = [np.concatenate([[-1], values]).astype(np.int32)]
+    minima = [np.concatenate([np.int32([-1]), values])]
+    nearest, own = wanted.copy(), values[wanted]
+    searching = np.flatnonzero(minima[0].take(nearest) > own)
+    for _ in range(_NEARBY):
+        nearest[searching] -= 1
+        searching = searching[minima[0].take(nearest[searching]) > own[searching]]
+
     while (width := 2 ** (len(minima) - 1)) < len(values):
-        wider = minima[-1].copy()
-        np.minimum(wider[width:], minima[-1][:-width], out=wider[width:])
+        narrower, wider = minima[-1], np.full(len(values) + 1, -1, np.int32)
         minima.append(wider)
-    nearest = np.arange(len(values))
-    searching = np.flatnonzero(minima[0][:-1] > values)
-    at, wanted = nearest[searching], minima[0][searching + 1]
+        np.minimum(narrower[width:], narrower[:-width], out=wider[width:])
+    at, own = nearest[searching], own[searching]
     for level in reversed(range(len(minima))):
-        at -= (minima[level][at] > wanted) * 2**level
+        at -= (minima[level].take(at) > own) * 2**level
     nearest[searching] = at
     return nearest - 1
 
 
-def _common_prefixes(ranks: list[np.ndarray], left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    common = np.zeros(len(left), np.int64)
-    for level in reversed(range(len(ranks))):
-        common += (ranks[level][left + common] == ranks[level][right + common]) * 2**level
+def _common_prefixes(
+    ranks: list[np.ndarray], left: np.ndarray, right: np.ndarray, limit: int
+) -> np.ndarray:
+    """Up to ``limit``, how many bytes each pair of suffixes begins with in common."""
+    common = np.full(len(left), limit, np.int32)
+    unequal = np.flatnonzero(ranks[-1].take(left) != ranks[-1].take(right))
+    start, left, right = left[unequal], left[unequal], right[unequal]
+    for level in reversed(range(len(ranks) - 1)):
+        step = (ranks[level].take(left) == ranks[level].take(right)) * np.int32(2**level)
+        left += step
+        right += step
+    common[unequal] = np.minimum(left - start, limit)
     return common
 
 
