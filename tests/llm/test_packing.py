@@ -1,15 +1,18 @@
 """Packed sequences give back the tokenizer's ids, document by document."""
 
 import os
+import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, stored_rows
 from tillroll.llm import packing
 from tillroll.llm.packing import pack_documents, write_buckets
+from tillroll.llm.texts import Texts
 
 ROWS = [
     *ODD_ROWS,
@@ -26,7 +29,8 @@ def expected_pieces(rows, tokenizer_file, max_length):
         start = 0
         while start < len(ids):
             length = min(max_length, 2 ** ((len(ids) - start).bit_length() - 1))
-            yield key, start, length, len(ids), np.array(ids[start : start + length], "<u4").tobytes()
+            piece = np.array(ids[start : start + length], "<u4")
+            yield key, start, length, len(ids), piece.tobytes()
             start += length
 
 
@@ -41,6 +45,16 @@ def test_round_trip(spark, tiny_data, tokenizer_file, monkeypatch, by_word, max_
     assert len({row.sequence_id for row in found}) == len(found)
 
 
+def test_words_are_tokenized_as_in_their_text(tokenizer_file):
+    parts = [*"aJIWsé'.,!|<>1 \t\n\x1c\x85\xa0", "'ll", "̌", "̇", "̊", "̸", "Σ"]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
+    source, encoder = random.Random(0), packing._Encoder(Tokenizer.from_file(tokenizer_file))
+    for _ in range(1000):
+        texts = Texts.of(pa.array(["".join(source.choices(parts, k=size)) for size in (12, 0, 3)]))
+        for found, expected in zip(encoder.by_word(texts), encoder.by_text(texts)):
+            assert found.tolist() == expected.tolist()
+
+
 def test_a_tokenizer_that_keeps_white_space(spark):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     found = pack_documents(documents(spark, ODD_ROWS), path, 1, 16).drop("sequence_id").collect()

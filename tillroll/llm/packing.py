@@ -5,7 +5,9 @@ each bit of its length. Every piece is a sequence of its own, and sequences of e
 a bucket from which batches are drawn. No sequence crosses documents, and none is padded.
 """
 
+import string
 from collections.abc import Iterator
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,11 +18,17 @@ from tokenizers import Tokenizer
 
 from tillroll.llm import ragged
 from tillroll.llm.frames import identified
-from tillroll.llm.texts import Texts
+from tillroll.llm.texts import Texts, Words
 
 MAX_CACHED_WORDS = 2**19
 
 _CHUNK_BYTES = 2**21
+_WORDS_PER_CALL = 512
+# In UTF-8, every combining accent begins with this byte or a higher one.
+_FIRST_ACCENT_BYTE = 0xCC
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+# Brackets and bars are left out, because special tokens are spelt with them.
+_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&*,.:;?'))
 _PIECE = "id long, start long, length long, doc_tokens long, token_ids binary"
 
 
@@ -37,7 +45,9 @@ def pack_documents(
     ``doc_tokens``, ``token_ids`` as little-endian unsigned 32-bit integers, and ``sequence_id``.
 
     A document's tokens are followed by ``end_id``. Set ``by_word`` for a tokenizer that drops
-    white space and never looks across it: each distinct word is then tokenized once per task.
+    white space and never looks across it, nor from a letter to the punctuation after it. Each
+    distinct word is then tokenized once per task.
+
     Nothing is shuffled. Each task sorts its sequences by bucket and numbers them, so sequence ids
     are unique, and repeat for the same input partitions, but have gaps.
 
@@ -96,6 +106,9 @@ class _Encoder:
         tokenizer.no_padding()
         self._tokenizer = tokenizer
         self._cache: dict[bytes, bytes] = {}
+        self._ignores_case = tokenizer.normalizer and tokenizer.normalizer.normalize_str("A") == "a"
+        added = tokenizer.get_added_tokens_decoder().values()
+        self._special = [token.content.encode().lower() for token in added]
 
     def by_text(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         encode = self._tokenizer.encode
@@ -103,25 +116,53 @@ class _Encoder:
         return np.concatenate(ids), ragged.bounds_of([len(own) for own in ids])
 
     def by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        words = texts.words()
+        texts = self._fold_case(texts) if self._ignores_case else texts
+        words = _split_off_punctuation(texts.words())
         coded = texts.slices(words.starts, words.ends).to_arrow().dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self._cache) > MAX_CACHED_WORDS:
             self._cache.clear()
-        self._learn([word for word in distinct if word not in self._cache])
-        known = Texts.of(pa.array([self._cache[word] for word in distinct], pa.binary()))
+        ids = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
+        unseen = np.flatnonzero(np.equal(ids, None))
+        for batch in np.array_split(unseen, len(unseen) // _WORDS_PER_CALL + 1):
+            ids[batch] = self._learn(distinct[batch].tolist())
+        known = Texts.of(pa.array(ids, pa.binary()))
         codes = coded.indices.to_numpy()
         counts = (known.sizes // 4)[codes]
         tokens = known.data.view("<u4")[ragged.ranges((known.bounds // 4)[codes], counts)]
         return tokens, ragged.bounds_of(counts)[words.bounds]
 
-    def _learn(self, words: list[bytes], batch_size: int = 512) -> None:
-        for first in range(0, len(words), batch_size):
-            batch = words[first : first + batch_size]
-            encoding = self._tokenizer.encode(
-                [word.decode() for word in batch], is_pretokenized=True, add_special_tokens=False
-            )
-            ids = np.array(encoding.ids, "<u4").tobytes()
-            bounds = (4 * np.searchsorted(encoding.word_ids, np.arange(len(batch) + 1))).tolist()
-            for word, start, end in zip(batch, bounds, bounds[1:]):
-                self._cache[word] = ids[start:end]
+    def _fold_case(self, texts: Texts) -> Texts:
+        """Lower A to Z ahead of the tokenizer, except where that could change its tokens.
+
+        A capital may compose with an accent after it, and special tokens match by case.
+        """
+        lowered = texts.ascii_lower().data
+        if any(token in lowered.tobytes() for token in self._special):
+            return texts
+        before_accent = np.flatnonzero(texts.data[1:] >= _FIRST_ACCENT_BYTE)
+        lowered[before_accent] = texts.data[before_accent]
+        return Texts(lowered, texts.bounds)
+
+    def _learn(self, words: list[bytes]) -> list[bytes]:
+        """Tokenize some words in one call, and remember and return the packed ids of each."""
+        encoding = self._tokenizer.encode(
+            list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False
+        )
+        packed = np.array(encoding.ids, "<u4").tobytes()
+        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
+        ids = [packed[start:end] for start, end in pairwise(bounds.tolist())]
+        self._cache.update(zip(words, ids))
+        return ids
+
+
+def _split_off_punctuation(words: Words) -> Words:
+    """Cut words where punctuation follows a letter, so that a word is the same before any mark."""
+    data = words.data
+    cuts = np.zeros(len(data) + 1, bool)
+    cuts[1:-1] = _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
+    starts, ends = cuts.copy(), cuts
+    starts[words.starts] = ends[words.ends] = True
+    starts = np.flatnonzero(starts)
+    firsts = np.append(words.starts, len(data))[words.bounds]
+    return Words(data, starts, np.flatnonzero(ends), np.searchsorted(starts, firsts))
