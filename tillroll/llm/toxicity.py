@@ -24,14 +24,17 @@ from tillroll.operators.partitioning import use_all_cores
 from tillroll.workspace import pin
 
 SPANS = "array<struct<start: long, end: long>>"
-FEATURES = ["word", "stem", "previous_word", "constant"]
-STEM_BYTES = 5
+STEM_BYTES = (5, 7)
+CUES_PER_DOCUMENT = 3
 
 # Each training pass takes from every sampled document the tokens it gets most wrong, in context.
 TRAINING_PASSES = 2
 EXCERPTS_PER_DOCUMENT = 3
 CONTEXT_TOKENS = 2
 
+_EXCERPT = "features array<long>, tags array<boolean>"
+_FEATURES_PER_TOKEN = len(STEM_BYTES) + 3
+_MAX_PENDING_COUNTS = 2**20
 _CONSTANT = np.zeros(1, np.uint64)
 _UNTRAINED_LOG_ODDS = -6.0
 
@@ -51,14 +54,17 @@ class _Tokens:
         self.owners = ragged.owners_of(self.words.counts)
         self.first = chain_starts(self.bounds)
 
+    def forms(self) -> np.ndarray:
+        """A column of hashes per token: of the whole word, and of its stem of each length."""
+        data, starts, ends = self.words.data, self.words.starts, self.words.ends
+        stems = [hash_slices(data, starts, np.minimum(ends, starts + n)) + n for n in STEM_BYTES]
+        return np.stack([self.words.hashes(), *stems])
+
     def features(self) -> np.ndarray:
-        """A row of hashes for each of ``FEATURES``, with a column per token."""
-        words = self.words
-        own = words.hashes()
-        stem_ends = np.minimum(words.ends, words.starts + STEM_BYTES)
-        stems = hash_slices(words.data, words.starts, stem_ends) + np.uint64(1)
-        previous = np.roll(own, 1) * ~self.first + np.uint64(2)
-        return np.stack([own, stems, previous, np.repeat(_CONSTANT, len(own))])
+        """A column of hashes per token: its ``forms``, the word before it and a constant."""
+        forms = self.forms()
+        previous = np.roll(forms[0], 1) * ~self.first + 1
+        return np.vstack([forms, previous, np.repeat(_CONSTANT, len(previous))])
 
     def characters(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where some tokens start and end, in characters of their texts."""
@@ -120,8 +126,8 @@ class ToxicityTagger:
         untrained = ChainModel(np.array([_UNTRAINED_LOG_ODDS]), np.zeros((2, 2)))
         tagger, excerpts = cls(pd.Index(_CONSTANT), untrained), []
         for _ in range(TRAINING_PASSES):
-            hardest = sample.mapInArrow(tagger._hardest, "features array<long>, tags array<boolean>")
-            excerpts.append(pin(hardest).orderBy("features", "tags").toArrow())
+            hardest = sample.mapInArrow(tagger._hardest, _EXCERPT).distinct()
+            excerpts.append(hardest.orderBy("features", "tags").toArrow())
             tagger = cls._fit_excerpts(pa.concat_tables(excerpts), penalty)
         return tagger
 
@@ -157,7 +163,7 @@ class ToxicityTagger:
                 tokens = _Tokens(texts)
                 features, tags = tokens.features(), tokens.tags(batch["spans"][rows])
                 errors = np.abs(tags - self._marginals(features, tokens)).round(6)
-                order = np.lexsort((combine(features[0], features[2]), -errors, tokens.owners))
+                order = np.lexsort((features.sum(axis=0), -errors, tokens.owners))
                 taken = np.minimum(tokens.words.counts, EXCERPTS_PER_DOCUMENT)
                 centres = order[ragged.ranges(tokens.bounds[:-1], taken)]
                 owners = tokens.owners[centres]
@@ -167,7 +173,7 @@ class ToxicityTagger:
                 flat = features.T[at].ravel().view(np.int64)
                 yield pa.record_batch(
                     {
-                        "features": ragged.to_lists(flat, len(FEATURES) * bounds),
+                        "features": ragged.to_lists(flat, _FEATURES_PER_TOKEN * bounds),
                         "tags": ragged.to_lists(tags[at], bounds),
                     }
                 )
@@ -176,9 +182,14 @@ class ToxicityTagger:
     def _fit_excerpts(cls, excerpts: pa.Table, penalty: float) -> "ToxicityTagger":
         tags, bounds = ragged.from_lists(excerpts["tags"])
         hashes = ragged.from_lists(excerpts["features"])[0].view(np.uint64)
-        features, vocabulary = pd.factorize(np.concatenate([_CONSTANT, hashes]))
+        hashes = hashes.reshape(-1, _FEATURES_PER_TOKEN)
+        # A stem that also begins a harmless word must not speak for words that were never seen.
+        words, stems = hashes[:, 0], hashes[:, 1 : 1 + len(STEM_BYTES)]
+        misleading = stems[~np.isin(words, words[tags])].ravel()
+        usable = np.flatnonzero(~pd.Index(hashes.ravel()).isin(misleading))
+        features, vocabulary = pd.factorize(np.concatenate([_CONSTANT, hashes.ravel()[usable]]))
         prior = np.where(vocabulary == _CONSTANT, _UNTRAINED_LOG_ODDS, 0)
-        owners = np.repeat(np.arange(len(tags)), len(FEATURES))
+        owners = usable // _FEATURES_PER_TOKEN
         chain = ChainModel.fit(features[1:], owners, chain_starts(bounds), tags, prior, penalty)
         return cls(pd.Index(vocabulary), chain)
 
@@ -193,28 +204,51 @@ def spans_from_document_labels(
     """``text`` and ``spans`` for training, from texts labelled 1 (toxic) or 0 as a whole.
 
     Words and stems are counted over all labelled documents. One is a cue if ``min_precision`` of
-    its documents are toxic, and so many that chance is expected to do this for none. The
-    ``max_cues`` strongest are marked wherever they stand in a toxic document. Rows with a null
-    label are skipped. Unless both labels occur, nothing is marked.
+    its documents are toxic, and so many that chance is expected to do this for none. Of the
+    ``max_cues`` strongest, those that lead in some document are marked wherever they stand in a
+    toxic one. Rows with a null label are skipped, and repeated rows count once. Unless both
+    labels occur, nothing is marked.
     """
     rows = labelled.where(F.isnotnull(label_col)).select(
         F.make_valid_utf8(text_or_empty(text_col)).alias("text"),
         (F.col(label_col).cast("int") == 1).alias("toxic"),
     )
-    # Copies of a toxic document would make every rare word in it look like a cue.
     rows = pin(rows.distinct())
-    cues = pd.Index(_cues(rows, min_precision, max_cues))
+    cues = _leading_cues(rows.where("toxic"), pd.Index(_cues(rows, min_precision, max_cues)))
 
     def mark(texts: Texts) -> pa.Array:
         tokens = _Tokens(texts)
-        words, stems = (cues.get_indexer(hashes) >= 0 for hashes in tokens.features()[:2])
-        return tokens.spans(words | stems)
+        return tokens.spans(_ranks(tokens, cues) < len(cues))
 
     spans = map_texts(mark, F.when(F.col("toxic"), F.col("text")), SPANS)
     return rows.select("text", spans.alias("spans"))
 
 
+def _ranks(tokens: _Tokens, cues: pd.Index) -> np.ndarray:
+    """The position among ``cues`` of each token's strongest form, or else their number."""
+    forms = tokens.forms()
+    return (cues.get_indexer(forms.ravel()) % (len(cues) + 1)).reshape(forms.shape).min(axis=0)
+
+
+def _leading_cues(toxic: DataFrame, cues: pd.Index) -> pd.Index:
+    """The cues that are among the strongest few of some document.
+
+    Near copies of a toxic document make all its rare words look like cues. Those explain nothing
+    that its really toxic words do not.
+    """
+
+    def nominate(texts: Texts) -> pa.Array:
+        tokens = _Tokens(texts)
+        ranks = np.split(_ranks(tokens, cues), tokens.bounds[1:-1])
+        leading = [np.unique(own[own < len(cues)])[:CUES_PER_DOCUMENT] for own in ranks]
+        return pa.array(leading, pa.list_(pa.int64()))
+
+    nominated = toxic.select(F.explode(map_texts(nominate, "text", "array<long>"))).distinct()
+    return cues[np.sort(nominated.toArrow()[0].to_numpy())]
+
+
 def _cues(rows: DataFrame, min_precision: float, max_cues: int) -> np.ndarray:
+    """Hashes of the forms that go with toxic documents, strongest first."""
     partial = rows.mapInArrow(_document_counts, "cue long, toxic long, documents long")
     toxic, documents = F.col("toxic"), F.col("documents")
     sums = [F.sum(name).alias(name) for name in ("toxic", "documents")]
@@ -234,14 +268,24 @@ def _cues(rows: DataFrame, min_precision: float, max_cues: int) -> np.ndarray:
 
 
 def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """For the words and stems of each batch: how many documents, and toxic ones, hold them."""
+    """Partial counts of how many documents, and how many toxic ones, hold each word and stem."""
+    found: list[pd.DataFrame] = []
+
+    def totals() -> pa.RecordBatch:
+        merged = pd.concat(found).groupby("cue", sort=False).sum().reset_index()
+        found.clear()
+        return pa.RecordBatch.from_pandas(merged, preserve_index=False)
+
     for batch in batches:
-        labels, found = batch["toxic"].to_numpy(zero_copy_only=False), []
-        for rows, texts in Texts.of(batch["text"]).chunks(2**21):
+        labels = batch["toxic"].to_numpy(zero_copy_only=False)
+        for rows, texts in Texts.of(batch["text"]).chunks(2**20):
             tokens = _Tokens(texts)
-            cues, owners = tokens.features()[:2].ravel(), np.tile(tokens.owners, 2)
+            forms = tokens.forms()
+            cues, owners = forms.ravel(), np.tile(tokens.owners, len(forms))
             once = ~pd.Index(combine(cues, owners)).duplicated()
             seen = {"cue": cues[once].view(np.int64), "toxic": labels[rows][owners[once]]}
             found.append(pd.DataFrame(seen).assign(documents=1).groupby("cue", sort=False).sum())
-        totals = pd.concat(found).groupby("cue", sort=False).sum().reset_index()
-        yield pa.RecordBatch.from_pandas(totals, preserve_index=False)
+            if sum(map(len, found)) > _MAX_PENDING_COUNTS:
+                yield totals()
+    if found:
+        yield totals()
