@@ -51,7 +51,7 @@ def covered_units(rows: Sequence[tuple[int | None, Sequence]], width: int) -> li
 
 
 def contamination(text: str | None, items: Sequence[Row], width: int) -> tuple:
-    """The number of words and of hit ones, the items found, and the hits in words and characters."""
+    """The numbers of words and of hit ones, the items, and the hits in words and characters."""
 
     def words_in(source: str | None) -> list[re.Match]:
         return list(re.finditer(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", utf8(source).lower().decode()))

@@ -91,8 +91,8 @@ def test_similar_sets_need_a_common_signature_and_unrelated_ones_none(threshold)
     for at in signatures.needed(counts[inverse]):
         needed[owners[at]].add(values[at])
 
-    pairs = [(a, b) for a, b in combinations(range(len(sets)), 2) if sets[a] & sets[b]]
-    linked = [(a, b) for a, b in pairs if len(sets[a] & sets[b]) >= threshold * len(sets[a] | sets[b])]
+    pairs = combinations(enumerate(sets), 2)
+    linked = [(a, b) for (a, x), (b, y) in pairs if x & y and len(x & y) >= threshold * len(x | y)]
     assert len(linked) > 300
     assert all(needed[a] & needed[b] for a, b in linked)
     assert threshold < Fraction(4, 5) or not any(needed[len(sets) :])

@@ -4,7 +4,6 @@ import random
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
@@ -23,7 +22,8 @@ def applied(spark, texts, column):
 
 
 def test_document_statistics(spark):
-    null, empty, values = applied(spark, [None, "", "A1 b b!\nb b.\nb b."], document_statistics("text"))
+    texts = [None, "", "A1 b b!\nb b.\nb b."]
+    null, empty, values = applied(spark, texts, document_statistics("text"))
     assert null == empty == [0] * len(STATISTICS)
     sizes = np.log1p([7, 11 / 7, 7 / 3])
     shares = np.array([1 / 17, 1 / 17, 2 / 17, 1 / 17, 1, 0, 3 / 7, 3 / 7, 1 / 3, 0])
@@ -52,7 +52,8 @@ def test_quality_scores_equal_the_gaussian_formula(spark):
 
 @pytest.mark.parametrize(("labels", "score"), [([], 0.5), ([1, 1, 1], 0.8), ([0, 1], 0.5)])
 def test_quality_without_anything_to_learn(spark, labels, score):
-    labelled = spark.createDataFrame([("same", label) for label in labels], "text string, quality int")
+    rows = [("same", label) for label in labels]
+    labelled = spark.createDataFrame(rows, "text string, quality int")
     model = QualityModel.fit(labelled.withColumn("statistics", document_statistics("text")))
     texts = [text for _, text in ODD_ROWS] + ["long " * 300_000]
     scores = applied(spark, texts, model.score(document_statistics("text")))
@@ -114,7 +115,8 @@ def test_a_tagger_without_both_labels_tags_nothing(spark, rows):
 def test_back_propagation_equals_finite_differences():
     source = np.random.default_rng(0)
     network = Network(*[weight.astype(float) for weight in Network.random(3, source)])
-    windows, classes = source.integers(256, size=(4, WINDOW_BYTES), dtype=np.uint8), np.arange(4) % 3
+    windows = source.integers(256, size=(4, WINDOW_BYTES), dtype=np.uint8)
+    classes = np.arange(4) % 3
 
     def loss(name, shift):
         moved = network._replace(**{name: getattr(network, name) + shift})
@@ -122,7 +124,8 @@ def test_back_propagation_equals_finite_differences():
 
     for name, slope in network.gradient(windows, classes)._asdict().items():
         step = 1e-7 * source.normal(size=slope.shape) * (name != "filters" or network.filters != 0)
-        assert (loss(name, step) - loss(name, -step)) / 2 == pytest.approx((slope * step).sum(), 1e-4)
+        change = (loss(name, step) - loss(name, -step)) / 2
+        assert change == pytest.approx((slope * step).sum(), 1e-4)
 
 
 def test_the_whole_text_decides_its_language(spark):
@@ -134,7 +137,8 @@ def test_the_whole_text_decides_its_language(spark):
     # Two made-up languages with the same letters in another order, and one in another script.
     languages = {"aa": "ka mi tu", "bb": "ak im ut", "cc": "да не ли"}
     rows = [(speak(own, 30), name) for name, own in languages.items() for _ in range(20)]
-    labelled = spark.createDataFrame([*rows, (None, "xx"), ("12", "xx"), ("ka", None)], ["text", "lang"])
+    rows = [(None, "xx"), ("12", "xx"), ("ka", None), *rows]
+    labelled = spark.createDataFrame(rows, ["text", "lang"])
     model = LanguageModel.fit(labelled, steps=150)
     assert model.languages == ["aa", "bb", "cc"]
     again = LanguageModel.fit(labelled.union(labelled).repartition(5), steps=150)

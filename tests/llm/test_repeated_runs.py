@@ -12,7 +12,8 @@ from tillroll.llm.suffix_array_dedup import remove_repeated_bytes
 
 
 def outcome(result):
-    return [(key, size, list(map(tuple, spans)), kept) for key, size, spans, kept in result.collect()]
+    rows = result.collect()
+    return [(key, size, list(map(tuple, spans)), kept) for key, size, spans, kept in rows]
 
 
 def expected(rows, width, split, join):

@@ -51,7 +51,8 @@ class Signatures:
         members = features[ragged.ranges(bounds[owners], sizes)]
         part_bounds = ragged.bounds_of(PARTS * groups)
         shares = (members >> np.uint64(32)).view(np.int64)
-        parts = np.repeat(part_bounds[:-1], sizes) + (shares * np.repeat(PARTS * groups, sizes) >> 32)
+        parts = shares * np.repeat(PARTS * groups, sizes) >> 32
+        parts += np.repeat(part_bounds[:-1], sizes)
         # A sum of scrambled features identifies a set of them, and adds up over parts.
         projections = np.zeros(part_bounds[-1], np.uint64)
         np.add.at(projections, parts, mix(members))

@@ -124,7 +124,8 @@ def repeated_byte_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, how many words lie in a ten-word window of a benchmark item, and of which."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    return find_contamination(_documents(spark, data_dir), benchmark, BENCHMARK_WINDOW_WORDS).select(
+    found = find_contamination(_documents(spark, data_dir), benchmark, BENCHMARK_WINDOW_WORDS)
+    return found.select(
         "doc_id",
         "n_words",
         "n_hit",
