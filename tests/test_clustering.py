@@ -1,11 +1,14 @@
 """k-means and the silhouette on points that the tests build."""
 
+import logging
+
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from tests import brute_force
-from tillroll.operators import grid, kmeans
+from tillroll.operators import kmeans
 from tillroll.operators.kmeans import fit_kmeans, fit_kmeans_sweep
 from tillroll.operators.silhouette import overall, silhouettes
 from tillroll.workspace import pin
@@ -15,8 +18,8 @@ AXES = ["x", "y", "z"]
 
 def frame_of(spark, points, labels=None):
     labels = np.zeros(len(points), int) if labels is None else labels
-    rows = [(*map(float, point), int(label)) for point, label in zip(points, labels)]
-    return pin(spark.createDataFrame(rows, "x double, y double, z double, label int"))
+    columns = dict(zip(AXES, np.asarray(points, float).T)) | {"label": labels.astype(np.int32)}
+    return pin(spark.createDataFrame(pa.table(columns)))
 
 
 def skewed_points(count):
@@ -42,14 +45,22 @@ def test_clusters_depend_neither_on_partitioning_nor_on_the_other_fits(spark):
     assert together.sizes.tolist() == alone.sizes.tolist()
 
 
-def test_a_coarse_summary_is_made_up_for_on_all_points(spark, monkeypatch):
-    monkeypatch.setattr(grid, "MAX_CELLS", 40)
+def test_the_fit_settles_on_all_points_and_near_the_optimum(spark):
     points = skewed_points(3000)
     fit = fit_kmeans(frame_of(spark, points), AXES, 6, seed=42)
     assert fit.has_settled()
+    assert fit.sizes.sum() == len(points)
     assert fit.wcss <= 1.2 * brute_force.best_wcss(points, 6)
 
 
+def test_an_unsettled_fit_is_an_error_unless_asked_for(spark, monkeypatch):
+    monkeypatch.setattr(kmeans, "MAX_ITERATIONS", 1)
+    frame = frame_of(spark, skewed_points(3000))
+    with pytest.raises(RuntimeError, match="not settled"):
+        fit_kmeans(frame, AXES, 6, seed=42)
+    assert not fit_kmeans(frame, AXES, 6, seed=42, stop_after=1).has_settled()
+
+
 def test_points_squeezed_together_by_an_outlier_are_still_told_apart(spark):
     points = np.array([[0, 0, step * 1e-7] for step in range(3)] * 5 + [[9, 9, 9]])
     assert fit_kmeans(frame_of(spark, points), AXES, 4, seed=42).sizes.tolist() == [5, 5, 5, 1]
@@ -62,7 +73,7 @@ def test_there_are_no_more_clusters_than_distinct_points(spark):
 
 def test_a_centre_without_points_is_moved_to_some(spark, monkeypatch):
     stranded = np.array([[0.0, 0, 0], [1000, 1000, 1000]])
-    monkeypatch.setattr(kmeans, "starting_centres", lambda *_: stranded)
+    monkeypatch.setattr(kmeans, "starting_centres", lambda *_: {2: stranded})
     assert fit_kmeans(frame_of(spark, skewed_points(20)), AXES, 2, seed=42).sizes.all()
 
 
@@ -80,6 +91,28 @@ def test_the_exact_silhouette_lies_within_the_stated_bound(spark, tolerance):
         assert score.error_bound <= tolerance
 
 
+def test_the_silhouette_of_heavy_tailed_points(spark):
+    points = brute_force.standardized(np.random.default_rng(1).pareto(0.7, (2500, 3)))
+    labels = np.digitize(points[:, 2], np.quantile(points[:, 2], [0.5, 0.9, 0.998]))
+    exact = brute_force.silhouette(points, labels)
+    [groups] = silhouettes(frame_of(spark, points, labels), AXES, [F.col("label")])
+    expected = {label: exact[labels == label].mean() for label in range(4)}
+    assert {label: own.value for label, own in groups.items()} == pytest.approx(expected, abs=0.008)
+
+
+def test_the_number_of_cells_follows_the_tolerance_and_not_the_points(spark, caplog):
+    caplog.set_level(logging.DEBUG, "tillroll.operators.silhouette")
+
+    def cells_needed(count, tolerance):
+        points = skewed_points(count)
+        labels = (points[:, 0] > 0) + 2 * (points[:, 2] > 1)
+        silhouettes(frame_of(spark, points, labels), AXES, [F.col("label")], tolerance)
+        return caplog.records[-1].args[0]
+
+    usual = cells_needed(20_000, 0.004)
+    assert cells_needed(200_000, 0.004) < 1.5 * usual < cells_needed(20_000, 0.0005)
+
+
 def test_silhouette_of_one_group_and_of_identical_points(spark):
     frame = frame_of(spark, [[0.1, 0.2, 0.3]] * 9, np.arange(9) % 2)
     single, identical = silhouettes(frame, AXES, [F.lit(0), F.col("label")])

@@ -1,9 +1,8 @@
 """Repeatable k-means on a few standardized columns, for several k in the same passes.
 
 MLlib's KMeans fits one k per run, rejects k = 1 and seeds itself per partition, so its clusters
-change when the data is split differently. Here the starting centres come from a grid summary of
-all points, which no partitioning affects. They are so close to a solution that a few steps of
-Lloyd's algorithm finish the fit. Each step is one aggregation, shared by every k.
+change when the data is split differently. Here the starting centres are drawn by hashes, which no
+partitioning affects. Each step of Lloyd's algorithm is one aggregation, shared by every k.
 """
 
 import json
@@ -14,18 +13,13 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import add_up, square
-from tillroll.operators import grid
-from tillroll.operators.seeding import starting_centres
+from tillroll.operators.seeding import position_of_least, squared_distance, starting_centres
 
 # A fit has settled once no centre is further than this from the mean of its points, and moving
 # the centres there would lower the sum of squares by less than this share.
 SHIFT_TOLERANCE = 0.01
 GAIN_TOLERANCE = 1e-4
-
-_FIRST_RESOLUTION = 32
-_FINEST_RESOLUTION = 2**40
-_MIN_CELLS = 300
+MAX_ITERATIONS = 1000
 
 
 @dataclass(frozen=True)
@@ -49,8 +43,8 @@ class Clustering:
 
     def cluster(self) -> Column:
         """The row's nearest centre, ties to the lower number. Null if a coordinate is."""
-        distances = [_squared_distance(self.columns, centre) for centre in self.centres.tolist()]
-        return _position_of_least(F.array(*distances).cast("array<double>"))
+        distances = [squared_distance(self.columns, centre) for centre in self.centres.tolist()]
+        return position_of_least(F.array(*distances).cast("array<double>"))
 
     def mean_of(self, cluster: Column, column: str) -> Column:
         """One coordinate of the given cluster's mean."""
@@ -60,7 +54,7 @@ class Clustering:
     def distance_to_mean(self, cluster: Column) -> Column:
         """The row's Euclidean distance to the given cluster's mean."""
         mean = [self.mean_of(cluster, name) for name in self.columns]
-        return F.sqrt(_squared_distance(self.columns, mean))
+        return F.sqrt(squared_distance(self.columns, mean))
 
     def has_settled(self) -> bool:
         """Whether another step would change next to nothing."""
@@ -71,10 +65,14 @@ class Clustering:
 
 
 def fit_kmeans(
-    points: DataFrame, columns: Sequence[str], k: int, seed: int, max_iterations: int = 100
+    points: DataFrame, columns: Sequence[str], k: int, seed: int, stop_after: int | None = None
 ) -> Clustering:
-    """Form ``k`` clusters, or as many as there are distinct points if those are fewer."""
-    return fit_kmeans_sweep(points, columns, [k], seed, max_iterations)[k]
+    """Form ``k`` clusters, or as many as there are distinct points if those are fewer.
+
+    A fit that has not settled after ``MAX_ITERATIONS`` steps is an error. Give ``stop_after`` to
+    take the fit as it stands after that many steps instead.
+    """
+    return fit_kmeans_sweep(points, columns, [k], seed, stop_after)[k]
 
 
 def fit_kmeans_sweep(
@@ -82,43 +80,33 @@ def fit_kmeans_sweep(
     columns: Sequence[str],
     ks: Iterable[int],
     seed: int,
-    max_iterations: int = 100,
+    stop_after: int | None = None,
 ) -> dict[int, Clustering]:
     """``fit_kmeans`` for each of ``ks``. Rows with a null coordinate are ignored.
 
     ``points`` is read once per step, so it should be pinned or a projection of a pinned table.
     """
     ks, columns = list(ks), list(columns)
-    if min(ks) < 1 or max_iterations < 1:
-        raise ValueError("k and max_iterations must be at least 1.")
+    steps = MAX_ITERATIONS if stop_after is None else stop_after
+    if min(ks) < 1 or steps < 1:
+        raise ValueError("k and stop_after must be at least 1.")
     points = points.select(*columns).dropna()
-    cells = _seeding_cells(points, columns, max(_MIN_CELLS, 10 * max(ks)))
-    if not len(cells):
-        nowhere = np.empty((0, len(columns)))
+    moving = starting_centres(points, ks, seed)
+    if not len(nowhere := moving[ks[0]]):
         return dict.fromkeys(ks, Clustering(columns, nowhere, nowhere, np.empty(0, int), 0.0))
 
-    moving = {k: starting_centres(cells.means, cells.sizes, min(k, len(cells)), seed) for k in ks}
     assignment = _Assignment(points, max(ks))
     fits: dict[int, Clustering] = {}
-    for _ in range(max_iterations):
+    for _ in range(steps):
         fits |= assignment.run(moving)
         moving = {k: _next_centres(points, fits[k]) for k in moving if not fits[k].has_settled()}
         if not moving:
             break
+    if moving and stop_after is None:
+        raise RuntimeError(f"k-means has not settled in {steps} steps for k in {sorted(moving)}.")
     return fits
 
 
-def _seeding_cells(points: DataFrame, columns: list[str], wanted: int) -> grid.Cells:
-    """A summary fine enough to tell the points apart, also when outliers squeeze them together."""
-    cells = grid.summarize(points, columns, _FIRST_RESOLUTION)
-    while len(cells) < wanted and not cells.is_exact and cells.resolution < _FINEST_RESOLUTION:
-        finer = grid.summarize(points, columns, cells.resolution * 4)
-        if finer.resolution == cells.resolution:
-            break
-        cells = finer
-    return cells
-
-
 class _Assignment:
     """One step for several sets of centres: the count, mean and cost of each centre's points.
 
@@ -130,12 +118,9 @@ class _Assignment:
         self._points, self._most_centres = points, most_centres
         columns, centres = points.columns, F.col("_centres")
         self._distances = F.array(
-            *[
-                _squared_distance(columns, [centres[index][axis] for axis in range(len(columns))])
-                for index in range(most_centres)
-            ]
+            *[squared_distance(columns, centres[index]) for index in range(most_centres)]
         )
-        self._nearest = _position_of_least(F.col("_distances"))
+        self._nearest = position_of_least(F.col("_distances"))
         self._totals = [F.count("*"), F.sum(F.array_min("_distances")), *map(F.avg, columns)]
 
     def run(self, candidates: Mapping[int, np.ndarray]) -> dict[int, Clustering]:
@@ -168,11 +153,3 @@ def _next_centres(points: DataFrame, fit: Clustering) -> np.ndarray:
         worst = points.orderBy(fit.distance_to_mean(fit.cluster()).desc(), *fit.columns).first()
         centres[fit.sizes.argmin()] = list(worst)
     return centres
-
-
-def _squared_distance(columns: Sequence[str], centre: Sequence[Column | float]) -> Column:
-    return add_up(square(F.col(name) - coordinate) for name, coordinate in zip(columns, centre))
-
-
-def _position_of_least(values: Column) -> Column:
-    return (F.array_position(values, F.array_min(values)) - 1).cast("int")

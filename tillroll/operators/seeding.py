@@ -1,49 +1,91 @@
-"""Starting centres for k-means, chosen on a small weighted summary of the points."""
+"""Starting centres for k-means by scalable k-means++ (k-means||, Bahmani et al., 2012).
+
+Spark draws a fixed number of candidates in a few rounds, each point in proportion to its squared
+distance from the earlier ones. The draws come from hashes of the coordinates, so no partitioning
+affects them. Every point then joins its nearest candidate, and those groups are merged down to k.
+"""
+
+import json
+from collections.abc import Sequence
 
 import numpy as np
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-RESTARTS = 6
-_TRIAL_STEPS = 10
-_FINAL_STEPS = 300
-
-
-def starting_centres(points: np.ndarray, weights: np.ndarray, k: int, seed: int) -> np.ndarray:
-    """Try several weighted k-means++ starts on at least ``k`` distinct points; settle the best."""
-    random = np.random.default_rng([seed, k])
-    starts = [_spread_out(points, weights, k, random) for _ in range(RESTARTS)]
-    trials = [_settle(points, weights, start, _TRIAL_STEPS) for start in starts]
-    costs = np.array([weights @ _squared_distances(points, trial).min(axis=0) for trial in trials])
-    # Among equally good trials the first wins, so rounding noise cannot change the choice.
-    best = trials[np.flatnonzero(costs <= costs.min() * (1 + 1e-9))[0]]
-    return _settle(points, weights, best, _FINAL_STEPS)
-
-
-def _spread_out(
-    points: np.ndarray, weights: np.ndarray, k: int, random: np.random.Generator
-) -> np.ndarray:
-    """Draw each centre in proportion to weight and squared distance from the earlier ones."""
-    chosen: list[int] = []
-    odds = weights
-    for _ in range(k):
-        chosen.append(random.choice(len(points), p=odds / odds.sum()))
-        odds = weights * _squared_distances(points, points[chosen]).min(axis=0)
-    return points[chosen]
-
-
-def _settle(
-    points: np.ndarray, weights: np.ndarray, centres: np.ndarray, steps: int
-) -> np.ndarray:
-    for _ in range(steps):
-        nearest = _squared_distances(points, centres).argmin(axis=0)
-        membership = (nearest == np.arange(len(centres))[:, None]) * weights
-        totals = membership.sum(axis=1, keepdims=True)
-        moved = np.divide(membership @ points, totals, out=centres.copy(), where=totals > 0)
-        if np.array_equal(moved, centres):
-            break
-        centres = moved
+from tillroll.functions.numbers import add_up, square
+from tillroll.workspace import pin
+
+ROUNDS = 3
+DRAWS_PER_ROUND = 32
+
+
+def starting_centres(points: DataFrame, ks: Sequence[int], seed: int) -> dict[int, np.ndarray]:
+    """For each of ``ks``, that many centres, or one per distinct point if those are fewer.
+
+    All columns of ``points`` are standardized coordinates without nulls.
+    """
+    columns = points.columns
+    distinct = pin(points.groupBy(*columns).agg(F.count("*").alias("_copies")))
+    candidates = _draw_candidates(distinct, columns, max(DRAWS_PER_ROUND, *ks), seed)
+    if not candidates:
+        return dict.fromkeys(ks, np.empty((0, len(columns))))
+
+    measured = distinct.withColumn("_distances", _squared_distances(columns, candidates))
+    sums = [F.sum(F.col(name) * F.col("_copies")) for name in columns]
+    groups = measured.groupBy(position_of_least(F.col("_distances"))).agg(F.sum("_copies"), *sums)
+    totals = np.array(sorted(groups.collect()), float)
+    sizes, means = totals[:, 1], totals[:, 2:] / totals[:, 1:2]
+    centres = {}
+    for k in sorted(ks, reverse=True):
+        while len(sizes) > k:
+            sizes, means = _merge_cheapest_pair(sizes, means)
+        centres[k] = np.array(candidates) if len(sizes) == len(candidates) else means
     return centres
 
 
-def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """A row per centre and a column per point."""
-    return sum(np.subtract.outer(centre, point) ** 2 for centre, point in zip(centres.T, points.T))
+def squared_distance(columns: Sequence[str], centre: Sequence[Column | float] | Column) -> Column:
+    """From the row's point to a centre, given as a list or as an array column."""
+    return add_up(square(F.col(name) - centre[axis]) for axis, name in enumerate(columns))
+
+
+def position_of_least(values: Column) -> Column:
+    """The zero-based position of an array's first minimum."""
+    return (F.array_position(values, F.array_min(values)) - 1).cast("int")
+
+
+def _draw_candidates(
+    distinct: DataFrame, columns: Sequence[str], draws: int, seed: int
+) -> list[list[float]]:
+    """Each round, every point sets an exponential clock whose rate is its weight. The first win."""
+    candidates: list[list[float]] = []
+    remoteness = 1 + squared_distance(columns, [0.0] * len(columns))
+    # Single precision hides the last digits, which vary with the order of an earlier summation.
+    coarse = [F.col(name).cast("float") for name in columns]
+    for round_no in range(ROUNDS):
+        uniform = (F.pmod(F.xxhash64(*coarse, F.lit(seed), F.lit(round_no)), 2**52) + 1) / 2**52
+        clock = F.try_divide(-F.log(uniform), F.col("_copies") * remoteness)
+        timed = distinct.select(clock.alias("_clock"), *columns)
+        first = timed.orderBy(F.asc_nulls_last("_clock"), *columns).take(draws)
+        candidates += [point for rang, *point in first if rang is not None]
+        if len(candidates) < draws * (round_no + 1):
+            break
+        remoteness = F.array_min(_squared_distances(columns, candidates))
+    return candidates
+
+
+def _squared_distances(columns: Sequence[str], centres: list[list[float]]) -> Column:
+    listed = F.from_json(F.lit(json.dumps(centres)), "array<array<double>>")
+    return F.transform(listed, lambda centre: squared_distance(columns, centre))
+
+
+def _merge_cheapest_pair(sizes: np.ndarray, means: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unite the two groups whose union adds least to the sum of squares."""
+    costs = np.sum((means[:, None] - means) ** 2, axis=2) / np.add.outer(1 / sizes, 1 / sizes)
+    np.fill_diagonal(costs, np.inf)
+    # Among equally cheap pairs the first wins, so rounding noise cannot change the choice.
+    pair = np.argwhere(costs <= costs.min() * (1 + 1e-9))[0]
+    mean = np.average(means[pair], axis=0, weights=sizes[pair])
+    return (
+        np.append(np.delete(sizes, pair), sizes[pair].sum()),
+        np.vstack([np.delete(means, pair, axis=0), mean]),
+    )

@@ -1,10 +1,11 @@
 """The mean Euclidean silhouette of every point, in linear time and with a proven error bound.
 
 The definition compares all pairs of points, and MLlib's evaluator avoids that by squaring the
-distances, which gives a different number. Here each point is compared with the cells of a grid
-summary. By Jensen's inequality, its mean distance to the members of a cell lies between ``d`` and
+distances, which gives a different number. Here every point is compared with a summary of all points
+in cells. By Jensen's inequality, its mean distance to the members of a cell lies between ``d`` and
 ``sqrt(d**2 + v)``, where ``d`` is its distance to their mean and ``v`` their variance. That
-brackets each point's silhouette, and the grid is refined until the brackets are narrow enough.
+brackets each point's silhouette. While the brackets are too wide, the cells that are most to blame
+are split. So the number of cells follows the tolerance, and not the number of points.
 """
 
 import logging
@@ -12,16 +13,21 @@ from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators import grid, silhouette_bounds
 from tillroll.operators.partitioning import use_all_cores
 from tillroll.operators.silhouette_bounds import SilhouetteBounds
+from tillroll.workspace import pin
 
 TOLERANCE = 0.008
 
-_FIRST_RESOLUTION = 16
+# The first cells are half a standard deviation wide near the mean, and wider further out.
+_FIRST_RESOLUTION = 2
+# Cutting a cell in halves takes away about this share of its blame.
+_GAIN_PER_SPLIT = 0.7
+_MAX_SPLIT_BLAME = 0.8
 
 log = logging.getLogger(__name__)
 
@@ -57,39 +63,92 @@ def silhouettes(
     """For each grouping, the silhouette of each of its groups. All groupings share the passes.
 
     A grouping labels every point with one of a few integers. The columns should be standardized
-    and free of nulls, and ``points`` pinned, since it is read at least twice.
+    and free of nulls, and ``points`` pinned, since it is read several times. Every value is within
+    ``tolerance`` of the exact one. A tolerance below the rounding errors raises an error.
     """
     if not groupings:
         return []
     labels = [f"_grouping_{index}" for index in range(len(groupings))]
-    labelled = use_all_cores(points.select(*columns, *map(Column.alias, groupings, labels)))
-    cells = grid.summarize(labelled, columns, _FIRST_RESOLUTION, labels)
+    grid = [F.rint(F.asinh(name) * _FIRST_RESOLUTION) for name in columns]
+    labelled = points.select(*columns, *map(Column.alias, groupings, labels))
+    placed = labelled.withColumn("_cell", F.xxhash64(*labels, *grid))
+    cells = _Cells.of(placed, columns, labels)
+    if not len(cells.ids):
+        return [{} for _ in groupings]
+
+    groups = [(at, int(label)) for at, own in enumerate(cells.labels.T) for label in np.unique(own)]
+    errors = np.full(len(groups), np.inf)
     while True:
-        scores = _score_points(labelled, cells)
-        worst = max((s.error_bound for groups in scores for s in groups.values()), default=0)
-        if worst <= tolerance:
-            return scores
-        # The bound shrinks with about the square of the resolution.
-        growth = 2 ** np.ceil(np.log2(worst / tolerance) / 2 + 0.25)
-        finer = grid.summarize(labelled, columns, cells.resolution * float(growth), labels)
-        if finer.resolution <= cells.resolution:
-            log.warning("The finest grid bounds the silhouette's error by %.4f only.", worst)
-            return scores
-        cells = finer
-
-
-def _score_points(labelled: DataFrame, cells: grid.Cells) -> list[dict[int, Silhouette]]:
-    scorer = SilhouetteBounds(cells.labels, cells.sizes, cells.means, cells.variances)
-    totals = (
-        labelled.mapInArrow(scorer.sum_per_group, scorer.SCHEMA)
-        .groupBy("grouping", "label")
-        .agg(F.sum("size"), F.sum("low"), F.sum("high"))
-    )
-    scores: list[dict[int, Silhouette]] = [{} for _ in cells.labels.T]
-    for grouping, label, size, low, high in totals.collect():
-        if np.all(cells.labels[:, grouping] == label):
-            scores[grouping][label] = Silhouette(size)
-        else:
-            middle, reach = (low + high) / (2 * size), (high - low) / (2 * size)
-            scores[grouping][label] = Silhouette(size, middle, reach)
+        scored = use_all_cores(placed.drop("_cell"))
+        sizes, values, errors, blame = _score_points(scored, cells, groups, errors > tolerance)
+        log.debug("%d cells bound the silhouette's error by %.4f", len(cells.ids), errors.max())
+        if errors.max() <= tolerance:
+            break
+        share = min((1 - 0.9 * tolerance / errors.max()) / _GAIN_PER_SPLIT, _MAX_SPLIT_BLAME)
+        placed = pin(cells.split(placed, columns, _most_blamed(blame, share)))
+        coarser, cells = cells, _Cells.of(placed, columns, labels)
+        if len(cells.ids) == len(coarser.ids):
+            raise ArithmeticError(f"The silhouette's error cannot be bounded by {tolerance}.")
+
+    scores: list[dict[int, Silhouette]] = [{} for _ in groupings]
+    for (at, label), *score in zip(groups, sizes.tolist(), values.tolist(), errors.tolist()):
+        is_alone = np.all(cells.labels[:, at] == label)
+        scores[at][label] = Silhouette(score[0]) if is_alone else Silhouette(*score)
     return scores
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """Per occupied cell: its id, its size and labels, and its mean and variance along each axis."""
+
+    ids: np.ndarray
+    sizes: np.ndarray
+    labels: np.ndarray
+    means: np.ndarray
+    variances: np.ndarray
+
+    @classmethod
+    def of(cls, placed: DataFrame, columns: Sequence[str], labels: Sequence[str]) -> "_Cells":
+        varies = {name: F.max(name) > F.min(name) for name in columns}
+        cells = placed.groupBy("_cell").agg(
+            F.count("*"),
+            *map(F.first, labels),
+            *[F.when(varies[name], F.avg(name)).otherwise(F.min(name)) for name in columns],
+            *[F.when(varies[name], F.var_pop(name)).otherwise(0) for name in columns],
+        )
+        ids, sizes, *rest = (column.to_numpy() for column in cells.toArrow().sort_by("_cell"))
+        moments = np.hsplit(np.column_stack(rest[len(labels) :]), 2)
+        return cls(ids, sizes, np.column_stack(rest[: len(labels)]), *moments)
+
+    def split(self, placed: DataFrame, columns: Sequence[str], chosen: np.ndarray) -> DataFrame:
+        """Cut the chosen cells at their means, across each axis along which they are wide."""
+        variances = self.variances[chosen]
+        is_wide = variances >= variances.max(axis=1, keepdims=True) / 4
+        cuts = np.where(is_wide, self.means[chosen], np.inf)
+        table = {f"_cut_{name}": cut for name, cut in zip(columns, cuts.T)}
+        lookup = placed.sparkSession.createDataFrame(pa.table({"_cell": self.ids[chosen], **table}))
+        sides = [F.col(name) > F.col(cut) for name, cut in zip(columns, table)]
+        divided = placed.join(F.broadcast(lookup), "_cell", "left")
+        return divided.withColumn("_cell", F.xxhash64("_cell", *sides)).select(*placed.columns)
+
+
+def _score_points(
+    points: DataFrame, cells: _Cells, groups: Sequence[tuple[int, int]], urgent: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Each group's size, silhouette and error bound, and each cell's blame for the urgent ones."""
+    groupings, labels = np.array(groups).T
+    members = (cells.labels[:, groupings] == labels) * cells.sizes[:, None]
+    scorer = SilhouetteBounds(
+        cells.means, cells.variances.sum(axis=1), groupings, labels, members.astype(float), urgent
+    )
+    totals = points.mapInArrow(scorer.totals, scorer.SCHEMA).groupBy("slot").agg(F.sum("total"))
+    totals = totals.toArrow().sort_by("slot")[1].to_numpy()
+    low, high, blame = np.split(totals, [len(groups), 2 * len(groups)])
+    sizes = members.sum(axis=0)
+    return sizes, (low + high) / (2 * sizes), (high - low) / (2 * sizes), blame
+
+
+def _most_blamed(blame: np.ndarray, share: float) -> np.ndarray:
+    """The fewest cells that together carry ``share`` of the blame."""
+    order = np.argsort(-blame, kind="stable")
+    return order[: np.searchsorted(np.cumsum(blame[order]), share * blame.sum()) + 1]

@@ -1,55 +1,65 @@
 """Bounds on the silhouettes of a batch of points. This runs inside tasks."""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
 # Blocks of this many point-to-cell distances stay in the processor's cache.
-_DISTANCES_PER_BLOCK = 65_536
+_DISTANCES_PER_BLOCK = 131_072
 
 
+@dataclass(frozen=True)
 class SilhouetteBounds:
-    """Scores points against grid cells, given each cell's labels, size, mean and variance."""
+    """Scores points against cells, given the mean and the total variance of each.
 
-    SCHEMA = "grouping bigint, label bigint, size bigint, low double, high double"
+    Group ``g`` has label ``labels[g]`` in grouping ``groupings[g]``, and ``members[c, g]`` of its
+    points lie in cell ``c``. The cells are blamed for the doubt that remains about ``urgent``
+    groups.
+    """
 
-    def __init__(
-        self, labels: np.ndarray, sizes: np.ndarray, means: np.ndarray, variances: np.ndarray
-    ) -> None:
-        self._means, self._variances = means, variances
-        groups = [(index, label) for index, row in enumerate(labels.T) for label in np.unique(row)]
-        # For each group of any grouping: that grouping, its label, and its points in each cell.
-        self._groupings, self._labels = np.array(groups, dtype=int).reshape(-1, 2).T
-        self._members = (labels[:, self._groupings] == self._labels) * sizes[:, None]
+    SCHEMA = "slot bigint, total double"
 
-    def sum_per_group(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """From batches of coordinates and labels to each group's sums of lower and upper bounds."""
+    means: np.ndarray
+    variances: np.ndarray
+    groupings: np.ndarray
+    labels: np.ndarray
+    members: np.ndarray
+    urgent: np.ndarray
+
+    def totals(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """From coordinates and labels to the groups' lower and upper sums and the cells' blame."""
+        totals = np.zeros(2 * len(self.labels) + len(self.means))
         for batch in batches:
             matrix = np.column_stack([column.to_numpy() for column in batch.columns])
-            points, labels = np.hsplit(matrix, [self._means.shape[1]])
-            block_count = 1 + len(points) * len(self._means) // _DISTANCES_PER_BLOCK
-            blocks = [self._distance_sums(block) for block in np.array_split(points, block_count)]
-            least, most = np.concatenate(blocks, axis=1)
-            for grouping, point_labels in enumerate(labels.T):
-                groups = self._groupings == grouping
-                own = point_labels[:, None] == self._labels[groups]
-                sizes = self._members[:, groups].sum(axis=0)
-                yield pa.RecordBatch.from_pydict(
-                    {
-                        "grouping": self._groupings[groups],
-                        "label": self._labels[groups],
-                        "size": own.sum(axis=0),
-                        "low": _silhouette(most[:, groups], least[:, groups], own, sizes) @ own,
-                        "high": _silhouette(least[:, groups], most[:, groups], own, sizes) @ own,
-                    }
-                )
+            block_count = 1 + len(matrix) * len(self.means) // _DISTANCES_PER_BLOCK
+            for block in np.array_split(matrix, block_count):
+                totals += self._score(*np.hsplit(block, [self.means.shape[1]]))
+        yield pa.record_batch({"slot": np.arange(len(totals)), "total": totals})
+
+    def _score(self, points: np.ndarray, labels: np.ndarray) -> np.ndarray:
+        squares = sum(np.subtract.outer(x, mean) ** 2 for x, mean in zip(points.T, self.means.T))
+        nearest = np.sqrt(squares)
+        slack = np.sqrt(squares + self.variances) - nearest
+        least, doubt = nearest @ self.members, slack @ self.members
+        own, sizes = labels[:, self.groupings] == self.labels, self.members.sum(axis=0)
 
-    def _distance_sums(self, points: np.ndarray) -> np.ndarray:
-        """The least and the most that each point's distances to each group can add up to."""
-        squares = sum(np.subtract.outer(x, mean) ** 2 for x, mean in zip(points.T, self._means.T))
-        least, most = np.sqrt(squares), np.sqrt(squares + self._variances)
-        return np.stack([least @ self._members, most @ self._members])
+        low, high, weights = np.zeros((3, *own.shape))
+        for grouping in np.unique(self.groupings):
+            at = self.groupings == grouping
+            mine, lower, upper = own[:, at], least[:, at], least[:, at] + doubt[:, at]
+            worst = _silhouette(upper, lower, mine, sizes[at])
+            best = _silhouette(lower, upper, mine, sizes[at])
+            low[:, at], high[:, at] = mine * worst[:, None], mine * best[:, None]
+            # A point's doubt is shared out over the slack of its own and its nearest other group.
+            rivals = np.where(mine, np.inf, lower / sizes[at])
+            relevant = (mine | (rivals == rivals.min(axis=1, keepdims=True))) / sizes[at]
+            stake = (best - worst) * (mine @ (self.urgent[at] / sizes[at]))
+            total = np.maximum((relevant * doubt[:, at]).sum(axis=1), np.finfo(float).tiny)
+            weights[:, at] = relevant * (stake / total)[:, None]
+        blame = (slack.T @ weights * self.members).sum(axis=1)
+        return np.concatenate([low.sum(axis=0), high.sum(axis=0), blame])
 
 
 def _silhouette(

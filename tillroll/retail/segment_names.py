@@ -23,18 +23,20 @@ ACTIONS = {
 }
 
 
-def marketing_name(recency: Column, frequency: Column, monetary: Column) -> Column:
+def marketing_name(
+    recency: Column, frequency: Column, monetary: Column, orders_rarely: Column
+) -> Column:
     """The name for a standardized profile.
 
     Customers who have long been away are ``at risk``, whatever they used to spend. Of the others,
-    those who order often or spend much are ``VIP``, those who bought lately are ``new``, and the
-    rest are ``occasional``.
+    those who order often or spend much are ``VIP``, those who bought lately but have few orders
+    are ``new``, and the rest are ``occasional``.
     """
     return first_label(
         {
             "at risk": recency >= STANDS_OUT,
             "VIP": F.greatest(frequency, monetary) >= STANDS_OUT,
-            "new": recency <= -STANDS_OUT,
+            "new": (recency <= -STANDS_OUT) & orders_rarely,
             "occasional": recency.isNotNull(),
         }
     )
@@ -43,7 +45,8 @@ def marketing_name(recency: Column, frequency: Column, monetary: Column) -> Colu
 def with_segment_name(table: DataFrame, segmentation: Segmentation) -> DataFrame:
     """Add the ``segment_name`` of each row's ``cluster_id``."""
     means = [segmentation.clustering.mean_of(F.col("cluster_id"), z) for z in STANDARDIZED_RFM]
-    return table.withColumn("segment_name", marketing_name(*means))
+    orders_rarely = F.get(F.lit(segmentation.orders_rarely).cast("array<boolean>"), "cluster_id")
+    return table.withColumn("segment_name", marketing_name(*means, orders_rarely))
 
 
 def name_segments(segmentation: Segmentation) -> DataFrame:

@@ -1,11 +1,12 @@
 """Customer segments: k-means on standardized RFM, with the tables for choosing and reading k."""
 
 from collections.abc import Container, Iterable, Mapping
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import round_half_even
+from tillroll.functions.numbers import indicator, round_half_even
 from tillroll.operators.kmeans import Clustering, fit_kmeans_sweep
 from tillroll.operators.results import small_table
 from tillroll.operators.scaling import standardize
@@ -57,6 +58,17 @@ class Segmentation:
             *[round_half_even(F.avg(name)).alias(f"avg_{name}") for name in RFM],
         )
 
+    @cached_property
+    def orders_rarely(self) -> list[bool]:
+        """Per segment, whether its mean frequency is no higher than the customers' median.
+
+        That is so if more than half of the customers order as often. A few huge accounts cannot
+        sway this, though they flatten every z-score.
+        """
+        means = self.clustering.means[:, RFM.index("frequency")].tolist()
+        shares = [F.avg(indicator(F.col("z_frequency") >= mean - 1e-12)) for mean in means]
+        return [share > 0.5 for share in self._points.agg(*shares).first()] if means else []
+
     def scatter_points(self) -> DataFrame:
         """Each clustered customer and their segment's mean on the frequency and spend axes."""
         centre = self.clustering.mean_of
