@@ -3,13 +3,18 @@
 import csv
 import io
 import random
+from collections import Counter, defaultdict
+from datetime import UTC, datetime
 
+import numpy as np
 import pytest
 
 from tests import brute_force
-from tests.support import assert_same_rows, input_rows, write_input
-from tillroll.plans.ingestion import infer_csv_schema, read_csv_files
-from tillroll.sources import csv_files
+from tests.support import assert_same_rows, input_rows, settings, write_input
+from tillroll.plans.ingestion import import_and_profile_job, infer_csv_schema, read_csv_files
+from tillroll.sources import csv_pieces
+from tillroll.sources.exports import read_export
+from tillroll.sources.tables import EXPORT_HEADERS, LINE_TYPES
 
 # Deliberately irregular files, made up for the test.
 IRREGULAR_FILES = [
@@ -45,14 +50,20 @@ def store(folder, contents):
 
 
 @pytest.fixture(params=["generated", "irregular"])
-def files(request, tmp_path, sample_data, monkeypatch):
+def files(request, tmp_path, sample_data):
     if request.param == "generated":
         return sample_data
-    # About half of these files then count as large.
-    monkeypatch.setattr(csv_files, "LARGE_FILE_BYTES", 550)
     return store(tmp_path, [*IRREGULAR_FILES, *map(random_file, range(100))])
 
 
+def narrowest_type(values):
+    if not values or any(brute_force.typed(value, "double") is None for value in values):
+        return "string"
+    if any("." in value or brute_force.typed(value, "bigint") is None for value in values):
+        return "double"
+    return "bigint"
+
+
 def test_lines_match_a_sequential_reader(spark, files):
     expected = [
         (file["file_id"], *line.values())
@@ -69,16 +80,73 @@ def test_inferred_types_match_a_sequential_reader(spark, files):
         for index, name in enumerate(records[0] if records else []):
             fields = [record[index] for record in records[1:] if index < len(record)]
             values = [field for field in fields if brute_force.typed(field, "string")]
-            kind = "bigint"
-            if any("." in value or brute_force.typed(value, "bigint") is None for value in values):
-                kind = "double"
-            if not values or any(brute_force.typed(value, "double") is None for value in values):
-                kind = "string"
+            kind = narrowest_type(values)
             missing = len(records) - 1 - len(values)
             expected.append((file["file_id"], index + 1, name.strip(), kind, len(values), missing))
     assert_same_rows(infer_csv_schema(spark, files), expected)
 
 
+def test_the_import_profile_matches_a_sequential_reader(spark, files):
+    kinds = {title: LINE_TYPES[name].simpleString() for name, title in EXPORT_HEADERS.items()}
+    texts, file_counts, lines = defaultdict(list), Counter(), []
+    for file in input_rows(files, "csv_files"):
+        header, *records = brute_force.csv_records(file["file_bytes"])[1] or [[]]
+        header = [name.strip() for name in header]
+        lines += brute_force.csv_lines(file["file_bytes"])
+        for name in set(header) - {""}:
+            file_counts[name] += 1
+            texts[name] += [r[header.index(name)] for r in records if header.index(name) < len(r)]
+
+    def described(name, kind, values):
+        counts = name, kind, file_counts[name], len(values), len(lines) - len(values)
+        if kind == "string" or not values:
+            return *counts, *[None] * 7
+        is_time = kind == "timestamp_ntz"
+        x = np.array([v.replace(tzinfo=UTC).timestamp() if is_time else v for v in values], float)
+        deviation = None if is_time or len(x) < 2 else x.std(ddof=1)
+        return *counts, x.mean(), deviation, *np.quantile(x, [0, 0.25, 0.5, 0.75, 1])
+
+    priced = [x for x in lines if None not in (x["quantity"], x["price"])]
+    expected = [described("Revenue", "double", [x["quantity"] * x["price"] for x in priced])]
+    for name in {*kinds, *file_counts}:
+        present = [text for text in texts[name] if brute_force.typed(text, "string")]
+        kind = kinds.get(name) or narrowest_type(present)
+        values = [brute_force.typed(text, kind) for text in present]
+        expected.append(described(name, kind, [value for value in values if value is not None]))
+    assert_same_rows(import_and_profile_job(spark, files), expected)
+
+
+def test_imports_add_up_in_order_of_arrival_with_their_unknown_columns(spark, tmp_path):
+    first = store(tmp_path, [b"Invoice,kg,Revenue\nA,1,9\nB,NA,9\n", b"KG,Invoice,kg\nx,C,2\n"])
+    (tmp_path / "later.csv").write_bytes(b"kg,Invoice,InvoiceDate\n4.5,D,3/7/2024\n")
+    import_and_profile_job(spark, first, f"{tmp_path}/out")
+    profile = import_and_profile_job(spark, first, f"{tmp_path}/out", f"{tmp_path}/later.csv")
+
+    stored = spark.read.parquet(f"{tmp_path}/out/invoice_lines.parquet").orderBy("row_id")
+    assert stored.select("row_id", "invoice", "invoice_date", "extras").collect() == [
+        (1, "A", None, {"kg": "1"}),
+        (2, "B", None, {}),
+        (3, "C", None, {"KG": "x", "kg": "2"}),
+        (4, "D", datetime(2024, 3, 7), {"kg": "4.5"}),
+    ]
+    rows = {row.column_name: row[1:6] for row in profile.collect()}
+    assert rows["kg"] == ("double", 3, 3, 1, 2.5)
+    assert rows["Revenue"] == ("double", 1, 0, 4, None)
+
+
+@pytest.mark.parametrize("lines_per_run", [1, 4])
+def test_files_on_disk_are_cut_only_between_records(spark, tmp_path, monkeypatch, lines_per_run):
+    monkeypatch.setattr(csv_pieces, "LINES_PER_RUN", lines_per_run)
+    contents = [*IRREGULAR_FILES, *map(random_file, range(40))]
+    for number, content in enumerate(contents):
+        (tmp_path / f"{number:03}.csv").write_bytes(content)
+    splits = {"spark.sql.files.maxPartitionBytes": "400", "spark.sql.files.maxPartitionNum": "8"}
+    with settings(spark, splits):
+        found = read_export(spark, str(tmp_path), arrival=0)
+    lines = [line for content in contents for line in brute_force.csv_lines(content)]
+    assert_same_rows(found, [(at, *list(line.values())[2:]) for at, line in enumerate(lines)])
+
+
 def test_very_long_fields_and_records_arrive_whole(spark, tmp_path):
     text = 'a "quoted",\nline ' * 100_000
     quoted = text.replace('"', '""')

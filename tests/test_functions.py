@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import dates, labels, numbers, parsing
 from tillroll.functions.holdout import in_holdout
+from tillroll.plans.ingestion import FURTHER_DATE_FORMATS
 
 
 def apply(spark, function, inputs, kind="string"):
@@ -38,6 +39,23 @@ def test_timestamps_that_a_cast_would_let_through(spark):
     assert set(apply(spark, parsing.parse_timestamp, malformed).values()) == {None}
 
 
+def test_timestamps_in_further_formats(spark):
+    expected = {
+        "3/7/2024": datetime(2024, 3, 7),
+        "2024-03-10t02:30:00.000001 ": datetime(2024, 3, 10, 2, 30, 0, 1),
+        "07mar2024:09:05:30.25": datetime(2024, 3, 7, 9, 5, 30, 250_000),
+        "7.3.2024 (9:05)": datetime(2024, 3, 7, 9, 5),
+        "2024-03-07": datetime(2024, 3, 7),
+    }
+    # Deliberately malformed dates, made up for the test.
+    expected |= dict.fromkeys(["2/30/2024", "1/1/0000", "7x3x2024 (9:05)", "2024-03-07 09:05.5"])
+    expected |= dict.fromkeys(["2024-03-07 09:05:30.1234567", "07XYZ2024:09:05:30.1"])
+    formats = [*FURTHER_DATE_FORMATS, "d.M.yyyy (H:mm)"]
+    assert apply(spark, lambda text: parsing.parse_timestamp(text, formats), expected) == expected
+    with pytest.raises(ValueError, match="needs a year"):
+        parsing.parse_timestamp(F.col("value"), ["dd.MM.yy"])
+
+
 def test_integers(spark):
     expected = {" +17.00 ": 17, "-0": 0, "007": 7}
     expected |= {str(limit): limit for limit in (2**63 - 1, -(2**63))}
@@ -83,6 +101,13 @@ def test_amounts_as_text(spark):
     assert apply(spark, numbers.format_amount, expected, "double") == expected
 
 
+def test_currency_and_percent_text(spark):
+    pounds = apply(spark, lambda x: numbers.format_amount(x, prefix="£"), [1234.5], "double")
+    assert pounds == {1234.5: "£1,234.50"}
+    expected = {7.0: "7.0%", 78.44: "78.4%", -0.26: "-0.3%", -1234.56: "-1234.6%", None: None}
+    assert apply(spark, numbers.format_percent, expected, "double") == expected
+
+
 def test_fractional_quantities_between_bands_have_none(spark):
     expected = {-1.0: "return", 5.0: "low", 5.5: None, 6.0: "normal", 21.0: "high", None: None}
     assert apply(spark, labels.quantity_band, expected, "double") == expected

@@ -8,14 +8,14 @@ from tests import brute_force
 from tests.support import assert_same_rows, input_rows, settings
 from tests.workbooks import row, workbook
 from tillroll.cli import main
-from tillroll.plans.ingestion import load_first_available_source, validate_text_lines
-from tillroll.sources.deliveries import DEFAULT_CANDIDATES
-from tillroll.sources.exports import (
-    read_csv,
-    read_delivery_folders,
-    read_export,
-    read_first_export,
+from tillroll.plans.ingestion import (
+    delivery_problems,
+    load_first_available_source,
+    validate_text_lines,
 )
+from tillroll.sources.csv_pieces import read_csv_pieces
+from tillroll.sources.deliveries import DEFAULT_CANDIDATES
+from tillroll.sources.exports import first_existing, read_csv, read_delivery_folders, read_export
 from tillroll.sources.tables import LINE_COLUMNS
 from tillroll.sources.workbooks import DEFAULT_SHEET
 
@@ -63,15 +63,16 @@ def test_only_absence_passes_to_the_next_candidate(spark, deliveries, tmp_path):
         loaded.select("file_path", "record_no", "invoice", "revenue"),
         [("data/lines.csv", 1, "first", 3.0), ("archive.xlsx", 1, "third", None)],
     )
-    assert_same_rows(
-        spark.read.parquet(f"{tmp_path}/delivery_problems").select("file_path", "problem"),
-        [
-            ("lines.csv", "no_records"),
-            ("archive.xlsx", "unreadable"),
-            ("archive.xlsx", "missing_sheet"),
-            (None, "no_source"),
-        ],
-    )
+    problems = [
+        ("lines.csv", "no_records"),
+        ("archive.xlsx", "unreadable"),
+        ("archive.xlsx", "no_sheet"),
+        (None, "no_source"),
+    ]
+    stored = spark.read.parquet(f"{tmp_path}/delivery_problems")
+    for listed in (stored, delivery_problems(spark, deliveries)):
+        assert listed.columns == ["delivery_id", "file_path", "reason"]
+        assert_same_rows(listed.drop("delivery_id"), problems)
 
 
 def test_generated_deliveries_match_a_sequential_loader(spark, sample_data):
@@ -106,6 +107,8 @@ def test_a_second_load_with_other_candidates_replaces_the_first(spark, deliverie
 def test_no_source_at_all_fails_clearly(spark, deliveries):
     with pytest.raises(FileNotFoundError, match="nowhere.csv"):
         load_first_available_source(spark, deliveries, candidates=["nowhere.csv"])
+    listed = delivery_problems(spark, deliveries, candidates=["nowhere.csv"])
+    assert_same_rows(listed.drop("delivery_id"), [(None, "no_source")] * 6)
 
 
 def test_rejected_lines_keep_their_original_text(spark, awkward_data, tmp_path):
@@ -117,11 +120,10 @@ def test_rejected_lines_keep_their_original_text(spark, awkward_data, tmp_path):
     )
 
 
-@pytest.mark.parametrize("multiline", [True, False])
 @pytest.mark.parametrize("encoding", ["utf-8", "utf-8-sig", "latin-1"])
-def test_a_csv_on_disk_is_decoded_and_its_types_inferred(spark, tmp_path, encoding, multiline):
+def test_a_csv_on_disk_is_decoded_and_its_types_inferred(spark, tmp_path, encoding):
     content = ' Gift Note ,Quantity\n"café, ""x""",3\n'.encode(encoding)
-    table = read_csv(spark, save(tmp_path, "export.csv", content), multiline=multiline)
+    table = read_csv(spark, save(tmp_path, "export.csv", content))
     assert table.columns == ["Gift Note", "Quantity"]
     assert_same_rows(table, [('café, "x"', 3)])
 
@@ -133,12 +135,13 @@ def test_an_export_on_disk_keeps_its_order(spark, sample_data, tmp_path):
     assert [tuple(line)[1:] for line in lines.collect()] == expected
 
 
-def test_a_split_export_keeps_its_order(spark, tmp_path):
-    content = "\n".join(["Quantity", *map(str, range(5000))]).encode()
+def test_an_export_with_line_breaks_in_fields_is_split_and_keeps_its_order(spark, tmp_path):
+    content = "\n".join(["Quantity,Description", *[f'{n},"a\nb"' for n in range(5000)]]).encode()
+    path = save(tmp_path, "export.csv", content)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        lines = read_export(spark, save(tmp_path, "export.csv", content), multiline=False)
-        assert lines.rdd.getNumPartitions() > 10
-        assert [line.quantity for line in lines.orderBy("row_id").collect()] == list(range(5000))
+        assert read_csv_pieces(spark, path).count() > 10
+        lines = read_export(spark, path).orderBy("row_id").select("quantity", "description")
+    assert lines.collect() == [(n, "a\nb") for n in range(5000)]
 
 
 def test_delivery_folders_need_an_absolute_path(spark):
@@ -149,8 +152,9 @@ def test_delivery_folders_need_an_absolute_path(spark):
 def test_the_first_export_that_exists_is_read(spark, tmp_path):
     missing = [f"{tmp_path}/missing.csv", f"{tmp_path}/missing.xlsx"]
     present = [save(tmp_path, "book.xlsx", xlsx("book")), save(tmp_path, "text.csv", csv("text"))]
-    assert read_first_export(spark, missing + present).first().invoice == "book"
-    with pytest.raises(ValueError, match="missing_sheet"):
-        read_first_export(spark, present, sheet="Other")
+    book = first_existing(spark, missing + present)
+    assert read_export(spark, book).first().invoice == "book"
+    with pytest.raises(ValueError, match="no_sheet"):
+        read_export(spark, book, sheet="Other")
     with pytest.raises(FileNotFoundError, match="missing.csv"):
-        read_first_export(spark, missing)
+        first_existing(spark, missing)

@@ -68,7 +68,7 @@ def test_bad_workbooks_are_reported_and_give_no_lines(spark, tmp_path):
     assert_same_rows(read(spark, tmp_path, contents).select("file_id", "invoice"), [(0, "A1")])
     assert_same_rows(
         spark.read.parquet(f"{tmp_path}/out/workbook_problems"),
-        [(1, "unreadable"), (2, "unreadable"), (3, "unreadable"), (4, "missing_sheet")],
+        [(1, "unreadable"), (2, "unreadable"), (3, "unreadable"), (4, "no_sheet")],
     )
 
 

@@ -46,3 +46,8 @@ def round_half_even(value: Column, digits: int = 2) -> Column:
 def format_amount(amount: Column | str, digits: int = 2, prefix: str = "") -> Column:
     """Text such as ``12,345.60``, in any locale, with an optional currency sign in front."""
     return F.concat(F.lit(prefix), F.format_number(F.round(amount, digits), digits))
+
+
+def format_percent(percent: Column | str, digits: int = 1) -> Column:
+    """Text such as ``7.0%`` or ``-1234.5%``, in any locale, for a value that is a percentage."""
+    return F.concat(F.replace(format_amount(percent, digits), F.lit(",")), F.lit("%"))

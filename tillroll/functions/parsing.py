@@ -4,12 +4,14 @@ Spark's own casts accept too much for an import (``2.50d``, ``1e5``, a bare year
 checks the spelling first and leaves only range checks, such as 30 February, to the cast.
 """
 
+import re
 import string
+from collections import defaultdict
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tillroll.functions.dates import wall_clock
 
@@ -24,6 +26,21 @@ _YEAR_FIRST = r"^\d{4}-\d\d-\d\d([ Tt]\d\d:\d\d:\d\d| \d\d:\d\d)?\z"
 _MONTH_FIRST = r"^(\d\d?)/(\d\d?)/(\d{4}) (\d\d?:\d\d)\z"
 _MONTH_NAMED = r"^\d\d[A-Za-z]{3}\d{4}:\d\d:\d\d:\d\d\z"
 
+# The fields of a date format, and the text that each stands for.
+_FORMAT_FIELDS = {
+    "yyyy": r"(?<year>(?!0000)\d{4})",
+    "MMM": r"(?<month>[a-z]{3})",
+    "MM": r"(?<month>\d\d)",
+    "M": r"(?<month>\d\d?)",
+    "dd": r"(?<day>\d\d)",
+    "d": r"(?<day>\d\d?)",
+    "HH": r"(?<hour>\d\d)",
+    "H": r"(?<hour>\d\d?)",
+    "mm": r"(?<minute>\d\d)",
+    "ss": r"(?<second>\d\d)",
+    "S": r"(?<fraction>\d{1,6})",
+}
+
 _SPREADSHEET_EPOCH = datetime(1899, 12, 30)
 _SECONDS_PER_DAY = 86_400
 
@@ -51,11 +68,15 @@ def parse_decimal(text: Column) -> Column:
     return F.when(trimmed.rlike(_DECIMAL), trimmed.try_cast("double"))
 
 
-def parse_timestamp(text: Column) -> Column:
-    """A wall-clock time in any of six forms, whatever the letter case.
+def parse_timestamp(text: Column, formats: Sequence[str] = ()) -> Column:
+    """A wall-clock time in any of six forms or of the further ``formats``, in any letter case.
 
     The forms are ``2024-03-07 09:05:30``, ``2024-03-07T09:05:30``, ``2024-03-07 09:05``,
     ``2024-03-07``, ``3/7/2024 9:05`` (month first) and ``07MAR2024:09:05:30``.
+
+    A format is made of ``yyyy``, ``MMM`` (a month's name), ``MM``, ``dd``, ``HH``, ``mm``, ``ss``
+    and ``S`` (one to six decimals). ``M``, ``d`` and ``H`` take one digit or two. Other characters
+    stand for themselves. The first form or format that gives a time counts.
     """
     trimmed = F.trim(text)
     year_first = (
@@ -64,16 +85,38 @@ def parse_timestamp(text: Column) -> Column:
         .when(trimmed.rlike(_MONTH_NAMED), _named_month_as_year_first(trimmed))
     )
     # The cast accepts a year 0, which the calendar does not have.
-    return F.when(~trimmed.contains("0000"), year_first.try_cast("timestamp_ntz"))
+    parsed = F.when(~trimmed.contains("0000"), year_first.try_cast("timestamp_ntz"))
+    return F.coalesce(parsed, *[_parse_format(trimmed, each) for each in formats])
 
 
 def _named_month_as_year_first(text: Column) -> Column:
-    name = F.translate(text.substr(3, 3), string.ascii_lowercase, string.ascii_uppercase)
-    month = F.array_position(F.lit(MONTH_NAMES), name).cast("string")
-    day = F.concat_ws("-", text.substr(6, 4), month, text.substr(1, 2))
+    day = F.concat_ws("-", text.substr(6, 4), _month_number(text.substr(3, 3)), text.substr(1, 2))
     return F.concat_ws(" ", day, text.substr(11, 8))
 
 
+def _month_number(name: Column) -> Column:
+    capitals = F.translate(name, string.ascii_lowercase, string.ascii_uppercase)
+    return F.array_position(F.lit(MONTH_NAMES), capitals).cast("string")
+
+
+def _parse_format(text: Column, date_format: str) -> Column:
+    tokens = re.findall("|".join([*_FORMAT_FIELDS, "."]), date_format)
+    pattern = rf"(?i)^{''.join(_FORMAT_FIELDS.get(t, re.escape(t)) for t in tokens)}\z"
+    fields = re.findall(r"\(\?<(\w+)>", pattern)
+    if len(fields) > len(set(fields)) or not {"year", "month", "day"} <= set(fields):
+        raise ValueError(f"{date_format!r} needs a year, a month and a day, and no field twice.")
+
+    def filled(template: str) -> Column:
+        """The template with the text's fields in it, and 0 for those that the format lacks."""
+        values = defaultdict(lambda: "0", {name: f"${{{name}}}" for name in fields})
+        return F.regexp_replace(text, pattern, template.format_map(values))
+
+    month = _month_number(filled("{month}")) if "MMM" in tokens else filled("{month}")
+    rest = filled("-{day} {hour}:{minute}:{second}.{fraction}")
+    year_first = F.concat(filled("{year}-"), month, rest)
+    return F.when(text.rlike(pattern), year_first.try_cast("timestamp_ntz"))
+
+
 def spreadsheet_timestamp(days: Column) -> Column:
     """A day number of the 1900 date system, to the second. Null outside the years 1 to 9999."""
     seconds = F.floor(days * _SECONDS_PER_DAY + 0.5)
@@ -83,14 +126,22 @@ def spreadsheet_timestamp(days: Column) -> Column:
     return F.when(seconds.between(first, last), moment)
 
 
-_PARSERS = {
-    "string": parse_string,
-    "bigint": parse_integer,
-    "double": parse_decimal,
-    "timestamp_ntz": parse_timestamp,
-}
+def parse_as(text: Column, kind: str, date_formats: Sequence[str] = ()) -> Column:
+    """Parse text as a ``string``, ``bigint``, ``double`` or ``timestamp_ntz``."""
+    if kind == "timestamp_ntz":
+        return parse_timestamp(text, date_formats)
+    return {"string": parse_string, "bigint": parse_integer, "double": parse_decimal}[kind](text)
 
 
-def parse_as(text: Column, data_type: DataType) -> Column:
-    """Parse text as a string, bigint, double or zone-free timestamp."""
-    return _PARSERS[data_type.simpleString()](text)
+def inferred_type(text: Column) -> Column:
+    """An aggregate: the first of ``bigint``, ``double`` and ``string`` that fits all the values.
+
+    Missing values are passed over. A column without any other is a ``string``.
+    """
+    width = (
+        F.when(is_missing(text), None)
+        .when(parse_decimal(text).isNull(), 3)
+        .when(text.contains(".") | parse_integer(text).isNull(), 2)
+        .otherwise(1)
+    )
+    return F.element_at(F.lit(["bigint", "double", "string"]), F.coalesce(F.max(width), F.lit(3)))

@@ -68,6 +68,13 @@ def frequency_table(
     return range_slices(counts, ["measure", "value"])
 
 
+def long_frequency_table(values: DataFrame) -> DataFrame:
+    """The ``frequency_table`` of rows that each hold one ``measure`` and its double ``value``."""
+    present = values.where(F.col("value").isNotNull() & ~F.isnan("value"))
+    counts = present.groupBy("measure", "value").agg(F.count("*").alias("weight"))
+    return range_slices(counts, ["measure", "value"])
+
+
 def extents(table: DataFrame) -> DataFrame:
     """Per measure with values: ``value_count``, ``mean_value``, ``min_value``, ``max_value``."""
     least, greatest = F.min("value"), F.max("value")

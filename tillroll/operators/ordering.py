@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.operators.results import stack
 from tillroll.workspace import pin
 
 SLICE = "_slice"
@@ -29,6 +30,26 @@ def rank_all(df: DataFrame, order: Order) -> DataFrame:
     return ordered.rows.select(*df.columns, ordered.row_number().cast("int").alias("place"))
 
 
+def ranges_holding(ranges: DataFrame, keys: DataFrame) -> DataFrame:
+    """The other columns of those ``ranges`` that hold one of the ``keys``, ends included.
+
+    ``low`` and ``high`` are structs that begin with the columns of ``keys``. Keys and ends are
+    sorted together; a range holds a key if more keys precede its high end than its low one.
+    """
+    names = ranges.drop("low", "high").columns
+
+    def ends(end: str, side: int) -> DataFrame:
+        key = F.struct(*[F.col(end)[name].alias(name) for name in keys.columns])
+        return ranges.select(*names, key.alias("_key"), F.lit(side).alias("_side"))
+
+    hits = keys.distinct().select(F.struct("*").alias("_key"), F.lit(0).alias("_side"))
+    marks = stack(ends("low", -1), hits.withColumn("_hit", F.lit(1)), ends("high", 1))
+    ordered = GlobalOrder(marks, ["_key", "_side"], carry=["_hit"])
+    passed = ordered.rows.withColumn("_passed", ordered.running_sum("_hit")).where("_side != 0")
+    held = passed.groupBy(*names).agg(F.sum(F.col("_side") * F.col("_passed")).alias("_held"))
+    return held.where("_held > 0").drop("_held")
+
+
 def range_slices(df: DataFrame, order: Order, sort: bool = False) -> DataFrame:
     """Cut ``df`` into consecutive ranges of the order, numbered in the ``SLICE`` column.
 

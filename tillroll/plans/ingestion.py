@@ -6,14 +6,25 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.partitioning import use_all_cores
+from tillroll.retail.profiling import import_profile
 from tillroll.sources import text_lines
 from tillroll.sources.csv_files import csv_lines, infer_column_types
+from tillroll.sources.csv_pieces import read_csv_pieces
 from tillroll.sources.deliveries import DEFAULT_CANDIDATES, Deliveries
+from tillroll.sources.imports import Imported, append_import
 from tillroll.sources.publish import publish, write_table
 from tillroll.sources.tables import read_table
 from tillroll.sources.workbooks import DEFAULT_SHEET, import_workbooks
 from tillroll.workspace import output_folder
 
+# A date without a time, month first, and the usual forms with fractions of a second.
+FURTHER_DATE_FORMATS = (
+    "M/d/yyyy",
+    "yyyy-MM-dd HH:mm:ss.S",
+    "yyyy-MM-ddTHH:mm:ss.S",
+    "ddMMMyyyy:HH:mm:ss.S",
+)
+
 log = logging.getLogger(__name__)
 
 
@@ -72,18 +83,57 @@ def load_first_available_source(
     Writes ``loaded_lines``, which is returned, and ``delivery_problems``: the deliveries that gave
     no lines, and why. Raises ``FileNotFoundError`` if no delivery has any of the candidates.
     """
-    deliveries = Deliveries(
-        read_table(spark, data_dir, "csv_files"),
-        read_table(spark, data_dir, "workbook_files"),
-        candidates,
-        sheet,
-    )
+    deliveries = _deliveries(spark, data_dir, candidates, sheet)
+    if not deliveries.has_source():
+        raise FileNotFoundError(f"No delivery holds any of: {', '.join(candidates)}")
     folder = output_folder(spark, output_dir)
     loaded = write_table(deliveries.lines(), folder, "loaded_lines")
     _report(deliveries.problems(loaded), folder, "delivery_problems")
     return loaded
 
 
+def delivery_problems(
+    spark: SparkSession,
+    data_dir: str,
+    candidates: Sequence[str] = DEFAULT_CANDIDATES,
+    sheet: str = DEFAULT_SHEET,
+) -> DataFrame:
+    """List every delivery that gives no lines, with its chosen file and the reason.
+
+    The reasons are ``no_source``, ``unreadable``, ``no_sheet`` and ``no_records``.
+    """
+    deliveries = _deliveries(spark, data_dir, candidates, sheet)
+    return deliveries.problems(deliveries.lines())
+
+
+def import_and_profile_job(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    exports: str | None = None,
+    date_formats: Sequence[str] = FURTHER_DATE_FORMATS,
+) -> DataFrame:
+    """Import CSV exports in order of arrival, unknown columns included, and profile every column.
+
+    The exports are the table ``csv_files``, or the files at the path ``exports``. Their lines are
+    appended to the ``invoice_lines`` of the output folder. ``import_profile``, which is returned,
+    describes all that have been imported there.
+    """
+    folder = output_folder(spark, output_dir)
+    if exports:
+        append_import(read_csv_pieces(spark, exports), folder, date_formats)
+    else:
+        append_import(_file_contents(spark, data_dir, "csv_files"), folder, date_formats)
+    return write_table(import_profile(*Imported.read(spark, folder)), folder, "import_profile")
+
+
+def _deliveries(
+    spark: SparkSession, data_dir: str, candidates: Sequence[str], sheet: str
+) -> Deliveries:
+    tables = [read_table(spark, data_dir, name) for name in ("csv_files", "workbook_files")]
+    return Deliveries(*tables, candidates, sheet)
+
+
 def _file_contents(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return use_all_cores(read_table(spark, data_dir, table).select("file_id", "file_bytes"))
 

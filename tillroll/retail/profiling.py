@@ -6,10 +6,18 @@ from pyspark.sql.types import NumericType, TimestampNTZType
 
 from tillroll.functions import line_rules
 from tillroll.functions.dates import epoch_seconds
-from tillroll.operators.frequencies import STATISTICS, describe, frequency_table
+from tillroll.functions.parsing import inferred_type, parse_decimal
+from tillroll.operators.frequencies import (
+    STATISTICS,
+    describe,
+    frequency_table,
+    long_frequency_table,
+)
 from tillroll.operators.ordering import top_k
-from tillroll.operators.results import aggregate_rows
+from tillroll.operators.results import aggregate_rows, stack
 from tillroll.retail.lines import with_revenue
+from tillroll.sources.tables import EXPORT_HEADERS, REVENUE_HEADER
+from tillroll.workspace import pin
 
 
 def overview(lines: DataFrame) -> DataFrame:
@@ -59,6 +67,38 @@ def column_profile(lines: DataFrame) -> DataFrame:
     return aggregate_rows(columns, fills).join(F.broadcast(statistics), "column_name", "left")
 
 
+def import_profile(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """The ``column_profile`` of imported lines and their ``extras``, by header name.
+
+    An extra column gets the narrowest type that fits its values in all files together.
+    """
+    titles = EXPORT_HEADERS | {"revenue": REVENUE_HEADER}
+    known = column_profile(lines.drop("extras")).replace(titles, subset="column_name")
+    cells = lines.select(F.explode("extras").alias("column_name", "text"))
+    extras = pin(
+        cells.groupBy("column_name").agg(
+            inferred_type(F.col("text")).alias("data_type"), F.count("*").alias("non_null_count")
+        )
+    )
+    numeric = [row.column_name for row in extras.where("data_type != 'string'").collect()]
+    if numeric:
+        values = cells.where(F.col("column_name").isin(numeric))
+        values = values.select("column_name", parse_decimal(F.col("text"))).toDF("measure", "value")
+        statistics = describe(long_frequency_table(values), numeric)
+        extras = extras.join(statistics, F.col("column_name") == F.col("measure"), "left")
+
+    files = headers.groupBy("column_name").agg(F.sum("file_count").alias("file_count"))
+    profile = stack(known, extras).join(files, "column_name", "full")
+    return profile.fillna({"data_type": "string", "file_count": 0, "non_null_count": 0}).select(
+        "column_name",
+        "data_type",
+        "file_count",
+        "non_null_count",
+        (lines.count() - F.col("non_null_count")).alias("missing_count"),
+        *STATISTICS,
+    )
+
+
 def missing_values(lines: DataFrame) -> DataFrame:
     """Each column's missing values before and after treatment, from one pass, ranked by number.
 

@@ -1,101 +1,119 @@
 """Reading a table of CSV files, one whole file per row, that differ in encoding and layout.
 
 Spark's CSV source takes one encoding and one header for all its files. Here each file is decoded
-and matched to its own header by column expressions, without Python. Ordinary files are parsed where
-they are read; only the records of large ones are shuffled, so that no file holds up the job.
+and matched to its own header by column expressions, without Python, in the task that reads it.
 """
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.parsing import is_missing, parse_decimal, parse_integer
-from tillroll.sources.tables import EXPORT_HEADERS
+from tillroll.functions.parsing import inferred_type, is_missing, parse_as
+from tillroll.sources.tables import EXPORT_HEADERS, REVENUE_HEADER
 from tillroll.sources.text_lines import typed_fields
 
-LARGE_FILE_BYTES = 4 * 2**20
-
 # Possessive quantifiers keep matching linear, and off the call stack, for fields of any length.
-_QUOTED = r'"(?:[^"]++|"")*+"'
-_PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
-_FIELD = rf"(?:{_QUOTED})?+{_PLAIN}"
+QUOTED = r'"(?:[^"]++|"")*+"'
+PLAIN = r"(?:[^,\r\n]++|\r(?!\n))*+"
+FIELD = rf"(?:{QUOTED})?+{PLAIN}"
 # A record follows an optional byte-order mark. The first branch is a shortcut for unquoted ones.
-_RECORD = rf'(?:\A\uFEFF)?+([^"\r\n]*+|{_FIELD}(?:,{_FIELD})*+)(?:\r?\n|\z)'
+_RECORD = rf'(?:\A\uFEFF)?+([^"\r\n]*+|{FIELD}(?:,{FIELD})*+)(?:\r?\n|\z)'
 _OUTER_SPACE = r"(?U)^\s+|\s+\z"
 
-# From narrowest to widest: a column takes the widest type among its values.
-_INFERRED_TYPES = ["bigint", "double", "string"]
-
 
-def csv_lines(files: DataFrame) -> DataFrame:
+def csv_lines(
+    files: DataFrame, date_formats: Sequence[str] = (), with_extras: bool = False
+) -> DataFrame:
     """One typed invoice line per record of each file in the ``file_bytes`` column.
 
     The files' other columns are repeated on their lines, followed by ``record_no`` and
     ``encoding``. A file is UTF-8 if all of it decodes as such, and Latin-1 otherwise. Columns are
-    found by header name; absent columns and malformed values are null. Works on streams too.
+    found by header name, the first of equal names; absent columns and malformed values are null.
+    ``with_extras`` adds a map of the values in unknown columns. Works on streams too.
     """
-    carried = [name for name in files.columns if name != "file_bytes"]
-    positions = [F.array_position("header", title) - 1 for title in EXPORT_HEADERS.values()]
-    records = _records(files, F.array(*positions).cast("array<int>").alias("positions"))
-    text_lines = records.where(F.col("index") > 0).select(
+    carried = files.drop("file_bytes").columns
+    layout = [_extra_positions().alias("unknown")] if with_extras else []
+    lines = _named_fields(files, EXPORT_HEADERS, *layout).select(
         *carried,
         F.col("index").cast("bigint").alias("record_no"),
         "encoding",
-        *[
-            F.get("fields", F.col("positions")[index]).alias(name)
-            for index, name in enumerate(EXPORT_HEADERS)
-        ],
+        *EXPORT_HEADERS,
+        *([_extra_values(F.col("unknown")).alias("extras")] if with_extras else []),
     )
-    return text_lines.withColumns(typed_fields())
+    return lines.withColumns(typed_fields(date_formats=date_formats))
+
+
+def csv_table(files: DataFrame) -> DataFrame:
+    """The records of any CSV files, with a column of an inferred type for each header name."""
+    firsts = _cells(files).where(F.array_position("header", F.col("name")) == F.col("column_no"))
+    kinds = firsts.groupBy("name").agg(F.min("column_no"), inferred_type(F.col("value"))).collect()
+    kinds.sort(key=lambda row: (row[1], row[0]))
+    titles = {f"field_{index}": row[0] for index, row in enumerate(kinds)}
+    typed = [parse_as(F.col(name), row[2]) for name, row in zip(titles, kinds)]
+    return _named_fields(files, titles).select(*typed).toDF(*titles.values())
+
+
+def header_names(files: DataFrame) -> DataFrame:
+    """The files' other columns, once for each distinct ``column_name`` in their header."""
+    name = F.explode_outer(F.array_distinct("header")).alias("column_name")
+    names = _split_files(files).select(*files.drop("file_bytes").columns, name)
+    return names.where(F.col("column_name") != "")
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """Per file and header field, the narrowest type that fits all values, and their number."""
-    cells = (
-        _records(files, F.col("header"))
-        .select("file_id", "index", "fields", F.posexplode_outer("header").alias("column", "name"))
-        .where(F.col("column").isNotNull())
-        .withColumn("value", F.get("fields", "column"))
-    )
-    is_record = F.col("index") > 0
-    width = F.when(is_record & ~is_missing(F.col("value")), _type_width(F.col("value")))
-    widest = F.element_at(F.lit(_INFERRED_TYPES), F.coalesce(F.max("width"), F.lit(-1)))
+    value_count = F.count_if(~is_missing(F.col("value")))
     return (
-        cells.withColumn("width", width)
-        .groupBy(
-            "file_id", (F.col("column") + 1).alias("column_no"), F.col("name").alias("column_name")
-        )
+        _cells(files)
+        .groupBy("file_id", "column_no", F.col("name").alias("column_name"))
         .agg(
-            widest.alias("inferred_type"),
-            F.count("width").alias("value_count"),
-            (F.count_if(is_record) - F.count("width")).alias("missing_count"),
+            inferred_type(F.col("value")).alias("inferred_type"),
+            value_count.alias("value_count"),
+            (F.count_if(F.col("index") > 0) - value_count).alias("missing_count"),
         )
     )
 
 
-def _type_width(value: Column) -> Column:
-    """The one-based position of the value's type in ``_INFERRED_TYPES``."""
+def _cells(files: DataFrame) -> DataFrame:
+    """Per record and header field: ``column_no``, ``name`` and ``value``, null in the header."""
     return (
-        F.when(parse_decimal(value).isNull(), 3)
-        .when(value.contains(".") | parse_integer(value).isNull(), 2)
-        .otherwise(1)
+        _records(files, F.col("header"))
+        .select("*", F.posexplode_outer("header").alias("column", "name"))
+        .where(F.col("column").isNotNull())
+        .withColumn("column_no", F.col("column") + 1)
+        .withColumn("value", F.when(F.col("index") > 0, F.get("fields", "column")))
     )
 
 
-def _records(files: DataFrame, layout: Column) -> DataFrame:
+def _named_fields(files: DataFrame, titles: Mapping[str, str], *layout: Column) -> DataFrame:
+    """The records after the header, with a column of text for each name that has a title."""
+    positions = [F.array_position("header", title) - 1 for title in titles.values()]
+    records = _records(files, F.array(*positions).cast("array<int>").alias("positions"), *layout)
+    texts = {name: F.get("fields", F.col("positions")[at]) for at, name in enumerate(titles)}
+    return records.where(F.col("index") > 0).withColumns(texts)
+
+
+def _extra_positions() -> Column:
+    unknown = F.array_except("header", F.lit(["", REVENUE_HEADER, *EXPORT_HEADERS.values()]))
+    positions = F.transform(unknown, lambda name: F.array_position("header", name).cast("int") - 1)
+    return F.map_from_arrays(unknown, positions)
+
+
+def _extra_values(positions: Column) -> Column:
+    values = F.transform_values(positions, lambda _, position: F.get("fields", position))
+    return F.map_filter(values, lambda _, value: ~is_missing(value))
+
+
+def _records(files: DataFrame, *layout: Column) -> DataFrame:
     """The ``index`` and ``fields`` of each record, the header being 0, and its file's columns.
 
     ``layout`` is derived from the ``header`` once per file and repeated on every record.
     """
-
-    def explode(some_files: DataFrame) -> DataFrame:
-        split = _split_files(some_files)
-        kept = split.drop("header", "records").columns
-        record = F.posexplode_outer("records").alias("index", "record")
-        return split.select(*kept, layout, "records").select("*", record).drop("records")
-
-    is_large = F.octet_length("file_bytes") > LARGE_FILE_BYTES
-    spread = explode(files.where(is_large)).repartition("index", "record")
-    records = explode(files.where(~is_large)).unionByName(spread)
+    split = _split_files(files)
+    kept = split.drop("header", "records").columns
+    record = F.posexplode_outer("records").alias("index", "record")
+    records = split.select(*kept, *layout, "records").select("*", record).drop("records")
     return records.withColumn("fields", _fields(F.col("record")))
 
 
@@ -116,7 +134,7 @@ def _split_files(files: DataFrame) -> DataFrame:
 
 
 def _fields(record: Column) -> Column:
-    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
+    matched = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"), 1)
     unquoted = F.transform(matched, _unquote)
     return F.when(record.contains('"'), unquoted).otherwise(F.split(record, ","))
 

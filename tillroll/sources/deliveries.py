@@ -45,8 +45,6 @@ class Deliveries:
             .agg(F.min(preference).alias("file"))
             .select("delivery_id", "file.file_id", "file.file_path")
         )
-        if self._chosen.isEmpty():
-            raise FileNotFoundError(f"No delivery holds any of: {', '.join(candidates)}")
         chosen = broadcast_if_small(self._chosen)
         csvs, books = (
             use_all_cores(files).join(chosen, ["file_id", "file_path"], "left_semi")
@@ -56,6 +54,10 @@ class Deliveries:
         self._csv_lines = csv_lines(csvs)
         self._workbooks = import_workbooks(books, sheet)
 
+    def has_source(self) -> bool:
+        """Whether any delivery holds one of the candidates."""
+        return not self._chosen.isEmpty()
+
     def lines(self) -> DataFrame:
         """The typed lines of all chosen files, with their revenue."""
         both = self._csv_lines.drop("encoding").unionByName(self._workbooks.lines)
@@ -69,5 +71,5 @@ class Deliveries:
             self._all.join(loaded.select("delivery_id").distinct(), "delivery_id", "left_anti")
             .join(self._chosen, "delivery_id", "left")
             .join(self._workbooks.problems.select("delivery_id", "problem"), "delivery_id", "left")
-            .withColumn("problem", F.coalesce("problem", otherwise))
+            .select("delivery_id", "file_path", F.coalesce("problem", otherwise).alias("reason"))
         )

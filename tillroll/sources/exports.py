@@ -1,98 +1,88 @@
 """Reading exports where they lie as files, to fill the input tables of a data folder."""
 
 import re
+import time
 from collections.abc import Sequence
+from fnmatch import fnmatchcase
+from posixpath import basename
 from urllib.parse import urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.results import small_table
-from tillroll.sources.tables import EXPORT_HEADERS, LINE_COLUMNS, path_exists
-from tillroll.sources.text_lines import typed_fields
+from tillroll.sources.csv_files import csv_lines, csv_table
+from tillroll.sources.csv_pieces import read_csv_pieces
+from tillroll.sources.imports import in_arrival_order
+from tillroll.sources.tables import LINE_COLUMNS, path_exists
 from tillroll.sources.workbooks import DEFAULT_SHEET, import_workbooks, is_workbook
 
+_RECURSIVE = "mapreduce.input.fileinputformat.input.dir.recursive"
 
-def read_csv(
-    spark: SparkSession, path: str, infer_types: bool = True, multiline: bool = True
-) -> DataFrame:
-    """Any headed CSV file, as UTF-8 if all of it is valid and else as Latin-1, headers trimmed.
 
-    Turn ``multiline`` off if no quoted field holds a line break: Spark can then split a large
-    file among many tasks.
+def read_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Any headed CSV file, or a folder of them, with trimmed headers and inferred types.
+
+    Each file is UTF-8 if all of it is valid, and else Latin-1.
     """
-    is_utf8 = spark.read.text(path).where(~F.is_valid_utf8("value")).isEmpty()
-    table = spark.read.csv(
-        path,
-        header=True,
-        escape='"',
-        multiLine=multiline,
-        inferSchema=infer_types,
-        encoding="UTF-8" if is_utf8 else "ISO-8859-1",
-    )
-    return table.toDF(*[name.strip() for name in table.columns])
+    return csv_table(read_csv_pieces(spark, path).select("file_bytes"))
 
 
 def read_export(
-    spark: SparkSession, path: str, sheet: str = DEFAULT_SHEET, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    sheet: str = DEFAULT_SHEET,
+    arrival: int | None = None,
+    date_formats: Sequence[str] = (),
 ) -> DataFrame:
-    """One CSV file or workbook as invoice lines whose ``row_id`` follows the order of the file."""
+    """A workbook, a CSV file or a folder of CSV files as invoice lines.
+
+    ``row_id`` counts on from ``arrival`` in the order of the files. The default is the present
+    time in nanoseconds, which puts the lines after those of every earlier import.
+    """
     if is_workbook(path):
         file = spark.read.format("binaryFile").load(path).withColumnRenamed("content", "file_bytes")
-        workbook = import_workbooks(file.select("path", "file_bytes"), sheet)
+        workbook = import_workbooks(file.select("path", "file_bytes"), sheet, date_formats)
         if failure := workbook.problems.first():
             raise ValueError(f"Cannot read sheet {sheet!r} of {path}: {failure.problem}")
-        return workbook.lines.select(F.col("record_no").alias("row_id"), *LINE_COLUMNS)
+        lines, files = workbook.lines, ["path"]
+    else:
+        lines, files = csv_lines(read_csv_pieces(spark, path), date_formats), ["file_path", "piece"]
+    first_id = time.time_ns() if arrival is None else arrival
+    return in_arrival_order(lines, files, first_id).select("row_id", *LINE_COLUMNS)
 
-    table = read_csv(spark, path, infer_types=False, multiline=multiline)
-    headers = table.columns
-    by_position = table.toDF(*[f"field_{index}" for index in range(len(headers))])
-    texts = {
-        name: F.col(f"field_{headers.index(title)}") if title in headers else F.lit("")
-        for name, title in EXPORT_HEADERS.items()
-    }
-    typed = by_position.withColumns(texts).withColumns(typed_fields())
-    return typed.select(F.monotonically_increasing_id().alias("row_id"), *LINE_COLUMNS)
 
-
-def read_first_export(
-    spark: SparkSession, paths: Sequence[str], sheet: str = DEFAULT_SHEET, multiline: bool = True
-) -> DataFrame:
-    """``read_export`` of the first path that exists. Any failure but absence is raised."""
+def first_existing(spark: SparkSession, paths: Sequence[str]) -> str:
+    """The first of the paths at which there is a file or folder."""
     for path in paths:
         if path_exists(spark, path):
-            return read_export(spark, path, sheet, multiline)
+            return path
     raise FileNotFoundError(f"None of these files exists: {', '.join(paths)}")
 
 
 def read_delivery_folders(spark: SparkSession, root: str, pattern: str) -> DataFrame:
-    """The files that match ``pattern`` below ``root`` as a table like ``csv_files``.
+    """The files whose names match ``pattern`` below ``root`` as a table like ``csv_files``.
 
     ``root`` is an absolute path with one folder per delivery. Both ids are hashes of names, so
     they stay the same when more files arrive.
     """
     if not urlparse(root).path.startswith("/"):
         raise ValueError(f"The folder of deliveries must be an absolute path, not {root!r}.")
-    reader = spark.read.format("binaryFile").options(pathGlobFilter=pattern)
-    files = reader.load(root, recursiveFileLookup=True)
-    # A scan skips files of no bytes, but an empty export must not pass for an absent one.
-    listed = small_table(spark, [{"uri": uri} for uri in files.inputFiles()], "uri string")
-    scanned = files.select(
-        F.col("_metadata.file_path").alias("uri"), F.col("content").alias("file_bytes")
-    )
-    listed, scanned = _locate(listed, root), _locate(scanned, root)
-    empty = listed.join(scanned, "file_id", "left_anti").withColumn("file_bytes", F.lit(b""))
-    return scanned.unionByName(empty)
-
+    # A DataFrame scan skips files of no bytes, but an empty export must not pass for an absent one.
+    hadoop = spark._jsc.hadoopConfiguration()
+    before = hadoop.get(_RECURSIVE, "false")
+    hadoop.set(_RECURSIVE, "true")
+    try:
+        found = spark.sparkContext.binaryFiles(root)
+    finally:
+        hadoop.set(_RECURSIVE, before)
+    matching = found.filter(lambda file: fnmatchcase(basename(file[0]), pattern))
+    files = spark.createDataFrame(matching, "path string, file_bytes binary")
 
-def _locate(files: DataFrame, root: str) -> DataFrame:
-    """Replace each file's ``uri`` by its ids and its path within its delivery."""
     layout = re.escape(urlparse(root).path.rstrip("/")) + "/([^/]+)/(.+)"
-    path = F.url_decode(F.replace("uri", F.lit("+"), F.lit("%2B")))
-    delivery, file_path = (F.regexp_extract(path, layout, group) for group in (1, 2))
-    return files.where(path.rlike(layout)).select(
+    delivery, file_path = (F.regexp_extract("path", layout, group) for group in (1, 2))
+    return files.where(F.col("path").rlike(layout)).select(
         F.xxhash64(delivery, file_path).alias("file_id"),
         F.xxhash64(delivery).alias("delivery_id"),
         file_path.alias("file_path"),
-        *files.drop("uri").columns,
+        "file_bytes",
     )

@@ -1,8 +1,9 @@
 """Writing a job's result tables into its output folder."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -16,10 +17,12 @@ log = logging.getLogger(__name__)
 TableSource = DataFrame | Callable[[], DataFrame]
 
 
-def write_table(table: DataFrame, folder: str, name: str) -> DataFrame:
+def write_table(
+    table: DataFrame, folder: str, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
     """Save ``table`` as Parquet under ``folder/name``, replacing that table, and read it back."""
     path = f"{folder}/{name}"
-    table.write.mode("overwrite").parquet(path)
+    table.write.mode("overwrite").parquet(path, partitionBy=list(partition_by))
     log.info("Wrote %s", path)
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
@@ -38,9 +41,16 @@ def publish(
     def save(name: str, source: TableSource) -> DataFrame:
         return write_table(source if isinstance(source, DataFrame) else source(), folder, name)
 
-    with ThreadPoolExecutor(CONCURRENT_WRITES) as pool:
+    writes = {name: partial(save, name, source) for name, source in tables.items()}
+    return side_by_side(spark, writes, CONCURRENT_WRITES)
+
+
+def side_by_side(
+    spark: SparkSession, jobs: Mapping[str, Callable[[], DataFrame]], at_once: int
+) -> dict[str, DataFrame]:
+    """Run the jobs, ``at_once`` at a time. A failure is raised when all of them have ended."""
+    with ThreadPoolExecutor(at_once) as pool:
         pending = {
-            name: pool.submit(inheritable_thread_target(spark)(save), name, source)
-            for name, source in tables.items()
+            name: pool.submit(inheritable_thread_target(spark)(job)) for name, job in jobs.items()
         }
-        return {name: write.result() for name, write in pending.items()}
+        return {name: job.result() for name, job in pending.items()}

@@ -44,6 +44,8 @@ EXPORT_HEADERS = {
     "discount": "Discount",
     "shipping_cost": "ShippingCost",
 }
+# Revenue is always computed, even where an export has such a column.
+REVENUE_HEADER = "Revenue"
 
 MAX_BYTES_PER_BATCH = 64 * 2**30
 

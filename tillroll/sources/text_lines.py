@@ -1,6 +1,7 @@
 """Typing invoice lines whose fields arrived as text."""
 
 import operator
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -11,9 +12,12 @@ from tillroll.functions.parsing import is_missing, parse_as, parse_timestamp
 from tillroll.sources.tables import LINE_COLUMNS, LINE_TYPES
 
 
-def typed_fields(prefix: str = "") -> dict[str, Column]:
+def typed_fields(prefix: str = "", date_formats: Sequence[str] = ()) -> dict[str, Column]:
     """For each line column, the expression that converts its text to the declared type."""
-    return {f"{prefix}{name}": parse_as(F.col(name), kind) for name, kind in LINE_TYPES.items()}
+    return {
+        f"{prefix}{name}": parse_as(F.col(name), kind.simpleString(), date_formats)
+        for name, kind in LINE_TYPES.items()
+    }
 
 
 def validate_lines(text_lines: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ Spark has no spreadsheet source, so tasks unpack the archives into rows of cell
 cells is left to the same column expressions that type CSV fields.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -23,7 +23,7 @@ from tillroll.workspace import pin
 DEFAULT_SHEET = "Year 2010-2011"
 
 UNREADABLE = "unreadable"
-MISSING_SHEET = "missing_sheet"
+NO_SHEET = "no_sheet"
 
 
 class WorkbookImport(NamedTuple):
@@ -38,7 +38,9 @@ def is_workbook(path: str) -> bool:
     return path.lower().endswith(".xlsx")
 
 
-def import_workbooks(files: DataFrame, sheet: str = DEFAULT_SHEET) -> WorkbookImport:
+def import_workbooks(
+    files: DataFrame, sheet: str = DEFAULT_SHEET, date_formats: Sequence[str] = ()
+) -> WorkbookImport:
     """Read the sheet from every workbook in the ``file_bytes`` column, unpacking each once.
 
     The files' other columns are repeated in both results. A sheet's first non-empty row is its
@@ -46,7 +48,7 @@ def import_workbooks(files: DataFrame, sheet: str = DEFAULT_SHEET) -> WorkbookIm
     """
     carried = [name for name in files.columns if name != "file_bytes"]
     rows = pin(_cell_rows(files, sheet))
-    fields = typed_fields()
+    fields = typed_fields(date_formats=date_formats)
     fields["invoice_date"] = F.when(
         F.col("date_is_number"), spreadsheet_timestamp(parse_decimal(F.col("invoice_date")))
     ).otherwise(fields["invoice_date"])
@@ -70,7 +72,7 @@ def _cell_rows(files: DataFrame, sheet: str) -> DataFrame:
         except DAMAGE:
             return [{"problem": UNREADABLE}]
         if not rows:
-            return [{"problem": MISSING_SHEET}] if rows is None else []
+            return [{"problem": NO_SHEET}] if rows is None else []
         # Going through the header backwards lets the first of two equal names win.
         header = {(text or "").strip(): column for column, (text, _) in reversed(rows[0].items())}
         names = {header[title]: name for name, title in EXPORT_HEADERS.items() if title in header}
