@@ -1,12 +1,14 @@
 """The command line, from an export on disk to stored results."""
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
 from tests.support import assert_same_rows
 from tillroll import catalog
 from tillroll.cli import main
+from tillroll.streaming import store
+from tillroll.streaming.loads import stored_invoices
 
 # An export made up for the test.
 EXPORT = """Invoice,Quantity,InvoiceDate,Price,CustomerID,Country
@@ -33,6 +35,22 @@ def test_import_then_run_and_load(spark, tmp_path, capsys):
     assert "France" in capsys.readouterr().out
 
 
+def test_a_late_line_of_a_later_export_keeps_the_first_values(spark, tmp_path, monkeypatch, capsys):
+    monkeypatch.setattr(store, "MERGE_FAN_IN", 2)
+    late = EXPORT.splitlines()[0] + "\nA2,1,2024-06-30,4,8,Germany\n"
+    for name, content in {"march": EXPORT, "june": late}.items():
+        (tmp_path / f"{name}.csv").write_text(content)
+        main(["import", f"{tmp_path}/{name}.csv", "--data", f"{tmp_path}/{name}"])
+        main(["apply-load", name, "--data", f"{tmp_path}/{name}", "--output", f"{tmp_path}/out"])
+    invoice = stored_invoices(spark, f"{tmp_path}/out/invoices").where("invoice = 'A2'").first()
+    assert (invoice.line_count, *invoice[-3:]) == (2, 7, "France", datetime(2024, 3, 9, 9, 5))
+
+    capsys.readouterr()
+    main(["superseded", "--output", f"{tmp_path}/out"])
+    folders = capsys.readouterr().out.split()
+    assert [path.rpartition("/")[2] for path in folders] == ["version=0"] * 4
+
+
 def test_every_query_is_listed_with_its_purpose(capsys):
     main(["list"])
     listed = dict(line.split(maxsplit=1) for line in capsys.readouterr().out.splitlines())

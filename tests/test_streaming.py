@@ -1,17 +1,21 @@
 """Streams and successive loads end in the same tables as one pass, whatever interrupts them."""
 
 import random
+import shutil
 from contextlib import contextmanager
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
+from tests.awkward import line
 from tests.support import assert_matches_sql, assert_same_rows, input_rows, write_input
 from tillroll.plans import streams, streams_sql
+from tillroll.plans.lines_sql import SALE_LINES
 from tillroll.plans.regression_sql import INVOICE_TOTALS
 from tillroll.plans.segmentation_sql import CUSTOMER_TOTALS
 from tillroll.plans.summaries_sql import COUNTRY_SUMMARY
+from tillroll.retail.subsets import read_subsets, subset
 from tillroll.sources.tables import read_lines, stream_table
 from tillroll.streaming import store
 from tillroll.streaming.loads import refresh_country_summary, stored_invoices, upsert_invoices
@@ -62,7 +66,7 @@ def test_a_restarted_stream_takes_up_only_new_files(spark, tmp_path, arrivals, j
 
 @pytest.mark.parametrize("job", [streams.stream_monthly_revenue, streams.stream_customer_rfm])
 def test_a_replayed_batch_counts_once(spark, tmp_path, arrivals, monkeypatch, job):
-    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(store, "MERGE_FAN_IN", 2)
     for part, lines in enumerate(arrivals):
         data = write_input(tmp_path, "invoice_lines", lines, part)
         with crash(monkeypatch, after_recording=part == 1):
@@ -113,7 +117,7 @@ LOADS = {upsert_and_read: INVOICE_TOTALS, refresh_country_summary: COUNTRY_SUMMA
 
 @pytest.mark.parametrize("apply", LOADS)
 def test_tables_are_current_after_every_load(spark, tmp_path, arrivals, monkeypatch, apply):
-    monkeypatch.setattr(store, "SNAPSHOT_INTERVAL", 2)
+    monkeypatch.setattr(store, "MERGE_FAN_IN", 2)
     for part, lines in enumerate([[], *arrivals]):
         so_far = write_input(tmp_path / "all", "invoice_lines", lines, part)
         load = read_lines(spark, write_input(tmp_path / "inbox", "invoice_lines", lines))
@@ -138,3 +142,52 @@ def test_an_interrupted_load_counts_once(
     with crash(monkeypatch, after_recording=True):
         apply(second, "second", folder)
     assert_matches_columns_of(apply(second, "second", folder), awkward_data, LOADS[apply])
+
+
+def test_one_query_with_one_checkpoint_feeds_all_subsets(spark, awkward_data, tmp_path):
+    streams.stream_route_lines(spark, awkward_data, str(tmp_path))
+    assert [path.name for path in (tmp_path / "_checkpoints").iterdir()] == ["line_subsets"]
+    sales = subset(read_subsets(spark, str(tmp_path)), "sales")
+    assert_matches_sql(sales, awkward_data, SALE_LINES)
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_a_small_load_reads_only_the_files_that_it_touches(spark, tmp_path, monkeypatch):
+    history = [line(number, invoice=f"A{number:04}") for number in range(800)]
+    small = [line(800, invoice="A0450", stock_code="p2"), line(801, invoice="B")]
+    folder = f"{tmp_path}/out"
+    upsert_invoices(read_lines(spark, write_input(tmp_path, "invoice_lines", history)), "1", folder)
+    assert len(list(tmp_path.glob("out/invoice*/version=0/*.parquet"))) == 16
+
+    opened, read = [], store.Store._read
+
+    def recording(self, table, paths):
+        opened.extend(paths if table.by_key_range else [])
+        return read(self, table, paths)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(store.Store, "_read", recording)
+        load = read_lines(spark, write_input(tmp_path / "inbox", "invoice_lines", small))
+        upsert_invoices(load, "2", folder)
+    assert [path.endswith(".parquet") for path in opened] == [True, True]
+    both = write_input(tmp_path, "invoice_lines", small, part=1)
+    assert_matches_columns_of(stored_invoices(spark, folder), both, INVOICE_TOTALS)
+
+
+def test_a_few_merged_folders_hold_all_that_is_needed(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "MERGE_FAN_IN", 3)
+    table = store.Table("latest", "slot bigint, id bigint", ["slot"])
+    writer = store.Store(spark, f"{tmp_path}/all")
+    for number in range(13):
+        writer.upsert(table, spark.range(number, number + 1).selectExpr("id % 7 AS slot", "id"))
+        writer.record(str(number))
+    expired = writer.superseded(table)
+    assert len(expired) == 13 - 3
+
+    def expired_among(parent, names):
+        return [name for name in names if f"{parent}/{name}" in expired]
+
+    shutil.copytree(tmp_path / "all", tmp_path / "rest", ignore=expired_among)
+    reader = store.Store(spark, f"{tmp_path}/rest")
+    assert_same_rows(reader.current_rows(table), [(number % 7, number) for number in range(6, 13)])
+    assert [reader.has_load(name) for name in ("0", "12", "13")] == [True, True, False]

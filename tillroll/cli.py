@@ -11,14 +11,14 @@ from pyspark.errors import AnalysisException
 
 from tillroll import catalog
 from tillroll.session import build_session
-from tillroll.sources.exports import read_delivery_folders, read_first_export
+from tillroll.sources.exports import first_existing, read_delivery_folders, read_export
 from tillroll.sources.publish import write_table
 from tillroll.sources.tables import create_table, read_lines
 from tillroll.sources.workbooks import DEFAULT_SHEET
-from tillroll.streaming.loads import refresh_country_summary, upsert_invoices
+from tillroll.streaming.loads import refresh_country_summary, superseded_folders, upsert_invoices
 
 # Options of ``run`` that are passed on to the queries that have a parameter of that name.
-QUERY_OPTIONS = ["as_of", "k", "candidates", "sheet", "model_dir"]
+QUERY_OPTIONS = ["as_of", "k", "candidates", "sheet", "model_dir", "exports", "date_formats"]
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -57,7 +57,9 @@ def _run(options: argparse.Namespace) -> None:
 
 
 def _import_export(options: argparse.Namespace) -> None:
-    lines = read_first_export(build_session(), options.paths, options.sheet, not options.split)
+    spark = build_session()
+    path = first_existing(spark, options.paths)
+    lines = read_export(spark, path, options.sheet, options.arrival, options.date_formats or ())
     create_table(lines, options.data, "invoice_lines")
 
 
@@ -73,15 +75,23 @@ def _apply_load(options: argparse.Namespace) -> None:
     refresh_country_summary(lines, options.load_id, f"{options.output}/countries").show()
 
 
+def _list_superseded(options: argparse.Namespace) -> None:
+    for store in ("invoices", "countries"):
+        folders = superseded_folders(build_session(), f"{options.output}/{store}")
+        sys.stdout.write("".join(f"{folder}\n" for folder in folders))
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="tillroll", description="Retail analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
     data = argparse.ArgumentParser(add_help=False)
     data.add_argument("--data", required=True, help="folder of the input tables")
+    dates = argparse.ArgumentParser(add_help=False)
+    dates.add_argument("--date-formats", nargs="+", help="further spellings, such as d.M.yyyy")
 
     commands.add_parser("list", help="name and describe the queries").set_defaults(command=_list)
 
-    run = commands.add_parser("run", parents=[data], help="run a query and show its result")
+    run = commands.add_parser("run", parents=[data, dates], help="run a query and show its result")
     run.set_defaults(command=_run)
     run.add_argument("query")
     run.add_argument("--output", help="folder for the tables that the query writes")
@@ -91,13 +101,16 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--candidates", nargs="+", help="file paths in order of preference")
     run.add_argument("--sheet", help="name of the workbook sheet")
     run.add_argument("--model-dir", help="folder of a saved return model")
+    run.add_argument("--exports", help="CSV file or folder to import instead of csv_files")
 
-    export = commands.add_parser("import", parents=[data], help="make invoice_lines from an export")
+    export = commands.add_parser(
+        "import", parents=[data, dates], help="make invoice_lines from an export"
+    )
     export.set_defaults(command=_import_export)
     export.add_argument("paths", nargs="+", help="CSV or XLSX files; the first that exists is read")
     export.add_argument("--sheet", default=DEFAULT_SHEET, help="name of the workbook sheet")
     export.add_argument(
-        "--split", action="store_true", help="read in parallel; no field may hold a line break"
+        "--arrival", type=int, help="row_id of the first line (the time in nanoseconds)"
     )
 
     folders = commands.add_parser(
@@ -112,4 +125,8 @@ def _parser() -> argparse.ArgumentParser:
     load.set_defaults(command=_apply_load)
     load.add_argument("load_id", help="name of the load; a name applied before is skipped")
     load.add_argument("--output", required=True, help="folder of the stored tables")
+
+    superseded = commands.add_parser("superseded", help="name stored folders that can be deleted")
+    superseded.set_defaults(command=_list_superseded)
+    superseded.add_argument("--output", required=True, help="folder of the stored tables")
     return parser

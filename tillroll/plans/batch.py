@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions import line_rules
 from tillroll.operators.covariance import correlations
 from tillroll.operators.histograms import normal_curve
 from tillroll.operators.results import stack_labelled
@@ -13,7 +14,7 @@ from tillroll.plans.segmentation import REPORTING_DAY
 from tillroll.retail import distributions, summaries
 from tillroll.retail.batch_clusters import BatchClusters
 from tillroll.retail.customers import rfm_as_of
-from tillroll.retail.lines import ALL_MEASURES, route
+from tillroll.retail.lines import ALL_MEASURES, enrich
 from tillroll.retail.revenue_models import LineRevenueModel
 from tillroll.sources.publish import TableSource, publish, write_table
 from tillroll.workspace import output_folder
@@ -32,15 +33,16 @@ def batch_analysis_job(
     to ``lines/``, so that the files are parsed only once, and the reports to ``reports/``.
     """
     folder = output_folder(spark, output_dir)
-    subsets = route(write_table(read_csv_files(spark, data_dir), folder, "lines/imported"))
-    sales = subsets["sales"]
+    enriched = enrich(write_table(read_csv_files(spark, data_dir), folder, "lines/imported"))
+    sales = enriched.where(line_rules.is_sale())
     countries = write_table(summaries.summarize_countries(sales), folder, "country_summary")
     tables = {
         "rfm_clusters": lambda: BatchClusters(rfm_as_of(sales, as_of)).customers(),
         "product_summary": summaries.leading_products(summaries.summarize_products(sales)),
         **{f"reports/{name}": report for name, report in _reports(sales, countries).items()},
-        **{f"lines/{name}": subset for name, subset in subsets.items()},
         "lines/sales": lambda: summaries.with_country_totals(sales, countries),
+        "lines/returns": enriched.where(~line_rules.is_sale()),
+        "lines/customers_known": enriched.where(line_rules.has_customer()),
     }
     published = publish(spark, folder, tables)
     return _listing(countries, published["product_summary"], published["rfm_clusters"])

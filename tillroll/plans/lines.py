@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import year_month
-from tillroll.operators.results import stack_labelled
-from tillroll.retail.lines import enrich, route, sale_lines, valid_sales, with_bands
+from tillroll.retail.lines import enrich, sale_lines, valid_sales, with_bands
+from tillroll.retail.subsets import write_subsets
 from tillroll.retail.summaries import summarize_countries, with_country_totals
-from tillroll.sources.publish import publish
 from tillroll.sources.tables import read_lines
+from tillroll.workspace import output_folder
 
 
 def enrich_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,10 +47,10 @@ def split_line_subsets(
 ) -> DataFrame:
     """Route the enriched lines into stored subsets, and list each subset's lines.
 
-    Writes ``sales``, ``returns`` and ``customers_known``, with all source and derived columns.
+    One scan writes ``sales``, ``returns`` and ``customers_known``, with all source and derived
+    columns, each as the Parquet table ``line_subsets/subset=<name>``.
     """
-    subsets = publish(spark, output_dir, route(read_lines(spark, data_dir)))
-    listing = stack_labelled(subsets, "subset")
+    listing = write_subsets(read_lines(spark, data_dir), output_folder(spark, output_dir))
     return listing.select("subset", "row_id", "customer_id", "quantity", "revenue")
 
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import line_rules
-from tillroll.operators.results import stack_labelled
 from tillroll.retail.customers import RFM, snapshot_recency
+from tillroll.retail.subsets import read_subsets
 from tillroll.sources.tables import stream_table
 from tillroll.streaming import streams
 from tillroll.workspace import output_folder
@@ -37,11 +37,9 @@ def stream_route_lines(
 ) -> DataFrame:
     """Route arriving lines to ``sales``, ``returns`` and ``customers_known``, and total them."""
     folder = output_folder(spark, output_dir)
-    queries = streams.route_lines(stream_table(spark, data_dir, "invoice_lines"), folder)
-    streams.wait_for(*queries.values())
-    subsets = {name: spark.read.parquet(f"{folder}/{name}") for name in queries}
+    streams.wait_for(streams.route_lines(stream_table(spark, data_dir, "invoice_lines"), folder))
     return (
-        stack_labelled(subsets, "subset")
+        read_subsets(spark, folder)
         .groupBy("subset", "region")
         .agg(
             F.count("*").alias("line_count"),

@@ -63,13 +63,3 @@ def with_bands(lines: DataFrame) -> DataFrame:
             "quantity_band": quantity_band(F.col("quantity")),
         }
     )
-
-
-def route(lines: DataFrame) -> dict[str, DataFrame]:
-    """The enriched sales and returns, and overlapping them the lines of known customers."""
-    enriched = enrich(lines)
-    return {
-        "sales": enriched.where(line_rules.is_sale()),
-        "returns": enriched.where(~line_rules.is_sale()),
-        "customers_known": enriched.where(line_rules.has_customer()),
-    }

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import line_rules
-from tillroll.operators.joins import broadcast_if_small, fits_broadcast, join_on
+from tillroll.operators.joins import join_on
 from tillroll.operators.results import stack
 from tillroll.retail.invoices import FIRST_VALUES, invoice_parts, invoiced, mean_price, merge_parts
 from tillroll.retail.lines import sale_lines, valid_sales
@@ -23,9 +23,13 @@ INVOICES = Table(
     "price_sum double, unique_products bigint, customer_id bigint, customer_id_row bigint, "
     "country string, country_row bigint, invoice_date timestamp_ntz, invoice_date_row bigint",
     ["invoice"],
+    by_key_range=True,
 )
 INVOICE_PRODUCTS = Table(
-    "invoice_products", "invoice string, stock_code string", ["invoice", "stock_code"]
+    "invoice_products",
+    "invoice string, stock_code string",
+    ["invoice", "stock_code"],
+    by_key_range=True,
 )
 
 COUNTRY_TOTALS = Table(
@@ -39,6 +43,7 @@ COUNTRY_KEYS = Table(
     "country_keys",
     "country string, invoice string, customer_id bigint",
     ["country", "invoice", "customer_id"],
+    by_key_range=True,
 )
 COUNTRY_SUMMARY = "country_summary"
 
@@ -46,7 +51,7 @@ COUNTRY_SUMMARY = "country_summary"
 def upsert_invoices(lines: DataFrame, load_id: str, folder: str) -> None:
     """Insert the load's new invoices into the stored table and update those it adds lines to.
 
-    Only the invoices that the load touches are written.
+    Only the invoices that the load touches are written, and only files that can hold them are read.
     """
     store = Store(lines.sparkSession, folder)
     if store.has_load(load_id):
@@ -56,16 +61,13 @@ def upsert_invoices(lines: DataFrame, load_id: str, folder: str) -> None:
     products = lines.select(*INVOICE_PRODUCTS.keys).dropna().distinct()
     if not store.is_empty:
         parts = pin(parts)
-        touched = broadcast_if_small(parts.select("invoice"))
-        reopened = pin(store.current_rows(INVOICES, among=touched))
+        reopened = pin(store.current_rows(INVOICES, among=parts.select("invoice")))
         parts = stack(parts, reopened)
         # Only an invoice that gets late lines can repeat a product, and such invoices are few.
-        known = store.all_rows(INVOICE_PRODUCTS).join(
-            broadcast_if_small(reopened.select("invoice")), "invoice", "left_semi"
-        )
+        known = store.current_rows(INVOICE_PRODUCTS, among=reopened.select("invoice"))
         products = products.join(known, list(INVOICE_PRODUCTS.keys), "left_anti")
 
-    added = store.write(INVOICE_PRODUCTS, products)
+    added = store.upsert(INVOICE_PRODUCTS, products)
     parts = stack(parts, added.groupBy("invoice").agg(F.count("*").alias("unique_products")))
     product_count = F.zeroifnull(F.sum("unique_products")).alias("unique_products")
     store.upsert(INVOICES, merge_parts(parts, product_count))
@@ -97,7 +99,7 @@ def refresh_country_summary(lines: DataFrame, load_id: str, folder: str) -> Data
     store = Store(lines.sparkSession, folder)
     if not store.has_load(load_id):
         sales = sale_lines(lines).where(line_rules.has_customer())
-        new_keys = store.write(COUNTRY_KEYS, _unseen(_country_keys(sales), store))
+        new_keys = store.upsert(COUNTRY_KEYS, _unseen(_country_keys(sales), store))
         changes = stack(
             sales.groupBy("country").agg(
                 F.count("*").alias("line_count"), F.sum("revenue").alias("total_revenue")
@@ -107,15 +109,21 @@ def refresh_country_summary(lines: DataFrame, load_id: str, folder: str) -> Data
                 F.count("customer_id").alias("client_count"),
             ),
         )
-        totals = stack(store.last_written(COUNTRY_TOTALS), changes)
+        totals = stack(store.current_rows(COUNTRY_TOTALS), changes)
         sums = [F.sum(name).alias(name) for name in totals.columns[1:]]
-        store.write(COUNTRY_TOTALS, totals.groupBy("country").agg(*sums))
+        store.upsert(COUNTRY_TOTALS, totals.groupBy("country").agg(*sums))
         store.record(load_id)
     per_client = F.try_divide("total_revenue", "client_count")
-    summary = store.last_written(COUNTRY_TOTALS).withColumn("revenue_per_client", per_client)
+    summary = store.current_rows(COUNTRY_TOTALS).withColumn("revenue_per_client", per_client)
     return write_table(summary, folder, COUNTRY_SUMMARY)
 
 
+def superseded_folders(spark: SparkSession, folder: str) -> list[str]:
+    """What later loads have merged elsewhere in a folder of invoices or of country totals."""
+    store, tables = Store(spark, folder), (INVOICES, INVOICE_PRODUCTS, COUNTRY_TOTALS, COUNTRY_KEYS)
+    return [path for table in tables for path in store.superseded(table)]
+
+
 def _country_keys(sales: DataFrame) -> DataFrame:
     either = F.stack(F.lit(2), "invoice", F.lit(None), F.lit(None), "customer_id")
     keys = sales.select("country", either.alias("invoice", "customer_id"))
@@ -123,10 +131,9 @@ def _country_keys(sales: DataFrame) -> DataFrame:
 
 
 def _unseen(keys: DataFrame, store: Store) -> DataFrame:
-    """The country keys that the store lacks. For a small load it is scanned, not shuffled."""
+    """The country keys that the store lacks."""
     if store.is_empty:
         return keys
-    keys, seen = pin(keys), store.all_rows(COUNTRY_KEYS)
-    if fits_broadcast(keys):
-        seen = join_on(seen, F.broadcast(keys), COUNTRY_KEYS.keys, "left_semi")
+    keys = pin(keys)
+    seen = store.current_rows(COUNTRY_KEYS, among=keys)
     return join_on(keys, seen, COUNTRY_KEYS.keys, "left_anti")

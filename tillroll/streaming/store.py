@@ -3,48 +3,52 @@
 A load writes new, numbered folders and then records itself in the ``loads`` table. Readers only
 see the folders of recorded loads. So a repeated load is recognized and skipped, and what an
 interrupted load left behind is invisible until the next load writes over it. One writer at a time.
+
+Folders are merged like the digits of a counter: every eighth load takes in the seven before it,
+every 64th the 63 before it, and so on. The folders that a read needs, and the times that a row is
+rewritten, both grow with the logarithm of the number of loads.
 """
 
+from bisect import bisect_left
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import join_on
+from tillroll.operators.joins import broadcast_if_small, join_on
+from tillroll.operators.ordering import ranges_holding
 from tillroll.operators.results import small_table
 from tillroll.sources.publish import write_table
 from tillroll.sources.tables import path_exists
 from tillroll.workspace import pin
 
-# A keyed table is written in full this often, which bounds the folders that a read must merge.
-SNAPSHOT_INTERVAL = 16
-
-_LOADS = "load_id string"
+MERGE_FAN_IN = 8
 
 
 class Table(NamedTuple):
-    """A stored table: its folder name, its schema as DDL and the columns that identify a row."""
+    """A stored table: its folder name, its schema as DDL and the columns that identify a row.
+
+    ``by_key_range`` gives each file a range of the keys, so that a lookup can pass over the rest.
+    """
 
     name: str
     schema: str
     keys: Sequence[str]
+    by_key_range: bool = False
 
 
-class Store:
-    """The tables under one folder, as of the last load recorded when the store was opened.
+_LOADS = Table("loads", "load_id string", ["load_id"])
+_KEY_RANGES = "_key_ranges/files"
 
-    A stream numbers its own batches. It opens the store at that ``version`` and so never has to
-    list the record of all earlier ones.
-    """
 
-    def __init__(self, spark: SparkSession, folder: str, version: int | None = None) -> None:
+class Store:
+    """The tables under one folder, as of the last load recorded when the store was opened."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self._spark = spark
         self._folder = folder
-        record = f"{folder}/{'loads' if version is None else _part('loads', version)}"
-        paths = [record] if path_exists(spark, record) else []
-        self._loads = spark.read.schema(_LOADS).parquet(*paths)
-        self._next = self._loads.count() if version is None else version
+        self._next = self._count_loads()
 
     @property
     def is_empty(self) -> bool:
@@ -52,51 +56,98 @@ class Store:
         return self._next == 0
 
     def has_load(self, load_id: str) -> bool:
-        """Whether a load with this id was on record when the store was opened."""
-        return not self._loads.where(F.col("load_id") == load_id).isEmpty()
-
-    def all_rows(self, table: Table) -> DataFrame:
-        """Everything that the recorded loads have written to the table."""
-        return self._read(table, range(self._next)).drop("_version")
-
-    def last_written(self, table: Table) -> DataFrame:
-        """What the last recorded load wrote to the table."""
-        return self._read(table, range(self._next)[-1:]).drop("_version")
+        """Whether a load with this id is on record."""
+        loads = self._read(_LOADS, self._paths(_LOADS, _live_versions(self._next)))
+        return not loads.where(F.col("load_id") == load_id).isEmpty()
 
     def current_rows(self, table: Table, among: DataFrame | None = None) -> DataFrame:
-        """The newest row of each key of an upserted table, or only of the keys in ``among``."""
-        snapshot = max(self._next - 1, 0) // SNAPSHOT_INTERVAL * SNAPSHOT_INTERVAL
-        rows = self._read(table, range(snapshot, self._next))
-        if among is not None:
-            rows = join_on(rows, among, table.keys, "left_semi")
-        if self._next - snapshot > 1:
-            newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("_version"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1")
-        return rows.drop("_version", "_age")
-
-    def write(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Write the pending load's rows of a table, and return them as written."""
-        versioned = rows.withColumn("_version", F.lit(self._next).cast("bigint"))
-        return write_table(versioned, self._folder, _part(table.name, self._next)).drop("_version")
-
-    def upsert(self, table: Table, changed: DataFrame) -> None:
-        """Write the pending load's new and changed rows, which supersede those with their keys."""
-        if self._next % SNAPSHOT_INTERVAL == 0 and not self.is_empty:
-            changed = pin(changed)
-            unchanged = join_on(self.current_rows(table), changed, table.keys, "left_anti")
-            changed = changed.unionByName(unchanged)
-        self.write(table, changed)
+        """The newest row of each key.
+
+        ``among`` is a pinned table of the first or of more key columns. It restricts a table laid
+        out ``by_key_range`` to those keys, and the scan to the files that can hold them.
+        """
+        versions = _live_versions(self._next)
+        paths = self._paths(table, versions)
+        if among is None:
+            rows = self._read(table, paths)
+        else:
+            rows = self._read(table, paths and self._files_holding(table, paths, among))
+            rows = join_on(rows, broadcast_if_small(among), among.columns, "left_semi")
+        return (_newest(rows, table) if len(versions) > 1 else rows).drop("_version")
+
+    def upsert(self, table: Table, changed: DataFrame) -> DataFrame:
+        """Write and return the pending load's rows, which supersede those with their keys."""
+        rows = changed.withColumn("_version", F.lit(self._next).cast("bigint"))
+        if table.by_key_range:
+            # Cutting rows into ranges reads them twice.
+            rows = pin(rows)
+        if merged := set(_live_versions(self._next)) - set(_live_versions(self._next + 1)):
+            rows = _newest(rows.unionByName(self._read(table, self._paths(table, merged))), table)
+        if table.by_key_range:
+            rows = rows.repartitionByRange(*table.keys).sortWithinPartitions(*table.keys)
+        elif table is _LOADS:
+            # A single file appears all at once.
+            rows = rows.coalesce(1)
+
+        written = write_table(rows, self._folder, _part(table, self._next))
+        if table.by_key_range:
+            key = F.struct(*table.keys)
+            files = written.groupBy(F.lit(self._next).alias("folder"), "_metadata.file_name")
+            ranges = files.agg(F.min(key).alias("low"), F.max(key).alias("high"))
+            write_table(ranges, self._folder, f"{_part(table, self._next)}/{_KEY_RANGES}")
+        return written.where(F.col("_version") == self._next).drop("_version")
 
     def record(self, load_id: str) -> None:
         """Make everything that the pending load wrote visible at once."""
-        entry = small_table(self._spark, [{"load_id": load_id}], _LOADS)
-        write_table(entry, self._folder, _part("loads", self._next))
+        self.upsert(_LOADS, small_table(self._spark, [{"load_id": load_id}], _LOADS.schema))
         self._next += 1
 
-    def _read(self, table: Table, versions: Iterable[int]) -> DataFrame:
-        paths = [f"{self._folder}/{_part(table.name, version)}" for version in versions]
+    def superseded(self, table: Table) -> list[str]:
+        """The table's folders that have been merged. They can expire once no reader is left."""
+        versions = sorted(set(range(self._next)) - set(_live_versions(self._next)))
+        return [path for path in self._paths(table, versions) if path_exists(self._spark, path)]
+
+    def _count_loads(self) -> int:
+        """Find the end of the record by bisection. Only its last folder can be unfinished."""
+
+        def is_absent(version: int) -> bool:
+            return not path_exists(self._spark, *self._paths(_LOADS, [version]))
+
+        beyond = 0
+        while not is_absent(beyond):
+            beyond = 2 * beyond + 1
+        count = bisect_left(range(beyond), True, key=is_absent)
+        unfinished = count > 0 and self._read(_LOADS, self._paths(_LOADS, [count - 1])).isEmpty()
+        return count - unfinished
+
+    def _files_holding(self, table: Table, paths: Sequence[str], keys: DataFrame) -> list[str]:
+        ranges = self._spark.read.parquet(*[f"{path}/{_KEY_RANGES}" for path in paths])
+        files = ranges_holding(ranges, keys).collect()
+        return [f"{self._folder}/{_part(table, file.folder)}/{file.file_name}" for file in files]
+
+    def _paths(self, table: Table, versions: Iterable[int]) -> list[str]:
+        return [f"{self._folder}/{_part(table, version)}" for version in versions]
+
+    def _read(self, table: Table, paths: Sequence[str]) -> DataFrame:
         return self._spark.read.schema(f"{table.schema}, _version bigint").parquet(*paths)
 
 
-def _part(name: str, version: int) -> str:
-    return f"{name}/version={version}"
+def _live_versions(load_count: int) -> list[int]:
+    """The versions whose folders together hold the first ``load_count`` loads."""
+    versions, span = [], 1
+    while load_count:
+        if load_count % (span * MERGE_FAN_IN):
+            versions.append(load_count - 1)
+            load_count -= span
+        else:
+            span *= MERGE_FAN_IN
+    return versions
+
+
+def _newest(rows: DataFrame, table: Table) -> DataFrame:
+    newest_first = Window.partitionBy(*table.keys).orderBy(F.desc("_version"))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+
+
+def _part(table: Table, version: int) -> str:
+    return f"{table.name}/version={version}"

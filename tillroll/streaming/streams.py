@@ -13,7 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillroll.retail.lines import route, valid_sales
+from tillroll.retail import subsets
+from tillroll.retail.lines import valid_sales
 from tillroll.retail.sales import revenue_per_month
 from tillroll.session import setting_unless_chosen
 from tillroll.sources.csv_files import csv_lines
@@ -38,14 +39,14 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 def ingest_csv_files(files: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
     """Append the typed records of arriving CSV files to the table ``folder/ingested_lines``."""
     lines = csv_lines(files.select("file_id", "file_bytes"))
-    return _append(lines, folder, INGESTED_LINES, interval)
+    return _append(lines.writeStream, folder, INGESTED_LINES, interval)
 
 
-def route_lines(
-    lines: DataFrame, folder: str, interval: str | None = None
-) -> dict[str, StreamingQuery]:
-    """Append enriched lines to the ``sales``, ``returns`` and ``customers_known`` tables."""
-    return {name: _append(subset, folder, name, interval) for name, subset in route(lines).items()}
+def route_lines(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
+    """Append enriched lines to the stored ``subsets``, which advance together, batch by batch."""
+    with subsets.a_writer_per_subset(lines.sparkSession):
+        writer = subsets.route(lines).writeStream.partitionBy("subset")
+        return _append(writer, folder, subsets.LINE_SUBSETS, interval)
 
 
 def track_monthly_revenue(
@@ -84,14 +85,12 @@ def tracked_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     return Store(spark, f"{folder}/{table.name}").current_rows(table)
 
 
-def wait_for(*queries: StreamingQuery) -> None:
-    """Wait until the queries have ended. If one fails, the others are stopped."""
+def wait_for(query: StreamingQuery) -> None:
+    """Wait until the query has ended, and stop it if the wait is interrupted."""
     try:
-        for query in queries:
-            query.awaitTermination()
+        query.awaitTermination()
     finally:
-        for query in queries:
-            query.stop()
+        query.stop()
 
 
 def _distinct_per_batch(rows: DataFrame) -> DataFrame:
@@ -109,14 +108,16 @@ def _distinct_per_batch(rows: DataFrame) -> DataFrame:
     return rows.mapInArrow(distinct, rows.schema)
 
 
-def _append(rows: DataFrame, folder: str, name: str, interval: str | None) -> StreamingQuery:
-    writer = rows.writeStream.format("parquet").option("path", f"{folder}/{name}")
+def _append(
+    writer: DataStreamWriter, folder: str, name: str, interval: str | None
+) -> StreamingQuery:
+    writer = writer.format("parquet").option("path", f"{folder}/{name}")
     return _start(writer, folder, name, interval)
 
 
 def _upsert(totals: DataFrame, folder: str, table: Table, interval: str | None) -> StreamingQuery:
     def write_changes(changed: DataFrame, batch_id: int) -> None:
-        store = Store(changed.sparkSession, f"{folder}/{table.name}", version=batch_id)
+        store = Store(changed.sparkSession, f"{folder}/{table.name}")
         if store.has_load(str(batch_id)):
             # Spark commits a batch's state only when the batch is computed, so a replay must run.
             changed.write.format("noop").mode("append").save()
