@@ -13,7 +13,7 @@ from tillroll.operators import encoding, frequencies
 from tillroll.operators.classification import RocAnalysis
 from tillroll.operators.covariance import correlations
 from tillroll.operators.joins import attach_lookup
-from tillroll.operators.ordering import SLICE, GlobalOrder
+from tillroll.operators.ordering import SLICE, GlobalOrder, ranges_holding
 from tillroll.plans.distributions import correlation_tests
 from tillroll.plans.lines_sql import SALE_LINES
 
@@ -112,3 +112,21 @@ def test_a_measure_that_is_constant_within_a_pair_has_no_correlation(spark):
     assert pairs["a", "b"] == [30, None, None]
     assert pairs["a", "c"] == [2, pytest.approx(-1), None]
     assert pairs["b", "c"] == [0, None, None]
+
+
+def test_any_number_of_columns_can_be_correlated(spark):
+    random = np.random.default_rng(0)
+    table = pd.DataFrame(random.normal(size=(60, 13))).mask(random.random((60, 13)) < 0.2)
+    table = table.add_prefix("m")
+    pairs = correlations(spark.createDataFrame(table), list(table)).toPandas()
+    np.testing.assert_allclose(pairs.correlation, table.corr().to_numpy().ravel())
+
+
+def test_ranges_that_hold_a_key(spark):
+    bounds = {"before": (None, 2), "low end": (3, 5), "between": (4, 8), "around": (0, 20)}
+    bounds |= {"high end": (6, 9), "after": (10, 11)}
+    rows = [(name, (low, "z"), (high, "a")) for name, (low, high) in bounds.items()]
+    key = "struct<number: int, letter: string>"
+    ranges = spark.createDataFrame(rows, f"name string, low {key}, high {key}")
+    held = ranges_holding(ranges, spark.createDataFrame([(3,), (9,), (9,)], "number int"))
+    assert {row.name for row in held.collect()} == {"low end", "around", "high end"}

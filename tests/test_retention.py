@@ -11,6 +11,8 @@ from tests import brute_force
 from tests.awkward import line
 from tests.brute_force import logistic_weights, sigmoid, with_intercept
 from tests.support import assert_same_rows, sql_frame, write_input
+from tillroll.operators.logistic import fit_logistic
+from tillroll.operators.scaling import column_stats
 from tillroll.plans import retention
 from tillroll.plans.lines_sql import VALID_SALES
 from tillroll.plans.retention_sql import RETENTION_FEATURES, RETENTION_LABEL_BALANCE
@@ -62,7 +64,17 @@ def test_holdout_model_and_its_evaluation(spark, data, tmp_path):
     expected_areas = {"model": auc, "no_skill": 0.5}
     assert_same_rows(report("roc_area").select("scorer", "auc"), expected_areas.items())
     assert report("label_counts").first().returned_count == customers.returned.sum()
-    class_report = report("class_report").collect()
+    per_class = np.array(
+        [
+            [hit / max(hit + extra, 1), hit / (hit + miss), 2 * hit / (2 * hit + extra + miss)]
+            for hit, extra, miss in [(tn, fn, fp), (tp, fp, fn)]
+        ]
+    )
+    supports = [tn + fp, tp + fn]
+    scores = [*per_class, per_class.mean(axis=0), np.average(per_class, axis=0, weights=supports)]
+    rows = zip(["0", "1", "macro", "weighted"], scores, [*supports, len(test), len(test)])
+    class_report = [(name, *own, support, (tp + tn) / len(test)) for name, own, support in rows]
+    assert_same_rows(report("class_report"), class_report)
     assert_same_rows(retention.retention_class_report(spark, data), class_report)
 
     curves = retention.retention_roc_curves(spark, data).toPandas()
@@ -127,3 +139,11 @@ def test_one_class_gives_a_warning_and_no_probabilities(spark, tmp_path, caplog)
     assert "lacks a class" in caplog.text
     customer_count, test_count, *figures = retention.retention_holdout_metrics(spark, data).first()
     assert (customer_count, test_count > 0, set(figures)) == (30, True, {None})
+    rates = retention.retention_roc_curves(spark, data).drop("scorer", "threshold")
+    assert set(rates.collect()) == {(None, None)}
+
+
+def test_a_fit_that_stops_short_of_the_optimum_is_an_error(spark):
+    rows = spark.range(200).selectExpr("id / 200 AS x", "int(id % 7 < id / 40) AS label")
+    with pytest.raises(RuntimeError, match="not converged"):
+        fit_logistic(rows, ["x"], "label", column_stats(rows, ["label"])["label"], max_iterations=1)

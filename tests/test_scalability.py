@@ -8,7 +8,16 @@ from urllib.parse import urlparse
 import pytest
 
 from tests.support import settings
-from tillroll.plans import distributions, ingestion, lines, maps, regression, retention, sales
+from tillroll.plans import (
+    distributions,
+    ingestion,
+    lines,
+    maps,
+    quality,
+    regression,
+    retention,
+    sales,
+)
 from tillroll.retail.cleaning import OutlierRemoval
 from tillroll.sources import text_lines
 from tillroll.sources.tables import read_lines, read_table
@@ -35,10 +44,42 @@ def test_filters_and_column_choice_reach_the_scan(spark, tiny_data, plan_of):
 def test_fitted_bounds_reach_the_scan(spark, tiny_data, plan_of):
     cleaning = plan_of(OutlierRemoval(read_lines(spark, tiny_data)).clean_lines())
     assert "LessThanOrEqual(price," in cleaning
-    halves = plan_of(retention.confusion_counts(spark, tiny_data))
-    assert "LessThanOrEqual(invoice_date," in halves
-    assert "GreaterThan(invoice_date," in halves
-    assert halves.count("PushedFilters") == 2
+
+
+@pytest.fixture
+def scans_of(spark):
+    """How often a job, and computing its result, scans an input table."""
+    history = spark._jsparkSession.sharedState().statusStore()
+
+    def plans():
+        spark._jsc.sc().listenerBus().waitUntilEmpty()
+        latest = history.executionsList().takeRight(50)
+        runs = [latest.apply(index) for index in range(latest.size())]
+        return {run.executionId(): run.physicalPlanDescription() for run in runs}
+
+    def count(job, data_dir, table):
+        before = plans()
+        job(spark, data_dir).write.format("noop").mode("append").save()
+        new = [plan for number, plan in plans().items() if number not in before]
+        return len(re.findall(rf"Location: .*/{table}\.parquet", "".join(new)))
+
+    return count
+
+
+@pytest.mark.parametrize(
+    ("job", "table", "scans"),
+    [
+        (ingestion.read_csv_files, "csv_files", 1),
+        (ingestion.infer_csv_schema, "csv_files", 1),
+        (lines.split_line_subsets, "invoice_lines", 1),
+        (retention.retention_features, "invoice_lines", 2),
+        (retention.confusion_counts, "invoice_lines", 2),
+        (regression.invoice_features, "invoice_lines", 2),
+        (quality.clean_lines_job, "invoice_lines", 3),
+    ],
+)
+def test_number_of_scans(tiny_data, scans_of, job, table, scans):
+    assert scans_of(job, tiny_data, table) == scans
 
 
 @pytest.mark.parametrize(

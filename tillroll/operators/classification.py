@@ -1,6 +1,7 @@
 """Quality of a two-class prediction or score. Class 1 is the positive class."""
 
 from collections.abc import Callable
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -126,20 +127,29 @@ class RocAnalysis:
             points = points.where(~F.col("redundant"))
         start = [{"false_positives": 0, "true_positives": 0}]
         origin = small_table(self._spark, start, "false_positives bigint, true_positives bigint")
-        negatives, positives = steps.rows.agg(F.sum("negatives"), F.sum("positives")).first()
+        negatives, positives = self._class_sizes
         rates = {
-            "false_positive_rate": F.try_divide("false_positives", F.lit(negatives or 0)),
-            "true_positive_rate": F.try_divide("true_positives", F.lit(positives or 0)),
+            "false_positive_rate": F.try_divide("false_positives", F.lit(negatives)),
+            "true_positive_rate": F.try_divide("true_positives", F.lit(positives)),
         }
         return stack(points.drop("redundant"), origin).withColumns(rates)
 
     def curve_beside_baseline(self, scorer: str) -> DataFrame:
-        """The rates of the ``curve`` under the name ``scorer``, and the ``no_skill`` diagonal."""
+        """The rates of the ``curve`` under the name ``scorer``, and the ``no_skill`` diagonal.
+
+        Unless both classes have a score there is no curve, and all rates are null.
+        """
         rates = ["threshold", "false_positive_rate", "true_positive_rate"]
         corners = [dict(zip(rates, corner)) for corner in ((None, 0.0, 0.0), (0.0, 1.0, 1.0))]
         ddl = ", ".join(f"{name} double" for name in rates)
         diagonal = small_table(self._spark, corners, ddl)
-        return stack_labelled({scorer: self.curve().select(*rates), "no_skill": diagonal}, "scorer")
+        curves = {scorer: self.curve().select(*rates), "no_skill": diagonal}
+        defined = {name: F.when(F.lit(all(self._class_sizes)), F.col(name)) for name in rates[1:]}
+        return stack_labelled(curves, "scorer").withColumns(defined)
+
+    @cached_property
+    def _class_sizes(self) -> tuple[int, int]:
+        return tuple(self._steps.rows.agg(F.sum("negatives"), F.sum("positives")).fillna(0).first())
 
 
 def _cell(actual: int, predicted: int) -> Column:

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 from dataclasses import dataclass
-from itertools import combinations_with_replacement, product
+from itertools import combinations, combinations_with_replacement, product
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -14,7 +14,8 @@ from tillroll.functions.probability import t_two_sided
 from tillroll.operators.results import small_table
 from tillroll.session import setting_unless_chosen
 
-MAX_CORRELATED = 12
+# A pass correlates two blocks of this many columns, so its rows form at most 4,096 groups.
+_BLOCK_COLUMNS = 6
 
 # A column whose deviation is this small beside its mean varies by rounding errors alone.
 _CONSTANT_TOLERANCE = 1e-13
@@ -62,29 +63,23 @@ def co_moments(df: DataFrame, columns: Sequence[str]) -> CoMoments:
 def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pearson's r and its two-sided test for each ordered pair, on the rows that have both.
 
-    One pass aggregates the rows by which columns they have, giving at most ``2 ** len(columns)``
-    groups. Each pair then pools the groups that have both of its columns.
+    Up to twelve columns take one pass, and more take a pass per pair of blocks of six.
     """
-    if len(columns) > MAX_CORRELATED:
-        raise ValueError(f"Correlate at most {MAX_CORRELATED} columns at a time.")
-    present = {name: F.col(name).isNotNull() & ~F.isnan(name) for name in columns}
-    filled = {name: F.when(has, F.col(name)).otherwise(0) for name, has in present.items()}
-    bits = add_up(has.cast("int") * 2**index for index, has in enumerate(present.values()))
-    groups = _aggregate(df.withColumns({"_present": bits, **filled}), columns, ["_present"])
+    blocks = [columns[at : at + _BLOCK_COLUMNS] for at in range(0, len(columns), _BLOCK_COLUMNS)]
+    found: dict[tuple[str, str], tuple[int, float]] = {}
+    for some in [[*first, *second] for first, second in combinations(blocks, 2)] or blocks:
+        found |= _pairwise_correlations(df, some)
 
     rows = []
-    for (a, name_a), (b, name_b) in product(enumerate(columns), repeat=2):
-        both = 2**a | 2**b
-        parts = [moments for (has,), moments in groups.items() if has & both == both]
-        pooled = sum(parts, CoMoments.of_nothing(len(columns)))
-        r = pooled.correlation(a, b)
+    for name_a, name_b in product(columns, repeat=2):
+        count, r = found[name_a, name_b]
         rows.append(
             {
                 "measure_a": name_a,
                 "measure_b": name_b,
-                "pair_count": pooled.count,
+                "pair_count": count,
                 "correlation": r,
-                "p_value": None if a == b else _correlation_p_value(r, pooled.count),
+                "p_value": None if name_a == name_b else _correlation_p_value(r, count),
             }
         )
     return small_table(
@@ -94,6 +89,24 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
+def _pairwise_correlations(
+    df: DataFrame, columns: Sequence[str]
+) -> dict[tuple[str, str], tuple[int, float]]:
+    """Each pair's count and r. Rows are aggregated by which columns they have, then pooled."""
+    present = {name: F.col(name).isNotNull() & ~F.isnan(name) for name in columns}
+    filled = {name: F.when(has, F.col(name)).otherwise(0) for name, has in present.items()}
+    bits = add_up(has.cast("int") * 2**index for index, has in enumerate(present.values()))
+    groups = _aggregate(df.withColumns({"_present": bits, **filled}), columns, ["_present"])
+
+    found = {}
+    for (a, name_a), (b, name_b) in product(enumerate(columns), repeat=2):
+        both = 2**a | 2**b
+        parts = [moments for (has,), moments in groups.items() if has & both == both]
+        pooled = sum(parts, CoMoments.of_nothing(len(columns)))
+        found[name_a, name_b] = pooled.count, pooled.correlation(a, b)
+    return found
+
+
 def _correlation_p_value(r: float, count: int) -> float:
     if count < 3 or math.isnan(r):
         return math.nan

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import add_up
+from tillroll.operators.scaling import ColumnStats
 
 
 @dataclass(frozen=True)
@@ -28,15 +29,17 @@ def fit_logistic(
     df: DataFrame,
     features: Sequence[str],
     label: str,
+    label_stats: ColumnStats,
     penalty: float = 1.0,
-    max_iterations: int = 100,
+    max_iterations: int = 1000,
 ) -> LogisticFit | None:
     """Minimize the summed log loss plus ``penalty / 2`` times the sum of squared weights.
 
-    The intercept is not penalized. There is no model unless the labels 0 and 1 both occur.
+    The intercept is not penalized. There is no model unless the labels 0 and 1 both occur, which
+    the label's ``column_stats`` tell. Running out of iterations short of the optimum is an error.
     """
-    row_count, positives = df.agg(F.count("*"), F.count_if(F.col(label) == 1)).first()
-    if positives in (0, row_count):
+    row_count = label_stats.value_count
+    if label_stats.min_value == label_stats.max_value:
         return None
     vector = array_to_vector(F.array(*[F.col(name).cast("double") for name in features]))
     # MLlib weighs its penalty against the mean loss, not the sum.
@@ -44,4 +47,6 @@ def fit_logistic(
         regParam=penalty / row_count, standardization=False, maxIter=max_iterations, tol=1e-7
     )
     model = estimator.fit(df.select(vector.alias("features"), F.col(label).alias("label")))
+    if model.summary.totalIterations >= max_iterations:
+        raise RuntimeError(f"The logistic fit has not converged in {max_iterations} iterations.")
     return LogisticFit(model.intercept, dict(zip(features, model.coefficients.toArray().tolist())))

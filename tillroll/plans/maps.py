@@ -12,6 +12,9 @@ from tillroll.sources.publish import write_table
 from tillroll.sources.tables import SCHEMAS, read_lines, read_table
 from tillroll.workspace import output_folder, pin
 
+# Spark's error conditions for an input that is absent or damaged.
+_UNREADABLE_INPUT = ["PATH_NOT_FOUND", "FAILED_READ_FILE"]
+
 log = logging.getLogger(__name__)
 
 
@@ -19,8 +22,8 @@ def sales_map_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     """Put revenue on the map: total it by country, match the shapes and scale the colours.
 
     Writes ``revenue_by_country``, ``top_markets`` and ``map_layer``, which is returned without its
-    geometry. If the shapes cannot be read, the job warns, still writes the two reports, leaves an
-    earlier layer as it is and returns no rows.
+    geometry. If the shapes are missing or corrupt, the job warns and the layer has no rows. Any
+    other failure is raised, once the two reports are written.
     """
     folder = output_folder(spark, output_dir)
     countries = sales.revenue_per(valid_sales(read_lines(spark, data_dir)), "country")
@@ -29,10 +32,11 @@ def sales_map_job(spark: SparkSession, data_dir: str, output_dir: str | None = N
     try:
         shapes = pin(read_table(spark, data_dir, "country_shapes"))
     except (PySparkException, Py4JJavaError) as error:
+        if not any(condition in str(error) for condition in _UNREADABLE_INPUT):
+            raise
         log.warning("There is no map, because the country shapes cannot be read: %s", error)
-        layer = maps.revenue_layer(spark.createDataFrame([], SCHEMAS["country_shapes"]), ranking)
-    else:
-        layer = write_table(maps.revenue_layer(shapes, ranking), folder, "map_layer")
+        shapes = spark.read.schema(SCHEMAS["country_shapes"]).parquet()
+    layer = write_table(maps.revenue_layer(shapes, ranking), folder, "map_layer")
     return layer.select("shape_id", "shape_name", "total_revenue", "shade", "no_data", "in_europe")
 
 

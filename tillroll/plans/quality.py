@@ -68,7 +68,7 @@ def clean_lines_job(spark: SparkSession, data_dir: str, output_dir: str | None =
         "box_stats": removal.box_stats,
         "outlier_fences": removal.fence_report,
         "missing_values": lambda: profiling.missing_values(lines),
-        "rule_audit": lambda: rule_audit(lines),
+        "rule_audit": removal.rule_audit,
     }
     return publish(spark, output_dir, tables)["clean_lines"].select(
         "row_id", "invoice", "stock_code", "description", "customer_id", *CORE_MEASURES

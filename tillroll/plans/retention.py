@@ -46,16 +46,17 @@ def retention_model_job(
     """Train the return model on four fifths of the customers, score all and evaluate the rest.
 
     Writes ``scored_customers``, which is returned, ``label_counts`` and the hold-out's
-    ``confusion_matrix``, ``class_report``, ``roc_curves`` and ``roc_area``.
+    ``holdout_metrics``, ``confusion_matrix``, ``class_report``, ``roc_curves`` and ``roc_area``.
     """
     folder = output_folder(spark, output_dir)
     scored = score_with_holdout(retention_features(spark, data_dir))
     scored = write_table(scored, folder, "scored_customers")
     evaluation = HoldoutEvaluation(scored)
-    roc, outcomes = evaluation.roc(), evaluation.outcomes()
+    roc, outcomes = evaluation.roc, evaluation.outcomes()
     tables = {
         "roc_curves": lambda: roc.curve_beside_baseline("model"),
         "roc_area": lambda: roc.area_beside_baseline("model"),
+        "holdout_metrics": evaluation.summary,
         "class_report": lambda: class_report(outcomes),
         "confusion_matrix": confusion_matrix(outcomes, "customer_count"),
         "label_counts": label_counts(scored),
@@ -77,7 +78,7 @@ def retention_class_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def retention_roc_curves(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give the return model's ROC curve on the held-out customers, beside the no-skill diagonal."""
-    return _evaluation(spark, data_dir).roc().curve_beside_baseline("model")
+    return _evaluation(spark, data_dir).roc.curve_beside_baseline("model")
 
 
 def retention_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +131,7 @@ def _halves(spark: SparkSession, data_dir: str) -> Halves:
 
 
 def _baselines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return with_baselines(_halves(spark, data_dir).labelled_activity())
+    return with_baselines(_halves(spark, data_dir).labelled_purchases())
 
 
 def _evaluation(spark: SparkSession, data_dir: str) -> HoldoutEvaluation:

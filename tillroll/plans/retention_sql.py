@@ -34,6 +34,20 @@ SELECT *, (dense_rank() OVER (ORDER BY country) - 1)::INT AS country_code,
 FROM customers
 """
 
+RFM_PER_HALF = f"""
+{_HALVES}
+FROM (
+    SELECT customer_id, date_sub('day', max(invoice_date), max(midpoint)) AS early_recency,
+           count(DISTINCT invoice) AS early_frequency, sum(revenue) AS early_monetary
+    FROM early GROUP BY customer_id
+) FULL JOIN (
+    SELECT customer_id,
+           date_sub('day', max(invoice_date), max(max(invoice_date)) OVER ()) AS late_recency,
+           count(DISTINCT invoice) AS late_frequency, sum(revenue) AS late_monetary
+    FROM late GROUP BY customer_id
+) USING (customer_id)
+"""
+
 RETENTION_LABEL_BALANCE = f"""
 {_HALVES}
 SELECT max(midpoint) AS midpoint, count(*) AS early_line_count,

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions import line_rules
@@ -15,13 +15,20 @@ from tillroll.workspace import pin
 
 def rule_audit(lines: DataFrame) -> DataFrame:
     """The rows entering, leaving and removed by each rule on the way to valid sales."""
+    return _audit(lines.withColumns({"is_known": line_rules.has_customer(), "lines": F.lit(1)}))
+
+
+def _audit(counts: DataFrame) -> DataFrame:
+    def count(condition: Column) -> Column:
+        return F.zeroifnull(F.sum(F.when(condition, F.col("lines"))))
+
     rules = {
-        "known_customer": line_rules.has_customer(),
+        "known_customer": F.col("is_known"),
         "positive_quantity_and_price": line_rules.has_positive_amounts(),
     }
     steps, entering = [], F.lit(True)
     for step_no, (rule_name, rule) in enumerate(rules.items(), start=1):
-        before, after = F.count_if(entering), F.count_if(entering & rule)
+        before, after = count(entering), count(entering & rule)
         steps.append(
             {
                 "step_no": F.lit(step_no),
@@ -32,21 +39,22 @@ def rule_audit(lines: DataFrame) -> DataFrame:
             }
         )
         entering &= rule
-    return aggregate_rows(lines, steps)
+    return aggregate_rows(counts, steps)
 
 
 class OutlierRemoval:
     """Removal of outliers from the valid sales, first by quantity and then by price.
 
-    One scan counts the known customers' lines per quantity and price. Both passes and all their
+    One scan counts the lines per quantity and price. The audit, both passes and all their
     reports work on those counts, so the lines are only read again to deliver the survivors.
     """
 
     def __init__(self, lines: DataFrame, reach: float = outliers.FENCE_REACH) -> None:
         self._lines = lines
         self._reach = reach
-        known = lines.where(line_rules.has_customer())
-        self._counts = pin(known.groupBy("quantity", "price").agg(F.count("*").alias("lines")))
+        groups = lines.groupBy(line_rules.has_customer().alias("is_known"), "quantity", "price")
+        self._all_counts = pin(groups.agg(F.count("*").alias("lines")))
+        self._counts = self._all_counts.where("is_known")
         self._valid_counts = self._counts.where(line_rules.has_positive_amounts())
         self.passes: Sequence[outliers.OutlierPass] = outliers.fit_outlier_passes(
             self._valid_counts, ["quantity", "price"], "lines", reach
@@ -57,6 +65,10 @@ class OutlierRemoval:
         survivors = valid_sales(self._lines).where(outliers.survives(self.passes))
         return survivors.fillna({"description": line_rules.UNKNOWN})
 
+    def rule_audit(self) -> DataFrame:
+        """The ``rule_audit`` of the lines, without another scan."""
+        return _audit(self._all_counts)
+
     def fence_report(self) -> DataFrame:
         """The quartiles, fences and removed rows of each pass."""
         return outliers.fence_report(self._valid_counts, self.passes, "lines")

@@ -15,13 +15,13 @@ RFM = ["recency", "frequency", "monetary"]
 STANDARDIZED_RFM = [f"z_{name}" for name in RFM]
 
 
-def purchase_totals(lines: DataFrame) -> DataFrame:
-    """Per customer: the ``last_purchase``, the number of distinct invoices and the revenue.
+def purchase_totals(lines: DataFrame, *keys: str) -> DataFrame:
+    """Per customer and further ``keys``: the ``last_purchase``, distinct invoices and revenue.
 
     Spark counts distinct invoices by shuffling on customer and invoice first, which spreads even
     an account that holds a third of the lines.
     """
-    return lines.groupBy("customer_id").agg(
+    return lines.groupBy("customer_id", *keys).agg(
         F.max("invoice_date").alias("last_purchase"),
         F.count_distinct("invoice").alias("frequency"),
         F.sum("revenue").alias("monetary"),

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import elapsed_days, midpoint, wall_clock
 from tillroll.functions.line_rules import UNKNOWN
 from tillroll.operators.encoding import label_encode
+from tillroll.retail.customers import RFM, purchase_totals
 from tillroll.workspace import pin
 
 ACTIVITY = [
@@ -22,7 +23,7 @@ FEATURES = [*ACTIVITY, "country_code"]
 class Halves:
     """The valid sales cut at the midpoint of their period. Undated lines are in neither half.
 
-    The midpoint is fetched and used as a constant, so that a scan of either half can skip the
+    The midpoint is fetched and used as a constant, so that a scan of one half can skip the
     files and row groups of the other.
     """
 
@@ -33,12 +34,19 @@ class Halves:
         self._is_early = F.col("invoice_date") <= self.midpoint
         self._is_late = F.col("invoice_date") > self.midpoint
 
+    def labelled_purchases(self) -> DataFrame:
+        """Each early customer's recency and units, and whether they ``returned`` later."""
+        last_purchase = F.max(F.when(self._is_early, F.col("invoice_date")))
+        customers = self._valid.groupBy("customer_id").agg(
+            elapsed_days(last_purchase, self.midpoint).alias("recency"),
+            F.sum(F.when(self._is_early, F.col("quantity"))).alias("total_quantity"),
+            F.max(self._is_late).cast("int").alias("returned"),
+        )
+        return customers.dropna(subset="recency")
+
     def labelled_activity(self) -> DataFrame:
         """The activity of each early customer, and whether they ``returned`` in the late half."""
-        early = customer_activity(self._valid.where(self._is_early), self.midpoint)
-        late = self._valid.where(self._is_late).select("customer_id").distinct()
-        labels = late.withColumn("returned", F.lit(1))
-        return early.join(labels, "customer_id", "left").fillna({"returned": 0})
+        return customer_activity(self._valid, self.midpoint)
 
     def labelled_customers(self) -> DataFrame:
         """The ``labelled_activity`` with a code for the country: all ``FEATURES`` of the model."""
@@ -48,7 +56,18 @@ class Halves:
 
     def current_customers(self) -> DataFrame:
         """The activity of each late customer up to the end of the period, ready to be scored."""
-        return pin(customer_activity(self._valid.where(self._is_late), self.end))
+        return pin(customer_activity(self._valid.where(self._is_late), self.end).drop("returned"))
+
+    def rfm_per_half(self) -> DataFrame:
+        """Recency, frequency and monetary value per customer and ``half`` in which they bought.
+
+        Recency runs to the end of that half, which is ``early`` or ``late``.
+        """
+        half = F.when(self._is_early, "early").when(self._is_late, "late")
+        totals = purchase_totals(self._valid.withColumn("half", half).dropna(subset="half"), "half")
+        end = F.when(F.col("half") == "early", self.midpoint).otherwise(self.end)
+        recency = elapsed_days(F.col("last_purchase"), end)
+        return totals.withColumn("recency", recency).select("customer_id", "half", *RFM)
 
     def balance(self) -> DataFrame:
         """One row: the midpoint, the lines on each side and how many early customers returned."""
@@ -67,29 +86,39 @@ class Halves:
 
 
 def customer_activity(lines: DataFrame, until: Column) -> DataFrame:
-    """Each customer's ``ACTIVITY`` on these lines, and the country of most of them.
+    """Each customer's ``ACTIVITY`` and usual country up to a time, and if they ``returned`` after.
 
-    Both branches first aggregate by the customer and a second key, so a large account reaches
-    its task as a few partial results.
+    One scan totals the lines by customer and country, and by customer and invoice. A large account
+    thus reaches its last task as a few partial results.
     """
-    by_country = lines.groupBy("customer_id", "country").agg(
-        F.count("*").alias("lines"),
+    is_later = F.col("invoice_date") > until
+    names = ["country", "invoice", "invoice_date", "revenue", "quantity"]
+    marked = lines.where(F.col("invoice_date").isNotNull()).select(
+        "customer_id",
+        is_later.cast("int").alias("returned"),
+        *[F.when(~is_later, F.col(name)).alias(name) for name in names],
+    )
+    grains = [["customer_id", "country"], ["customer_id", "invoice"]]
+    by_country = F.grouping("country") == 0
+    parts = marked.groupingSets(grains, "customer_id", "country", "invoice").agg(
+        F.max("returned").alias("returned"),
         F.max("invoice_date").alias("last_purchase"),
-        F.sum("revenue").alias("revenue"),
-        F.sum("quantity").alias("quantity"),
+        F.when(by_country, F.count("invoice_date")).alias("lines"),
+        F.when(by_country, F.sum("revenue")).alias("revenue"),
+        F.when(by_country, F.sum("quantity")).alias("quantity"),
     )
-    preference = F.struct(F.col("country").isNull(), -F.col("lines"), "country")
-    totals = by_country.groupBy("customer_id").agg(
+    preference = F.when(F.col("country").isNotNull(), F.struct(-F.col("lines"), "country"))
+    customers = parts.groupBy("customer_id").agg(
         elapsed_days(F.max("last_purchase"), until).alias("recency"),
+        F.count("invoice").alias("frequency"),
         F.sum("revenue").alias("total_revenue"),
-        (F.sum("revenue") / F.sum("lines")).alias("avg_revenue"),
+        F.try_divide(F.sum("revenue"), F.sum("lines")).alias("avg_revenue"),
         F.sum("quantity").alias("total_quantity"),
-        (F.sum("quantity") / F.sum("lines")).alias("avg_quantity"),
-        F.coalesce(F.min_by("country", preference), F.lit(UNKNOWN)).alias("country"),
+        F.try_divide(F.sum("quantity"), F.sum("lines")).alias("avg_quantity"),
+        F.coalesce(F.min(preference).country, F.lit(UNKNOWN)).alias("country"),
+        F.max("returned").alias("returned"),
     )
-    orders = lines.groupBy("customer_id").agg(F.count_distinct("invoice").alias("frequency"))
-    # As a left join on a unique key, the branch is dropped when nobody asks for the frequency.
-    return totals.join(orders, "customer_id", "left").select("customer_id", *ACTIVITY, "country")
+    return customers.dropna(subset="recency")
 
 
 def with_baselines(customers: DataFrame, recent_days: int = 90) -> DataFrame:

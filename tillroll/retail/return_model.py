@@ -1,6 +1,7 @@
 """The model of whether a customer buys again: training, storage, scoring and evaluation."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import zip_longest
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,7 @@ from tillroll.operators.encoding import label_encode
 from tillroll.operators.least_squares import INTERCEPT
 from tillroll.operators.logistic import LogisticFit, fit_logistic
 from tillroll.operators.results import small_table
-from tillroll.operators.scaling import Scale, column_stats
+from tillroll.operators.scaling import ColumnStats, Scale, column_stats
 from tillroll.retail.retention import FEATURES
 from tillroll.sources.publish import publish
 
@@ -29,8 +30,7 @@ def with_holdout(customers: DataFrame, seed: int = HOLDOUT_SEED) -> DataFrame:
 
 def feature_ranges(training: DataFrame) -> Ranges:
     """The least and greatest training value of each feature."""
-    found = column_stats(training, FEATURES)
-    return {name: (stats.min_value, stats.max_value) for name, stats in found.items()}
+    return _ranges(column_stats(training, FEATURES))
 
 
 def scale_features(customers: DataFrame, ranges: Ranges) -> DataFrame:
@@ -53,8 +53,10 @@ class ReturnModel:
     @classmethod
     def train(cls, customers: DataFrame) -> "ReturnModel":
         """Fit on labelled customers, using nothing but these rows."""
-        ranges = feature_ranges(customers)
-        fit = fit_logistic(scale_features(customers, ranges), SCALED_FEATURES, "returned")
+        stats = column_stats(customers, [*FEATURES, "returned"])
+        ranges = _ranges(stats)
+        scaled = scale_features(customers, ranges)
+        fit = fit_logistic(scaled, SCALED_FEATURES, "returned", stats["returned"])
         return cls(ranges, fit, customers.select("country", "country_code").distinct())
 
     @classmethod
@@ -118,6 +120,7 @@ class HoldoutEvaluation:
         """One row with the four cells of the confusion matrix."""
         return classification.count_outcomes(self._test, "returned", "predicted")
 
+    @cached_property
     def roc(self) -> classification.RocAnalysis:
         """The ROC curve and area of the probabilities."""
         return classification.RocAnalysis(self._test, "returned", "probability")
@@ -134,7 +137,7 @@ class HoldoutEvaluation:
         figures = {name: F.col(name) for name in classification.OUTCOMES.values()} | {
             "accuracy": classification.accuracy(),
             "weighted_f1": classification.weighted_f1(),
-            "auc": self.roc().area().select("auc").scalar(),
+            "auc": self.roc.area().select("auc").scalar(),
         }
         evaluated = F.col("predictions") > 0
         return counts.select(
@@ -142,3 +145,7 @@ class HoldoutEvaluation:
             "test_count",
             *[F.when(evaluated, figure).alias(name) for name, figure in figures.items()],
         )
+
+
+def _ranges(stats: dict[str, ColumnStats]) -> Ranges:
+    return {name: (stats[name].min_value, stats[name].max_value) for name in FEATURES}
