@@ -1,6 +1,8 @@
 """The DuckDB statement of each query that SQL can state."""
 
 from tillroll.plans import (
+    behaviour,
+    behaviour_sql,
     distributions,
     distributions_sql,
     ingestion,
@@ -81,6 +83,8 @@ STATEMENTS = {
     retention.roc_area: retention_sql.ROC_AREA,
     retention.roc_points: retention_sql.ROC_POINTS,
     regression.invoice_features: regression_sql.INVOICE_FEATURES,
+    behaviour.cross_sell_job: behaviour_sql.CROSS_SELL_SUGGESTIONS,
+    behaviour.cohort_retention: behaviour_sql.COHORT_ACTIVITY,
     streams.stream_route_lines: streams_sql.SUBSET_TOTALS,
     streams.stream_monthly_revenue: streams_sql.MONTHLY_REVENUE_BY_COUNTRY,
     streams.stream_customer_rfm: segmentation_sql.CUSTOMER_TOTALS,

@@ -3,6 +3,8 @@
 from datetime import date
 
 import pytest
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from tests import awkward, brute_force
 from tests.statements import STATEMENTS
@@ -10,6 +12,9 @@ from tests.support import assert_matches_sql, assert_same_rows, input_rows, run_
 from tillroll import catalog
 from tillroll.plans import (
     batch,
+    behaviour,
+    behaviour_sql,
+    dashboard,
     distributions,
     distributions_sql,
     ingestion,
@@ -20,12 +25,15 @@ from tillroll.plans import (
     preparation_sql,
     quality,
     quality_sql,
+    regression,
+    retention,
     sales,
     sales_sql,
     segmentation,
     summaries,
     summaries_sql,
 )
+from tillroll.retail import baskets
 
 SIDE_TABLES = {
     quality.data_profile_job: {
@@ -49,7 +57,7 @@ SIDE_TABLES = {
         "correlation_matrix": distributions_sql.CORRELATION_MATRIX,
         "monthly_revenue": sales_sql.MONTHLY_REVENUE,
     },
-    lines.split_line_subsets: {"sales": lines_sql.SALE_LINES},
+    lines.split_line_subsets: {"line_subsets/subset=sales": lines_sql.SALE_LINES},
 }
 
 
@@ -103,6 +111,50 @@ def test_countries_are_reported_without_readable_shapes(spark, tmp_path, caplog,
     assert_same_rows(leaders, [(1, "Tie A"), (2, "Tie B"), (3, "United Kingdom")])
 
 
+def test_other_failures_of_the_map_are_raised(spark, awkward_data, tmp_path, monkeypatch):
+    pin = maps.pin
+    monkeypatch.setattr(maps, "pin", lambda rows: pin(rows.selectExpr("raise_error('made up')")))
+    with pytest.raises((PySparkException, Py4JJavaError), match="made up"):
+        maps.sales_map_job(spark, awkward_data, str(tmp_path))
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["revenue_by_country", "top_markets"]
+
+
+@pytest.mark.parametrize("huge_from", [1, 20])
+def test_huge_baskets_give_the_same_suggestions(spark, tiny_data, monkeypatch, huge_from):
+    monkeypatch.setattr(baskets, "HUGE_BASKET_PRODUCTS", huge_from)
+    suggestions = behaviour.cross_sell_job(spark, tiny_data)
+    assert_matches_sql(suggestions, tiny_data, behaviour_sql.CROSS_SELL_SUGGESTIONS)
+
+
+def test_a_basket_of_all_products_is_not_multiplied_out(spark, tmp_path):
+    everything = [awkward.line(n, invoice="all", stock_code=f"{n:05}") for n in range(50_000)]
+    data = write_input(tmp_path, "invoice_lines", everything)
+    suggestions = behaviour.cross_sell_job(spark, data)
+    assert suggestions.count() == 500_000
+    partners = suggestions.where("stock_code = '00003'").orderBy("place").collect()
+    assert [int(row.partner_code) for row in partners] == [0, 1, 2, *range(4, 11)]
+
+
+def test_the_dashboard_shows_the_figures_of_the_single_queries(spark, tiny_data, tmp_path):
+    headlines = dashboard.dashboard_refresh_job(spark, tiny_data, str(tmp_path), k=3)
+    assert spark.read.parquet(f"{tmp_path}/segments/segment_centres").count() == 3
+    assert len(list(tmp_path.iterdir())) == 11
+
+    counts = quality.dataset_overview(spark, tiny_data).drop("column_count").first().asDict()
+    amounts = [("overview", item, float(count), f"{count:,}") for item, count in counts.items()]
+    for section, item, _, amount in run_sql(tiny_data, sales_sql.SALES_REPORT)[1]:
+        text = f"{amount:,.0f}" if item == "max_quantity" else f"£{amount:,.2f}"
+        amounts += [(section, item, amount, text)] if section == "kpi" else []
+    for country, *_, share in run_sql(tiny_data, sales_sql.TOP_COUNTRY_SHARES)[1]:
+        amounts.append(("market_share", country, share, f"{share:.1f}%"))
+    scores = {
+        "accuracy": retention.retention_holdout_metrics(spark, tiny_data).first().accuracy,
+        "r_squared": regression.order_value_holdout_metrics(spark, tiny_data).first().r_squared,
+    }
+    models = [("model", item, None, None, score, f"{score:.1%}") for item, score in scores.items()]
+    assert_same_rows(headlines, [(*row, None, None) for row in amounts] + models)
+
+
 def test_the_batch_analysis_matches_the_single_queries(spark, tiny_data, sample_data, tmp_path):
     files = input_rows(sample_data, "csv_files")
     records = [line for file in files for line in brute_force.csv_lines(file["file_bytes"])]
@@ -144,6 +196,8 @@ ROWS_WITHOUT_LINES = {
     "approx_value_quartiles": 5,
     "cluster_variance_explained": 4,
     "correlation_tests": 25,
+    "dashboard_refresh_job": 9,
+    "import_and_profile_job": 12,
     "line_revenue_anova": 1,
     "line_revenue_regression": 5,
     "order_value_coefficients": 8,
@@ -151,6 +205,7 @@ ROWS_WITHOUT_LINES = {
     "order_value_fit_stats": 1,
     "order_value_holdout_metrics": 1,
     "order_value_residual_diagnostics": 1,
+    "order_value_training_coefficients": 8,
     "retention_class_report": 4,
     "retention_coefficients": 8,
     "retention_holdout_metrics": 1,
@@ -163,6 +218,6 @@ OTHER_QUERIES = [query for query in catalog.queries().values() if query not in C
 
 @pytest.mark.parametrize("query", OTHER_QUERIES)
 def test_without_lines_figures_are_zero_or_null(spark, empty_data, query):
-    rows = query(spark, empty_data).drop("false_positive_rate", "true_positive_rate").collect()
+    rows = query(spark, empty_data).collect()
     assert len(rows) == ROWS_WITHOUT_LINES.get(query.__name__, 0)
     assert all(isinstance(value, str) or not value for row in rows for value in row)

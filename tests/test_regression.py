@@ -86,6 +86,9 @@ def test_order_value_job_fits_on_the_training_rows_only(spark, data, tmp_path):
     np.testing.assert_allclose(result.predicted, expected, rtol=1e-7)
     np.testing.assert_allclose(result.actual, invoices.log_revenue)
     fit.assert_terms_match(pd.read_parquet(tmp_path / "coefficients"))
+    terms = regression.order_value_training_coefficients(spark, data).toPandas()
+    fit.assert_terms_match(terms)
+    assert set(zip(terms.invoice_count, terms.training_count)) == {(len(result), fit.n)}
     for report in ("fit_stats", "residual_diagnostics", "durbin_watson"):
         assert pd.read_parquet(tmp_path / report).invoice_count.tolist() == [fit.n]
 

@@ -1,5 +1,7 @@
 """The segmentation queries against their definitions, computed on one machine."""
 
+from collections import Counter
+
 import numpy as np
 import pytest
 
@@ -7,9 +9,11 @@ from tests import brute_force
 from tests.support import assert_matches_sql, assert_same_rows, sql_frame
 from tillroll.plans import segmentation
 from tillroll.plans.lines_sql import VALID_SALES
+from tillroll.plans.retention_sql import RFM_PER_HALF
 from tillroll.plans.segmentation_sql import CUSTOMER_RFM, CUSTOMER_RFM_CALENDAR
 from tillroll.retail.customers import RFM, STANDARDIZED_RFM
-from tillroll.retail.segment_names import marketing_name
+from tillroll.retail.segment_names import marketing_name, name_segments
+from tillroll.retail.segments import Segmentation
 
 CENTRES = [f"centre_{name}" for name in RFM]
 
@@ -146,15 +150,47 @@ def test_segment_names_fit_their_profiles(spark, data):
 
 def test_textbook_profiles_get_their_names(spark):
     profiles = [
-        (-1.0, 3.0, 3.0, "VIP"),
-        (2.0, -0.3, -0.2, "at risk"),
-        (1.0, 3.0, 3.0, "at risk"),
-        (-1.0, -0.6, -0.1, "new"),
-        (0.1, -0.5, -0.5, "occasional"),
-        (None, None, None, None),
+        (-1.0, 3.0, 3.0, False, "VIP"),
+        (2.0, -0.3, -0.2, True, "at risk"),
+        (1.0, 3.0, 3.0, False, "at risk"),
+        (-1.0, -0.6, -0.1, True, "new"),
+        (-1.0, -0.01, -0.1, False, "occasional"),
+        (0.1, -0.5, -0.5, True, "occasional"),
+        (None, None, None, None, None),
     ]
-    frame = spark.createDataFrame(profiles, "r double, f double, m double, name string")
-    assert_same_rows(frame.withColumn("name", marketing_name(frame.r, frame.f, frame.m)), profiles)
+    frame = spark.createDataFrame(profiles, ["r", "f", "m", "rare", "name"])
+    name = marketing_name(frame.r, frame.f, frame.m, frame.rare)
+    assert_same_rows(frame.withColumn("name", name), profiles)
+
+
+@pytest.mark.parametrize(("orders", "name"), [(1, "new"), (5, "occasional")])
+def test_recent_customers_are_new_only_with_few_orders(spark, orders, name):
+    kinds = [(20, 40, 9000.0), (600, 2, 150.0), (5, orders, 60.0), (200, 3, 200.0)]
+    rows = [(n, kinds[n % 4][0] + n % 5, *kinds[n % 4][1:]) for n in range(80)]
+    rfm = spark.createDataFrame(rows, ["customer_id", *RFM])
+    named = name_segments(Segmentation(rfm)).select("avg_frequency", "segment_name")
+    assert dict(named.collect()) == {40: "VIP", 2: "at risk", orders: name, 3: "occasional"}
+
+
+def test_segment_migration(spark, data, tmp_path):
+    result = segmentation.segment_migration_job(spark, data, str(tmp_path))
+    assert_matches_sql(result.drop("early_cluster", "late_cluster"), data, RFM_PER_HALF)
+    moves = result.toPandas()
+    early, late = (
+        moves[[f"{half}_{name}" for name in [*RFM, "cluster"]]]
+        .set_axis([*RFM, "cluster_id"], axis=1)
+        .dropna(how="all")
+        for half in ("early", "late")
+    )
+    for half in (early, late):
+        half[STANDARDIZED_RFM] = (half[RFM] - early[RFM].mean()) / early[RFM].std(ddof=0)
+    assert_good_clusters(early, [0, 1, 2, 3])
+    means = early.groupby("cluster_id")[STANDARDIZED_RFM].mean().to_numpy()
+    nearest = brute_force.distances(late[STANDARDIZED_RFM].to_numpy(), means).argmin(axis=1)
+    assert late.cluster_id.tolist() == nearest.tolist()
+    counts = Counter(map(tuple, result.select("early_cluster", "late_cluster").collect()))
+    stored = spark.read.parquet(f"{tmp_path}/move_counts")
+    assert_same_rows(stored, [(*clusters, count) for clusters, count in counts.items()])
 
 
 def test_the_number_of_segments_can_be_chosen(spark, tiny_data):

@@ -62,6 +62,11 @@ def order_value_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
     return OrderValueModel(invoice_features(spark, data_dir)).coefficients()
 
 
+def order_value_training_coefficients(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the coefficients, tests and intervals of the fit on the training invoices alone."""
+    return OrderValueModel(invoice_features(spark, data_dir), hold_out=True).counted_coefficients()
+
+
 def order_value_fit_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the order-value model's fit, F test, likelihood and information criteria."""
     return OrderValueModel(invoice_features(spark, data_dir)).fit_stats()

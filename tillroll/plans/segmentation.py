@@ -8,10 +8,13 @@ from tillroll.retail import segments
 from tillroll.retail.batch_clusters import BatchClusters
 from tillroll.retail.customers import describe_rfm, rfm_as_of, rfm_at_snapshot
 from tillroll.retail.lines import sale_lines, valid_sales
+from tillroll.retail.migration import SegmentModel, move_counts, segment_moves
+from tillroll.retail.retention import Halves
 from tillroll.retail.segment_names import name_segments, with_segment_name
 from tillroll.retail.segments import SEGMENT_COUNT, Segmentation
-from tillroll.sources.publish import publish
+from tillroll.sources.publish import publish, write_table
 from tillroll.sources.tables import read_lines
+from tillroll.workspace import output_folder, pin
 
 # The day that calendar recency is counted to, unless another is given. None stands for today.
 REPORTING_DAY = date(2026, 1, 1)
@@ -49,6 +52,23 @@ def customer_segmentation_job(
     return publish(spark, output_dir, tables)["customer_segments"].drop("segment_name")
 
 
+def segment_migration_job(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, k: int = SEGMENT_COUNT
+) -> DataFrame:
+    """Learn segments on the first half of the period and show where customers are in the second.
+
+    Writes ``segment_model``, the centres and their scaling, which is loaded again for the
+    assignment; ``customer_moves``, which is returned; and ``move_counts``.
+    """
+    folder = output_folder(spark, output_dir)
+    rfm = pin(Halves(valid_sales(read_lines(spark, data_dir))).rfm_per_half())
+    SegmentModel.learn(rfm.where("half = 'early'"), k).save(spark, f"{folder}/segment_model")
+    model = SegmentModel.load(spark, f"{folder}/segment_model")
+    moves = write_table(segment_moves(rfm, model), folder, "customer_moves")
+    write_table(move_counts(moves), folder, "move_counts")
+    return moves
+
+
 def elbow_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster the customers for every k from 1 to 10 and give the within-cluster sum of squares."""
     return Segmentation(customer_rfm(spark, data_dir), other_counts=segments.ELBOW_COUNTS).elbow()

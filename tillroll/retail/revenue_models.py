@@ -52,6 +52,13 @@ class OrderValueModel:
         """Each term's estimate, standard error, t test and 95% interval."""
         return coefficient_table(self._spark, self.fit).drop("vif")
 
+    def counted_coefficients(self) -> DataFrame:
+        """The ``coefficients`` with the number of all invoices, and of those in the fit."""
+        counts = {"invoice_count": self._dated.count(), "training_count": self._training.count()}
+        table = self.coefficients()
+        numbers = [F.lit(count).cast("bigint").alias(name) for name, count in counts.items()]
+        return table.select("term", *numbers, *table.drop("term").columns)
+
     def fit_stats(self) -> DataFrame:
         """One row: R-squared, the F test, the likelihood and the information criteria."""
         return fit_summary(self._spark, self.fit).select(
