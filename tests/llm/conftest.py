@@ -40,7 +40,7 @@ def odd_corpus(tmp_path_factory: pytest.TempPathFactory) -> str:
         tmp_path_factory.mktemp("odd_corpus"),
         documents=[(*row, languages[at % 3], None, None) for at, row in enumerate(ODD_ROWS)],
         labels=[(None, 1, 1), (901, None, None), (905, 1, 0), (905, 0, 1), (907, 0, 0)],
-        pages=[(None, None, None), (1, "", ""), (1, "", ""), (2, "u", "<p><<&#x;</b")],
+        pages=[(None, None, None), (1, "", ""), (1, "", ""), (2, "u", "<nav><p><<&#x;</b")],
         benchmark=[(None, None), (1, ""), (2, "Word 7, word 8"), (10, "word 9"), (10, "word 9")],
     )
 

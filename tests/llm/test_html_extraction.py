@@ -23,6 +23,10 @@ LAYOUTS = [
     f"<div class='page has-sidebar'><div role='main'>{BODY}<form>{REMARK}</form></div></div>",
     f"<article><header><h1>A title</h1><p>By Someone</p></header><div>{FIRST}</div>"
     f"<div class='ad-slot'>{REMARK}</div><ul><li>{SECOND}</ul><footer>Tags</footer></article>",
+    f"<form><main><article>{BODY}</article><div>{REMARK}</div></main><p>Sign in.</p></form>",
+    f"<div>{REMARK}</div><div>{BODY}</div><div><div>{REMARK}</div><div>{REMARK}</div></div>",
+    f"{LINKS}<div><h1>A title</h1><div>{FIRST}</div><div>{SECOND}</div></div><div>Imprint</div>",
+    f"{LINKS}{BODY}{LINKS}",
     f"<div class='a'>{LINKS}</div><div class='b'>{BODY}</div><div class='c'>&copy; Site</div>",
     f"<table><tr><td>{LINKS}<td>{BODY}<tr><td>&copy; Site</table>",
 ]
@@ -58,8 +62,8 @@ def test_unseen_layouts(spark, extractor):
 
 def test_odd_pages(spark, extractor):
     long, deep = f"<main>{BODY * 10_000}", f"<main>{'<div><b>' * 20_000}{BODY}"
-    pages = [None, "", "<", f"<nav>{LINKS}</nav>", deep, deep, long]
-    expected = ["", "", "", "", TEXT, TEXT, "\n".join([TEXT] * 10_000)]
+    pages = [None, "", "<p>Only this.", f"<nav>{LINKS}</nav>", deep, deep, long]
+    expected = ["", "", "Only this.", "", TEXT, TEXT, "\n".join([TEXT] * 10_000)]
     assert extracted(spark, extractor, pages) == expected
 
 
@@ -79,4 +83,4 @@ def test_given_labels_are_learned(spark):
 
 def test_without_training_pages_the_landmarks_decide(spark):
     extractor = MainTextExtractor.fit(spark.createDataFrame([], "html string"))
-    assert extracted(spark, extractor, LAYOUTS[:5]) == [TEXT] * 5
+    assert extracted(spark, extractor, LAYOUTS[:6]) == [TEXT] * 6

@@ -1,8 +1,11 @@
 """Cutting a page into leaf blocks: the runs of visible text between block-level tags."""
 
+import math
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html.parser import HTMLParser
+from itertools import compress
 from typing import NamedTuple
 
 # HTML elements, by how they take part in the flow of text.
@@ -47,26 +50,42 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGN
 MAIN, FRAME, UNMARKED = "main", "frame", "unmarked"
 # The header of an article: its headings belong to the text, and its bylines do not.
 _HEADLINE = "headline"
+# In the search for a page's core, its title counts as this many more characters.
+_TITLE_WEIGHT = 100
 
 
 class Block(NamedTuple):
-    """A block's text, its block-level tag and those above it, its region, its share of links."""
+    """A block's text, its block-level tag and those above it, its region, its share of links.
+
+    The *core* of a page is the element whose children hold most of its unlinked text.
+    """
 
     text: str
     tag: str
     ancestors: frozenset[str]
     region: str
     link_share: float
+    in_core: bool = False
 
 
-class _Element(NamedTuple):
-    """An open element, with all that it inherits."""
+@dataclass(eq=False)
+class _Box:
+    """A block-level element: its parent, and the range of the page's blocks that lie inside."""
 
+    parent: "_Box | None"
     tag: str
-    block_tag: str
-    block_depth: int
+    depth: int
     ancestors: frozenset[str]
     region: str
+    start: int
+    end: float = math.inf
+
+
+class _Element(NamedTuple):
+    """An open element, the innermost box around its text, and what it inherits."""
+
+    tag: str
+    box: _Box
     is_link: bool
     is_hidden: bool
 
@@ -81,14 +100,29 @@ def leaf_blocks(html: str) -> list[Block]:
     reader.feed(html.removeprefix("﻿").replace("<![", "<!-["))
     reader.close()
     reader.end_block()
-    return reader.blocks
+    blocks = _narrow_to_articles(reader.blocks)
+    core = max(reader.weights, key=reader.weights.get, default=None)
+    return [Block(*block[:-1], core.start <= at < core.end) for at, block in enumerate(blocks)]
+
+
+def _narrow_to_articles(blocks: list[Block]) -> list[Block]:
+    """Where ``article`` elements hold most of the main part, unmark the rest but for its title."""
+    is_beside = [b.region == MAIN and "article" not in (b.tag, *b.ancestors) for b in blocks]
+    beside = sum(len(block.text) for block in compress(blocks, is_beside))
+    if 2 * beside >= sum(len(block.text) for block in blocks if block.region == MAIN):
+        return blocks
+    return [
+        block._replace(region=UNMARKED) if outer and block.tag != "h1" else block
+        for block, outer in zip(blocks, is_beside)
+    ]
 
 
 class _BlockReader(HTMLParser):
     def __init__(self) -> None:
         super().__init__()
         self.blocks: list[Block] = []
-        self._open = [_Element("", "body", 0, frozenset(), UNMARKED, False, False)]
+        self.weights: Counter[_Box] = Counter()
+        self._open = [_Element("", _Box(None, "body", 0, frozenset(), UNMARKED, 0), False, False)]
         self._open_tags: Counter[str] = Counter()
         self._pieces: list[str] = []
         self._linked = 0
@@ -98,8 +132,8 @@ class _BlockReader(HTMLParser):
         is_block = tag in _BLOCK_TAGS
         if is_block or tag == "br" and self._after_break:
             self.end_block()
-        while is_block and self._open[-1].block_tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
-            self._close_from(self._open[-1].block_depth)
+        while is_block and self._open[-1].box.tag in ("p", *_IMPLIED_ENDS.get(tag, ())):
+            self._close_from(self._open[-1].box.depth)
         if tag == "br":
             self._pieces.append(" ")
             self._after_break = True
@@ -107,18 +141,17 @@ class _BlockReader(HTMLParser):
             return
 
         parent, values = self._open[-1], dict(attrs)
-        region = _region(parent.region, tag, values)
         is_hidden = (
             parent.is_hidden
             or tag in _UNREAD_TAGS
             or "hidden" in values
             or bool(_HIDING_STYLE.search(values.get("style") or ""))
         )
+        box = parent.box
         if is_block:
-            place = tag, len(self._open), parent.ancestors | {parent.block_tag}, region
-        else:
-            place = parent.block_tag, parent.block_depth, parent.ancestors, parent.region
-        self._open.append(_Element(tag, *place, parent.is_link or tag == "a", is_hidden))
+            ancestors, region = box.ancestors | {box.tag}, _region(box.region, tag, values)
+            box = _Box(box, tag, len(self._open), ancestors, region, len(self.blocks))
+        self._open.append(_Element(tag, box, parent.is_link or tag == "a", is_hidden))
         self._open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -126,7 +159,7 @@ class _BlockReader(HTMLParser):
             depth = len(self._open) - 1
             while self._open[depth].tag != tag:
                 depth -= 1
-            if depth <= self._open[-1].block_depth:
+            if depth <= self._open[-1].box.depth:
                 self.end_block()
             self._close_from(depth)
 
@@ -138,22 +171,28 @@ class _BlockReader(HTMLParser):
             self._after_break = self._after_break and data.isspace()
 
     def end_block(self) -> None:
-        text, element = " ".join("".join(self._pieces).split()), self._open[-1]
+        text, box = " ".join("".join(self._pieces).split()), self._open[-1].box
         if text:
-            region, link_share = element.region, min(self._linked / len(text), 1)
+            region, link_share = box.region, min(self._linked / len(text), 1)
             if region == _HEADLINE:
-                region = MAIN if element.block_tag in HEADINGS else FRAME
-            block = Block(text, element.block_tag, element.ancestors, region, link_share)
-            self.blocks.append(block)
+                region = MAIN if box.tag in HEADINGS else FRAME
+            self.blocks.append(Block(text, box.tag, box.ancestors, region, link_share))
+            weight = len(text) * (1 - link_share) + _TITLE_WEIGHT * (box.tag == "h1")
+            self.weights[box.parent or box] += weight * (region != FRAME)
         self._pieces, self._linked, self._after_break = [], 0, False
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._open_tags[self._open.pop().tag] -= 1
+            element = self._open.pop()
+            self._open_tags[element.tag] -= 1
+            if element.box.depth == len(self._open):
+                element.box.end = len(self.blocks)
 
 
 def _region(outer: str, tag: str, attributes: dict[str, str | None]) -> str:
-    """What an element is for. All inside the frame is frame, even a comment's own article."""
+    """What an element is for. In the frame, even a comment's own ``article`` is frame."""
+    if "main" in (tag, attributes.get("role")):
+        return MAIN
     if outer == FRAME or tag in ("html", "body") or not (attributes or tag in LANDMARK_TAGS):
         return outer
     names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop"))
@@ -161,6 +200,6 @@ def _region(outer: str, tag: str, attributes: dict[str, str | None]) -> str:
     frame_signs = words & _FRAME_WORDS | {tag} & _FRAME_TAGS
     if frame_signs == {"header"} and (outer != UNMARKED or words & _MAIN_WORDS - {"main"}):
         return _HEADLINE
-    if frame_signs and tag != "main":
+    if frame_signs:
         return FRAME
     return MAIN if outer == UNMARKED and (tag in _MAIN_TAGS or words & _MAIN_WORDS) else outer

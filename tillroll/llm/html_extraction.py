@@ -24,12 +24,14 @@ from tillroll.llm.texts import Texts, map_texts
 
 # What the model believes before training, and keeps believing of features it is never shown.
 PRIOR_WEIGHTS = {
-    "region=main": 12.0,
-    "region=frame": -12.0,
-    "region=outside": -6.0,
+    "region=main": 16.0,
+    "region=frame": -16.0,
+    "region=outside": -8.0,
+    "core=True": 2.0,
+    "core=False": -2.0,
     "links=2": -1.0,
-    "links=3": -3.0,
-    "links=4": -4.0,
+    "links=3": -4.0,
+    "links=4": -8.0,
     "length=5": 1.0,
     "length=6": 2.0,
     "length=7": 3.0,
@@ -104,7 +106,7 @@ def _features(blocks: list[Block], hidden: Sequence[str] = ()) -> list[list[str]
     """The feature names of each block of a page, as if the ``hidden`` regions were not marked."""
     has_main = MAIN not in hidden and any(block.region == MAIN for block in blocks)
     found, after_title = [], False
-    for at, (text, tag, ancestors, region, link_share) in enumerate(blocks):
+    for at, (text, tag, ancestors, region, link_share, in_core) in enumerate(blocks):
         if region in hidden:
             region, tag = UNMARKED, "div" if tag in LANDMARK_TAGS else tag
             ancestors = ancestors - LANDMARK_TAGS
@@ -112,6 +114,7 @@ def _features(blocks: list[Block], hidden: Sequence[str] = ()) -> list[list[str]
         found.append(
             [
                 f"region={'outside' if has_main and region == UNMARKED else region}",
+                f"core={in_core}",
                 f"tag={tag}",
                 *[f"ancestor={name}" for name in sorted(ancestors - {"html", "body", "div"})],
                 f"length={min((len(text) // 6).bit_length(), 7)}",
