@@ -15,6 +15,7 @@ from tests.llm import brute_force
 from tests.llm.corpus import ODD_ROWS, stored_rows
 from tests.support import assert_matches_sql, assert_same_rows, input_rows
 from tillroll.llm import queries, queries_sql
+from tillroll.llm.__main__ import main
 
 STATEMENTS = {
     queries.exact_copies: queries_sql.EXACT_COPIES,
@@ -125,3 +126,9 @@ def test_held_out_toxicity(spark, large_data):
     assert clean > 0.98
     # Some of these toxic documents share no telling word with the three hundred in training.
     assert toxic > 0.8
+
+
+def test_a_query_is_run_and_saved_from_the_command_line(spark, odd_corpus, tmp_path, capsys):
+    main(["exact_copies", "--data", odd_corpus, "--output", str(tmp_path)])
+    assert "keep_id" in capsys.readouterr().out
+    assert spark.read.parquet(f"{tmp_path}/exact_copies").count() == len(ODD_ROWS)
