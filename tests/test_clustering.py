@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tests import brute_force
 from tillroll.operators import kmeans
 from tillroll.operators.kmeans import fit_kmeans, fit_kmeans_sweep
-from tillroll.operators.silhouette import overall, silhouettes
+from tillroll.operators.silhouette import TOLERANCE, overall, silhouettes
 from tillroll.workspace import pin
 
 AXES = ["x", "y", "z"]
@@ -109,8 +109,8 @@ def test_the_number_of_cells_follows_the_tolerance_and_not_the_points(spark, cap
         silhouettes(frame_of(spark, points, labels), AXES, [F.col("label")], tolerance)
         return caplog.records[-1].args[0]
 
-    usual = cells_needed(20_000, 0.004)
-    assert cells_needed(200_000, 0.004) < 1.5 * usual < cells_needed(20_000, 0.0005)
+    usual = cells_needed(20_000, TOLERANCE)
+    assert cells_needed(200_000, TOLERANCE) < 1.5 * usual < cells_needed(20_000, TOLERANCE / 8)
 
 
 def test_silhouette_of_one_group_and_of_identical_points(spark):
