@@ -48,7 +48,7 @@ def test_round_trip(spark, tiny_data, tokenizer_file, monkeypatch, by_word, max_
 def test_words_are_tokenized_as_in_their_text(tokenizer_file):
     parts = [*"aJIWsé'.,!|<>1 \t\n\x1c\x85\xa0", "'ll", "̌", "̇", "̊", "̸", "Σ"]
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
-    source, encoder = random.Random(0), packing._Encoder(Tokenizer.from_file(tokenizer_file))
+    source, encoder = random.Random(0), packing._Encoder(Tokenizer.from_file(tokenizer_file), {})
     for _ in range(1000):
         texts = Texts.of(pa.array(["".join(source.choices(parts, k=size)) for size in (12, 0, 3)]))
         for found, expected in zip(encoder.by_word(texts), encoder.by_text(texts)):

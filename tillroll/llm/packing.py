@@ -5,10 +5,8 @@ each bit of its length. Every piece is a sequence of its own, and sequences of e
 a bucket from which batches are drawn. No sequence crosses documents, and none is padded.
 """
 
-import string
 from collections.abc import Iterator
 from itertools import pairwise
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +16,14 @@ from tokenizers import Tokenizer
 
 from tillroll.llm import ragged
 from tillroll.llm.frames import identified
-from tillroll.llm.texts import Texts, Words
+from tillroll.llm.texts import Texts
 
-MAX_CACHED_WORDS = 2**19
+MAX_CACHED_WORDS = 2**20
 
-_CHUNK_BYTES = 2**21
+_CHUNK_BYTES = 2**22
 _WORDS_PER_CALL = 512
 # In UTF-8, every combining accent begins with this byte or a higher one.
 _FIRST_ACCENT_BYTE = 0xCC
-_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 # Brackets and bars are left out, because special tokens are spelt with them.
 _IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&*,.:;?'))
 _PIECE = "id long, start long, length long, doc_tokens long, token_ids binary"
@@ -46,7 +43,7 @@ def pack_documents(
 
     A document's tokens are followed by ``end_id``. Set ``by_word`` for a tokenizer that drops
     white space and never looks across it, nor from a letter to the punctuation after it. Each
-    distinct word is then tokenized once per task.
+    distinct word is then tokenized once per worker.
 
     Nothing is shuffled. Each task sorts its sequences by bucket and numbers them, so sequence ids
     are unique, and repeat for the same input partitions, but have gaps.
@@ -57,10 +54,12 @@ def pack_documents(
     """
     if max_length < 1 or max_length & (max_length - 1):
         raise ValueError("max_length must be a power of two")
-    definition = Path(tokenizer_file).read_text(encoding="utf-8")
+    # A worker keeps its copy of a broadcast from task to task, and with it the words it has seen.
+    context = documents.sparkSession.sparkContext
+    shared = context.broadcast((Tokenizer.from_file(tokenizer_file), {}))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(Tokenizer.from_str(definition))
+        encoder = _Encoder(*shared.value)
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).chunks(_CHUNK_BYTES):
                 tokens, bounds = encoder.by_word(texts) if by_word else encoder.by_text(texts)
@@ -101,11 +100,11 @@ def _pieces(
 class _Encoder:
     """Turns texts into one array of token ids and the bounds between the texts."""
 
-    def __init__(self, tokenizer: Tokenizer) -> None:
+    def __init__(self, tokenizer: Tokenizer, cache: dict[bytes, bytes]) -> None:
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
-        self._cache: dict[bytes, bytes] = {}
+        self._cache = cache
         self._ignores_case = tokenizer.normalizer and tokenizer.normalizer.normalize_str("A") == "a"
         added = tokenizer.get_added_tokens_decoder().values()
         self._special = [token.content.encode().lower() for token in added]
@@ -117,8 +116,8 @@ class _Encoder:
 
     def by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         texts = self._fold_case(texts) if self._ignores_case else texts
-        words = _split_off_punctuation(texts.words())
-        coded = texts.slices(words.starts, words.ends).to_arrow().dictionary_encode()
+        words, bounds = _split_words(texts)
+        coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self._cache) > MAX_CACHED_WORDS:
             self._cache.clear()
@@ -130,7 +129,7 @@ class _Encoder:
         codes = coded.indices.to_numpy()
         counts = (known.sizes // 4)[codes]
         tokens = known.data.view("<u4")[ragged.ranges((known.bounds // 4)[codes], counts)]
-        return tokens, ragged.bounds_of(counts)[words.bounds]
+        return tokens, ragged.bounds_of(counts)[bounds]
 
     def _fold_case(self, texts: Texts) -> Texts:
         """Lower A to Z ahead of the tokenizer, except where that could change its tokens.
@@ -156,13 +155,15 @@ class _Encoder:
         return ids
 
 
-def _split_off_punctuation(words: Words) -> Words:
-    """Cut words where punctuation follows a letter, so that a word is the same before any mark."""
-    data = words.data
-    cuts = np.zeros(len(data) + 1, bool)
-    cuts[1:-1] = _IS_LETTER[data[:-1]] & _IS_PUNCTUATION[data[1:]]
-    starts, ends = cuts.copy(), cuts
-    starts[words.starts] = ends[words.ends] = True
-    starts = np.flatnonzero(starts)
-    firsts = np.append(words.starts, len(data))[words.bounds]
-    return Words(data, starts, np.flatnonzero(ends), np.searchsorted(starts, firsts))
+def _split_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
+    """All words and the bounds between the texts. Punctuation after a letter begins a word."""
+    data, inside = texts.data, ~texts.is_space()
+    begins = np.ones(len(data) + 1, bool)
+    is_letter = texts.between("a", "z") | texts.between("A", "Z")
+    begins[1:-1] = ~inside[:-1]
+    after_letter = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & inside[1:]) + 1
+    begins[after_letter] = _IS_PUNCTUATION[data[after_letter]]
+    begins[texts.bounds] = True
+    starts = np.flatnonzero(begins[:-1][inside])
+    words = Texts(data[inside], np.append(starts, np.count_nonzero(inside)))
+    return words.to_arrow(), np.searchsorted(np.flatnonzero(begins[:-1] & inside), texts.bounds)

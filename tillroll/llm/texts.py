@@ -79,6 +79,10 @@ class Texts:
         """Which bytes lie between two ASCII characters, ends included."""
         return self.data - np.uint8(ord(low)) <= ord(high) - ord(low)
 
+    def is_space(self) -> np.ndarray:
+        """Which bytes are ASCII white space."""
+        return self.between("\t", "\r") | (self.data == ord(" "))
+
     def ascii_lower(self) -> "Texts":
         """The texts with A to Z in lower case and all else unchanged."""
         return Texts(self.data + self.between("A", "Z") * np.uint8(32), self.bounds)
@@ -86,7 +90,7 @@ class Texts:
     def words(self, inside: np.ndarray | None = None) -> Words:
         """The runs of bytes flagged ``inside``; by default, of all but ASCII white space."""
         if inside is None:
-            inside = ~(self.between("\t", "\r") | (self.data == ord(" ")))
+            inside = ~self.is_space()
         joined = np.zeros(len(inside) + 1, bool)
         joined[1:-1] = inside[:-1] & inside[1:]
         joined[self.bounds] = False
