@@ -7,14 +7,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import broadcast_if_small
+from tillroll.session import setting_unless_chosen
 from tillroll.workspace import pin
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def unused_name() -> str:
     """A name for a working column that no column of the caller's can have."""
     return f"_{uuid.uuid4().hex}"
 
 
+def pin_and_release(rows: DataFrame) -> DataFrame:
+    """``pin`` the rows, and let Spark free the shuffles that led to them at once."""
+    with setting_unless_chosen(rows.sparkSession, _SHUFFLE_CLEANUP, "true"):
+        return pin(rows.select("*"))
+
+
 def text_or_empty(text_col: str) -> Column:
     """The text, with null as the empty one."""
     return F.coalesce(F.col(text_col).cast("string"), F.lit(""))

@@ -1,8 +1,8 @@
 """Bringing together all occurrences of every window of words or bytes that may be repeated.
 
 The anchor of a window is the least hash of the shorter grams inside it, so equal windows have
-equal anchors and neighbouring windows mostly share theirs. A window whose anchor occurs once in
-the corpus is unique. The others go to their anchor's home, and consecutive windows with the same
+equal anchors and neighbouring windows mostly share theirs. A window whose anchor no other document
+has can stay. The others go to their anchor's home, and consecutive windows with the same
 home travel as one *passage*. Hashes only route: an index over the real content of the passages
 decides what is repeated.
 
@@ -16,12 +16,14 @@ from functools import reduce
 from typing import Literal
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.llm import ragged
+from tillroll.llm.frames import pin_and_release
 from tillroll.llm.hashing import combine, hash_windows, mix, window_minima
 from tillroll.llm.sharding import Sharding
 from tillroll.llm.tally import Tally, map_with_tally
@@ -55,7 +57,8 @@ class Windows:
 
     def shared_passages(self, documents: DataFrame) -> DataFrame:
         """Passages of ``identified`` documents that cover every window found more than once."""
-        return pin(map_with_tally(documents, self._fingerprints, self._passages, PASSAGE))
+        passages = map_with_tally(documents, self._fingerprints, self._passages, PASSAGE)
+        return pin_and_release(passages)
 
     def find_repeats(self, passages: DataFrame, matcher: Matcher) -> DataFrame:
         """``id``, ``version``, ``start`` and ``end`` of spans that an earlier document holds.
@@ -92,7 +95,7 @@ class Windows:
 
         sharding = Sharding.measure(passages, F.length("content") + _ROW_BYTES, SHARD_BYTES)
         dealt = sharding.to_own_part(sharding.with_parts(passages), "id", "version", "start")
-        matched = pin(dealt.groupBy("shard").applyInArrow(match, PASSAGE))
+        matched = pin_and_release(dealt.groupBy("shard").applyInArrow(match, PASSAGE))
         return matched, sharding.crowded is not None
 
     def select(
@@ -148,7 +151,10 @@ class Windows:
 
     def _fingerprints(self, documents: pa.Table, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
         anchors, rows, starts, _ = self._anchors(texts)
-        return anchors, combine(documents["id"].to_numpy()[rows], starts // _STRETCH)
+        # An anchor that only repeats within one document is not shared.
+        once = ~pd.Index(anchors + mix(rows)).duplicated()
+        ids = documents["id"].to_numpy()[rows[once]]
+        return anchors[once], combine(ids, starts[once] // _STRETCH)
 
     def _passages(self, documents: pa.Table, texts: Texts, tally: Tally) -> pa.Table:
         anchors, rows, starts, ends = self._anchors(texts)
