@@ -5,27 +5,27 @@
 3. The others travel to the homes of the signatures they need. A task verifies the sets that share
    a signature there and reports a spanning forest of their links, never all pairs.
 4. A crowded home is verified in parts, which its most typical member ties together. Members that
-   end up outside the home's largest component then visit every part, so no link is lost.
+   end up outside the home's largest component then meet all others in tiles, so no link is lost.
+   Only those go whose shingles that nobody else has leave room for a link.
 
 Shingles are compared by 64-bit hashes.
 """
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import ragged
 from tillroll.llm.components import connected_components
-from tillroll.llm.frames import filter_by_keys, identified
+from tillroll.llm.frames import filter_by_keys, identified, pin_and_release
 from tillroll.llm.hashing import hash_windows, mix
 from tillroll.llm.partenum import Signatures, tolerance
-from tillroll.llm.sharding import Sharding
+from tillroll.llm.sharding import Sharding, in_tiles
 from tillroll.llm.tally import Tally, map_with_tally
 from tillroll.llm.texts import Texts, map_texts
 from tillroll.operators.joins import attach_lookup, broadcast_if_small
@@ -154,70 +154,116 @@ class _Rule:
         bounds = ragged.bounds_of(lengths)
         distinct, features = np.unique(np.concatenate(departures), return_inverse=True)
         marked = np.zeros(len(distinct), bool)
-
-        for member, others in enumerate(_earlier_sharers(signatures)):
-            others = others[labels[others] != labels[member]]
-            if len(others) == 0:
+        shared = ragged.sums(np.bincount(features)[features] > 1, bounds)
+        sharers = _SignatureIndex(signatures)
+
+        for member in range(1, len(sets)):
+            allowed = tolerance(sizes[member] + sizes[:member], self.threshold)
+            required = (lengths[member] + lengths[:member] - allowed) / 2
+            in_reach = np.minimum(shared[member], shared[:member]) >= required
+            in_reach &= labels[:member] != labels[member]
+            if not in_reach.any():
                 continue
+            others = np.flatnonzero(in_reach & sharers.before(member))
             own = features[bounds[member] : bounds[member + 1]]
             marked[own] = True
             met = marked[features[ragged.ranges(bounds[others], lengths[others])]]
             marked[own] = False
-            common = ragged.sums(met, ragged.bounds_of(lengths[others]))
-            allowed = tolerance(sizes[member] + sizes[others], self.threshold)
-            linked = others[len(own) + lengths[others] - 2 * common <= allowed]
+            linked = others[ragged.sums(met, ragged.bounds_of(lengths[others])) >= required[others]]
             if len(linked):
                 united = labels[np.append(linked, member)]
                 labels[np.isin(labels, united)] = united.min()
 
 
-def _earlier_sharers(signatures: list[np.ndarray]) -> Iterator[np.ndarray]:
-    """For each list of signatures in turn, the numbers of the earlier lists that overlap it."""
-    counts = np.array([len(own) for own in signatures])
-    flat = np.concatenate(signatures)
-    order = np.argsort(flat, kind="stable")
-    holders, buckets = ragged.owners_of(counts)[order], np.searchsorted(flat[order], flat)
-    ahead = np.argsort(order) - buckets
-    for start, end in pairwise(ragged.bounds_of(counts).tolist()):
-        sharers = holders[ragged.ranges(buckets[start:end], ahead[start:end])]
-        yield np.flatnonzero(np.bincount(sharers))
+class _SignatureIndex:
+    """The holders of each signature, in order, among some lists of signatures."""
+
+    def __init__(self, signatures: list[np.ndarray]) -> None:
+        counts, flat = np.array([len(own) for own in signatures]), np.concatenate(signatures)
+        order = np.argsort(flat, kind="stable")
+        self._bounds, self._holders = ragged.bounds_of(counts), ragged.owners_of(counts)[order]
+        self._buckets = np.searchsorted(flat[order], flat)
+        self._ahead = np.argsort(order) - self._buckets
+
+    def before(self, member: int) -> np.ndarray:
+        """Flag the earlier lists that share a signature with this one."""
+        own = slice(self._bounds[member], self._bounds[member + 1])
+        flags = np.zeros(member + 1, bool)
+        flags[self._holders[ragged.ranges(self._buckets[own], self._ahead[own])]] = True
+        return flags[:member]
 
 
 def _components(rows: DataFrame, rule: _Rule) -> DataFrame:
     """``id`` and ``component`` of every document that is linked to one with a smaller id."""
+
+    def verified(dealt: DataFrame) -> DataFrame:
+        shards = dealt.groupBy("shard")
+        return shards.applyInArrow(lambda shard: rule.verify(shard), "high long, low long")
+
     found = map_with_tally(rows, rule.fingerprints, rule.candidates, _CANDIDATE)
-    digest = F.unhex(F.sha2("shingles", 256))
-    found = pin(found.withColumns({"digest": digest, "homes": F.array_distinct("homes")}))
+    compact = {"digest": F.unhex(F.sha2("shingles", 256)), "homes": F.array_distinct("homes")}
+    found = pin_and_release(found.withColumns(compact))
     firsts = found.groupBy("digest").agg(F.min("id").alias("label"))
     found = attach_lookup(found, firsts, "digest", "id")
     equal = found.where("id > label").select("id", "label").toDF("high", "low")
 
-    members = found.where("id = label").select(
-        F.explode("homes").alias("home"), "id", "label", "support", "shingles", "signatures"
-    )
-    sharding = Sharding.measure(members, F.octet_length("shingles") + _MEMBER_BYTES, SHARD_BYTES)
+    members = found.where("id = label").withColumn("home", F.explode("homes"))
+    members = members.withColumn("set_id", F.xxhash64("digest")).drop("homes", "digest")
+    sharding = Sharding.measure(members, _member_bytes(), SHARD_BYTES)
     members = sharding.with_parts(members)
-
-    def links(residents: DataFrame, visitors: DataFrame) -> DataFrame:
-        dealt = sharding.to_own_part(residents, "id").unionByName(sharding.to_every_part(visitors))
-        return dealt.groupBy("shard").applyInArrow(
-            lambda shard: rule.verify(shard), "high long, low long"
-        )
-
+    dealt = sharding.to_own_part(members, "set_id")
     if sharding.crowded is None:
-        return connected_components(equal.union(links(members, members.limit(0))))
+        return connected_components(equal.union(verified(dealt)))
 
     crowd = members.where("parts > 1")
-    typical = crowd.groupBy("home").agg(F.max(F.struct("support", "id")).id.alias("hub"))
-    hubs = attach_lookup(crowd, typical, "home", "id").where("id = hub").drop("hub")
-    known = connected_components(equal.union(links(members, hubs)))
+    typical = crowd.groupBy("home").agg(F.max(F.struct("support", "set_id")).set_id.alias("hub"))
+    hubs = attach_lookup(crowd, typical, "home", "id").where("set_id = hub").drop("hub")
+    dealt = dealt.unionByName(sharding.to_every_part(hubs))
+    known = connected_components(equal.union(verified(dealt)))
 
     crowd = crowd.join(broadcast_if_small(known), "id", "left")
     crowd = crowd.withColumn("label", F.coalesce("component", "id")).drop("component")
-    sizes = crowd.groupBy("home", "label").count()
-    largest = sizes.groupBy("home").agg(F.max(F.struct("count", "label")).label.alias("main"))
-    outsiders = attach_lookup(crowd, largest, "home", "id").where("label != main").drop("main")
-    missed = pin(links(crowd, outsiders))
+    outsiders, partners = _open_cases(crowd, rule.threshold)
+    missed = pin(verified(in_tiles(outsiders, partners, "set_id", _member_bytes(), SHARD_BYTES)))
     if missed.count() == 0:
         return known
     return connected_components(missed.union(known.toDF("high", "low")))
+
+
+def _member_bytes() -> Column:
+    return F.octet_length("shingles") + _MEMBER_BYTES
+
+
+def _open_cases(crowd: DataFrame, threshold: Fraction) -> tuple[DataFrame, DataFrame]:
+    """The members outside their home's largest component that may link yet, and with whom.
+
+    Two sets have no more in common than the fewer of their ``shared`` shingles, those that another
+    member has too. That settles most edited copies, and texts that only share boilerplate.
+    """
+    sizes = crowd.groupBy("home", "label").count()
+    largest = F.max(F.struct("count", "label")).label.alias("main")
+    divided = sizes.groupBy("home").agg(largest, F.count("*").alias("labels")).where("labels > 1")
+    crowd = crowd.join(broadcast_if_small(pin(divided.drop("labels"))), "home")
+
+    shingles = F.explode(map_texts(_unpack, "shingles", "array<long>")).alias("shingle")
+    holders = crowd.select("home", "set_id", shingles).groupBy("home", "shingle")
+    holders = holders.agg(F.min("set_id").alias("set_id"), F.count("*").alias("holders"))
+    private = pin(holders.where("holders = 1").groupBy("home", "set_id").count())
+    crowd = crowd.join(broadcast_if_small(private), ["home", "set_id"], "left")
+    size = F.expr("octet_length(shingles) div 8")
+    crowd = crowd.withColumns({"size": size, "shared": size - F.zeroifnull("count")})
+
+    def in_reach_of(rows: DataFrame, others: DataFrame) -> DataFrame:
+        kinds = others.groupBy("home", "shared").agg(F.min("size"))
+        kinds = broadcast_if_small(pin(kinds.toDF("other_home", "other_shared", "other_size")))
+        common = F.least("shared", "other_shared")
+        union = F.col("size") + F.col("other_size") - common
+        may_link = common * threshold.denominator >= union * threshold.numerator
+        return pin(rows.join(kinds, (F.col("home") == F.col("other_home")) & may_link, "left_semi"))
+
+    outsiders = in_reach_of(crowd.where("label != main"), crowd)
+    return outsiders, in_reach_of(crowd, outsiders)
+
+
+def _unpack(sets: Texts) -> pa.Array:
+    return ragged.to_lists(sets.data.view(np.int64), sets.bounds // 8)

@@ -24,7 +24,7 @@ class Sharding:
     @classmethod
     def measure(cls, rows: DataFrame, row_bytes: Column, default_bytes: int) -> "Sharding":
         """Weigh the homes of ``rows`` against the session's shard size, or else the default."""
-        limit = int(rows.sparkSession.conf.get(SHARD_BYTES_SETTING, str(default_bytes)))
+        limit = _shard_bytes(rows, default_bytes)
         weight = F.least(row_bytes, F.lit(limit // _MIN_PART_ROWS))
         homes = pin(rows.groupBy("home").agg(F.sum(weight).alias("weight")))
         total, heaviest = homes.agg(F.sum("weight"), F.max("weight")).fillna(0).first()
@@ -53,3 +53,29 @@ class Sharding:
     def _shard(self, part: Column) -> Column:
         shared = F.pmod(F.xxhash64("home"), F.lit(self.shards))
         return F.when(F.col("parts") > 1, F.xxhash64("home", part)).otherwise(shared)
+
+
+def in_tiles(
+    left: DataFrame, right: DataFrame, spread_by: str, row_bytes: Column, default_bytes: int
+) -> DataFrame:
+    """Deal two pinned tables so that any two rows of a home, one of each, share a ``shard``.
+
+    Both sides of a home are cut into slices of half a shard, and every pair of slices is a tile.
+    """
+    share = F.least(2 * row_bytes / _shard_bytes(left, default_bytes), F.lit(1 / _MIN_PART_ROWS))
+    across, down = (rows.groupBy("home").agg(F.ceil(F.sum(share))) for rows in (left, right))
+    grid = broadcast_if_small(pin(across.toDF("home", "x").join(down.toDF("home", "y"), "home")))
+
+    def deal(rows: DataFrame, own: str, other: str) -> DataFrame:
+        return (
+            rows.join(grid, "home")
+            .withColumn(own, F.pmod(F.xxhash64(spread_by), F.col(own)))
+            .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)))
+            .select(*left.columns, F.xxhash64("home", "x", "y").alias("shard"))
+        )
+
+    return deal(left, "x", "y").union(deal(right, "y", "x"))
+
+
+def _shard_bytes(rows: DataFrame, default: int) -> int:
+    return int(rows.sparkSession.conf.get(SHARD_BYTES_SETTING, str(default)))
