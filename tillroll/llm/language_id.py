@@ -68,11 +68,10 @@ class Network(NamedTuple):
         at_pooled = errors @ self.output.T * (pooled > 0)
         at_responses = np.zeros_like(responses)
         np.put_along_axis(at_responses, responses.argmax(axis=0)[None], at_pooled[None], axis=0)
-        at_responses = at_responses.reshape(len(inputs), -1)
         at_bytes = (at_responses @ self.filters.T).reshape(-1, EMBEDDING_SIZE)
         return Network(
             np.column_stack([np.bincount(grams.ravel(), axis, 256) for axis in at_bytes.T]),
-            inputs.T @ at_responses * _FILTER_MASK,
+            (inputs.mT @ at_responses).sum(axis=0) * _FILTER_MASK,
             at_pooled.sum(axis=0),
             pooled.T @ errors,
             errors.sum(axis=0),
@@ -81,8 +80,9 @@ class Network(NamedTuple):
     def _convolve(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """By position and window: the bytes in reach, their embeddings, the filters' responses."""
         grams = np.ascontiguousarray(sliding_window_view(windows.T, _REACH, axis=0), np.intp)
-        inputs = self.embedding.take(grams, axis=0).reshape(-1, len(self.filters))
-        return grams, inputs, (inputs @ self.filters).reshape(*grams.shape[:2], -1)
+        inputs = self.embedding.take(grams, axis=0).reshape(*grams.shape[:2], -1)
+        # A small product per position stays on one thread, where a large one would fight for cores.
+        return grams, inputs, inputs @ self.filters
 
     def _classify(self, responses: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         pooled = np.maximum(responses.max(axis=0) + self.filter_bias, 0)
