@@ -23,7 +23,8 @@ from tillroll.llm.texts import Texts, struct_array
 from tillroll.operators.results import small_table
 from tillroll.workspace import pin
 
-MAX_BROADCAST_SHARDS = 4096
+# A home is worth a broadcast if it has one part in this many of all shared text, so few can be.
+MAX_BROADCAST_SHARDS = 2**14
 
 
 def remove_repeated_words(
@@ -70,9 +71,10 @@ def _broadcast_most_quoted(passages: DataFrame, max_bytes: int) -> Broadcast:
     size = F.length("content").alias("size")
     earliest = F.min(F.struct("id", -F.col("windows"), "version", "start", size))
     homes = passages.groupBy("home").agg(earliest.alias("first"), F.sum(size).alias("total"))
-    ranked = homes.where(F.col("total") > F.col("first.size")).orderBy(F.desc("total"), "home")
+    share = (passages.agg(F.sum(size)).first()[0] or 0) / MAX_BROADCAST_SHARDS
+    quoted = homes.where(F.col("total") > F.greatest("first.size", F.lit(share)))
     chosen = []
-    for row in ranked.limit(MAX_BROADCAST_SHARDS).select("home", "first.*").collect():
+    for row in sorted(quoted.select("total", "first.*").collect(), reverse=True):
         if row.size <= max_bytes:
             chosen.append(row.asDict())
             max_bytes -= row.size
