@@ -47,6 +47,7 @@ def extractor(spark, sample_data):
     [
         ("<p>a &amp;lt;\n\t<b>b</b>c&nbsp;&#x41;&eacute; </p>", ["a &lt; bc Aé"]),
         ("<div>a<p>b<p><b>c<br></div>d</p></i>", ["a", "b", "c", "d"]),
+        pytest.param(f"a&#{'9' * 5000};", ["a\N{REPLACEMENT CHARACTER}"], id="overlong reference"),
         ("a<br>b<br> <br>c<hr>d", ["a b", "c", "d"]),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style><!-- <p>c -->a", ["a"]),
         ("<p hidden>x<p style='display: none'>y<p>a<![odd[ z ]]> < b", ["a < b"]),

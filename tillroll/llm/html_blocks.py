@@ -45,6 +45,7 @@ _FRAME_WORDS = frozenset(
 # A class such as "has-sidebar" describes the layout around the content, not the element.
 _LAYOUT_CLASS = re.compile(r"\S*\b(?:has|with|no|tag|category)[-_]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{100,}")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 MAIN, FRAME, UNMARKED = "main", "frame", "unmarked"
@@ -96,8 +97,10 @@ def leaf_blocks(html: str) -> list[Block]:
     One line break is a space, and two in a row end a block. Unclosed and stray tags are tolerated.
     """
     reader = _BlockReader()
-    # Browsers read a marked section as a comment, where the standard parser may refuse it.
-    reader.feed(html.removeprefix("﻿").replace("<![", "<!-["))
+    # The standard parser may refuse marked sections and overlong references. Browsers read the
+    # former as comments and the latter as the replacement character.
+    html = _OVERLONG_REFERENCE.sub("&#0", html)
+    reader.feed(html.removeprefix("\ufeff").replace("<![", "<!-["))
     reader.close()
     reader.end_block()
     blocks = _narrow_to_articles(reader.blocks)
