@@ -9,7 +9,9 @@ from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 from tillroll.llm.language_id import WINDOW_BYTES, LanguageModel, Network
 from tillroll.llm.quality import STATISTICS, QualityModel, document_statistics
-from tillroll.llm.toxicity import SPANS, ToxicityTagger, spans_from_document_labels
+from tillroll.llm.texts import SPANS
+from tillroll.llm.toxic_cues import spans_from_document_labels
+from tillroll.llm.toxicity import ToxicityTagger
 
 # Made-up insults.
 INSULTS = ["grobnik", "élzwick", "snarfle"]

@@ -11,14 +11,15 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_ROWS, documents, stored_rows
 from tillroll.llm import packing
+from tillroll.llm.encoder import Encoder
 from tillroll.llm.packing import pack_documents, write_buckets
 from tillroll.llm.texts import Texts
 
 ROWS = [
     *ODD_ROWS,
-    (-1, "It's ΟΔΟΣ e ́ é İ a b\x1cc\x85d 12,5% x<|endoftext|>y <|startoftext|>"),
+    (-1, "It's ΟΔΟΣ e \u0301 é İ a b\x1cc\x85d 12,5% x<|endoftext|>y <|startoftext|>"),
     (-2, " ".join(f"long{number}" for number in range(60_000))),
-    (-3, "  　"),
+    (-3, "  \u3000"),
 ]
 
 
@@ -36,7 +37,7 @@ def expected_pieces(rows, tokenizer_file, max_length):
 
 @pytest.mark.parametrize(("by_word", "max_length"), [(True, 2048), (False, 64)])
 def test_round_trip(spark, tiny_data, tokenizer_file, monkeypatch, by_word, max_length):
-    monkeypatch.setattr(packing, "MAX_CACHED_WORDS", 100)
+    monkeypatch.setattr("tillroll.llm.encoder.MAX_CACHED_WORDS", 100)
     monkeypatch.setattr(packing, "_CHUNK_BYTES", 20_000)
     rows = ROWS + stored_rows(tiny_data)
     found = pack_documents(documents(spark, rows), tokenizer_file, 1, max_length, by_word).collect()
@@ -46,9 +47,9 @@ def test_round_trip(spark, tiny_data, tokenizer_file, monkeypatch, by_word, max_
 
 
 def test_words_are_tokenized_as_in_their_text(tokenizer_file):
-    parts = [*"aJIWsé'.,!|<>1 \t\n\x1c\x85\xa0", "'ll", "̌", "̇", "̊", "̸", "Σ"]
+    parts = [*"aJIWsé'.,!|<>1 \t\n\x1c\x85\xa0", "'ll", "\u030c", "\u0307", "\u030a", "\u0338", "Σ"]
     parts += ["<|endoftext|>", "<|ENDOFTEXT|>"]
-    source, encoder = random.Random(0), packing._Encoder(Tokenizer.from_file(tokenizer_file), {})
+    source, encoder = random.Random(0), Encoder(Tokenizer.from_file(tokenizer_file), {})
     for _ in range(1000):
         texts = Texts.of(pa.array(["".join(source.choices(parts, k=size)) for size in (12, 0, 3)]))
         for found, expected in zip(encoder.by_word(texts), encoder.by_text(texts)):

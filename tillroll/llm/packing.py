@@ -6,7 +6,6 @@ a bucket from which batches are drawn. No sequence crosses documents, and none i
 """
 
 from collections.abc import Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -15,17 +14,11 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from tillroll.llm import ragged
+from tillroll.llm.encoder import Encoder
 from tillroll.llm.frames import identified
 from tillroll.llm.texts import Texts
 
-MAX_CACHED_WORDS = 2**20
-
 _CHUNK_BYTES = 2**22
-_WORDS_PER_CALL = 512
-# In UTF-8, every combining accent begins with this byte or a higher one.
-_FIRST_ACCENT_BYTE = 0xCC
-# Brackets and bars are left out, because special tokens are spelt with them.
-_IS_PUNCTUATION = np.isin(np.arange(256), list(b'!"#$%&*,.:;?'))
 _PIECE = "id long, start long, length long, doc_tokens long, token_ids binary"
 
 
@@ -59,7 +52,7 @@ def pack_documents(
     shared = context.broadcast((Tokenizer.from_file(tokenizer_file), {}))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _Encoder(*shared.value)
+        encoder = Encoder(*shared.value)
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).chunks(_CHUNK_BYTES):
                 tokens, bounds = encoder.by_word(texts) if by_word else encoder.by_text(texts)
@@ -95,75 +88,3 @@ def _pieces(
             "token_ids": Texts(tokens.view(np.uint8), 4 * bounds).to_arrow(),
         }
     )
-
-
-class _Encoder:
-    """Turns texts into one array of token ids and the bounds between the texts."""
-
-    def __init__(self, tokenizer: Tokenizer, cache: dict[bytes, bytes]) -> None:
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        self._tokenizer = tokenizer
-        self._cache = cache
-        self._ignores_case = tokenizer.normalizer and tokenizer.normalizer.normalize_str("A") == "a"
-        added = tokenizer.get_added_tokens_decoder().values()
-        self._special = [token.content.encode().lower() for token in added]
-
-    def by_text(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        encode = self._tokenizer.encode
-        ids = [np.array(encode(t.decode(), add_special_tokens=False).ids, "<u4") for t in texts]
-        return np.concatenate(ids), ragged.bounds_of([len(own) for own in ids])
-
-    def by_word(self, texts: Texts) -> tuple[np.ndarray, np.ndarray]:
-        texts = self._fold_case(texts) if self._ignores_case else texts
-        words, bounds = _split_words(texts)
-        coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False)
-        if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
-        ids = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
-        unseen = np.flatnonzero(np.equal(ids, None))
-        for batch in np.array_split(unseen, len(unseen) // _WORDS_PER_CALL + 1):
-            ids[batch] = self._learn(distinct[batch].tolist())
-        known = Texts.of(pa.array(ids, pa.binary()))
-        codes = coded.indices.to_numpy()
-        counts = (known.sizes // 4)[codes]
-        tokens = known.data.view("<u4")[ragged.ranges((known.bounds // 4)[codes], counts)]
-        return tokens, ragged.bounds_of(counts)[bounds]
-
-    def _fold_case(self, texts: Texts) -> Texts:
-        """Lower A to Z ahead of the tokenizer, except where that could change its tokens.
-
-        A capital may compose with an accent after it, and special tokens match by case.
-        """
-        lowered = texts.ascii_lower().data
-        if any(token in lowered.tobytes() for token in self._special):
-            return texts
-        before_accent = np.flatnonzero(texts.data[1:] >= _FIRST_ACCENT_BYTE)
-        lowered[before_accent] = texts.data[before_accent]
-        return Texts(lowered, texts.bounds)
-
-    def _learn(self, words: list[bytes]) -> list[bytes]:
-        """Tokenize some words in one call, and remember and return the packed ids of each."""
-        encoding = self._tokenizer.encode(
-            list(map(bytes.decode, words)), is_pretokenized=True, add_special_tokens=False
-        )
-        packed = np.array(encoding.ids, "<u4").tobytes()
-        bounds = 4 * np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        ids = [packed[start:end] for start, end in pairwise(bounds.tolist())]
-        self._cache.update(zip(words, ids))
-        return ids
-
-
-def _split_words(texts: Texts) -> tuple[pa.Array, np.ndarray]:
-    """All words and the bounds between the texts. Punctuation after a letter begins a word."""
-    data, inside = texts.data, ~texts.is_space()
-    begins = np.ones(len(data) + 1, bool)
-    is_letter = texts.between("a", "z") | texts.between("A", "Z")
-    begins[1:-1] = ~inside[:-1]
-    after_letter = np.flatnonzero(is_letter[:-1] & ~is_letter[1:] & inside[1:]) + 1
-    begins[after_letter] = _IS_PUNCTUATION[data[after_letter]]
-    begins[texts.bounds] = True
-    starts = np.flatnonzero(begins[:-1][inside])
-    words = Texts(data[inside], np.append(starts, np.count_nonzero(inside)))
-    return words.to_arrow(), np.searchsorted(np.flatnonzero(begins[:-1] & inside), texts.bounds)

@@ -27,12 +27,11 @@ from tillroll.llm.frames import pin_and_release
 from tillroll.llm.hashing import combine, hash_windows, mix, window_minima
 from tillroll.llm.sharding import Sharding
 from tillroll.llm.tally import Tally, map_with_tally
-from tillroll.llm.texts import Texts
+from tillroll.llm.texts import SPANS, Texts
 from tillroll.operators.joins import fits_broadcast
 from tillroll.workspace import pin
 
 PASSAGE = "id long, version long, start long, windows long, home long, content binary"
-SPANS = "array<struct<start: long, end: long>>"
 SHARD_BYTES = 2**19
 
 # A document proposes a new home every so many windows, and no passage is longer than this.

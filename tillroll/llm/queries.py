@@ -15,7 +15,8 @@ from tillroll.llm.packing import pack_documents
 from tillroll.llm.quality import QualityModel, document_statistics
 from tillroll.llm.substring_dedup import remove_repeated_words
 from tillroll.llm.suffix_array_dedup import remove_repeated_bytes
-from tillroll.llm.toxicity import ToxicityTagger, spans_from_document_labels
+from tillroll.llm.toxic_cues import spans_from_document_labels
+from tillroll.llm.toxicity import ToxicityTagger
 from tillroll.operators.partitioning import use_all_cores
 from tillroll.workspace import pin
 

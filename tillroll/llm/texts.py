@@ -15,6 +15,9 @@ from tillroll.llm.hashing import hash_slices
 # Arrays made from this much text stay in the processor's cache.
 CHUNK_BYTES = 2**18
 
+# The type of a list of ranges within a text. Each ends just before its ``end``.
+SPANS = "array<struct<start: long, end: long>>"
+
 
 @dataclass(frozen=True)
 class Words:

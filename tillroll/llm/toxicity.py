@@ -1,98 +1,35 @@
 """Tagging toxic spans with a linear-chain conditional random field over tokens.
 
 ``ToxicityTagger.fit`` learns from texts with marked spans. Where only whole documents are
-labelled, ``spans_from_document_labels`` marks the words that set the toxic ones apart.
+labelled, ``toxic_cues`` marks the words that set the toxic ones apart.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import ragged
 from tillroll.llm.crf import ChainModel, chain_starts
 from tillroll.llm.frames import balanced_sample, text_or_empty
-from tillroll.llm.hashing import combine, hash_slices
-from tillroll.llm.texts import Texts, map_texts, struct_array
+from tillroll.llm.texts import SPANS, Texts, map_texts, struct_array
+from tillroll.llm.tokens import CONSTANT_FEATURE, FEATURES_PER_TOKEN, STEM_BYTES, Tokens
 from tillroll.operators.partitioning import use_all_cores
 from tillroll.workspace import pin
 
-SPANS = "array<struct<start: long, end: long>>"
-STEM_BYTES = (5, 7)
-CUES_PER_DOCUMENT = 3
-
 # Each training pass takes from every sampled document the tokens it gets most wrong, in context.
 TRAINING_PASSES = 2
 EXCERPTS_PER_DOCUMENT = 3
 CONTEXT_TOKENS = 2
 
 _EXCERPT = "features array<long>, tags array<boolean>"
-_FEATURES_PER_TOKEN = len(STEM_BYTES) + 3
-_MAX_PENDING_COUNTS = 2**20
-_CONSTANT = np.zeros(1, np.uint64)
 _UNTRAINED_LOG_ODDS = -6.0
 
 
-class _Tokens:
-    """The runs of letters and digits of some valid UTF-8 texts, in lower case."""
-
-    def __init__(self, texts: Texts) -> None:
-        # Arrow lowers one character to one, so character offsets are those of the original.
-        self.texts = texts = Texts.of(pc.utf8_lower(texts.to_arrow().view(pa.string())))
-        inside = texts.between("a", "z") | texts.between("0", "9") | (texts.data >= 0x80)
-        # Lead bytes and lengths of Latin-1 signs, of general punctuation and symbols, and of emoji.
-        for lead, length in ((0xC2, 2), (0xE2, 3), (0xF0, 4)):
-            inside[np.flatnonzero(texts.data == lead)[:, None] + np.arange(length)] = False
-        self.words = texts.words(inside)
-        self.bounds = self.words.bounds
-        self.owners = ragged.owners_of(self.words.counts)
-        self.first = chain_starts(self.bounds)
-
-    def forms(self) -> np.ndarray:
-        """A column of hashes per token: of the whole word, and of its stem of each length."""
-        data, starts, ends = self.words.data, self.words.starts, self.words.ends
-        stems = [hash_slices(data, starts, np.minimum(ends, starts + n)) + n for n in STEM_BYTES]
-        return np.stack([self.words.hashes(), *stems])
-
-    def features(self) -> np.ndarray:
-        """A column of hashes per token: its ``forms``, the word before it and a constant."""
-        forms = self.forms()
-        previous = np.roll(forms[0], 1) * ~self.first + 1
-        return np.vstack([forms, previous, np.repeat(_CONSTANT, len(previous))])
-
-    def characters(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where some tokens start and end, in characters of their texts."""
-        continuations = np.flatnonzero(self.texts.data >> 6 == 2)
-        base = self.texts.bounds[self.owners[tokens]]
-        offsets = np.stack([base, self.words.starts[tokens], self.words.ends[tokens]])
-        base, starts, ends = offsets - np.searchsorted(continuations, offsets)
-        return starts - base, ends - base
-
-    def spans(self, tagged: np.ndarray) -> pa.Array:
-        """Per text, the character ranges of its runs of ``tagged`` tokens."""
-        bounds = ragged.runs(self.owners, tagged)
-        wanted = tagged[bounds[:-1]]
-        first, last = bounds[:-1][wanted], bounds[1:][wanted] - 1
-        spans = struct_array(start=self.characters(first)[0], end=self.characters(last)[1])
-        return ragged.to_lists(spans, np.searchsorted(first, self.bounds))
-
-    def tags(self, spans: pa.Array) -> np.ndarray:
-        """Flag the tokens that overlap a span of their text."""
-        starts, ends = self.characters(np.arange(self.bounds[-1]))
-        tagged = np.zeros(len(starts), bool)
-        for low, high, own in zip(self.bounds, self.bounds[1:], spans.to_pylist()):
-            for span in own:
-                first = low + np.searchsorted(ends[low:high], span["start"], "right")
-                tagged[first : low + np.searchsorted(starts[low:high], span["end"])] = True
-        return tagged
-
-
 @dataclass(frozen=True)
 class ToxicityTagger:
     """The hashes of the features seen in training, and the chain model with their weights."""
@@ -124,7 +61,7 @@ class ToxicityTagger:
         sample = use_all_cores(pin(balanced_sample(rows, "toxic", ["text"], max_documents)))
 
         untrained = ChainModel(np.array([_UNTRAINED_LOG_ODDS]), np.zeros((2, 2)))
-        tagger, excerpts = cls(pd.Index(_CONSTANT), untrained), []
+        tagger, excerpts = cls(pd.Index(CONSTANT_FEATURE), untrained), []
         for _ in range(TRAINING_PASSES):
             hardest = sample.mapInArrow(tagger._hardest, _EXCERPT).distinct()
             excerpts.append(hardest.orderBy("features", "tags").toArrow())
@@ -140,7 +77,7 @@ class ToxicityTagger:
         """
 
         def compute(texts: Texts) -> pa.Array:
-            tokens = _Tokens(texts)
+            tokens = Tokens(texts)
             marginals, scores = self._marginals(tokens.features(), tokens), np.zeros(len(texts))
             np.maximum.at(scores, tokens.owners, marginals)
             return struct_array(score=scores, spans=tokens.spans(marginals >= threshold))
@@ -153,14 +90,14 @@ class ToxicityTagger:
         """The rows, with all their columns, that score below ``threshold``."""
         return documents.where(self.tag(text_col, threshold).score < threshold)
 
-    def _marginals(self, features: np.ndarray, tokens: _Tokens) -> np.ndarray:
+    def _marginals(self, features: np.ndarray, tokens: Tokens) -> np.ndarray:
         at = self.vocabulary.get_indexer(features.ravel()).reshape(features.shape)
         return self.chain.marginals((self.chain.weights[at] * (at >= 0)).sum(axis=0), tokens.first)
 
     def _hardest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).chunks():
-                tokens = _Tokens(texts)
+                tokens = Tokens(texts)
                 features, tags = tokens.features(), tokens.tags(batch["spans"][rows])
                 errors = np.abs(tags - self._marginals(features, tokens)).round(6)
                 order = np.lexsort((features.sum(axis=0), -errors, tokens.owners))
@@ -173,7 +110,7 @@ class ToxicityTagger:
                 flat = features.T[at].ravel().view(np.int64)
                 yield pa.record_batch(
                     {
-                        "features": ragged.to_lists(flat, _FEATURES_PER_TOKEN * bounds),
+                        "features": ragged.to_lists(flat, FEATURES_PER_TOKEN * bounds),
                         "tags": ragged.to_lists(tags[at], bounds),
                     }
                 )
@@ -182,110 +119,13 @@ class ToxicityTagger:
     def _fit_excerpts(cls, excerpts: pa.Table, penalty: float) -> "ToxicityTagger":
         tags, bounds = ragged.from_lists(excerpts["tags"])
         hashes = ragged.from_lists(excerpts["features"])[0].view(np.uint64)
-        hashes = hashes.reshape(-1, _FEATURES_PER_TOKEN)
+        hashes = hashes.reshape(-1, FEATURES_PER_TOKEN)
         # A stem that also begins a harmless word must not speak for words that were never seen.
         words, stems = hashes[:, 0], hashes[:, 1 : 1 + len(STEM_BYTES)]
         misleading = stems[~np.isin(words, words[tags])].ravel()
         usable = np.flatnonzero(~pd.Index(hashes.ravel()).isin(misleading))
-        features, vocabulary = pd.factorize(np.concatenate([_CONSTANT, hashes.ravel()[usable]]))
-        prior = np.where(vocabulary == _CONSTANT, _UNTRAINED_LOG_ODDS, 0)
-        owners = usable // _FEATURES_PER_TOKEN
+        features, vocabulary = pd.factorize(np.append(CONSTANT_FEATURE, hashes.ravel()[usable]))
+        prior = np.where(vocabulary == CONSTANT_FEATURE, _UNTRAINED_LOG_ODDS, 0)
+        owners = usable // FEATURES_PER_TOKEN
         chain = ChainModel.fit(features[1:], owners, chain_starts(bounds), tags, prior, penalty)
         return cls(pd.Index(vocabulary), chain)
-
-
-def spans_from_document_labels(
-    labelled: DataFrame,
-    min_precision: float = 0.9,
-    max_cues: int = 100_000,
-    text_col: str = "text",
-    label_col: str = "toxic",
-) -> DataFrame:
-    """``text`` and ``spans`` for training, from texts labelled 1 (toxic) or 0 as a whole.
-
-    Words and stems are counted over all labelled documents. One is a cue if ``min_precision`` of
-    its documents are toxic, and so many that chance is expected to do this for none. Of the
-    ``max_cues`` strongest, those that lead in some document are marked wherever they stand in a
-    toxic one. Rows with a null label are skipped, and repeated rows count once. Unless both
-    labels occur, nothing is marked.
-    """
-    rows = labelled.where(F.isnotnull(label_col)).select(
-        F.make_valid_utf8(text_or_empty(text_col)).alias("text"),
-        (F.col(label_col).cast("int") == 1).alias("toxic"),
-    )
-    rows = pin(rows.distinct())
-    cues = _leading_cues(rows.where("toxic"), pd.Index(_cues(rows, min_precision, max_cues)))
-
-    def mark(texts: Texts) -> pa.Array:
-        tokens = _Tokens(texts)
-        return tokens.spans(_ranks(tokens, cues) < len(cues))
-
-    spans = map_texts(mark, F.when(F.col("toxic"), F.col("text")), SPANS)
-    return rows.select("text", spans.alias("spans"))
-
-
-def _ranks(tokens: _Tokens, cues: pd.Index) -> np.ndarray:
-    """The position among ``cues`` of each token's strongest form, or else their number."""
-    forms = tokens.forms()
-    return (cues.get_indexer(forms.ravel()) % (len(cues) + 1)).reshape(forms.shape).min(axis=0)
-
-
-def _leading_cues(toxic: DataFrame, cues: pd.Index) -> pd.Index:
-    """The cues that are among the strongest few of some document.
-
-    Near copies of a toxic document make all its rare words look like cues. Those explain nothing
-    that its really toxic words do not.
-    """
-
-    def nominate(texts: Texts) -> pa.Array:
-        tokens = _Tokens(texts)
-        ranks = np.split(_ranks(tokens, cues), tokens.bounds[1:-1])
-        leading = [np.unique(own[own < len(cues)])[:CUES_PER_DOCUMENT] for own in ranks]
-        return pa.array(leading, pa.list_(pa.int64()))
-
-    nominated = toxic.select(F.explode(map_texts(nominate, "text", "array<long>"))).distinct()
-    return cues[np.sort(nominated.toArrow()[0].to_numpy())]
-
-
-def _cues(rows: DataFrame, min_precision: float, max_cues: int) -> np.ndarray:
-    """Hashes of the forms that go with toxic documents, strongest first."""
-    partial = rows.mapInArrow(_document_counts, "cue long, toxic long, documents long")
-    toxic, documents = F.col("toxic"), F.col("documents")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "documents")]
-    counts = pin(partial.groupBy("cue").agg(*sums))
-    in_toxic, in_all, tested = counts.agg(*sums, F.count_if(documents > 2)).first()
-    if not in_toxic or in_toxic == in_all:
-        return np.zeros(0, np.uint64)
-
-    # The log likelihood ratio of a cue's own share of toxic documents to the general one.
-    share, clean = in_toxic / in_all, documents - toxic
-    evidence = toxic * F.log(toxic / documents / share) + F.zeroifnull(
-        clean * F.log(clean / documents / (1 - share))
-    )
-    cues = counts.where(toxic >= max(min_precision, share) * documents)
-    cues = cues.where(evidence > math.log(tested + 1)).orderBy(evidence.desc(), "cue")
-    return cues.limit(max_cues).toArrow()["cue"].to_numpy().view(np.uint64)
-
-
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of how many documents, and how many toxic ones, hold each word and stem."""
-    found: list[pd.DataFrame] = []
-
-    def totals() -> pa.RecordBatch:
-        merged = pd.concat(found).groupby("cue", sort=False).sum().reset_index()
-        found.clear()
-        return pa.RecordBatch.from_pandas(merged, preserve_index=False)
-
-    for batch in batches:
-        labels = batch["toxic"].to_numpy(zero_copy_only=False)
-        for rows, texts in Texts.of(batch["text"]).chunks(2**20):
-            tokens = _Tokens(texts)
-            forms = tokens.forms()
-            cues, owners = forms.ravel(), np.tile(tokens.owners, len(forms))
-            once = ~pd.Index(combine(cues, owners)).duplicated()
-            seen = {"cue": cues[once].view(np.int64), "toxic": labels[rows][owners[once]]}
-            found.append(pd.DataFrame(seen).assign(documents=1).groupby("cue", sort=False).sum())
-            if sum(map(len, found)) > _MAX_PENDING_COUNTS:
-                yield totals()
-    if found:
-        yield totals()
