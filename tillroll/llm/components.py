@@ -14,7 +14,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     logarithm of a component's size. Neighbours are aggregated, never gathered, and the joins
     tolerate a node that a third of all links touch.
     """
-    links = pin(links)
+    links = pin(links.distinct())
     while True:
         # Large star: re-point each link from its low end to the least neighbour of that end.
         raised = attach_lookup(links, _least_neighbours(links, "low"), "low", "high")
