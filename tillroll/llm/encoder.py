@@ -9,7 +9,7 @@ from tokenizers import Tokenizer
 from tillroll.llm import ragged
 from tillroll.llm.texts import Texts
 
-MAX_CACHED_WORDS = 2**20
+MAX_CACHED_WORDS = 2**19
 MAX_CACHED_WORD_BYTES = 48
 
 _WORDS_PER_CALL = 512
@@ -42,7 +42,9 @@ class Encoder:
         coded = words.dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False)
         if len(self._cache) > MAX_CACHED_WORDS:
-            self._cache.clear()
+            # The words that were met last are the rarest.
+            while len(self._cache) > 0.75 * MAX_CACHED_WORDS:
+                self._cache.popitem()
         ids = np.fromiter(map(self._cache.get, distinct), object, len(distinct))
         unseen = np.flatnonzero(np.equal(ids, None))
         for batch in np.array_split(unseen, len(unseen) // _WORDS_PER_CALL + 1):
