@@ -8,6 +8,7 @@ import pytest
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
 from tests.support import assert_same_rows
 from tillroll.llm.language_id import WINDOW_BYTES, LanguageModel, Network
+from tillroll.llm.pooling import summarize
 from tillroll.llm.quality import STATISTICS, QualityModel, document_statistics
 from tillroll.llm.texts import SPANS
 from tillroll.llm.toxic_cues import spans_from_document_labels
@@ -107,6 +108,39 @@ def test_a_word_is_tagged_only_in_the_phrase_in_which_it_offends(spark):
     assert [list(map(tuple, spans)) for spans in found] == [[(2, 12)], []]
 
 
+def test_summaries_of_marginals():
+    summaries = summarize(np.array([0.5, 1, 0.5, 0.5, 0.2]), np.array([4, 0, 1]))
+    expected = [[1, 0.5, 0.5, 1.75 / 1.79], [0, 0, 0, 0], [0.2, 0, 0, 0.8]]
+    assert summaries == pytest.approx(np.array(expected))
+
+
+def test_a_stray_word_is_forgiven_where_clean_documents_have_some(spark):
+    source = random.Random(0)
+
+    def with_insults(endings):
+        # "snarf" is the stem of made-up insults.
+        return " ".join([prose(source, 80, 300), *[f"snarf{ending} and" for ending in endings]])
+
+    rows = [(with_insults(source.sample(range(90), 3)), 1) for _ in range(40)]
+    rows += [(with_insults(source.sample(range(90), n % 8 == 0)), 0) for n in range(300)]
+    marked = spans_from_document_labels(spark.createDataFrame(rows, "text string, toxic int"))
+    tagger = ToxicityTagger.fit(marked, label_col="toxic")
+    texts = [with_insults(["ish"]), with_insults(["ish", "ed", "ing"])]
+    stray, tirade = applied(spark, texts, tagger.tag("text"))
+    assert (len(stray.spans), len(tirade.spans)) == (1, 3)
+    assert stray.score < 0.3 < 0.7 < tirade.score
+
+
+def test_near_copies_of_a_toxic_document_do_not_taint_its_other_words(spark):
+    source = random.Random(0)
+    original = f"{prose(source, 60, 300)} {' '.join(INSULTS)}"
+    rows = [(f"{original} {n}", 1) for n in range(200)]
+    rows += [(prose(source, 60, 300), 0) for _ in range(400)]
+    marked = spans_from_document_labels(spark.createDataFrame(rows, "text string, toxic int"))
+    quoted = {row.text[start:end] for row in marked.collect() for start, end in row.spans}
+    assert quoted == {" ".join(INSULTS)}
+
+
 @pytest.mark.parametrize("rows", [[], [("a grobnik", 1)], [("a", 0)]])
 def test_a_tagger_without_both_labels_tags_nothing(spark, rows):
     labelled = spark.createDataFrame(rows, "text string, toxic int")

@@ -123,9 +123,8 @@ def test_held_out_languages(spark, large_data):
 def test_held_out_toxicity(spark, large_data):
     result = queries.toxicity_scores(spark, large_data)
     clean, toxic = held_out_accuracy(result, large_data, "labels", "toxic", "predicted", 4, 2)
-    assert clean > 0.98
-    # Some of these toxic documents share no telling word with the three hundred in training.
-    assert toxic > 0.8
+    assert clean > 0.99
+    assert toxic >= 0.95
 
 
 def test_a_query_is_run_and_saved_from_the_command_line(spark, odd_corpus, tmp_path, capsys):

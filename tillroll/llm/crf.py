@@ -56,7 +56,7 @@ class ChainModel:
             value = log_total - (seen * (centre + shift)).sum() + penalty / 2 * (shift**2).sum()
             return value, scale * (expected - seen + penalty * shift)
 
-        return model_at(_minimize(loss, np.zeros(len(centre)), steps))
+        return model_at(minimize(loss, np.zeros(len(centre)), steps))
 
     def marginals(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The probability of tag 1 for each item, by the forward-backward algorithm."""
@@ -135,7 +135,7 @@ def _sweep(steps: np.ndarray, add: Callable[[np.ndarray, np.ndarray], np.ndarray
     return lead
 
 
-def _minimize(
+def minimize(
     loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray, steps: int
 ) -> np.ndarray:
     """L-BFGS with a backtracking line search, for a strictly convex ``loss`` with its gradient."""

@@ -1,6 +1,6 @@
 """64-bit hashes of byte slices and of sliding windows, for whole arrays at a time."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 import numpy as np
 
@@ -49,6 +49,14 @@ def hash_slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.nd
     return mix(totals + lengths.astype(np.uint64))
 
 
+def hash_prefixes(
+    data: np.ndarray, starts: np.ndarray, ends: np.ndarray, sizes: Sequence[int]
+) -> list[np.ndarray]:
+    """For each of ``sizes``, from 1 to 8, a hash of that many first bytes of every slice."""
+    heads = eight_byte_loads(data)[starts] & _LOW_BYTES[np.minimum(ends - starts, 8)]
+    return [mix(heads & _LOW_BYTES[size]) + np.uint64(size) for size in sizes]
+
+
 def hash_windows(symbols: np.ndarray, width: int) -> np.ndarray:
     """A hash of every ``width`` consecutive symbols."""
 

@@ -95,7 +95,7 @@ def train_toxicity_tagger(spark: SparkSession, data_dir: str) -> ToxicityTagger:
     documents = _documents(spark, data_dir).select("doc_id", "text")
     labels = read_corpus_table(spark, data_dir, "labels").where(~_toxicity_held_out())
     labelled = with_label(documents, labels, "doc_id", "toxic")
-    return ToxicityTagger.fit(spans_from_document_labels(labelled))
+    return ToxicityTagger.fit(spans_from_document_labels(labelled), label_col="toxic")
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

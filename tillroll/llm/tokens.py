@@ -6,10 +6,10 @@ import pyarrow.compute as pc
 
 from tillroll.llm import ragged
 from tillroll.llm.crf import chain_starts
-from tillroll.llm.hashing import hash_slices
+from tillroll.llm.hashing import hash_prefixes
 from tillroll.llm.texts import Texts, struct_array
 
-STEM_BYTES = (5, 7)
+STEM_BYTES = (4, 5, 6, 7, 8)
 FEATURES_PER_TOKEN = len(STEM_BYTES) + 3
 CONSTANT_FEATURE = np.zeros(1, np.uint64)
 
@@ -31,8 +31,7 @@ class Tokens:
 
     def forms(self) -> np.ndarray:
         """A column of hashes per token: of the whole word, and of its stem of each length."""
-        data, starts, ends = self.words.data, self.words.starts, self.words.ends
-        stems = [hash_slices(data, starts, np.minimum(ends, starts + n)) + n for n in STEM_BYTES]
+        stems = hash_prefixes(self.words.data, self.words.starts, self.words.ends, STEM_BYTES)
         return np.stack([self.words.hashes(), *stems])
 
     def features(self) -> np.ndarray:

@@ -9,45 +9,48 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.frames import text_or_empty
+from tillroll.llm import ragged
+from tillroll.llm.frames import pin_and_release, text_or_empty
 from tillroll.llm.hashing import combine
 from tillroll.llm.texts import SPANS, Texts, map_texts
 from tillroll.llm.tokens import Tokens
-from tillroll.workspace import pin
 
 CUES_PER_DOCUMENT = 3
+MIN_LEADING_PRECISION = 0.4
 
 _MAX_PENDING_COUNTS = 2**20
 
 
 def spans_from_document_labels(
     labelled: DataFrame,
-    min_precision: float = 0.9,
+    min_precision: float = 0.6,
     max_cues: int = 100_000,
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> DataFrame:
-    """``text`` and ``spans`` for training, from texts labelled 1 (toxic) or 0 as a whole.
+    """``text``, ``toxic`` and ``spans`` for training, from texts labelled 1 or 0 as a whole.
 
-    Words and stems are counted over all labelled documents. One is a cue if ``min_precision`` of
-    its documents are toxic, and so many that chance is expected to do this for none. Of the
-    ``max_cues`` strongest, those that lead in some document are marked wherever they stand in a
-    toxic one. Rows with a null label are skipped, and repeated rows count once. Unless both
-    labels occur, nothing is marked.
+    Uses of words and stems are counted over all labelled documents. A document uses a word once,
+    and a stem once for each of its first few different words that begin with it. A form is a cue
+    if ``min_precision`` of its uses are in toxic documents, and so many that chance is expected to
+    do this for none. Of the ``max_cues`` strongest, those that stronger ones do not explain away
+    are marked wherever they stand, in clean documents too.
+
+    Rows with a null label are skipped, and repeated rows count once. Unless both labels occur,
+    nothing is marked.
     """
     rows = labelled.where(F.isnotnull(label_col)).select(
         F.make_valid_utf8(text_or_empty(text_col)).alias("text"),
         (F.col(label_col).cast("int") == 1).alias("toxic"),
     )
-    rows = pin(rows.distinct())
-    cues = _leading_cues(rows.where("toxic"), pd.Index(_cues(rows, min_precision, max_cues)))
+    rows = pin_and_release(rows.distinct())
+    cues = _leading_cues(rows, pd.Index(_cues(rows, min_precision, max_cues)))
 
     def mark(texts: Texts) -> pa.Array:
         tokens = Tokens(texts)
         return tokens.spans(_ranks(tokens, cues) < len(cues))
 
-    spans = map_texts(mark, F.when(F.col("toxic"), F.col("text")), SPANS)
-    return rows.select("text", spans.alias("spans"))
+    return rows.withColumn("spans", map_texts(mark, "text", SPANS))
 
 
 def _ranks(tokens: Tokens, cues: pd.Index) -> np.ndarray:
@@ -56,45 +59,50 @@ def _ranks(tokens: Tokens, cues: pd.Index) -> np.ndarray:
     return (cues.get_indexer(forms.ravel()) % (len(cues) + 1)).reshape(forms.shape).min(axis=0)
 
 
-def _leading_cues(toxic: DataFrame, cues: pd.Index) -> pd.Index:
-    """The cues that are among the strongest few of some document.
+def _leading_cues(rows: DataFrame, cues: pd.Index) -> pd.Index:
+    """The cues that still go with toxic documents where they mark one of the strongest few tokens.
 
-    Near copies of a toxic document make all its rare words look like cues. Those explain nothing
-    that its really toxic words do not.
+    Near copies of a toxic document make all its rarer words look like cues. Those stand behind its
+    really toxic words there, and lead only in other documents, most of which are clean.
     """
 
     def nominate(texts: Texts) -> pa.Array:
         tokens = Tokens(texts)
-        ranks = np.split(_ranks(tokens, cues), tokens.bounds[1:-1])
-        leading = [np.unique(own[own < len(cues)])[:CUES_PER_DOCUMENT] for own in ranks]
-        return pa.array(leading, pa.list_(pa.int64()))
+        ranks = _ranks(tokens, cues)
+        owners, ranks = tokens.owners[ranks < len(cues)], ranks[ranks < len(cues)]
+        found = np.bincount(owners, minlength=len(texts))
+        taken = np.minimum(found, CUES_PER_DOCUMENT)
+        leading = np.lexsort((ranks, owners))[ragged.ranges(ragged.bounds_of(found)[:-1], taken)]
+        return ragged.to_lists(ranks[leading], ragged.bounds_of(taken))
 
-    nominated = toxic.select(F.explode(map_texts(nominate, "text", "array<long>"))).distinct()
-    return cues[np.sort(nominated.toArrow()[0].to_numpy())]
+    nominated = rows.withColumn("rank", F.explode(map_texts(nominate, "text", "array<long>")))
+    shares = nominated.groupBy("rank").agg(F.avg(F.col("toxic").cast("int")).alias("share"))
+    confirmed = shares.where(F.col("share") >= MIN_LEADING_PRECISION)
+    return cues[np.sort(confirmed.toArrow()["rank"].to_numpy())]
 
 
 def _cues(rows: DataFrame, min_precision: float, max_cues: int) -> np.ndarray:
     """Hashes of the forms that go with toxic documents, strongest first."""
-    partial = rows.mapInArrow(_document_counts, "cue long, toxic long, documents long")
-    toxic, documents = F.col("toxic"), F.col("documents")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "documents")]
-    counts = pin(partial.groupBy("cue").agg(*sums))
-    in_toxic, in_all, tested = counts.agg(*sums, F.count_if(documents > 2)).first()
+    partial = rows.mapInArrow(_use_counts, "cue long, toxic long, uses long")
+    toxic, uses = F.col("toxic"), F.col("uses")
+    sums = [F.sum(name).alias(name) for name in ("toxic", "uses")]
+    counts = pin_and_release(partial.groupBy("cue").agg(*sums))
+    in_toxic, in_all, tested = counts.agg(*sums, F.count_if(uses > 2)).first()
     if not in_toxic or in_toxic == in_all:
         return np.zeros(0, np.uint64)
 
     # The log likelihood ratio of a cue's own share of toxic documents to the general one.
-    share, clean = in_toxic / in_all, documents - toxic
-    evidence = toxic * F.log(toxic / documents / share) + F.zeroifnull(
-        clean * F.log(clean / documents / (1 - share))
+    share, clean = in_toxic / in_all, uses - toxic
+    evidence = toxic * F.log(toxic / uses / share) + F.zeroifnull(
+        clean * F.log(clean / uses / (1 - share))
     )
-    cues = counts.where(toxic >= max(min_precision, share) * documents)
+    cues = counts.where((toxic > CUES_PER_DOCUMENT) & (toxic >= max(min_precision, share) * uses))
     cues = cues.where(evidence > math.log(tested + 1)).orderBy(evidence.desc(), "cue")
     return cues.limit(max_cues).toArrow()["cue"].to_numpy().view(np.uint64)
 
 
-def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of how many documents, and how many toxic ones, hold each word and stem."""
+def _use_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of the uses of each word and stem, in all documents and in toxic ones."""
     found: list[pd.DataFrame] = []
 
     def totals() -> pa.RecordBatch:
@@ -107,10 +115,14 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         for rows, texts in Texts.of(batch["text"]).chunks(2**20):
             tokens = Tokens(texts)
             forms = tokens.forms()
-            cues, owners = forms.ravel(), np.tile(tokens.owners, len(forms))
-            once = ~pd.Index(combine(cues, owners)).duplicated()
-            seen = {"cue": cues[once].view(np.int64), "toxic": labels[rows][owners[once]]}
-            found.append(pd.DataFrame(seen).assign(documents=1).groupby("cue", sort=False).sum())
+            once = ~pd.Index(combine(forms[0], tokens.owners)).duplicated()
+            cues, owners = forms[:, once].ravel(), np.tile(tokens.owners[once], len(forms))
+            pairs = pd.factorize(combine(cues, owners))[0]
+            firsts = ragged.runs(np.maximum.accumulate(pairs))[:-1]
+            uses = np.minimum(np.bincount(pairs), CUES_PER_DOCUMENT)
+            toxic = uses * labels[rows][owners[firsts]]
+            seen = {"cue": cues[firsts].view(np.int64), "toxic": toxic, "uses": uses}
+            found.append(pd.DataFrame(seen).groupby("cue", sort=False).sum())
             if sum(map(len, found)) > _MAX_PENDING_COUNTS:
                 yield totals()
     if found:

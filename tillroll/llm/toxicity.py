@@ -5,7 +5,7 @@ labelled, ``toxic_cues`` marks the words that set the toxic ones apart.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillroll.llm import ragged
 from tillroll.llm.crf import ChainModel, chain_starts
 from tillroll.llm.frames import balanced_sample, text_or_empty
+from tillroll.llm.pooling import Pooling, summarize
 from tillroll.llm.texts import SPANS, Texts, map_texts, struct_array
 from tillroll.llm.tokens import CONSTANT_FEATURE, FEATURES_PER_TOKEN, STEM_BYTES, Tokens
 from tillroll.operators.partitioning import use_all_cores
@@ -32,10 +33,11 @@ _UNTRAINED_LOG_ODDS = -6.0
 
 @dataclass(frozen=True)
 class ToxicityTagger:
-    """The hashes of the features seen in training, and the chain model with their weights."""
+    """The hashes of the known features, the chain model, and the pooling of its marginals."""
 
     vocabulary: pd.Index
     chain: ChainModel
+    pooling: Pooling = Pooling()
 
     @classmethod
     def fit(
@@ -45,19 +47,24 @@ class ToxicityTagger:
         penalty: float = 0.1,
         text_col: str = "text",
         spans_col: str = "spans",
+        label_col: str | None = None,
     ) -> "ToxicityTagger":
         """Learn from texts and their toxic spans (``start`` and ``end``, in characters).
 
-        The sample has at most ``max_documents``, about half of them with spans. It stays on the
+        A text with a span is a toxic document, unless ``label_col`` gives it 0 as a whole.
+
+        The sample has at most ``max_documents``, about half of them toxic. It stays on the
         executors, which send a few short excerpts of each document, so the fit is bounded
         whatever the lengths. Null texts are empty, null spans are none, and repeated rows count
         once. A tagger that has seen no span tags nothing.
         """
         spans = F.filter(spans_col, lambda span: span.start < span.end)
+        cleared = F.col(label_col).cast("int").eqNullSafe(0) if label_col else F.lit(False)
         rows = marked.select(
             F.make_valid_utf8(text_or_empty(text_col)).alias("text"),
             F.coalesce(spans, F.array().cast(SPANS)).alias("spans"),
-        ).withColumn("toxic", F.size("spans") > 0)
+            cleared.alias("cleared"),
+        ).withColumn("toxic", (F.size("spans") > 0) & ~F.col("cleared"))
         sample = use_all_cores(pin(balanced_sample(rows, "toxic", ["text"], max_documents)))
 
         untrained = ChainModel(np.array([_UNTRAINED_LOG_ODDS]), np.zeros((2, 2)))
@@ -66,20 +73,21 @@ class ToxicityTagger:
             hardest = sample.mapInArrow(tagger._hardest, _EXCERPT).distinct()
             excerpts.append(hardest.orderBy("features", "tags").toArrow())
             tagger = cls._fit_excerpts(pa.concat_tables(excerpts), penalty)
-        return tagger
+        return replace(tagger, pooling=tagger._fit_pooling(sample))
 
     def tag(self, text: Column | str, threshold: float = 0.5) -> Column:
         """A struct of the document's ``score`` and its offending ``spans``, in characters.
 
-        The score is the highest marginal probability of any token, so length alone does not
-        raise it. Spans are the runs of tokens whose marginal is ``threshold`` or more. Texts of
-        any length are one chain. Null texts and texts without tokens score 0 and have no spans.
+        The score pools the tokens' highest marginal probabilities and their density, so length
+        alone does not raise it. Spans are the runs of tokens whose marginal is ``threshold`` or
+        more. Texts of any length are one chain. Null texts and texts without tokens score 0 and
+        have no spans.
         """
 
         def compute(texts: Texts) -> pa.Array:
             tokens = Tokens(texts)
-            marginals, scores = self._marginals(tokens.features(), tokens), np.zeros(len(texts))
-            np.maximum.at(scores, tokens.owners, marginals)
+            marginals = self._marginals(tokens.features(), tokens)
+            scores = self.pooling.scores(marginals, tokens.words.counts)
             return struct_array(score=scores, spans=tokens.spans(marginals >= threshold))
 
         return map_texts(compute, F.make_valid_utf8(text), f"score double, spans {SPANS}")
@@ -94,6 +102,17 @@ class ToxicityTagger:
         at = self.vocabulary.get_indexer(features.ravel()).reshape(features.shape)
         return self.chain.marginals((self.chain.weights[at] * (at >= 0)).sum(axis=0), tokens.first)
 
+    def _fit_pooling(self, sample: DataFrame) -> Pooling:
+        def compute(texts: Texts) -> pa.Array:
+            tokens = Tokens(texts)
+            marginals = self._marginals(tokens.features(), tokens)
+            summaries = summarize(marginals, tokens.words.counts).round(6)
+            return pa.array(summaries.tolist(), pa.list_(pa.float64()))
+
+        summary = map_texts(compute, "text", "array<double>")
+        rows = sorted(sample.select(summary, "toxic").collect())
+        return Pooling.fit(np.array([row[0] for row in rows]), np.array([row[1] for row in rows]))
+
     def _hardest(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, texts in Texts.of(batch["text"]).chunks():
