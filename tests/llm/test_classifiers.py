@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import CLASHING, ODD_ROWS, documents, prose
@@ -10,7 +11,8 @@ from tests.support import assert_same_rows
 from tillroll.llm.language_id import WINDOW_BYTES, LanguageModel, Network
 from tillroll.llm.pooling import summarize
 from tillroll.llm.quality import STATISTICS, QualityModel, document_statistics
-from tillroll.llm.texts import SPANS
+from tillroll.llm.texts import SPANS, Texts
+from tillroll.llm.tokens import Tokens
 from tillroll.llm.toxic_cues import spans_from_document_labels
 from tillroll.llm.toxicity import ToxicityTagger
 
@@ -108,6 +110,13 @@ def test_a_word_is_tagged_only_in_the_phrase_in_which_it_offends(spark):
     assert [list(map(tuple, spans)) for spans in found] == [[(2, 12)], []]
 
 
+@pytest.mark.parametrize("texts", [["a b a", None, "b abcdefghij abcdefghik b"], ["", "?"]])
+def test_token_scores_sum_the_weights_of_their_features(texts):
+    tokens = Tokens(Texts.of(pa.array(texts)))
+    expected = (tokens.features() % 97 + 1).sum(axis=0)
+    assert np.array_equal(tokens.scores(lambda features: features % 97 + 1), expected)
+
+
 def test_summaries_of_marginals():
     summaries = summarize(np.array([0.5, 1, 0.5, 0.5, 0.2]), np.array([4, 0, 1]))
     expected = [[1, 0.5, 0.5, 1.75 / 1.79], [0, 0, 0, 0], [0.2, 0, 0, 0.8]]

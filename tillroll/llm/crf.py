@@ -7,9 +7,13 @@ An item's score, the sum of its features' weights, is what tag 1 earns over tag
 from collections import deque
 from collections.abc import Callable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
+# A score this large leaves no doubt about its tag, and a product of a few such odds is finite.
+_CERTAIN_SCORE = 100.0
+
 
 @dataclass(frozen=True)
 class ChainModel:
@@ -60,13 +64,15 @@ class ChainModel:
 
     def marginals(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The probability of tag 1 for each item, by the forward-backward algorithm."""
-        forward, backward = _messages(self._steps(scores, first))
-        return logistic(forward + backward)
+        steps = np.where(first, 1.0, np.exp(self.transitions)[:, :, None])
+        steps[:, 1] *= np.exp(np.clip(scores, -_CERTAIN_SCORE, _CERTAIN_SCORE))
+        odds = np.multiply(*_messages(steps, _ODDS))
+        return odds / (1 + odds)
 
     def viterbi(self, scores: np.ndarray, first: np.ndarray) -> np.ndarray:
         """The likeliest tags of every chain. Ties go to tag 0."""
         steps = self._steps(scores, first)
-        lead = _sweep(steps, np.maximum)
+        lead = _sweep(steps, _BEST_PATH)
         came_from_one = (lead[:-1] + steps[1, :, 1:] > steps[0, :, 1:]).T.tolist()
         tags = (lead[-1:] > 0).tolist()
         for choices in reversed(came_from_one):
@@ -84,7 +90,7 @@ class ChainModel:
     ) -> tuple[float, np.ndarray, np.ndarray]:
         """The log partition function, the marginals, and the expected count of each tag pair."""
         steps = self._steps(scores, first)
-        forward, backward = _messages(steps)
+        forward, backward = _messages(steps, _LOG_ODDS)
         singles = logistic(forward + backward)
         from_zero, from_one = steps[0, :, 1:], forward[:-1] + steps[1, :, 1:]
         log_total = _log_add(from_zero[0], from_one[0]).sum() + np.logaddexp(0, forward[-1])
@@ -110,28 +116,42 @@ def _log_add(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.maximum(left, right) + np.log(1 + np.exp(-np.minimum(np.abs(left - right), 50)))
 
 
-def _messages(steps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The log odds of tag 1 from the items up to each one, and from those after it."""
-    backward = np.zeros(steps.shape[2])
-    backward[:-1] = _sweep(steps.transpose(1, 0, 2)[:, :, :0:-1], _log_add)[::-1]
-    return _sweep(steps, _log_add), backward
+class _Arithmetic(NamedTuple):
+    """How the weights of alternative paths are joined, and those of successive steps."""
+
+    add: Callable[[np.ndarray, np.ndarray], np.ndarray]
+    times: np.ufunc
+    over: np.ufunc
+
+
+_BEST_PATH = _Arithmetic(np.maximum, np.add, np.subtract)
+_LOG_ODDS = _Arithmetic(_log_add, np.add, np.subtract)
+_ODDS = _Arithmetic(np.add, np.multiply, np.divide)
+
+
+def _messages(steps: np.ndarray, arithmetic: _Arithmetic) -> tuple[np.ndarray, np.ndarray]:
+    """The lead of tag 1 from the items up to each one, and from those after it."""
+    backward = np.full(steps.shape[2], float(arithmetic.times.identity))
+    backward[:-1] = _sweep(steps.transpose(1, 0, 2)[:, :, :0:-1], arithmetic)[::-1]
+    return _sweep(steps, arithmetic), backward
 
 
-def _sweep(steps: np.ndarray, add: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
-    """By how much tag 1 leads tag 0 after each step, with ``add`` to join alternative paths.
+def _sweep(steps: np.ndarray, arithmetic: _Arithmetic) -> np.ndarray:
+    """By how much tag 1 leads tag 0 after each step.
 
     Neighbouring steps are multiplied and the chain of half the length is solved first. That is
     exact, and takes a logarithmic number of array operations however long the chain.
     """
+    add, times, over = arithmetic
     count = steps.shape[2]
-    lead, before = np.empty(count), np.zeros((count + 1) // 2)
+    lead, before = np.empty(count), np.full((count + 1) // 2, float(times.identity))
     if count > 1:
         left, right = steps[:, :, : count - 1 : 2], steps[:, :, 1::2]
-        pairs = add(left[:, :1] + right[:1], left[:, 1:] + right[1:])
-        lead[1::2] = _sweep(pairs - pairs[0, 0], add)
+        pairs = add(times(left[:, :1], right[:1]), times(left[:, 1:], right[1:]))
+        lead[1::2] = _sweep(over(pairs, pairs[0, 0]), arithmetic)
         before[1:] = lead[1 : count - 1 : 2]
-    reached = add(steps[0, :, ::2], before + steps[1, :, ::2])
-    lead[::2] = reached[1] - reached[0]
+    reached = add(steps[0, :, ::2], times(before, steps[1, :, ::2]))
+    lead[::2] = over(reached[1], reached[0])
     return lead
 
 

@@ -36,6 +36,12 @@ def runs(*columns: np.ndarray) -> np.ndarray:
     return np.flatnonzero(changes)
 
 
+def number_distinct(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """A number for each value, by order of first appearance, and where each number first stands."""
+    codes = pa.array(values).dictionary_encode().indices.to_numpy().astype(np.int64)
+    return codes, runs(np.maximum.accumulate(codes))[:-1]
+
+
 def to_lists(values: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.ListArray:
     """The lists as an Arrow column."""
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), values)

@@ -1,5 +1,7 @@
 """Texts as the tokens that a tagger sees, and the way back to character offsets."""
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -13,9 +15,16 @@ STEM_BYTES = (4, 5, 6, 7, 8)
 FEATURES_PER_TOKEN = len(STEM_BYTES) + 3
 CONSTANT_FEATURE = np.zeros(1, np.uint64)
 
+# Added to a word's hash, this says that a token follows that word. Alone, that it follows none.
+_AFTER = np.ones(1, np.uint64)
+
 
 class Tokens:
-    """The runs of letters and digits of some valid UTF-8 texts, in lower case."""
+    """The runs of letters and digits of some valid UTF-8 texts, in lower case.
+
+    ``forms`` has a column of hashes per distinct word: of the whole word, and of its stem of each
+    length. ``codes`` gives each token's column.
+    """
 
     def __init__(self, texts: Texts) -> None:
         # Arrow lowers one character to one, so character offsets are those of the original.
@@ -29,17 +38,24 @@ class Tokens:
         self.owners = ragged.owners_of(self.words.counts)
         self.first = chain_starts(self.bounds)
 
-    def forms(self) -> np.ndarray:
-        """A column of hashes per token: of the whole word, and of its stem of each length."""
-        stems = hash_prefixes(self.words.data, self.words.starts, self.words.ends, STEM_BYTES)
-        return np.stack([self.words.hashes(), *stems])
+        hashes = self.words.hashes()
+        self.codes, firsts = ragged.number_distinct(hashes)
+        starts, ends = self.words.starts[firsts], self.words.ends[firsts]
+        stems = hash_prefixes(texts.data, starts, ends, STEM_BYTES)
+        self.forms = np.stack([hashes[firsts], *stems])
 
     def features(self) -> np.ndarray:
         """A column of hashes per token: its ``forms``, the word before it and a constant."""
-        forms = self.forms()
-        previous = np.roll(forms[0], 1) * ~self.first + 1
+        forms = self.forms[:, self.codes]
+        previous = np.where(self.first, _AFTER, np.roll(forms[0], 1) + _AFTER)
         return np.vstack([forms, previous, np.repeat(CONSTANT_FEATURE, len(previous))])
 
+    def scores(self, weigh: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
+        """The total weight of each token's ``features``. A distinct word is weighed only once."""
+        own = weigh(self.forms).sum(axis=0) + weigh(CONSTANT_FEATURE)
+        previous = np.roll(weigh(self.forms[0] + _AFTER)[self.codes], 1)
+        return own[self.codes] + np.where(self.first, weigh(_AFTER), previous)
+
     def characters(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Where some tokens start and end, in characters of their texts."""
         continuations = np.flatnonzero(self.texts.data >> 6 == 2)

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import ragged
 from tillroll.llm.frames import pin_and_release, text_or_empty
-from tillroll.llm.hashing import combine
 from tillroll.llm.texts import SPANS, Texts, map_texts
 from tillroll.llm.tokens import Tokens
 
@@ -19,6 +18,7 @@ CUES_PER_DOCUMENT = 3
 MIN_LEADING_PRECISION = 0.4
 
 _MAX_PENDING_COUNTS = 2**20
+_LOW_HALF = 2**32 - 1
 
 
 def spans_from_document_labels(
@@ -55,8 +55,8 @@ def spans_from_document_labels(
 
 def _ranks(tokens: Tokens, cues: pd.Index) -> np.ndarray:
     """The position among ``cues`` of each token's strongest form, or else their number."""
-    forms = tokens.forms()
-    return (cues.get_indexer(forms.ravel()) % (len(cues) + 1)).reshape(forms.shape).min(axis=0)
+    ranks = cues.get_indexer(tokens.forms.ravel()) % (len(cues) + 1)
+    return ranks.reshape(tokens.forms.shape).min(axis=0)[tokens.codes]
 
 
 def _leading_cues(rows: DataFrame, cues: pd.Index) -> pd.Index:
@@ -86,8 +86,8 @@ def _cues(rows: DataFrame, min_precision: float, max_cues: int) -> np.ndarray:
     partial = rows.mapInArrow(_use_counts, "cue long, toxic long, uses long")
     toxic, uses = F.col("toxic"), F.col("uses")
     sums = [F.sum(name).alias(name) for name in ("toxic", "uses")]
-    counts = pin_and_release(partial.groupBy("cue").agg(*sums))
-    in_toxic, in_all, tested = counts.agg(*sums, F.count_if(uses > 2)).first()
+    counts = pin_and_release(partial.groupBy("cue").agg(*sums).where(uses > 2))
+    in_toxic, in_all, tested = counts.agg(*sums, F.count("*")).first()
     if not in_toxic or in_toxic == in_all:
         return np.zeros(0, np.uint64)
 
@@ -103,27 +103,37 @@ def _cues(rows: DataFrame, min_precision: float, max_cues: int) -> np.ndarray:
 
 def _use_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Partial counts of the uses of each word and stem, in all documents and in toxic ones."""
-    found: list[pd.DataFrame] = []
-
-    def totals() -> pa.RecordBatch:
-        merged = pd.concat(found).groupby("cue", sort=False).sum().reset_index()
-        found.clear()
-        return pa.RecordBatch.from_pandas(merged, preserve_index=False)
-
+    found: list[pa.RecordBatch] = []
     for batch in batches:
         labels = batch["toxic"].to_numpy(zero_copy_only=False)
         for rows, texts in Texts.of(batch["text"]).chunks(2**20):
-            tokens = Tokens(texts)
-            forms = tokens.forms()
-            once = ~pd.Index(combine(forms[0], tokens.owners)).duplicated()
-            cues, owners = forms[:, once].ravel(), np.tile(tokens.owners[once], len(forms))
-            pairs = pd.factorize(combine(cues, owners))[0]
-            firsts = ragged.runs(np.maximum.accumulate(pairs))[:-1]
-            uses = np.minimum(np.bincount(pairs), CUES_PER_DOCUMENT)
-            toxic = uses * labels[rows][owners[firsts]]
-            seen = {"cue": cues[firsts].view(np.int64), "toxic": toxic, "uses": uses}
-            found.append(pd.DataFrame(seen).groupby("cue", sort=False).sum())
+            found.append(_uses(Tokens(texts), labels[rows]))
             if sum(map(len, found)) > _MAX_PENDING_COUNTS:
-                yield totals()
+                yield _merged(found)
+                found = []
     if found:
-        yield totals()
+        yield _merged(found)
+
+
+def _uses(tokens: Tokens, is_toxic: np.ndarray) -> pa.RecordBatch:
+    """The counts of some texts. A text and a word or form are paired in the halves of a number."""
+    numbers, firsts = ragged.number_distinct(tokens.forms.ravel())
+    words = np.sort(tokens.owners << 32 | tokens.codes)
+    words = words[ragged.runs(words)[:-1]]
+    forms = numbers.reshape(tokens.forms.shape)[:, words & _LOW_HALF]
+    pairs = np.sort((words & ~_LOW_HALF | forms).ravel())
+    bounds = ragged.runs(pairs)
+    pairs, uses = pairs[bounds[:-1]], np.minimum(np.diff(bounds), CUES_PER_DOCUMENT)
+    cues = tokens.forms.ravel()[firsts].view(np.int64)
+    return _totals(cues, pairs & _LOW_HALF, uses * is_toxic[pairs >> 32], uses)
+
+
+def _merged(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
+    cues, toxic, uses = (column.to_numpy() for column in pa.Table.from_batches(counts))
+    numbers, firsts = ragged.number_distinct(cues)
+    return _totals(cues[firsts], numbers, toxic, uses)
+
+
+def _totals(cues: np.ndarray, numbers: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+    totals = [np.bincount(numbers, own, len(cues)).astype(np.int64) for own in counts]
+    return pa.record_batch([cues, *totals], ["cue", "toxic", "uses"])

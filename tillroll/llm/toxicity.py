@@ -86,7 +86,7 @@ class ToxicityTagger:
 
         def compute(texts: Texts) -> pa.Array:
             tokens = Tokens(texts)
-            marginals = self._marginals(tokens.features(), tokens)
+            marginals = self._marginals(tokens)
             scores = self.pooling.scores(marginals, tokens.words.counts)
             return struct_array(score=scores, spans=tokens.spans(marginals >= threshold))
 
@@ -98,14 +98,17 @@ class ToxicityTagger:
         """The rows, with all their columns, that score below ``threshold``."""
         return documents.where(self.tag(text_col, threshold).score < threshold)
 
-    def _marginals(self, features: np.ndarray, tokens: Tokens) -> np.ndarray:
+    def _marginals(self, tokens: Tokens) -> np.ndarray:
+        return self.chain.marginals(tokens.scores(self._weights), tokens.first)
+
+    def _weights(self, features: np.ndarray) -> np.ndarray:
         at = self.vocabulary.get_indexer(features.ravel()).reshape(features.shape)
-        return self.chain.marginals((self.chain.weights[at] * (at >= 0)).sum(axis=0), tokens.first)
+        return self.chain.weights[at] * (at >= 0)
 
     def _fit_pooling(self, sample: DataFrame) -> Pooling:
         def compute(texts: Texts) -> pa.Array:
             tokens = Tokens(texts)
-            marginals = self._marginals(tokens.features(), tokens)
+            marginals = self._marginals(tokens)
             summaries = summarize(marginals, tokens.words.counts).round(6)
             return pa.array(summaries.tolist(), pa.list_(pa.float64()))
 
@@ -118,7 +121,7 @@ class ToxicityTagger:
             for rows, texts in Texts.of(batch["text"]).chunks():
                 tokens = Tokens(texts)
                 features, tags = tokens.features(), tokens.tags(batch["spans"][rows])
-                errors = np.abs(tags - self._marginals(features, tokens)).round(6)
+                errors = np.abs(tags - self._marginals(tokens)).round(6)
                 order = np.lexsort((features.sum(axis=0), -errors, tokens.owners))
                 taken = np.minimum(tokens.words.counts, EXCERPTS_PER_DOCUMENT)
                 centres = order[ragged.ranges(tokens.bounds[:-1], taken)]
