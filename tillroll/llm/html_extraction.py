@@ -66,7 +66,8 @@ class MainTextExtractor:
         null, and repeated rows count once. With no labelled page, ``PRIOR_WEIGHTS`` decide.
         """
         label = F.col(main_text_col) if main_text_col else F.lit("")
-        rows = pages.select(html_col, label, F.lit(0)).toDF("html", "main_text", "kind")
+        # All usable pages are of one kind. A constant would leave the sample's join without a key.
+        rows = pages.select(html_col, label, F.isnull(html_col)).toDF("html", "main_text", "kind")
         rows = rows.where(F.octet_length("html") + F.octet_length("main_text") <= max_page_bytes)
         sample = balanced_sample(rows, "kind", ["html", "main_text"], max_pages)
 
