@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests import brute_force
 from tests.awkward import line
-from tests.support import assert_matches_sql, assert_same_rows, input_rows, write_input
+from tests.support import assert_matches_sql, assert_same_rows, input_rows, settings, write_input
 from tillroll.plans import streams, streams_sql
 from tillroll.plans.lines_sql import SALE_LINES
 from tillroll.plans.regression_sql import INVOICE_TOTALS
@@ -19,8 +19,14 @@ from tillroll.retail.subsets import read_subsets, subset
 from tillroll.sources.tables import read_lines, stream_table
 from tillroll.streaming import store
 from tillroll.streaming.loads import refresh_country_summary, stored_invoices, upsert_invoices
-from tillroll.streaming.streams import MONTHLY_REVENUE, track_monthly_revenue, tracked_table
-
+from tillroll.streaming.streams import (
+    MONTHLY_REVENUE,
+    route_lines,
+    track_monthly_revenue,
+    tracked_table,
+)
+
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 STREAMS = {
     streams.stream_route_lines: streams_sql.SUBSET_TOTALS,
     streams.stream_monthly_revenue: streams_sql.MONTHLY_REVENUE_BY_COUNTRY,
@@ -151,6 +157,36 @@ def test_one_query_with_one_checkpoint_feeds_all_subsets(spark, awkward_data, tm
     assert_matches_sql(sales, awkward_data, SALE_LINES)
 
 
+def working_memory(spark, query):
+    """The bytes that each stage of a streaming query took to sort or group rows."""
+    tracker, history = spark.sparkContext.statusTracker(), spark._jsc.sc().statusStore()
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(query.runId))
+    stages = [history.lastStageAttempt(stage) for job in jobs for stage in job.stageIds]
+    return [stage.peakExecutionMemory() for stage in stages]
+
+
+def test_a_running_stream_routes_every_batch_without_sorting(spark, tmp_path, arrivals):
+    for part, lines in enumerate(arrivals):
+        data = write_input(tmp_path, "invoice_lines", lines, part)
+    lines = stream_table(spark, data, "invoice_lines", max_bytes_per_batch=1)
+    query = route_lines(lines, f"{tmp_path}/out", interval="100 milliseconds")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+        spark.conf.unset(OPEN_FILES)
+    assert working_memory(spark, query) == [0, 0, 0]
+
+
+def test_the_routing_job_leaves_the_session_as_it_was(spark, awkward_data):
+    streams.stream_route_lines(spark, awkward_data)
+    assert spark.conf.get(OPEN_FILES, None) is None
+    with settings(spark, {OPEN_FILES: "9"}):
+        streams.stream_route_lines(spark, awkward_data)
+        assert spark.conf.get(OPEN_FILES) == "9"
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_a_small_load_reads_only_the_files_that_it_touches(spark, tmp_path, monkeypatch):
     history = [line(number, invoice=f"A{number:04}") for number in range(800)]

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import line_rules
 from tillroll.retail.customers import RFM, snapshot_recency
-from tillroll.retail.subsets import read_subsets
+from tillroll.retail.subsets import a_writer_per_subset, read_subsets
 from tillroll.sources.tables import stream_table
 from tillroll.streaming import streams
 from tillroll.workspace import output_folder
@@ -37,7 +37,9 @@ def stream_route_lines(
 ) -> DataFrame:
     """Route arriving lines to ``sales``, ``returns`` and ``customers_known``, and total them."""
     folder = output_folder(spark, output_dir)
-    streams.wait_for(streams.route_lines(stream_table(spark, data_dir, "invoice_lines"), folder))
+    lines = stream_table(spark, data_dir, "invoice_lines")
+    with a_writer_per_subset(spark):
+        streams.wait_for(streams.route_lines(lines, folder))
     return (
         read_subsets(spark, folder)
         .groupBy("subset", "region")

@@ -17,6 +17,10 @@ from tillroll.sources.tables import SCHEMAS
 LINE_SUBSETS = "line_subsets"
 SUBSETS = SALES, RETURNS, CUSTOMERS_KNOWN = "sales", "returns", "customers_known"
 
+_OPEN_FILES_SETTING = "spark.sql.maxConcurrentOutputFileWriters"
+# Spark falls back on sorting as soon as a task has this many files open.
+_OPEN_FILES = str(len(SUBSETS) + 1)
+
 
 def route(lines: DataFrame) -> DataFrame:
     """Each enriched line once for every ``subset`` that it belongs to. Works on streams too.
@@ -47,6 +51,10 @@ def read_subsets(spark: SparkSession, folder: str) -> DataFrame:
 
 def a_writer_per_subset(spark: SparkSession) -> AbstractContextManager:
     """Let tasks keep a file open for each subset, so that they need not sort the lines."""
-    return setting_unless_chosen(
-        spark, "spark.sql.maxConcurrentOutputFileWriters", str(len(SUBSETS) + 1)
-    )
+    return setting_unless_chosen(spark, _OPEN_FILES_SETTING, _OPEN_FILES)
+
+
+def keep_a_writer_per_subset(spark: SparkSession) -> None:
+    """Like ``a_writer_per_subset``, but from now on, for writes that outlast their caller."""
+    if spark.conf.get(_OPEN_FILES_SETTING, None) is None:
+        spark.conf.set(_OPEN_FILES_SETTING, _OPEN_FILES)

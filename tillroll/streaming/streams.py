@@ -43,10 +43,15 @@ def ingest_csv_files(files: DataFrame, folder: str, interval: str | None = None)
 
 
 def route_lines(lines: DataFrame, folder: str, interval: str | None = None) -> StreamingQuery:
-    """Append enriched lines to the stored ``subsets``, which advance together, batch by batch."""
-    with subsets.a_writer_per_subset(lines.sparkSession):
-        writer = subsets.route(lines).writeStream.partitionBy("subset")
-        return _append(writer, folder, subsets.LINE_SUBSETS, interval)
+    """Append enriched lines to the stored ``subsets``, which advance together, batch by batch.
+
+    The file sink asks the session anew for each batch whether it has to sort the lines, so the
+    setting that spares the sort stays in the session. To have it withdrawn afterwards, start and
+    await the query within ``subsets.a_writer_per_subset``.
+    """
+    subsets.keep_a_writer_per_subset(lines.sparkSession)
+    writer = subsets.route(lines).writeStream.partitionBy("subset")
+    return _append(writer, folder, subsets.LINE_SUBSETS, interval)
 
 
 def track_monthly_revenue(
