@@ -135,6 +135,51 @@ def test_a_basket_of_all_products_is_not_multiplied_out(spark, tmp_path):
     assert [int(row.partner_code) for row in partners] == [0, 1, 2, *range(4, 11)]
 
 
+@pytest.fixture
+def most_pairs_in_a_task(spark, tmp_path, monkeypatch):
+    """Check the suggestions for some baskets, and tell how many pairs the fullest task counted."""
+    monkeypatch.setattr(baskets, "PAIRS_PER_TASK", 1000)
+    loads, first_partners = [], baskets._first_partners
+
+    def recording(pairs, owner, k):
+        tasks = pairs.selectExpr("spark_partition_id() AS task")
+        loads.extend(tasks.groupBy("task").count().collect())
+        return first_partners(pairs, owner, k)
+
+    def measure(orders):
+        items = [(str(invoice), code) for invoice, codes in enumerate(orders) for code in codes]
+        rows = [awkward.line(n, invoice=x, stock_code=y) for n, (x, y) in enumerate(items)]
+        data = write_input(tmp_path, "invoice_lines", rows)
+        suggestions = behaviour.cross_sell_job(spark, data)
+        assert_matches_sql(suggestions, data, behaviour_sql.CROSS_SELL_SUGGESTIONS)
+        return max(load["count"] for load in loads)
+
+    monkeypatch.setattr(baskets, "_first_partners", recording)
+    return measure
+
+
+@pytest.mark.parametrize("basket_count", [25, 100])
+def test_more_baskets_do_not_give_a_task_more_pairs(most_pairs_in_a_task, basket_count):
+    orders = [[f"{basket}-{n}" for n in range(20)] for basket in range(basket_count)]
+    assert most_pairs_in_a_task(orders) <= 1500
+
+
+def test_the_partners_of_a_best_seller_are_counted_in_several_tasks(most_pairs_in_a_task):
+    assert most_pairs_in_a_task([["bag", str(n)] for n in range(6000)]) <= 2000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_suggestions_tie_by_code_point_when_products_are_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(baskets, "HUGE_BASKET_PRODUCTS", 12)
+    codes = ["\U0001f381", "\uff21", "\u00e9", "e\u0301", "a ", "a", "B", "9", "10", " a", " ", ""]
+    orders = {"huge": [*codes[2:], "x", "y", "z"], "ordinary": codes, "small": ["z", codes[0]]}
+    items = [(invoice, code) for invoice, basket in orders.items() for code in basket]
+    rows = [awkward.line(n, invoice=x, stock_code=y) for n, (x, y) in enumerate(items)]
+    data = write_input(tmp_path, "invoice_lines", rows)
+    suggestions = behaviour.cross_sell_job(spark, data)
+    assert_matches_sql(suggestions, data, behaviour_sql.CROSS_SELL_SUGGESTIONS)
+
+
 def test_the_dashboard_shows_the_figures_of_the_single_queries(spark, tiny_data, tmp_path):
     headlines = dashboard.dashboard_refresh_job(spark, tiny_data, str(tmp_path), k=3)
     assert spark.read.parquet(f"{tmp_path}/segments/segment_centres").count() == 3

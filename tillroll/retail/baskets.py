@@ -1,22 +1,30 @@
 """Products that are ordered together, as suggestions for cross-selling.
 
-Ordinary baskets are joined with themselves and their pairs counted before the shuffle. A huge
-basket would give a square number of pairs, so it becomes a bit in each of its products' masks
-instead. Two products share as many huge baskets as their masks share bits. Products with equal
-masks are interchangeable there, so only the first few of each mask can become anyone's suggestion
-through huge baskets alone. All counts stay exact.
+Products are numbered in the order of their codes. Each product of an ordinary basket gets that
+basket as a list of such numbers. The lists are shuffled by product, and only then unfolded into
+pairs, counted and cut to the first few. The number of tasks follows the number of pairs, so more
+baskets make more tasks, not larger ones.
+
+A huge basket would give a square number of pairs, so it becomes a bit in each of its products'
+masks instead. Two products share as many huge baskets as their masks share bits. Products with
+equal masks are interchangeable there, so only the first few of each mask can become anyone's
+suggestion through huge baskets alone. All counts stay exact.
 """
 
-from pyspark.sql import DataFrame, Window
+import math
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import attach_lookup
-from tillroll.operators.ordering import top_k
+from tillroll.operators.ordering import rank_all, top_k
 from tillroll.workspace import pin
 
 HUGE_BASKET_PRODUCTS = 1000
+PAIRS_PER_TASK = 3_000_000
 
 _MASK_BITS = 63
+_SHARES_PER_CORE = 8
 
 
 def cross_sell_suggestions(valid: DataFrame, k: int = 10) -> DataFrame:
@@ -26,21 +34,27 @@ def cross_sell_suggestions(valid: DataFrame, k: int = 10) -> DataFrame:
     huge = sizes.where(F.col("count") > HUGE_BASKET_PRODUCTS)
     huge = top_k(huge, [F.desc("count"), "invoice"], _MASK_BITS)
     bits = pin(huge.select("invoice", F.expr("shiftleft(1L, place - 1)").alias("bit")))
-    items = items.join(F.broadcast(bits), "invoice", "left")
+    items, sizes = (rows.join(F.broadcast(bits), "invoice", "left") for rows in (items, sizes))
     mask = F.zeroifnull(F.bit_or("bit")).alias("mask")
-    products = pin(items.groupBy("stock_code").agg(F.count("*").alias("product_count"), mask))
-
-    pairs = _ordinary_pairs(items.where(F.col("bit").isNull()).drop("bit"))
-    if not bits.isEmpty():
-        pairs = pairs.unionByName(_huge_basket_pairs(products, k))
-        pairs = pairs.groupBy("stock_code", "partner_code").agg(F.sum("count").alias("count"))
-    partners = products.toDF("partner_code", "partner_count", "partner_mask")
-    pairs = attach_lookup(pairs, products, "stock_code", spread_by="partner_code")
-    pairs = attach_lookup(pairs, partners, "partner_code", spread_by="stock_code")
-    counted = pairs.withColumn("pair_count", F.expr("count + bit_count(mask & partner_mask)"))
+    products = items.groupBy("stock_code").agg(F.count("*").alias("product_count"), mask)
+    products = pin(rank_all(products, ["stock_code"]).withColumnRenamed("place", "product"))
+
+    ordinary = F.col("bit").isNull()
+    unfolded = F.zeroifnull(F.sum(F.when(ordinary, F.expr("count * count"))))
+    basket_count, huge_count, pair_total = sizes.agg(F.count("*"), F.count("bit"), unfolded).first()
+    cores = valid.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(pair_total / PAIRS_PER_TASK))
+
+    lists = _ordinary_lists(items.where(ordinary).drop("bit"), products, tasks)
+    if huge_count:
+        lists = lists.unionByName(_huge_basket_lists(products, k))
+    lists = _split_best_sellers(lists, products, min(tasks, _SHARES_PER_CORE * cores))
+    pairs = _count_pairs(lists, tasks)
+    if huge_count:
+        pairs = _add_huge_baskets(pairs, products)
 
     confidence = F.col("pair_count") / F.col("product_count")
-    return _first_partners(counted, "stock_code", k).select(
+    return _with_codes_and_counts(pin(_first_partners(pairs, "product", k)), products).select(
         "stock_code",
         "partner_code",
         "place",
@@ -48,23 +62,26 @@ def cross_sell_suggestions(valid: DataFrame, k: int = 10) -> DataFrame:
         "product_count",
         "partner_count",
         confidence.alias("confidence"),
-        (confidence * sizes.count() / F.col("partner_count")).alias("lift"),
+        (confidence * basket_count / F.col("partner_count")).alias("lift"),
     )
 
 
-def _ordinary_pairs(items: DataFrame) -> DataFrame:
-    """The ``count`` of baskets of each ordered pair. A pair is counted once and then mirrored."""
-    pairs = items.join(items.withColumnRenamed("stock_code", "partner_code"), "invoice")
-    counts = pairs.where("stock_code < partner_code").groupBy("stock_code", "partner_code").count()
-    both_ways = F.stack(F.lit(2), "stock_code", "partner_code", "partner_code", "stock_code")
-    return counts.select(both_ways.alias("stock_code", "partner_code"), "count")
+def _ordinary_lists(items: DataFrame, products: DataFrame, tasks: int) -> DataFrame:
+    """With a ``count`` of 1, every basket as the ``partners`` of each of its products."""
+    numbers = products.select("stock_code", "product")
+    items = attach_lookup(items, numbers, "stock_code", spread_by="invoice")
+    baskets = items.select("invoice", "product").repartition(tasks, "invoice").groupBy("invoice")
+    baskets = baskets.agg(F.sort_array(F.collect_list("product")).alias("partners"))
+    return baskets.where(F.size("partners") > 1).select(
+        F.explode("partners").alias("product"), "partners", F.lit(1).alias("count")
+    )
 
 
-def _huge_basket_pairs(products: DataFrame, k: int) -> DataFrame:
-    """With a ``count`` of 0, the pairs that lead on huge baskets alone."""
-    members = products.where("mask != 0").select("stock_code", "mask")
+def _huge_basket_lists(products: DataFrame, k: int) -> DataFrame:
+    """With a ``count`` of 0, each product's ``partners`` that lead on huge baskets alone."""
+    members = products.where("mask != 0").select("product", "mask")
     # One more than k, because a product may find itself among them.
-    peers = members.toDF("partner_code", "partner_mask").withColumn("pair_count", F.lit(0))
+    peers = members.toDF("partner", "partner_mask").withColumn("pair_count", F.lit(0))
     leaders = _first_partners(peers, "partner_mask", k + 1)
     single_bits = F.lit([2**bit for bit in range(_MASK_BITS)])
 
@@ -75,16 +92,64 @@ def _huge_basket_pairs(products: DataFrame, k: int) -> DataFrame:
     met = per_bit(members.select("mask").distinct(), "mask").join(
         per_bit(leaders, "partner_mask"), "bit"
     )
-    shared = met.groupBy("mask", "partner_code").agg(F.count("*").alias("pair_count"))
+    shared = met.groupBy("mask", "partner").agg(F.count("*").alias("pair_count"))
     lists = _first_partners(shared, "mask", k + 1).groupBy("mask")
-    lists = lists.agg(F.collect_list("partner_code").alias("partners"))
-    pairs = attach_lookup(members, lists, "mask", spread_by="stock_code").select(
-        "stock_code", F.explode("partners").alias("partner_code"), F.lit(0).alias("count")
+    lists = lists.agg(F.collect_list("partner").alias("partners"))
+    return attach_lookup(members, lists, "mask", spread_by="product").select(
+        "product", "partners", F.lit(0).alias("count")
+    )
+
+
+def _split_best_sellers(lists: DataFrame, products: DataFrame, shares: int) -> DataFrame:
+    """Cut a product's lists into one ``part`` for each of the equal ``shares`` of sales it holds.
+
+    A partner always falls into the same part. Fewer than ``shares`` products have several parts.
+    """
+    item_count = products.agg(F.sum("product_count")).first()[0] or 1
+    parts = F.ceil(F.col("product_count") * shares / item_count).alias("parts")
+    best_sellers = F.broadcast(products.select("product", parts).where("parts > 1"))
+
+    def part_of(partner: Column) -> Column:
+        return F.pmod(F.xxhash64(partner), F.col("parts"))
+
+    whole = F.col("parts").isNull()
+    used = F.array_distinct(F.transform("partners", part_of))
+    own = F.filter("partners", lambda partner: part_of(partner) == F.col("part"))
+    return (
+        lists.join(best_sellers, "product", "left")
+        .withColumn("part", F.explode(F.when(whole, F.lit([0])).otherwise(used)))
+        .withColumn("partners", F.when(whole, F.col("partners")).otherwise(own))
+    )
+
+
+def _count_pairs(lists: DataFrame, tasks: int) -> DataFrame:
+    """Add up each pair's ``pair_count`` in the one task that gets all lists that name the pair."""
+    pairs = lists.repartition(tasks, "product", "part").select(
+        "product", "part", F.explode("partners").alias("partner"), "count"
     )
-    return pairs.where("stock_code != partner_code")
+    pairs = pairs.where("product != partner").groupBy("product", "part", "partner")
+    return pairs.agg(F.sum("count").alias("pair_count")).drop("part")
+
+
+def _add_huge_baskets(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Raise each ``pair_count`` by the number of huge baskets that hold both products."""
+    members = products.where("mask != 0").select("product", "mask")
+    partners = members.toDF("partner", "partner_mask")
+    pairs = attach_lookup(pairs, members, "product", spread_by="partner")
+    pairs = attach_lookup(pairs, partners, "partner", spread_by="product")
+    shared = F.expr("zeroifnull(bit_count(mask & partner_mask))")
+    return pairs.select("product", "partner", (F.col("pair_count") + shared).alias("pair_count"))
 
 
 def _first_partners(pairs: DataFrame, owner: str, k: int) -> DataFrame:
     """Spark cuts each task's rows to ``k`` per owner before it shuffles them."""
-    ranking = Window.partitionBy(owner).orderBy(F.desc("pair_count"), "partner_code")
+    ranking = Window.partitionBy(owner).orderBy(F.desc("pair_count"), "partner")
     return pairs.withColumn("place", F.row_number().over(ranking)).where(F.col("place") <= k)
+
+
+def _with_codes_and_counts(pairs: DataFrame, products: DataFrame) -> DataFrame:
+    """Add the code and the number of baskets of both products of each pair."""
+    products = products.select("product", "stock_code", "product_count")
+    partners = products.toDF("partner", "partner_code", "partner_count")
+    pairs = attach_lookup(pairs, products, "product", spread_by="partner")
+    return attach_lookup(pairs, partners, "partner", spread_by="product")
