@@ -1,7 +1,7 @@
 """Helpers for building inputs and comparing tables."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -47,6 +47,19 @@ def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes the tasks of a local session write to shuffles during ``action``."""
+    context = spark._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    before = so_far()
+    action()
+    return so_far() - before
+
+
 def write_input(folder: Path, table: str, rows: Sequence[Mapping], part: int = 0) -> str:
     """Add a file with these rows to an input table of a data folder, and return the folder."""
     path = folder / f"{table}.parquet"

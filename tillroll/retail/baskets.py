cross_sell_job: send no baskets to the most ordered products

Symptom: The job shuffled 352 MB for 66 MB of invoice lines.
Evidence: 231 MB of that was one exchange, which copies each basket once for every product in it; a few hundred products draw most of the copies.
Fix: Products whose copies would outweigh their sums get none. Their pairs with each other are added up before the shuffle, and a pair with any other product is counted once, at that product, for both. There are at most 577 such products at any size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1353 -> 1186 s, shuffle 4.81 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 436 -> 352 MB; at 6 GB of input CPU 7403 -> 6552 s, shuffle 36.43 -> 17.57 GB, spill 0.00 -> 0.63 GB, read 2.13 -> 2.13 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 906 -> 1209 MB; with hot keys, at 1 GB of input CPU 1320 -> 1152 s, shuffle 4.87 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 352 MB.

@@ -5,6 +5,10 @@ basket as a list of such numbers. The lists are shuffled by product, and only th
 pairs, counted and cut to the first few. The number of tasks follows the number of pairs, so more
 baskets make more tasks, not larger ones.
 
+The staples, a few hundred of the most ordered products at most, would draw many of those lists, so
+they get none. Pairs of two staples are few enough to be added up where the baskets lie. A staple's
+pair with any other product is counted from that product's lists, and the count serves both.
+
 A huge basket would give a square number of pairs, so it becomes a bit in each of its products'
 masks instead. Two products share as many huge baskets as their masks share bits. Products with
 equal masks are interchangeable there, so only the first few of each mask can become anyone's
@@ -25,6 +29,8 @@ PAIRS_PER_TASK = 3_000_000
 
 _MASK_BITS = 63
 _SHARES_PER_CORE = 8
+# A shuffled row with a pair and its count takes 36 bytes, and an entry of a list takes 4.
+_ENTRIES_PER_ROW = 9
 
 
 def cross_sell_suggestions(valid: DataFrame, k: int = 10) -> DataFrame:
@@ -45,11 +51,13 @@ def cross_sell_suggestions(valid: DataFrame, k: int = 10) -> DataFrame:
     cores = valid.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(pair_total / PAIRS_PER_TASK))
 
-    lists = _ordinary_lists(items.where(ordinary).drop("bit"), products, tasks)
+    item_count = products.agg(F.sum("product_count")).first()[0] or 1
+    staples = _staples(products, pair_total / item_count, tasks)
+    lists = _ordinary_lists(items.where(ordinary).drop("bit"), products, staples, tasks)
     if huge_count:
-        lists = lists.unionByName(_huge_basket_lists(products, k))
-    lists = _split_best_sellers(lists, products, min(tasks, _SHARES_PER_CORE * cores))
-    pairs = _count_pairs(lists, tasks)
+        lists = lists.unionByName(_one_way_to_staples(_huge_basket_lists(products, k), staples))
+    lists = _split_best_sellers(lists, products, item_count, min(tasks, _SHARES_PER_CORE * cores))
+    pairs = _both_ways(_count_pairs(lists, tasks), staples)
     if huge_count:
         pairs = _add_huge_baskets(pairs, products)
 
@@ -66,15 +74,46 @@ def cross_sell_suggestions(valid: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
-def _ordinary_lists(items: DataFrame, products: DataFrame, tasks: int) -> DataFrame:
-    """With a ``count`` of 1, every basket as the ``partners`` of each of its products."""
+def _staples(products: DataFrame, list_length: float, tasks: int) -> list[int]:
+    """The numbers of the products whose lists would take more bytes than their sums.
+
+    Each staple costs every task a row for each staple before it, at most. As a task has only
+    ``PAIRS_PER_TASK`` entries to save, there are no more staples when there are more baskets.
+    """
+    most = math.isqrt(PAIRS_PER_TASK // _ENTRIES_PER_ROW)
+    leading = products.orderBy(F.desc("product_count"), "product").limit(most).collect()
+    return [
+        row.product
+        for before, row in enumerate(leading)
+        if row.product_count * list_length > before * tasks * _ENTRIES_PER_ROW
+    ]
+
+
+def _ordinary_lists(
+    items: DataFrame, products: DataFrame, staples: list[int], tasks: int
+) -> DataFrame:
+    """Products with ``partners`` that share ``count`` baskets with them.
+
+    Every basket goes to each of its products that is no staple. Two staples get a single row, under
+    the lower number, for all their baskets.
+    """
     numbers = products.select("stock_code", "product")
     items = attach_lookup(items, numbers, "stock_code", spread_by="invoice")
     baskets = items.select("invoice", "product").repartition(tasks, "invoice").groupBy("invoice")
     baskets = baskets.agg(F.sort_array(F.collect_list("product")).alias("partners"))
-    return baskets.where(F.size("partners") > 1).select(
+    baskets = pin(baskets.where(F.size("partners") > 1).select("partners"))
+    lists = baskets.select(
         F.explode("partners").alias("product"), "partners", F.lit(1).alias("count")
     )
+    return lists.where(~F.col("product").isin(staples)).unionByName(_staple_lists(baskets, staples))
+
+
+def _staple_lists(baskets: DataFrame, staples: list[int]) -> DataFrame:
+    """The ``count`` of baskets of each pair of staples. Tasks add up before they shuffle."""
+    held = baskets.select(F.filter("partners", lambda number: number.isin(staples)).alias("held"))
+    pairs = held.withColumn("product", F.explode("held")).withColumn("partner", F.explode("held"))
+    counts = pairs.where("product < partner").groupBy("product", "partner").count()
+    return counts.select("product", F.array("partner").alias("partners"), "count")
 
 
 def _huge_basket_lists(products: DataFrame, k: int) -> DataFrame:
@@ -100,12 +139,24 @@ def _huge_basket_lists(products: DataFrame, k: int) -> DataFrame:
     )
 
 
-def _split_best_sellers(lists: DataFrame, products: DataFrame, shares: int) -> DataFrame:
+def _one_way_to_staples(lists: DataFrame, staples: list[int]) -> DataFrame:
+    """Turn each pair the way that ``_ordinary_lists`` has it, so that they meet in one task."""
+    product, partner = F.col("product"), F.col("partner")
+    turned = product.isin(staples) & (~partner.isin(staples) | (partner < product))
+    return lists.withColumn("partner", F.explode("partners")).select(
+        F.when(turned, partner).otherwise(product).alias("product"),
+        F.array(F.when(turned, product).otherwise(partner)).alias("partners"),
+        "count",
+    )
+
+
+def _split_best_sellers(
+    lists: DataFrame, products: DataFrame, item_count: int, shares: int
+) -> DataFrame:
     """Cut a product's lists into one ``part`` for each of the equal ``shares`` of sales it holds.
 
     A partner always falls into the same part. Fewer than ``shares`` products have several parts.
     """
-    item_count = products.agg(F.sum("product_count")).first()[0] or 1
     parts = F.ceil(F.col("product_count") * shares / item_count).alias("parts")
     best_sellers = F.broadcast(products.select("product", parts).where("parts > 1"))
 
@@ -131,6 +182,17 @@ def _count_pairs(lists: DataFrame, tasks: int) -> DataFrame:
     return pairs.agg(F.sum("count").alias("pair_count")).drop("part")
 
 
+def _both_ways(pairs: DataFrame, staples: list[int]) -> DataFrame:
+    """Repeat each pair whose partner is a staple, with the staple as its product."""
+    product, partner, turned = F.col("product"), F.col("partner"), F.col("turned")
+    ways = F.when(partner.isin(staples), F.lit([False, True])).otherwise(F.lit([False]))
+    return pairs.withColumn("turned", F.explode(ways)).select(
+        F.when(turned, partner).otherwise(product).alias("product"),
+        F.when(turned, product).otherwise(partner).alias("partner"),
+        "pair_count",
+    )
+
+
 def _add_huge_baskets(pairs: DataFrame, products: DataFrame) -> DataFrame:
     """Raise each ``pair_count`` by the number of huge baskets that hold both products."""
     members = products.where("mask != 0").select("product", "mask")
