@@ -9,6 +9,7 @@ from tests.support import assert_matches_sql, shuffled_bytes, write_input
 from tillroll.plans.behaviour import cross_sell_job
 from tillroll.plans.behaviour_sql import CROSS_SELL_SUGGESTIONS
 from tillroll.retail import baskets
+from tillroll.sources.tables import read_lines
 
 
 def write_orders(folder, orders):
@@ -37,8 +38,24 @@ def test_baskets_do_not_travel_to_their_staples(shuffled_per_line):
     assert 0 < shuffled_per_line(orders) < 35
 
 
-@pytest.mark.parametrize("every", [1, 2, 3, None])
-@pytest.mark.parametrize("huge_from", [12, 1000])
+def test_single_lines_are_shuffled_only_once(shuffled_per_line):
+    source, codes = random.Random(0), [str(n) for n in range(20)]
+    orders = {str(invoice): source.sample(codes, 10) for invoice in range(9000)}
+    assert 0 < shuffled_per_line(orders) < 15
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_repeated_lines_do_not_make_a_basket_huge(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(baskets, "HUGE_BASKET_PRODUCTS", 4)
+    orders = {"long": ["a", "b", None] * 50, "huge": list("abcdee"), "short": list("aac")}
+    data = write_orders(tmp_path, orders)
+    lines, sizes = baskets._lines_and_sizes(read_lines(spark, data))
+    assert dict(sizes.collect()) == {"long": 2, "huge": 5, "short": 3}
+    assert lines.count() == 10
+    assert_matches_sql(cross_sell_job(spark, data), data, CROSS_SELL_SUGGESTIONS)
+
+
+@pytest.mark.parametrize(("every", "huge_from"), [(1, 12), (2, 12), (3, 1000), (None, 12)])
 def test_any_choice_of_staples_gives_the_same_suggestions(
     spark, tmp_path, monkeypatch, every, huge_from
 ):

cross_sell_job: shuffle single lines once instead of three times

Symptom: The job still shuffled 237 MB for 66 MB of invoice lines.
Evidence: Lines were shuffled to drop repeats (55 MB), which scattered the invoices, then to count each invoice (20 MB), then to form baskets (41 MB).
Fix: The basket shuffle now drops the repeats, and products are counted from the baskets. Only invoices of over 1,000 lines lose their repeats first, so huge baskets are found as before and a hot invoice cannot fill a task.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1353 -> 1186 s, shuffle 4.81 -> 1.86 GB, spill 0.00 -> 0.00 GB, read 0.34 -> 0.34 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 436 -> 352 MB; at 6 GB of input CPU 7403 -> 6552 s, shuffle 36.43 -> 17.57 GB, spill 0.00 -> 0.63 GB, read 2.13 -> 2.13 GB, longest task 19 -> 20 s, peak JVM execution memory of a task 906 -> 1209 MB; with hot keys, at 1 GB of input CPU 1320 -> 1152 s, shuffle 4.87 -> 1.89 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 436 -> 352 MB.

@@ -20,7 +20,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.joins import attach_lookup
+from tillroll.operators.joins import attach_lookup, broadcast_if_small
 from tillroll.operators.ordering import rank_all, top_k
 from tillroll.workspace import pin
 
@@ -31,18 +31,18 @@ _MASK_BITS = 63
 _SHARES_PER_CORE = 8
 # A shuffled row with a pair and its count takes 36 bytes, and an entry of a list takes 4.
 _ENTRIES_PER_ROW = 9
+# Staples are added up in a table that stays small, so one task can take the baskets of several.
+_TASKS_PER_STAPLE_TASK = 4
 
 
 def cross_sell_suggestions(valid: DataFrame, k: int = 10) -> DataFrame:
     """Each product's ``k`` most frequent partners, ties by code, with confidence and lift."""
-    items = pin(valid.select("invoice", "stock_code").dropna().distinct())
-    sizes = pin(items.groupBy("invoice").count())
+    lines, sizes = _lines_and_sizes(valid)
     huge = sizes.where(F.col("count") > HUGE_BASKET_PRODUCTS)
     huge = top_k(huge, [F.desc("count"), "invoice"], _MASK_BITS)
     bits = pin(huge.select("invoice", F.expr("shiftleft(1L, place - 1)").alias("bit")))
-    items, sizes = (rows.join(F.broadcast(bits), "invoice", "left") for rows in (items, sizes))
-    mask = F.zeroifnull(F.bit_or("bit")).alias("mask")
-    products = items.groupBy("stock_code").agg(F.count("*").alias("product_count"), mask)
+    lines, sizes = (rows.join(F.broadcast(bits), "invoice", "left") for rows in (lines, sizes))
+    products = lines.groupBy("stock_code").agg(F.zeroifnull(F.bit_or("bit")).alias("mask"))
     products = pin(rank_all(products, ["stock_code"]).withColumnRenamed("place", "product"))
 
     ordinary = F.col("bit").isNull()
@@ -51,9 +51,14 @@ def cross_sell_suggestions(valid: DataFrame, k: int = 10) -> DataFrame:
     cores = valid.sparkSession.sparkContext.defaultParallelism
     tasks = max(cores, math.ceil(pair_total / PAIRS_PER_TASK))
 
+    baskets = _ordinary_baskets(lines.where(ordinary).drop("bit"), products, tasks)
+    products = pin(_with_product_counts(products, baskets))
     item_count = products.agg(F.sum("product_count")).first()[0] or 1
-    staples = _staples(products, pair_total / item_count, tasks)
-    lists = _ordinary_lists(items.where(ordinary).drop("bit"), products, staples, tasks)
+    staple_tasks = max(cores, tasks // _TASKS_PER_STAPLE_TASK)
+    staples = _staples(products, pair_total / item_count, staple_tasks)
+
+    lists = _ordinary_lists(baskets, staples)
+    lists = lists.unionByName(_staple_lists(baskets.coalesce(staple_tasks), staples))
     if huge_count:
         lists = lists.unionByName(_one_way_to_staples(_huge_basket_lists(products, k), staples))
     lists = _split_best_sellers(lists, products, item_count, min(tasks, _SHARES_PER_CORE * cores))
@@ -74,11 +79,46 @@ def cross_sell_suggestions(valid: DataFrame, k: int = 10) -> DataFrame:
     )
 
 
+def _lines_and_sizes(valid: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The ``invoice`` and ``stock_code`` of the lines, and each invoice's ``count`` of them.
+
+    Repeats are dropped here only from invoices long enough to pass for a huge basket or to fill a
+    task. The others lose theirs when they become baskets, which spares them a shuffle.
+    """
+    lines = pin(valid.select("invoice", "stock_code").dropna())
+    sizes = pin(lines.groupBy("invoice").count())
+    is_long = F.col("count") > HUGE_BASKET_PRODUCTS
+    if sizes.where(is_long).isEmpty():
+        return lines, sizes
+    long = broadcast_if_small(pin(sizes.where(is_long).select("invoice")))
+    items = pin(lines.join(long, "invoice", "left_semi").distinct())
+    return (
+        lines.join(long, "invoice", "left_anti").unionByName(items),
+        sizes.where(~is_long).unionByName(items.groupBy("invoice").count()),
+    )
+
+
+def _ordinary_baskets(lines: DataFrame, products: DataFrame, tasks: int) -> DataFrame:
+    """A row per invoice, with the numbers of its distinct products as ``partners``."""
+    numbers = products.select("stock_code", "product")
+    lines = attach_lookup(lines, numbers, "stock_code", spread_by="invoice")
+    baskets = lines.select("invoice", "product").repartition(tasks, "invoice").groupBy("invoice")
+    baskets = baskets.agg(F.sort_array(F.collect_set("product")).alias("partners"))
+    return pin(baskets.select("partners"))
+
+
+def _with_product_counts(products: DataFrame, baskets: DataFrame) -> DataFrame:
+    """Add ``product_count``, the number of ordinary and huge baskets that hold the product."""
+    ordinary = baskets.select(F.explode("partners").alias("product")).groupBy("product").count()
+    total = (F.zeroifnull("count") + F.bit_count("mask")).alias("product_count")
+    return products.join(ordinary, "product", "left").select(*products.columns, total)
+
+
 def _staples(products: DataFrame, list_length: float, tasks: int) -> list[int]:
     """The numbers of the products whose lists would take more bytes than their sums.
 
-    Each staple costs every task a row for each staple before it, at most. As a task has only
-    ``PAIRS_PER_TASK`` entries to save, there are no more staples when there are more baskets.
+    Each staple costs every task a row for each staple before it, at most. Their number is limited
+    so that a task's sums stay far below ``PAIRS_PER_TASK``, however many baskets there are.
     """
     most = math.isqrt(PAIRS_PER_TASK // _ENTRIES_PER_ROW)
     leading = products.orderBy(F.desc("product_count"), "product").limit(most).collect()
@@ -89,27 +129,16 @@ def _staples(products: DataFrame, list_length: float, tasks: int) -> list[int]:
     ]
 
 
-def _ordinary_lists(
-    items: DataFrame, products: DataFrame, staples: list[int], tasks: int
-) -> DataFrame:
-    """Products with ``partners`` that share ``count`` baskets with them.
-
-    Every basket goes to each of its products that is no staple. Two staples get a single row, under
-    the lower number, for all their baskets.
-    """
-    numbers = products.select("stock_code", "product")
-    items = attach_lookup(items, numbers, "stock_code", spread_by="invoice")
-    baskets = items.select("invoice", "product").repartition(tasks, "invoice").groupBy("invoice")
-    baskets = baskets.agg(F.sort_array(F.collect_list("product")).alias("partners"))
-    baskets = pin(baskets.where(F.size("partners") > 1).select("partners"))
-    lists = baskets.select(
+def _ordinary_lists(baskets: DataFrame, staples: list[int]) -> DataFrame:
+    """With a ``count`` of 1, every basket as the ``partners`` of its products, staples aside."""
+    lists = baskets.where(F.size("partners") > 1).select(
         F.explode("partners").alias("product"), "partners", F.lit(1).alias("count")
     )
-    return lists.where(~F.col("product").isin(staples)).unionByName(_staple_lists(baskets, staples))
+    return lists.where(~F.col("product").isin(staples))
 
 
 def _staple_lists(baskets: DataFrame, staples: list[int]) -> DataFrame:
-    """The ``count`` of baskets of each pair of staples. Tasks add up before they shuffle."""
+    """The ``count`` of baskets of each pair of staples, with the lower number as ``product``."""
     held = baskets.select(F.filter("partners", lambda number: number.isin(staples)).alias("held"))
     pairs = held.withColumn("product", F.explode("held")).withColumn("partner", F.explode("held"))
     counts = pairs.where("product < partner").groupBy("product", "partner").count()
@@ -140,7 +169,7 @@ def _huge_basket_lists(products: DataFrame, k: int) -> DataFrame:
 
 
 def _one_way_to_staples(lists: DataFrame, staples: list[int]) -> DataFrame:
-    """Turn each pair the way that ``_ordinary_lists`` has it, so that they meet in one task."""
+    """Turn each pair the way that the ordinary baskets have it, so that they meet in one task."""
     product, partner = F.col("product"), F.col("partner")
     turned = product.isin(staples) & (~partner.isin(staples) | (partner < product))
     return lists.withColumn("partner", F.explode("partners")).select(
