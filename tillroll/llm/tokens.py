@@ -40,10 +40,14 @@ class Tokens:
 
         hashes = self.words.hashes()
         self.codes, firsts = ragged.number_distinct(hashes)
-        starts, ends = self.words.starts[firsts], self.words.ends[firsts]
-        stems = hash_prefixes(texts.data, starts, ends, STEM_BYTES)
+        self._starts, self._ends = self.words.starts[firsts], self.words.ends[firsts]
+        stems = hash_prefixes(texts.data, self._starts, self._ends, STEM_BYTES)
         self.forms = np.stack([hashes[firsts], *stems])
 
+    def spellings(self, max_bytes: int) -> Texts:
+        """The first ``max_bytes`` of each distinct word, in the order of ``forms``."""
+        return self.texts.slices(self._starts, np.minimum(self._ends, self._starts + max_bytes))
+
     def features(self) -> np.ndarray:
         """A column of hashes per token: its ``forms``, the word before it and a constant."""
         forms = self.forms[:, self.codes]

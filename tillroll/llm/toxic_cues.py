@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from tillroll.llm import ragged
 from tillroll.llm.frames import pin_and_release, text_or_empty
+from tillroll.llm.hashing import hash_prefixes, hash_slices
 from tillroll.llm.texts import SPANS, Texts, map_texts
-from tillroll.llm.tokens import Tokens
+from tillroll.llm.tokens import STEM_BYTES, Tokens
 
 CUES_PER_DOCUMENT = 3
 MIN_LEADING_PRECISION = 0.4
 
-_MAX_PENDING_COUNTS = 2**20
+_MAX_PENDING_BYTES = 2**24
+# A word of this length or more is shuffled as its hash and this many bytes, which hold its stems.
+_LONG_WORD_BYTES = 16
 _LOW_HALF = 2**32 - 1
 
 
@@ -83,11 +86,9 @@ def _leading_cues(rows: DataFrame, cues: pd.Index) -> pd.Index:
 
 def _cues(rows: DataFrame, min_precision: float, max_cues: int) -> np.ndarray:
     """Hashes of the forms that go with toxic documents, strongest first."""
-    partial = rows.mapInArrow(_use_counts, "cue long, toxic long, uses long")
     toxic, uses = F.col("toxic"), F.col("uses")
-    sums = [F.sum(name).alias(name) for name in ("toxic", "uses")]
-    counts = pin_and_release(partial.groupBy("cue").agg(*sums).where(uses > 2))
-    in_toxic, in_all, tested = counts.agg(*sums, F.count("*")).first()
+    counts = pin_and_release(_form_counts(rows).where(uses > 2))
+    in_toxic, in_all, tested = counts.agg(F.sum(toxic), F.sum(uses), F.count("*")).first()
     if not in_toxic or in_toxic == in_all:
         return np.zeros(0, np.uint64)
 
@@ -101,39 +102,79 @@ def _cues(rows: DataFrame, min_precision: float, max_cues: int) -> np.ndarray:
     return cues.limit(max_cues).toArrow()["cue"].to_numpy().view(np.uint64)
 
 
+def _form_counts(rows: DataFrame) -> DataFrame:
+    """The hash of each word and stem as ``cue``, its ``uses``, and how many are ``toxic``.
+
+    Only words are added up across the documents. Stems get the totals of their words, less the
+    surplus of documents with too many such words, so they cost by the size of the vocabulary.
+    """
+    sums = [F.sum(name).alias(name) for name in ("toxic", "uses")]
+    partial = rows.mapInArrow(_use_counts, "word binary, cue long, toxic long, uses long")
+    totals = pin_and_release(partial.groupBy("word", "cue").agg(*sums))
+    words, surplus = totals.where(F.isnotnull("word")), totals.where(F.isnull("word"))
+    whole = words.withColumn("cue", F.coalesce("cue", map_texts(_word_hashes, "word", "long")))
+    stems = words.withColumn("cue", F.explode(map_texts(_stem_hashes, "word", "array<long>")))
+    return whole.drop("word").unionByName(stems.unionByName(surplus).groupBy("cue").agg(*sums))
+
+
+def _word_hashes(words: Texts) -> pa.Array:
+    return pa.array(hash_slices(words.data, words.bounds[:-1], words.bounds[1:]).view(np.int64))
+
+
+def _stem_hashes(words: Texts) -> pa.Array:
+    stems = hash_prefixes(words.data, words.bounds[:-1], words.bounds[1:], STEM_BYTES)
+    bounds = len(STEM_BYTES) * np.arange(len(words) + 1)
+    return ragged.to_lists(np.column_stack(stems).ravel().view(np.int64), bounds)
+
+
 def _use_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of the uses of each word and stem, in all documents and in toxic ones."""
+    """Partial counts of the uses of each word, and negative ones, without a word, of surpluses."""
     found: list[pa.RecordBatch] = []
     for batch in batches:
         labels = batch["toxic"].to_numpy(zero_copy_only=False)
         for rows, texts in Texts.of(batch["text"]).chunks(2**20):
-            found.append(_uses(Tokens(texts), labels[rows]))
-            if sum(map(len, found)) > _MAX_PENDING_COUNTS:
+            found += _uses(Tokens(texts), labels[rows])
+            if sum(counts.nbytes for counts in found) > _MAX_PENDING_BYTES:
                 yield _merged(found)
                 found = []
     if found:
         yield _merged(found)
 
 
-def _uses(tokens: Tokens, is_toxic: np.ndarray) -> pa.RecordBatch:
-    """The counts of some texts. A text and a word or form are paired in the halves of a number."""
-    numbers, firsts = ragged.number_distinct(tokens.forms.ravel())
+def _uses(tokens: Tokens, is_toxic: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The counts of some texts. A text and a word or stem are paired in the halves of a number."""
     words = np.sort(tokens.owners << 32 | tokens.codes)
     words = words[ragged.runs(words)[:-1]]
-    forms = numbers.reshape(tokens.forms.shape)[:, words & _LOW_HALF]
-    pairs = np.sort((words & ~_LOW_HALF | forms).ravel())
-    bounds = ragged.runs(pairs)
-    pairs, uses = pairs[bounds[:-1]], np.minimum(np.diff(bounds), CUES_PER_DOCUMENT)
-    cues = tokens.forms.ravel()[firsts].view(np.int64)
-    return _totals(cues, pairs & _LOW_HALF, uses * is_toxic[pairs >> 32], uses)
+    codes, hashes = words & _LOW_HALF, tokens.forms.view(np.int64)
+    spellings = tokens.spellings(_LONG_WORD_BYTES).to_arrow()
+    yield _totals(spellings, hashes[0], codes, is_toxic[words >> 32], np.ones(len(words)))
+
+    stems = hashes[1:]
+    numbers, firsts = ragged.number_distinct(stems.ravel())
+    pairs = np.sort((words & ~_LOW_HALF | numbers.reshape(stems.shape)[:, codes]).ravel())
+    # A pair that also stands so many places earlier is one more than its text may count.
+    surplus = pairs[CUES_PER_DOCUMENT:][pairs[CUES_PER_DOCUMENT:] == pairs[:-CUES_PER_DOCUMENT]]
+    cues, numbers = np.unique(stems.ravel()[firsts[surplus & _LOW_HALF]], return_inverse=True)
+    uses = np.full(len(surplus), -1)
+    no_words = pa.nulls(len(cues), pa.binary())
+    yield _totals(no_words, cues, numbers, uses * is_toxic[surplus >> 32], uses)
 
 
 def _merged(counts: list[pa.RecordBatch]) -> pa.RecordBatch:
-    cues, toxic, uses = (column.to_numpy() for column in pa.Table.from_batches(counts))
+    """One row per word or stem, without the hashes that can be made again from the words."""
+    words, *columns = pa.Table.from_batches(counts)
+    cues, toxic, uses = (column.to_numpy() for column in columns)
     numbers, firsts = ragged.number_distinct(cues)
-    return _totals(cues[firsts], numbers, toxic, uses)
+    words = words.take(firsts).combine_chunks()
+    sizes = Texts.of(words).sizes
+    cues = pa.array(cues[firsts], mask=(sizes > 0) & (sizes < _LONG_WORD_BYTES))
+    totals = _totals(words, cues, numbers, toxic, uses)
+    # The shuffle compresses rows best when their neighbours differ only in the word's letters.
+    return totals.take(np.lexsort((sizes, totals["toxic"], totals["uses"])))
 
 
-def _totals(cues: np.ndarray, numbers: np.ndarray, *counts: np.ndarray) -> pa.RecordBatch:
+def _totals(
+    words: pa.Array, cues: np.ndarray | pa.Array, numbers: np.ndarray, *counts: np.ndarray
+) -> pa.RecordBatch:
     totals = [np.bincount(numbers, own, len(cues)).astype(np.int64) for own in counts]
-    return pa.record_batch([cues, *totals], ["cue", "toxic", "uses"])
+    return pa.record_batch([words, cues, *totals], ["word", "cue", "toxic", "uses"])
