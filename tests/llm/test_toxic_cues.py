@@ -12,7 +12,7 @@ from tests.support import assert_same_rows, shuffled_bytes
 from tillroll.llm import toxic_cues
 from tillroll.llm.texts import Texts
 from tillroll.llm.tokens import Tokens
-from tillroll.llm.toxic_cues import CUES_PER_DOCUMENT
+from tillroll.llm.toxic_cues import CUES_PER_DOCUMENT, spans_from_document_labels
 
 
 def letters(source, count):
@@ -57,3 +57,20 @@ def test_tasks_shuffle_their_words_but_not_the_stems(spark):
     rows = labelled(spark, [(f"{vocabulary} {n}", n % 2 == 0) for n in range(16)], "boolean", 16)
     moved = shuffled_bytes(spark, lambda: toxic_cues._cues(rows, 0.6, 10))
     assert 0 < moved / (16 * 5000) < 30
+
+
+@pytest.mark.parametrize("buckets", [1, 7, 2**20])
+def test_repeated_rows_count_once_whatever_shares_their_bucket(spark, monkeypatch, buckets):
+    monkeypatch.setattr(toxic_cues, "_HASH_BUCKETS", buckets)
+    rows = [(f"text {n % 40}", n % 2) for n in range(50)] + [("hot", 1)] * 30
+    rows += [(None, 1), ("", 1), (None, 0), ("hot", 0), ("unlabelled", None)]
+    marked = spans_from_document_labels(labelled(spark, rows)).select("text", "toxic")
+    assert_same_rows(marked, {(text or "", label == 1) for text, label in rows[:-1]})
+
+
+def test_texts_that_occur_once_are_not_shuffled(spark):
+    source = random.Random(0)
+    rows = [(letters(source, 10_000), n % 2) for n in range(200)]
+    repeated = labelled(spark, rows + rows[:3])
+    moved = shuffled_bytes(spark, lambda: spans_from_document_labels(repeated).count())
+    assert 0 < moved < 200 * 10_000 / 10

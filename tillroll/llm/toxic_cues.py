@@ -14,10 +14,13 @@ from tillroll.llm.frames import pin_and_release, text_or_empty
 from tillroll.llm.hashing import hash_prefixes, hash_slices
 from tillroll.llm.texts import SPANS, Texts, map_texts
 from tillroll.llm.tokens import STEM_BYTES, Tokens
+from tillroll.workspace import pin
 
 CUES_PER_DOCUMENT = 3
 MIN_LEADING_PRECISION = 0.4
 
+_HASH_BUCKETS = 2**20
+_TASK_TEXT_BYTES = 2**24
 _MAX_PENDING_BYTES = 2**24
 # A word of this length or more is shuffled as its hash and this many bytes, which hold its stems.
 _LONG_WORD_BYTES = 16
@@ -46,7 +49,7 @@ def spans_from_document_labels(
         F.make_valid_utf8(text_or_empty(text_col)).alias("text"),
         (F.col(label_col).cast("int") == 1).alias("toxic"),
     )
-    rows = pin_and_release(rows.distinct())
+    rows = _without_repeats(rows)
     cues = _leading_cues(rows, pd.Index(_cues(rows, min_precision, max_cues)))
 
     def mark(texts: Texts) -> pa.Array:
@@ -56,6 +59,31 @@ def spans_from_document_labels(
     return rows.withColumn("spans", map_texts(mark, "text", SPANS))
 
 
+def _without_repeats(rows: DataFrame) -> DataFrame:
+    """The distinct rows, ready for several passes. Only possible repeats are shuffled and compared.
+
+    Those are the rows whose hash shares a bucket with a repeated hash. The number of buckets is
+    fixed, so their list can be broadcast at any size.
+    """
+    hashed = pin_and_release(rows.withColumn("hash", F.xxhash64(*rows.columns)))
+    bucket = F.pmod("hash", F.lit(_HASH_BUCKETS))
+    repeated = hashed.groupBy("hash").count().where("count > 1")
+    buckets = F.broadcast(pin(repeated.select(bucket.alias("bucket")).distinct()))
+    unique, doubtful = (
+        hashed.join(buckets, bucket == F.col("bucket"), how).drop("hash")
+        for how in ("left_anti", "left_semi")
+    )
+    return unique.coalesce(_task_count(hashed)).union(pin_and_release(doubtful.distinct()))
+
+
+def _task_count(pinned: DataFrame) -> int:
+    """Fewer tasks than partitions if all of them hold little text, as when labels are scarce."""
+    sizes = pinned.groupBy(F.spark_partition_id()).agg(F.sum(F.octet_length("text")).alias("size"))
+    per_task = max(1, _TASK_TEXT_BYTES // (sizes.agg(F.max("size")).first()[0] or 1))
+    cores = pinned.sparkSession.sparkContext.defaultParallelism
+    return max(cores, math.ceil(pinned.rdd.getNumPartitions() / per_task))
+
+
 def _ranks(tokens: Tokens, cues: pd.Index) -> np.ndarray:
     """The position among ``cues`` of each token's strongest form, or else their number."""
     ranks = cues.get_indexer(tokens.forms.ravel()) % (len(cues) + 1)
