@@ -61,3 +61,11 @@ def test_dropping_leaves_one_whole_row_per_text(spark):
 def test_no_python_runs_on_the_executors(spark, capsys):
     find_exact_copies(documents(spark, ODD_ROWS)).explain()
     assert not re.search("Python|Pandas|Arrow|Cartesian", capsys.readouterr().out)
+
+
+def test_a_deeper_tree_takes_no_more_exchanges(spark, capsys):
+    def exchanges(partitions):
+        find_exact_copies(documents(spark, ROWS[:800], partitions), fan_in=2).explain()
+        return capsys.readouterr().out.count("Exchange")
+
+    assert exchanges(16) == exchanges(2)

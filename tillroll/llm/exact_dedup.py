exact_copies: merge each digest range's whole tree in one task

Symptom: Five times the documents shuffled 6.4 times the bytes, a growth power of 1.15.
Evidence: Each merge round shuffled all entries again, about 17 MB on 0.51 GB, and the tree gains a round for every eightfold rise in input partitions.
Fix: Entries are dealt out once by digest range. All rounds group within a range, so the same tree now runs without further exchanges.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 238 -> 200 s, shuffle 0.15 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 747 -> 432 s, shuffle 1.51 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 234 -> 203 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -3,7 +3,8 @@
 Every input partition is a lane that sorts the digests of its texts into runs. In each round the
 lanes hand their runs to their parents in a binomial tree, which merge them and keep one entry per
 text. The digest space is cut into ranges that each have a tree of their own, so no run outgrows
-a few hundred entries and there is no single root task. Texts are never shuffled.
+a few hundred entries and there is no single root task. A range's whole tree is merged in one task,
+so a deeper tree shuffles no more than a shallow one. Texts are never shuffled.
 
 Entries are folded only when their SHA-256 digests agree and two independent witnesses, the length
 and an XXH64 hash, confirm it.
@@ -31,7 +32,7 @@ def find_exact_copies(
     """One row per input row: its id, ``keep_id``, ``group_size``, ``kept`` and binary ``sha256``.
 
     Of identical texts, the row with the smallest or largest id stays. ``fan_in`` runs meet in a
-    round: 2 gives the plain binomial tree, and 8 takes three of its steps in one exchange.
+    round: 2 gives the plain binomial tree, and 8 takes three of its steps at once.
 
     A null text equals the empty one, and texts of any length are hashed whole. A null id stays
     only if its group has no other. Repeated rows all count, and exactly one row of each group is
@@ -109,7 +110,9 @@ def _leaf_runs(rows: DataFrame, rank: Column, ranges: int) -> DataFrame:
     leading = F.conv(F.hex(F.substring("content.digest", 1, 6)), 16, 10).cast("long")
     digest_range = F.floor(leading / 2**48 * ranges).alias("digest_range")
     entry = F.struct("content", "best", "copies", F.array("lane").alias("lanes"))
-    return entries.groupBy(digest_range, "lane").agg(
+    # Every round groups within a range, so this one exchange serves them all.
+    entries = entries.select("*", digest_range).repartition("digest_range")
+    return entries.groupBy("digest_range", "lane").agg(
         F.sort_array(F.collect_list(entry)).alias("run")
     )
 
