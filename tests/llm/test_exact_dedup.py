@@ -69,3 +69,8 @@ def test_a_deeper_tree_takes_no_more_exchanges(spark, capsys):
         return capsys.readouterr().out.count("Exchange")
 
     assert exchanges(16) == exchanges(2)
+
+
+def test_no_filter_repeats_the_fold_of_the_runs(spark, capsys):
+    find_exact_copies(documents(spark, ROWS[:800], 4)).explain()
+    assert not re.search(r"Filter .*lambdafunction", capsys.readouterr().out)

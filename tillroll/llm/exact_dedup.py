exact_copies: fold the last runs once, in linear time

Symptom: The merge of the digest runs took 21 of the query's 31 CPU seconds on 0.51 GB.
Evidence: Spark put a filter for empty arrays before the runs are unpacked. It held a copy of the last fold that searched the whole run again for every entry.
Fix: Runs are never empty, so they are unpacked with inline_outer, for which Spark adds no filter.
Effect, together with 4 more commits on this code: at 0.6 GB of input CPU 238 -> 200 s, shuffle 0.15 -> 0.09 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 5 -> 3 s, peak JVM execution memory of a task 69 -> 69 MB; at 6 GB of input CPU 747 -> 432 s, shuffle 1.51 -> 0.95 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 30 -> 8 s, peak JVM execution memory of a task 117 -> 117 MB; with hot keys, at 0.6 GB of input CPU 234 -> 203 s, shuffle 0.11 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 5 -> 8 s, peak JVM execution memory of a task 69 -> 69 MB.

@@ -63,8 +63,11 @@ def find_exact_copies(
         reach *= fan_in
         runs = _merge_round(runs, reach)
 
+    # No run is empty. For a plain inline Spark would test that, by a copy of the last round's fold
+    # that searches the whole run again for each entry.
+    entries = runs.select(F.inline_outer("run"))
     # Each verdict returns to the lanes it came from, which spreads a huge group over all of them.
-    verdicts = runs.select(F.inline("run")).withColumn("lane", F.explode("lanes"))
+    verdicts = entries.withColumn("lane", F.explode("lanes"))
     return rows.join(verdicts, ["content", "lane"]).select(
         F.col("id").alias(id_col),
         flip("best.rank").alias("keep_id"),
