@@ -9,8 +9,8 @@ import pyarrow as pa
 import pytest
 
 from tests.support import assert_same_rows, shuffled_bytes
-from tillroll.llm import toxic_cues
-from tillroll.llm.texts import Texts
+from tillroll.llm import toxic_cues, toxicity
+from tillroll.llm.texts import SPANS, Texts
 from tillroll.llm.tokens import Tokens
 from tillroll.llm.toxic_cues import CUES_PER_DOCUMENT, spans_from_document_labels
 
@@ -74,3 +74,15 @@ def test_texts_that_occur_once_are_not_shuffled(spark):
     repeated = labelled(spark, rows + rows[:3])
     moved = shuffled_bytes(spark, lambda: spans_from_document_labels(repeated).count())
     assert 0 < moved < 200 * 10_000 / 10
+
+
+def test_a_further_training_pass_does_not_shuffle_the_sample_again(spark, monkeypatch):
+    source = random.Random(0)
+    rows = [(letters(source, 10_000), [(0, n % 2)]) for n in range(100)]
+    marked = spark.createDataFrame(rows, f"text string, spans {SPANS}")
+
+    def moved(passes):
+        monkeypatch.setattr(toxicity, "TRAINING_PASSES", passes)
+        return shuffled_bytes(spark, lambda: toxicity.ToxicityTagger.fit(marked))
+
+    assert moved(2) - moved(1) < 100 * 10_000 / 10

@@ -65,7 +65,9 @@ class ToxicityTagger:
             F.coalesce(spans, F.array().cast(SPANS)).alias("spans"),
             cleared.alias("cleared"),
         ).withColumn("toxic", (F.size("spans") > 0) & ~F.col("cleared"))
-        sample = use_all_cores(pin(balanced_sample(rows, "toxic", ["text"], max_documents)))
+        drawn = pin(balanced_sample(rows, "toxic", ["text"], max_documents))
+        # Pinned again once it is spread, or else every pass would shuffle it anew.
+        sample = pin(use_all_cores(drawn))
 
         untrained = ChainModel(np.array([_UNTRAINED_LOG_ODDS]), np.zeros((2, 2)))
         tagger, excerpts = cls(pd.Index(CONSTANT_FEATURE), untrained), []
